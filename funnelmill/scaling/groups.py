@@ -1,0 +1,180 @@
+"""Work on the time-ordered rows of a session or user, however many rows one of them has.
+
+Nearly all groups are small and are best handled whole, in one shuffle. A sample finds the oversized
+ones (monitors, crawlers, shared accounts), and only those take a longer route on which no task sees
+more than a slice of a group. The sample picks the route and nothing else: both are exact.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from funnelmill.functions.times import HOUR, bucket
+from funnelmill.settings import MAX_GROUP_ROWS
+
+SESSION = ("user_id", "session_id")
+
+# A group at the size limit is expected to have this many rows in the sample.
+_SAMPLED_ROWS = 50
+# The most oversized groups that are listed in a filter. With more, every group takes the long route.
+_MAX_LISTED_GROUPS = 10_000
+
+Route = Callable[[DataFrame], DataFrame]
+Extreme = tuple[Callable[[Column], Column], Column]
+
+
+def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Route, oversized: Route) -> DataFrame:
+    """Send each group down one of two routes that give the same columns, and unite the results."""
+    limit = MAX_GROUP_ROWS.of(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS / limit)
+    group = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    found = (
+        rows.sample(fraction, seed=0)
+        .groupBy(F.expr(group))
+        .count()
+        .where(F.col("count") > limit * fraction)
+        .orderBy(F.desc("count"))
+        .take(_MAX_LISTED_GROUPS + 1)
+    )
+    if not found:
+        return ordinary(rows)
+    if len(found) > _MAX_LISTED_GROUPS:
+        return oversized(rows)
+    listed = F.expr(f"{group} IN ({', '.join(f'{row[0]}L' for row in found)})")
+    return ordinary(rows.where(~listed)).unionByName(oversized(rows.where(listed)))
+
+
+def at_most_copies(rows: DataFrame, copies: int) -> DataFrame:
+    """Thin out equal rows for a computation that cannot tell ``copies`` of them from more."""
+    counted = rows.groupBy(*rows.columns).agg(F.least(F.count("*"), F.lit(copies)).alias("_copies"))
+    return counted.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")
+
+
+@dataclass(frozen=True)
+class Fold:
+    """How to turn a group's sorted items into one value.
+
+    ``whole`` takes all items at once. An oversized group is taken an hour at a time instead: ``part``
+    sums up the items of one hour, and ``combine`` takes the array of those summaries in time order.
+    ``telling_copies``, if set, is the number of equal items beyond which more change nothing.
+    """
+
+    whole: Callable[[Column], Column]
+    part: Callable[[Column], Column]
+    combine: Callable[[Column], Column]
+    telling_copies: int | None = None
+
+
+def fold_in_order(
+    rows: DataFrame, keys: Sequence[str], item: Column, fold: Fold, name: str, **extremes: Extreme
+) -> DataFrame:
+    """One row per group, with the fold of its items in column ``name``.
+
+    ``item`` must sort by ``epoch_s`` first, and is null for rows that do not matter. ``extremes`` adds
+    columns, each given as (``F.min`` or ``F.max``, value).
+    """
+
+    def sorted_list(column: Column) -> Column:
+        return F.sort_array(F.collect_list(column))
+
+    def ordinary(small: DataFrame) -> DataFrame:
+        further = [pick(value).alias(column) for column, (pick, value) in extremes.items()]
+        lists = small.groupBy(*keys).agg(sorted_list(item).alias(name), *further)
+        return lists.withColumn(name, fold.whole(F.col(name)))
+
+    def oversized(large: DataFrame) -> DataFrame:
+        values = [value.alias(column) for column, (_, value) in extremes.items()]
+        further = [pick(F.col(column)).alias(column) for column, (pick, _) in extremes.items()]
+        items = large.select(*keys, _hour(), item.alias(name), *values)
+        if fold.telling_copies:
+            items = at_most_copies(items, fold.telling_copies)
+        return (
+            items.groupBy(*keys, "_hour")
+            .agg(sorted_list(F.col(name)).alias(name), *further)
+            .withColumn(name, fold.part(F.col(name)))
+            .groupBy(*keys)
+            .agg(fold.combine(sorted_list(F.struct("_hour", name))[name]).alias(name), *further)
+        )
+
+    return by_group_size(rows, keys, ordinary, oversized)
+
+
+def in_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    lags: Mapping[str, tuple[str, int]] | None = None,
+    minima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add to each row its ``position`` in the group, from 1, and values of the group's other rows.
+
+    Rows are ordered by ``epoch_s``, then by their other columns from left to right. ``lags`` maps a
+    new column to (source column, how many rows back), ``minima`` to a value whose minimum over the
+    whole group is wanted.
+    """
+    lags, minima = lags or {}, minima or {}
+    order = ["epoch_s", *(column for column in rows.columns if column not in (*keys, "epoch_s"))]
+
+    def lagged(*partition: str) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        return {name: F.lag(column, back).over(window) for name, (column, back) in lags.items()}
+
+    def ordinary(small: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        least = {name: F.min(value).over(whole) for name, value in minima.items()}
+        return small.withColumns({"position": F.row_number().over(window).cast("bigint"), **lagged(*keys), **least})
+
+    def oversized(large: DataFrame) -> DataFrame:
+        size = MAX_GROUP_ROWS.of(rows.sparkSession)
+        overlap = max((back for _, back in lags.values()), default=0)
+        blocks = _blocks(_numbered_runs(large, keys, order, minima), keys, size, overlap)
+        own = F.col("position") > F.col("_block") * size
+        return blocks.withColumns(lagged(*keys, "_block")).where(own).drop("_block")
+
+    return by_group_size(rows, keys, ordinary, oversized)
+
+
+def _hour() -> Column:
+    return bucket(F.col("epoch_s"), HOUR).alias("_hour")
+
+
+def _numbered_runs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], minima: Mapping[str, Column]
+) -> DataFrame:
+    """One row per run of equal rows, with the ``_first`` and ``_last`` position that it takes up.
+
+    Runs are numbered within their hour. The only window over a whole group has one row per hour.
+    """
+    runs = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).select("*", _hour())
+    group = Window.partitionBy(*keys)
+    hours = (
+        runs.groupBy(*keys, "_hour")
+        .agg(F.sum("_copies").alias("_rows"), *(F.min(value).alias(name) for name, value in minima.items()))
+        .select(
+            *keys,
+            "_hour",
+            (F.sum("_rows").over(group.orderBy("_hour")) - F.col("_rows")).alias("_earlier"),
+            *(F.min(name).over(group).alias(name) for name in minima),
+        )
+    )
+    so_far = Window.partitionBy(*keys, "_hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        runs.join(hours, [*keys, "_hour"])
+        .withColumn("_last", F.col("_earlier") + F.sum("_copies").over(so_far))
+        .withColumn("_first", F.col("_last") - F.col("_copies") + 1)
+        .drop("_hour", "_earlier", "_copies")
+    )
+
+
+def _blocks(runs: DataFrame, keys: Sequence[str], size: int, overlap: int) -> DataFrame:
+    """Expand runs to rows again, in blocks of ``size`` positions led by ``overlap`` rows of the one before."""
+    first, last, start = F.col("_first"), F.col("_last"), F.col("_block") * size
+    positions = F.sequence(F.greatest(first, start + 1 - overlap), F.least(last, start + size))
+    return (
+        runs.withColumn("_block", F.explode(F.sequence(bucket(first - 1, size), bucket(last - 1 + overlap, size))))
+        .repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "_block")
+        .withColumn("position", F.explode(positions))
+        .drop("_first", "_last")
+    )
