@@ -13,18 +13,17 @@ from funnelmill.plans.reports import report_sequence_funnel, report_timed_funnel
 from funnelmill.queries.shop import CART_ADD, PAYMENT, PURCHASE_STEPS, logged_events, new_root, table
 from funnelmill.scaling.frames import union_all
 from funnelmill.sources.layout import DataRoot
-from funnelmill.sources.logs import read_log_lines, write_log_files
-from funnelmill.sources.scratch import materialize
+from funnelmill.sources.logs import read_log_lines, write_log_files, write_log_parts
+from funnelmill.sources.scratch import materialize, work_folder
 
-INCOMING = "incoming"
-ALL_LOGS = f"{INCOMING}/*"
+ALL_LOGS = "logs/*/part-*"
 REPORT_DAYS = ("2024-02-27", "2024-03-15")
 
 
 def _root_with_logs(spark: SparkSession, sf_dir: str) -> DataRoot:
-    """A new data root with the archived lines restored as plain and gzip log files."""
+    """A new data root with the archived lines laid out as plain and gzip log files."""
     root = new_root(spark)
-    write_log_files(table(spark, sf_dir, "raw_lines"), root.folder / INCOMING)
+    write_log_parts(table(spark, sf_dir, "raw_lines"), root.folder / "logs")
     return root
 
 
@@ -64,8 +63,9 @@ def strict_load_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def file_pattern_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Volume and quality of each compressed log file of March 2024."""
-    logs = _root_with_logs(spark, sf_dir).folder / INCOMING
-    return log_quality.file_quality(read_log_lines(logs, "logs/2024-03-*/*.gz"))
+    folder, pattern = work_folder(spark), "logs/2024-03-*/*.gz"
+    write_log_files(table(spark, sf_dir, "raw_lines"), folder)
+    return log_quality.file_quality(read_log_lines(folder, pattern, must_match=False))
 
 
 def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,6 +21,19 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster ahead of heavy work per row, if it would leave most cores idle.
+
+    A table of any size worth a cluster has enough splits already and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def _value_bytes(field: StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import HOUR, bucket
+from funnelmill.scaling.frames import shuffle_partitions
 from funnelmill.settings import MAX_GROUP_ROWS
 
 SESSION = ("user_id", "session_id")
@@ -174,7 +175,7 @@ def _blocks(runs: DataFrame, keys: Sequence[str], size: int, overlap: int) -> Da
     positions = F.sequence(F.greatest(first, start + 1 - overlap), F.least(last, start + size))
     return (
         runs.withColumn("_block", F.explode(F.sequence(bucket(first - 1, size), bucket(last - 1 + overlap, size))))
-        .repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "_block")
+        .repartition(shuffle_partitions(runs), *keys, "_block")
         .withColumn("position", F.explode(positions))
         .drop("_first", "_last")
     )

@@ -43,6 +43,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._hadoop)
 
+    def matches(self) -> bool:
+        """Whether the path, taken as a glob pattern, matches anything."""
+        return bool(self._system.globStatus(self._hadoop))
+
     def children(self, prefix: str = "") -> list["Location"]:
         """What the folder holds, by name; nothing if it does not exist."""
         if not self.exists():

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import bucket
+from funnelmill.scaling.frames import shuffle_partitions, use_all_cores
 from funnelmill.settings import MAX_GZIP_BYTES, MAX_LOG_LINES
+from funnelmill.sources.dated import no_rows
 from funnelmill.sources.files import Location, TemporaryFolder
 
 Patterns = str | Sequence[str]
@@ -31,12 +33,16 @@ def source_file_name(folder: Location) -> Column:
     return F.substr(path, F.instr(path, prefix) + len(prefix))
 
 
-def read_log_lines(folder: Location, patterns: Patterns) -> DataFrame:
+def read_log_lines(folder: Location, patterns: Patterns, must_match: bool = True) -> DataFrame:
     """``file_name`` and ``line`` of the matching files, and of all files in matching folders.
 
-    Only one task can unpack a gzip file, so the lines of large ones are handed on to several.
+    A pattern that matches nothing is taken for a mistake, unless ``must_match`` is off. Only one task can
+    unpack a gzip file, so the lines of large ones are handed on to several.
     """
-    text = folder.spark.read.text(pattern_paths(folder, patterns), recursiveFileLookup=True)
+    paths = [path for path in pattern_paths(folder, patterns) if must_match or Location(folder.spark, path).matches()]
+    if not paths:
+        return no_rows(folder.spark, "file_name string, line string")
+    text = folder.spark.read.text(paths, recursiveFileLookup=True)
     large = F.col("_metadata.file_name").endswith(".gz") & (
         F.col("_metadata.file_size") > MAX_GZIP_BYTES.of(folder.spark)
     )
@@ -44,6 +50,25 @@ def read_log_lines(folder: Location, patterns: Patterns) -> DataFrame:
     return text.where(~large).select(*columns).union(text.where(large).select(*columns).hint("rebalance"))
 
 
+def _by_compression(lines: DataFrame) -> dict[str, DataFrame]:
+    zipped = F.col("file_name").endswith(".gz")
+    return {"gzip": lines.where(zipped), "uncompressed": lines.where(~zipped)}
+
+
+def _text_writer(lines: DataFrame, compression: str) -> DataFrameWriter:
+    return lines.write.option("compression", compression).option("zlib.compress.level", "BEST_SPEED")
+
+
+def write_log_parts(lines: DataFrame, folder: Location) -> None:
+    """Export archived lines (``file_name``, ``line``) as evenly sized log files, ready to be loaded.
+
+    Lines keep their compression, in ``gzip/`` or ``uncompressed/``, but not their file. That saves a shuffle.
+    """
+    for compression, chosen in _by_compression(lines).items():
+        writer = _text_writer(use_all_cores(chosen.select("line")), compression)
+        writer.option("maxRecordsPerFile", MAX_LOG_LINES.of(folder.spark)).text((folder / compression).path)
+
+
 def write_log_files(lines: DataFrame, folder: Location) -> None:
     """Restore archived lines (``file_name``, ``line_no``, ``line``) as the log files they came from.
 
@@ -51,17 +76,13 @@ def write_log_files(lines: DataFrame, folder: Location) -> None:
     ``read_log_lines`` reports as one file.
     """
     pieces = lines.withColumn("piece", bucket(F.col("line_no"), MAX_LOG_LINES.of(folder.spark)))
-    zipped = F.col("file_name").endswith(".gz")
     with TemporaryFolder(folder) as staging:
-        for compression, chosen in (("gzip", zipped), ("none", ~zipped)):
-            (
-                pieces.where(chosen)
-                .repartition("file_name", "piece")
-                .sortWithinPartitions("file_name", "line_no")
-                .select("file_name", "line")
-                .write.partitionBy("file_name")
-                .text((staging / compression).path, compression=compression)
+        for compression, chosen in _by_compression(pieces).items():
+            in_order = chosen.repartition(shuffle_partitions(lines), "file_name", "piece").sortWithinPartitions(
+                "file_name", "line_no"
             )
+            writer = _text_writer(in_order.select("file_name", "line"), compression)
+            writer.partitionBy("file_name").text((staging / compression).path)
             for written in (staging / compression).children("file_name="):
                 _name_log_file(written, folder)
 

@@ -99,6 +99,9 @@ class RollupRuns(Runs):
         """Store a new run, with each file sorted by ``order``."""
         with self.writing(run_id) as run:
             date_writer(rollup, self.order).parquet(run.path)
+            if not run.children(DATE_FOLDER):
+                # A run without sessions keeps its columns in an empty file.
+                rollup.limit(0).write.parquet(run.path, mode="append")
 
     def write_runs(self, rollups: DataFrame) -> None:
         """Store rows with a ``run_id`` column as several new runs, in one job."""
@@ -110,11 +113,15 @@ class RollupRuns(Runs):
 
     def read(self, run_id: int | None = None, dates: DateRange | None = None) -> DataFrame:
         """One run, by default the latest. Files of other runs and dates are not even listed."""
+        if run_id is None and self.folder.exists() and not self.folder.children(RUN_FOLDER):
+            return no_rows(self.folder.spark, self.schema)
         chosen = self.latest() if run_id is None else run_id
         if chosen is None or not self.has(chosen):
             raise FileNotFoundError(f"no complete run {'at all' if run_id is None else run_id} in {self.folder.path}")
         run = self.location(chosen)
         days = run.children(DATE_FOLDER)
+        if not days:
+            return self._merged(run, [run], self.schema)
         if dates:
             days = [day for day in days if f"{DATE_FOLDER}{dates.first}" <= day.name <= f"{DATE_FOLDER}{dates.last}"]
         return self._merged(run, days, self.schema)
