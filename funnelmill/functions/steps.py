@@ -67,6 +67,12 @@ def wildcard_regex(step: Column) -> Column:
     return F.concat(F.lit("(?s)^(?>.*?"), pieces, F.lit(")"))
 
 
+def longest_literal(step: Column) -> Column:
+    """The longest stretch of a step without wildcards. Text that lacks it cannot match the step."""
+    stretches = F.transform(F.split(step, "[%_]"), lambda text: F.struct(F.length(text), text.alias("text")))
+    return F.array_max(stretches)["text"]
+
+
 def step_pieces(steps: Column) -> Column:
     """Prepare an array of steps for ``sequence_depth_by_row``: the non-empty texts between ``%`` signs."""
 

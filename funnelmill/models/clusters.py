@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.scaling.groups import SESSION
+from funnelmill.schema import SESSION
 from funnelmill.sources.files import Location
 from funnelmill.sources.scratch import materialize
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.steps import Steps, step_list
 from funnelmill.operators.funnels import time_columns, timed_depths_of_events
-from funnelmill.scaling.groups import SESSION, in_order
+from funnelmill.scaling.ordering import in_order
+from funnelmill.schema import SESSION
 from funnelmill.sources.scratch import materialize
 
 EVERY_SESSION = "all sessions"
@@ -29,7 +30,7 @@ def hop_examples(events: DataFrame, steps: Steps, traits: Sequence[str]) -> Data
     step before the hop; later ones would give the outcome away. Some sessions are marked ``held_out``.
     """
     steps = step_list(steps)
-    ordered = in_order(events.select(*SESSION, "epoch_s", "event", *traits), SESSION)
+    ordered = in_order(events, SESSION, then_by=["event", *traits])
     early = [
         F.max(F.when(F.col("position") == place, F.struct("epoch_s", "event", *traits))).alias(name)
         for place, name in enumerate(_EARLY_EVENTS, 1)

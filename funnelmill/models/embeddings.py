@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.scaling.frames import union_all
-from funnelmill.scaling.groups import SESSION, in_order
+from funnelmill.scaling.ordering import in_order
+from funnelmill.schema import SESSION
 from funnelmill.settings import MAX_LOCAL_BYTES
 from funnelmill.sources.files import Location
 from funnelmill.sources.scratch import materialize
@@ -33,7 +34,7 @@ def fit_embeddings(events: DataFrame, model: Location, dimensions: int = 32, rea
     """
     lags = {f"before_{back}": ("event", back) for back in range(1, reach + 1)}
     pairs = (
-        in_order(events.select(*SESSION, "epoch_s", "event"), SESSION, lags)
+        in_order(events, SESSION, lags=lags)
         .select("event", F.posexplode(F.array(*lags)).alias("back", "other"))
         .where(F.col("other").isNotNull())
         .groupBy("event", "back", "other")

@@ -7,8 +7,10 @@ context is listed only where it gives clear evidence against the guess of its la
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.scaling.frames import look_up, union_all
-from funnelmill.scaling.groups import SESSION, in_order
+from funnelmill.scaling.frames import union_all
+from funnelmill.scaling.lookups import look_up
+from funnelmill.scaling.ordering import in_order
+from funnelmill.schema import SESSION
 from funnelmill.sources.files import Location
 from funnelmill.sources.scratch import materialize
 
@@ -21,7 +23,7 @@ def steps_with_context(events: DataFrame) -> DataFrame:
     """Every event but a session's first: its ``event_no``, the two tokens before, and the session's ``start_s``."""
     lags = {"before_1": ("event", 1), "before_2": ("event", 2)}
     return (
-        in_order(events.select(*SESSION, "epoch_s", "event"), SESSION, lags, {"start_s": F.col("epoch_s")})
+        in_order(events, SESSION, lags=lags, minima={"start_s": F.col("epoch_s")})
         .where(F.col("position") > 1)
         .select(*SESSION, "start_s", F.col("position").alias("event_no"), *lags, F.col("event").alias("actual"))
     )

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.models import logistic
-from funnelmill.scaling.groups import SESSION, in_order
+from funnelmill.scaling.ordering import in_order
+from funnelmill.schema import SESSION
 from funnelmill.sources.files import Location
 
 _FEATURES = ["event_1", "event_2", "event_3", "last_move", "pace"]
@@ -16,7 +17,7 @@ _PRIOR_STRENGTH = 5.0
 def session_openings(events: DataFrame, goal: str) -> DataFrame:
     """Per session with three events before any goal: ``start_s``, its features, and whether it ``paid`` later."""
     lags = {"event_1": ("event", 2), "event_2": ("event", 1), "start_s": ("epoch_s", 2)}
-    ordered = in_order(events.select(*SESSION, "epoch_s", "event"), SESSION, lags, {"unpaid": F.col("event") != goal})
+    ordered = in_order(events, SESSION, lags=lags, minima={"unpaid": F.col("event") != goal})
     return ordered.where((F.col("position") == 3) & ~F.lit(goal).isin(*map(F.col, ("event_1", "event_2", "event")))).select(
         *SESSION,
         "start_s",

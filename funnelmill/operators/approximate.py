@@ -10,7 +10,8 @@ from funnelmill.functions.steps import Steps, step_list
 from funnelmill.operators.funnels import sequence_depths
 from funnelmill.operators.parsing import signed_in
 from funnelmill.operators.traffic import session_spans
-from funnelmill.scaling.groups import SESSION, in_order
+from funnelmill.scaling.ordering import in_order
+from funnelmill.schema import SESSION
 
 # Distinct-count sketches have 2**14 slots, for a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -94,7 +95,7 @@ def frequent_triples(events: DataFrame, min_share: float = 0.005, error: float =
     lags = {"event_1": ("event", 2), "event_2": ("event", 1)}
     names = ["event_1", "event_2", "event_3"]
     return (
-        in_order(events.select(*SESSION, "epoch_s", "event"), SESSION, lags)
+        in_order(events, SESSION, lags=lags)
         .where(F.col("event_1").isNotNull())
         .select(F.to_json(F.array(*lags, "event")).alias("triple"))
         .agg(F.expr(f"approx_top_k(triple, {listed}, {tracked})").alias("top"), F.count("*").alias("total_triples"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.operators.conversion import session_channels
-from funnelmill.scaling.groups import SESSION, in_order
 from funnelmill.scaling.linear import solve
+from funnelmill.scaling.ordering import in_order
+from funnelmill.schema import SESSION
 from funnelmill.sources.scratch import materialize
 
 
@@ -21,7 +22,7 @@ def goal_probabilities(events: DataFrame, goal: str) -> DataFrame:
     """
     token, first_goal = F.col("event"), F.col("first_goal")
     ordered = in_order(
-        events.select(*SESSION, "epoch_s", "event"),
+        events,
         SESSION,
         lags={"previous_s": ("epoch_s", 1), "previous": ("event", 1)},
         minima={"first_goal": F.when(token == goal, F.struct("epoch_s", "event"))},
@@ -56,6 +57,7 @@ def channel_removal_effects(events: DataFrame, goal: str) -> DataFrame:
     journeys = in_order(
         materialize(session_channels(events, goal)),
         ["user_id"],
+        then_by=["session_id", "channel", "converted"],
         lags={"node": ("channel", 1)},
         minima={"end": F.when(F.col("converted"), place)},
     )
@@ -92,10 +94,10 @@ def page_ranks(events: DataFrame, damping: float = 0.85) -> DataFrame:
     Jumps, also those from dead ends, feed all pages alike. The ranks are therefore proportional to the
     solution of x = 1 + damping * (share of moves) * x, which needs no sum over all pages at each step.
     """
-    views = events.where(F.col("page") != "").select(*SESSION, "epoch_s", "page")
+    views = events.where(F.col("page") != "")
     # A session's first page arrives from null, which keeps pages without moves in the table.
     arrivals = materialize(
-        in_order(views, SESSION, lags={"origin": ("page", 1)})
+        in_order(views, SESSION, then_by=["page"], lags={"origin": ("page", 1)})
         .where(~F.col("origin").eqNullSafe(F.col("page")))
         .groupBy("origin", "page")
         .count()

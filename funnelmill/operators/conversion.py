@@ -8,8 +8,8 @@ from funnelmill.functions.times import WEEK
 from funnelmill.operators.funnels import timed_depths_of_events
 from funnelmill.operators.parsing import signed_in
 from funnelmill.scaling.frames import union_all
-from funnelmill.scaling.groups import SESSION
 from funnelmill.scaling.sliding import trailing
+from funnelmill.schema import SESSION
 from funnelmill.sources.scratch import materialize
 
 

@@ -4,11 +4,15 @@ Lists grow one token per pass, as in PrefixSpan (Pei et al., 2001). A session is
 per event, and supports a list if the list's letters can be found in it one after the other.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.scaling.frames import look_up, union_all
-from funnelmill.scaling.groups import SESSION, Fold, fold_in_order
+from funnelmill.scaling.folds import Fold, fold_in_order
+from funnelmill.scaling.frames import union_all, use_all_cores
+from funnelmill.scaling.lookups import look_up
+from funnelmill.schema import SESSION
 from funnelmill.sources.scratch import materialize
 
 # The code points that can stand for frequent tokens: from the first letter up to the surrogates.
@@ -18,48 +22,60 @@ _LETTERS = range(ord("A"), 0xD800)
 def frequent_funnels(events: DataFrame, min_percent: float = 3, longest: int = 5) -> DataFrame:
     """Every list of 2 to ``longest`` tokens that at least ``min_percent`` of the sessions support.
 
-    ``confidence`` is its support divided by that of the list without its last token.
+    A row has the tokens in ``step_1``, ``step_2`` and so on, and the number of supporting ``sessions``.
+    ``confidence`` divides that by the supporters of the list without its last token.
     """
+    if longest < 2:
+        raise ValueError("a candidate funnel has at least two steps")
     session_count, tokens = _frequent_tokens(events, min_percent)
     letters = "".join(chr(code) for code in _LETTERS[: len(tokens)])
-    texts = materialize(_session_texts(events, tokens, letters, longest).groupBy("rest").count().hint("rebalance"))
-
-    spark = events.sparkSession
-    candidates = spark.range(0, len(letters), 1, 1).select(
-        F.lit("").alias("steps"),
-        F.substring(F.lit(letters), F.col("id").cast("int") + 1, 1).alias("letter"),
-        F.lit(session_count).cast("bigint").alias("sessions"),
-    )
-    supporters = texts.withColumn("steps", F.lit(""))
-    found = []
-    for _ in range(longest):
-        counts = _extended(supporters, candidates).groupBy("steps").agg(F.sum("count").alias("support"))
-        frequent = materialize(
-            counts.where(F.col("support") * 100 >= F.lit(session_count * min_percent))
-            .select(F.left("steps", F.length("steps") - 1).alias("steps"), F.right("steps", F.lit(1)).alias("letter"), "support")
-            .join(candidates, ["steps", "letter"])
+    texts = materialize(_session_texts(events, list(tokens), letters, longest).groupBy("rest").count())
+    any_letter = F.explode(_array_of(letters))
+
+    # A supporter stands for ``count`` sessions that have gone through ``steps`` and have ``rest`` left.
+    reach = F.get(F.lit(list(tokens.values())).cast("array<bigint>"), _number_of(F.col("letter")))
+    start = use_all_cores(texts).select("*", F.lit("").alias("steps"), any_letter.alias("letter"))
+    supporters = _past_letter(start.withColumn("sessions", reach))
+    found: list[DataFrame] = []
+    for _ in range(longest - 1):
+        if found:
+            supporters = _past_letter(look_up(supporters, found[-1], ["steps"], spread_by=["rest"]))
+        frequent = (
+            supporters.withColumn("letter", any_letter)
+            .where(F.contains("rest", "letter"))
+            .groupBy("steps", "support", "letter")
+            .agg(F.sum("count").alias("sessions"))
+            .where(F.col("sessions") * 100 >= session_count * min_percent)
+            .select("steps", "letter", "sessions", (F.col("sessions") / F.col("support")).alias("confidence"))
         )
-        found.append(frequent)
-        supporters, candidates = _extended(supporters, frequent), _next_candidates(frequent)
-
-    grown = F.concat("steps", "letter")
-    token_at = [
-        F.when(F.length(grown) >= place, F.get(_array_of(tokens), F.ascii(F.substring(grown, place, 1)) - _LETTERS[0]))
-        for place in range(1, longest + 1)
-    ]
-    return union_all(found[1:]).select(
-        *(token.alias(f"step_{place}") for place, token in enumerate(token_at, 1)),
-        F.col("support").alias("sessions"),
-        (F.col("support") / F.col("sessions")).alias("confidence"),
+        found.append(materialize(frequent))
+
+    numbers = (_number_of(F.substring(F.concat("steps", "letter"), place, 1)) for place in range(1, longest + 1))
+    spelled = [F.get(_array_of(tokens), number).alias(f"step_{place}") for place, number in enumerate(numbers, 1)]
+    return union_all(found).select(*spelled, "sessions", "confidence")
+
+
+def _past_letter(supporters: DataFrame) -> DataFrame:
+    """The supporters of each list extended by ``letter``, which is known to have ``sessions`` in all."""
+    return supporters.where(F.contains("rest", "letter")).select(
+        F.concat("steps", "letter").alias("steps"),
+        F.col("sessions").alias("support"),
+        F.substr("rest", F.instr("rest", F.col("letter")) + 1).alias("rest"),
+        "count",
     )
 
 
-def _array_of(tokens: list[str]) -> Column:
-    return F.lit(tokens).cast("array<string>")
+def _array_of(texts: Iterable[str]) -> Column:
+    return F.lit(list(texts)).cast("array<string>")
+
 
+def _number_of(letter: Column) -> Column:
+    """Which of the frequent tokens a letter stands for; negative for empty text."""
+    return F.ascii(letter) - _LETTERS[0]
 
-def _frequent_tokens(events: DataFrame, min_percent: float) -> tuple[int, list[str]]:
-    """The number of sessions, and the tokens that enough of them have."""
+
+def _frequent_tokens(events: DataFrame, min_percent: float) -> tuple[int, dict[str, int]]:
+    """The number of all sessions, and that of the sessions with each token that enough of them have."""
     reach = materialize(
         events.groupingSets([[*SESSION, "event"], list(SESSION)], *SESSION, "event")
         .agg(F.lit(1))
@@ -71,7 +87,7 @@ def _frequent_tokens(events: DataFrame, min_percent: float) -> tuple[int, list[s
     session_count = frequent.pop(None, 0)
     if len(frequent) > len(_LETTERS):
         raise ValueError(f"more than {len(_LETTERS)} tokens are frequent; ask for a higher min_percent")
-    return session_count, sorted(frequent)
+    return session_count, dict(sorted(frequent.items()))
 
 
 def _session_texts(events: DataFrame, tokens: list[str], letters: str, longest: int) -> DataFrame:
@@ -113,22 +129,3 @@ def _same_short_lists(numbers: Column, alphabet_size: int, longest: int) -> Colu
 
     start = state(F.array_repeat(F.lit(1), alphabet_size), F.array().cast("array<int>"))
     return F.aggregate(numbers, start, take)["kept"]
-
-
-def _extended(supporters: DataFrame, extensions: DataFrame) -> DataFrame:
-    """Follow each supporter of ``steps`` through each ``letter`` that may come next and that its ``rest`` has."""
-    choices = extensions.groupBy("steps").agg(F.collect_list("letter").alias("letters"))
-    place = F.instr("rest", F.col("letter"))
-    return (
-        look_up(supporters, choices, ["steps"], spread_by=["rest"])
-        .withColumn("letter", F.explode("letters"))
-        .where(F.col("rest").contains(F.col("letter")))
-        .select(F.concat("steps", "letter").alias("steps"), F.substr("rest", place + 1).alias("rest"), "count")
-    )
-
-
-def _next_candidates(frequent: DataFrame) -> DataFrame:
-    """A longer list can be frequent only if it is so without its last token, and without its first."""
-    grown = frequent.select(F.concat("steps", "letter").alias("steps"), F.col("support").alias("sessions"))
-    endings = frequent.select(F.col("steps").alias("tail"), "letter")
-    return grown.withColumn("tail", F.substr("steps", F.lit(2))).join(endings, "tail").drop("tail")

@@ -18,8 +18,9 @@ from funnelmill.operators.funnels import (
     timed_depths_of_events,
 )
 from funnelmill.scaling.frames import union_all
-from funnelmill.scaling.groups import SESSION, in_order
+from funnelmill.scaling.ordering import in_order
 from funnelmill.scaling.sliding import trailing
+from funnelmill.schema import SESSION
 
 
 def daily_sequence_funnel(rollup: DataFrame, steps: Steps) -> DataFrame:
@@ -168,7 +169,7 @@ def next_events_at_dropoff(events: DataFrame, steps: Steps, window_minutes: int
         ends_on_it = F.max(F.when(F.col("event") == step, position)) == F.max(position)
         return F.when(~ends_on_it, F.max_by("event", F.when(F.col("previous") == step, position)))
 
-    ordered = in_order(events.select(*SESSION, "epoch_s", "event"), SESSION, lags={"previous": ("event", 1)})
+    ordered = in_order(events, SESSION, lags={"previous": ("event", 1)})
     followers = F.array(*map(follower, step_list(steps)[:-1])).alias("followers")
     return (
         timed_depths_of_events(ordered, steps, window_minutes, further=[followers])

@@ -14,7 +14,9 @@ from funnelmill.functions.steps import Steps, sequence_depth, step_list
 from funnelmill.functions.times import HOUR, WEEK, bucket, day_of
 from funnelmill.operators.funnels import count_funnel
 from funnelmill.operators.parsing import signed_in
-from funnelmill.scaling.groups import SESSION, Extreme, Fold, at_most_copies, by_group_size, fold_in_order
+from funnelmill.scaling.folds import Extreme, Fold, fold_in_order
+from funnelmill.scaling.hot_keys import at_most_copies, by_group_size
+from funnelmill.schema import SESSION
 
 
 class _StateMachine:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from funnelmill.functions.event_lists import latest_time
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, sequence_depth, step_list, timed_depth
 from funnelmill.functions.times import DateRange
-from funnelmill.operators.rollups import items_of, tokens_of
-from funnelmill.scaling.groups import SESSION
+from funnelmill.operators.rollups import items_of, may_have_token, tokens_of
+from funnelmill.schema import SESSION
 
 
 def step_names(step_count: int) -> list[str]:
@@ -53,8 +53,10 @@ def timed_depths(rollup: DataFrame, steps: Steps, window_minutes: int = DEFAULT_
     """A timed or typed rollup with each session's ``depth`` under the timed rule."""
     steps = step_list(steps)
     times = [F.col("_times")[index] for index in range(len(steps))]
+    # A session without the first step has depth 0, so its list need not be decoded.
+    items = F.when(may_have_token(rollup, steps[0]), items_of(rollup, only=steps))
     return (
-        rollup.withColumn("_items", items_of(rollup, only=steps))
+        rollup.withColumn("_items", items)
         .withColumn("_times", F.array(*(latest_time(F.col("_items"), step) for step in steps)))
         .withColumn("depth", timed_depth(times, window_minutes))
         .drop("_items", "_times")

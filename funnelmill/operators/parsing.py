@@ -5,47 +5,13 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.times import day_of, epoch_seconds, parse_time, time_text
 from funnelmill.scaling.frames import with_computed
-
-# The fields of a log line from left to right. Fields beyond these are ignored.
-FIELDS = (
-    "user_id",
-    "event_id",
-    "event_ts",
-    "event_name",
-    "category",
-    "action",
-    "item",
-    "amount",
-    "page",
-    "load_ms",
-    "referrer",
-    "channel",
-    "campaign",
-    "platform",
-    "system",
-    "browser",
-    "tracker_version",
-    "country",
-    "area",
-    "language",
-    "screen",
-    "network",
-    "address",
-    "device_id",
-    "variant",
-    "search_text",
-    "visit_no",
-    "session_id",
-)
+from funnelmill.schema import EVENT_COLUMNS, EVENT_IDENTITY, LOG_FIELDS
 
 TOO_FEW_FIELDS = "too_few_fields"
 EMPTY_SESSION_ID = "empty_session_id"
 BAD_TIMESTAMP = "bad_timestamp"
 REASONS = (TOO_FEW_FIELDS, EMPTY_SESSION_ID, BAD_TIMESTAMP)
 
-# What makes two rows of the fact table the same event.
-EVENT_IDENTITY = ("session_id", "user_id", "event_ts", "event")
-
 
 def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Add the fields of column ``line``, with ``epoch_s``, the token ``event`` and ``field_count``.
@@ -54,10 +20,10 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     rules trailing empty fields do not count as fields, and an empty session id is no reason by itself.
     """
     text = F.rtrim("line", F.lit("|")) if strict else F.col("line")
-    fields = {name: F.expr(f"get(_fields, {index})") for index, name in enumerate(FIELDS)}
+    fields = {name: F.expr(f"get(_fields, {index})") for index, name in enumerate(LOG_FIELDS)}
     split = with_computed(lines, "_fields", F.split(F.coalesce(text, F.lit("")), r"\|"))
     timed = with_computed(split, "epoch_s", parse_time(fields["event_ts"]))
-    reason = F.when(F.size("_fields") < len(FIELDS), TOO_FEW_FIELDS)
+    reason = F.when(F.size("_fields") < len(LOG_FIELDS), TOO_FEW_FIELDS)
     if not strict:
         reason = reason.when(fields["session_id"] == "", EMPTY_SESSION_ID)
     derived = {
@@ -96,7 +62,7 @@ def _usable_columns() -> Column:
 def events_of_fact(fact: DataFrame) -> DataFrame:
     """The events of the fact rows that have no null, a session id and a real time."""
     timed = with_computed(fact.where(_usable_columns()), "epoch_s", parse_time(F.col("event_ts")))
-    return timed.where(F.col("epoch_s").isNotNull()).select("user_id", "session_id", "epoch_s", "event")
+    return timed.where(F.col("epoch_s").isNotNull()).select(*EVENT_COLUMNS)
 
 
 def unusable_fact_rows(fact: DataFrame) -> DataFrame:
@@ -132,4 +98,4 @@ def typed_events_to_lines(typed: DataFrame, category: str, action: str) -> DataF
         "session_id": F.concat_ws("-", user, day_of(second).cast("string")),
     }
     usable = typed.dropna(subset=["ts", "user_id", "event_type"]).where(~F.col("event_type").rlike(r"[|\[\]\r\n]"))
-    return usable.select(F.concat_ws("|", *(values.get(name, F.lit("")) for name in FIELDS)).alias("line"))
+    return usable.select(F.concat_ws("|", *(values.get(name, F.lit("")) for name in LOG_FIELDS)).alias("line"))

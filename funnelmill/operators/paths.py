@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelmill.scaling.groups import SESSION, Fold, fold_in_order, in_order
+from funnelmill.scaling.folds import Fold, fold_in_order
+from funnelmill.scaling.ordering import in_order
+from funnelmill.schema import SESSION
 from funnelmill.sources.scratch import materialize
 
 PATH_SEPARATOR = " > "
@@ -14,7 +16,7 @@ def transitions(events: DataFrame) -> DataFrame:
     lags = {"from_event": ("event", 1), "from_s": ("epoch_s", 1)}
     count = F.col("transitions")
     return (
-        in_order(events.select(*SESSION, "epoch_s", "event"), SESSION, lags)
+        in_order(events, SESSION, lags=lags)
         .where(F.col("from_event").isNotNull())
         .groupBy(*SESSION, "from_event", F.col("event").alias("to_event"))
         .agg(F.count("*").alias("transitions"), F.sum(F.col("epoch_s") - F.col("from_s")).alias("waited"))
@@ -31,7 +33,7 @@ def routes_to(events: DataFrame, target: str, goal: str, length: int = 3) -> Dat
     lags = {f"before_{back}": ("event", back) for back in range(length, 0, -1)}
     token = F.col("event")
     return (
-        in_order(events.select(*SESSION, "epoch_s", "event"), SESSION, lags)
+        in_order(events, SESSION, lags=lags)
         .where(token.isin(target, goal))
         .groupBy(*SESSION)
         .agg(

@@ -1,8 +1,8 @@
-"""Whole tables of funnel requests, answered in one pass over the rollups.
+"""Whole tables of funnel requests (``schema.REQUEST_SCHEMA``), answered in one pass over the event lists.
 
-A request has ``request_id``, ``start_date``, ``end_date``, ``funnel_events`` (comma-separated steps),
-``run_id`` (null for the latest) and ``window_minutes`` (null for 30). Its steps stay data and never
-become part of the plan, so a thousand requests need no more planning than one.
+The steps of a request stay data and never become part of the plan, so a thousand requests need no more
+planning than one. Totals come from session counts per day. A session meets only the requests that cover
+its run and day, and is judged only by those whose first step it has.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.steps import (
     DEFAULT_WINDOW_MINUTES,
+    longest_literal,
     sequence_depth_by_row,
     split_steps,
     step_pieces,
     timed_depth_by_row,
-    wildcard_regex,
 )
 from funnelmill.functions.times import parse_day
 from funnelmill.operators.parsing import accepted
 from funnelmill.operators.rollups import items_of, tokens_of
-from funnelmill.scaling.frames import look_up
-from funnelmill.scaling.groups import SESSION
+from funnelmill.scaling.frames import union_all, use_all_cores
+from funnelmill.scaling.lookups import look_up
+from funnelmill.schema import SESSION
+from funnelmill.sources.scratch import materialize
 
-# How many literal characters of a step are used to find the tokens that it could match.
-_ANCHOR_LENGTH = 3
+_RUN_DAY = ["run_id", "event_dt"]
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -36,56 +37,38 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", reason)
 
 
-def _answerable(requests: DataFrame, rollups: DataFrame) -> DataFrame:
-    latest = rollups.agg(F.max("run_id")).first()[0]
-    return accepted(check_requests(requests)).select(
-        "request_id",
-        F.coalesce("run_id", F.lit(latest)).alias("run_id"),
-        parse_day(F.col("start_date")).alias("first_day"),
-        parse_day(F.col("end_date")).alias("last_day"),
-        split_steps(F.col("funnel_events")).alias("steps"),
-        F.coalesce("window_minutes", F.lit(DEFAULT_WINDOW_MINUTES)).alias("window_minutes"),
-    )
-
-
-def _answer(asked: DataFrame, sessions: DataFrame, depth: Column) -> DataFrame:
-    """Per request: its ``steps``, ``total_events`` and the array of sessions that ``passed`` each step."""
-    histograms = (
-        look_up(sessions, asked, ["run_id"], spread_by=SESSION)
-        .where(F.col("event_dt").between(F.col("first_day"), F.col("last_day")))
-        .groupBy("request_id", depth.alias("depth"))
-        .count()
-        .groupBy("request_id")
-        .agg(F.collect_list(F.struct("depth", "count")).alias("depths"), F.sum("count").alias("sessions"))
-    )
-
-    def passing(_: Column, index: Column) -> Column:
-        deeper = F.filter("depths", lambda entry: entry["depth"] > index)
-        return F.aggregate(deeper["count"], F.lit(0).cast("bigint"), lambda total, count: total + count)
+def answer_sequence_requests(requests: DataFrame, rollups: DataFrame) -> DataFrame:
+    """Answer each valid request under the sequence rule, from plain or typed runs.
 
-    return asked.join(histograms, "request_id", "left").select(
-        "request_id",
-        "steps",
-        F.zeroifnull("sessions").alias("total_events"),
-        F.transform("steps", passing).alias("passed"),
+    An answer has ``request_id``, ``steps``, ``total_events`` and the array of sessions that ``passed`` each step.
+    """
+    covered = _covered_days(requests, rollups)
+    asked = covered.withColumns(
+        {"pieces": step_pieces(F.col("steps")), "needed": longest_literal(F.col("steps")[0])}
     )
-
-
-def answer_sequence_requests(requests: DataFrame, rollups: DataFrame) -> DataFrame:
-    """Answer each valid request under the sequence rule from plain or typed runs."""
-    asked = _answerable(requests, rollups).withColumn("pieces", step_pieces(F.col("steps")))
-    sessions = rollups.select("run_id", *SESSION, "event_dt", tokens_of(rollups).alias("tokens"))
-    return _answer(asked, sessions, sequence_depth_by_row(F.col("tokens"), F.col("pieces"), F.size("steps")))
+    sessions = use_all_cores(rollups.select(*_RUN_DAY, *SESSION, tokens_of(rollups).alias("tokens")))
+    entering = look_up(sessions, asked, _RUN_DAY, spread_by=SESSION).where(F.contains("tokens", "needed"))
+    depth = sequence_depth_by_row(F.col("tokens"), F.col("pieces"), F.size("steps"))
+    return _answers(covered, entering.withColumn("depth", depth))
 
 
 def answer_timed_requests(requests: DataFrame, rollups: DataFrame) -> DataFrame:
-    """Answer each valid request under the timed rule from timed or typed runs."""
+    """Answer each valid request under the timed rule, from timed or typed runs.
+
+    The answers have the same columns as those of ``answer_sequence_requests``.
+    """
+    covered = _covered_days(requests, rollups)
+    asked = covered.withColumn("first_step", F.col("steps")[0])
     # With the latest items first, a token's first place is that of its step time.
-    sessions = rollups.withColumn("items", F.sort_array(items_of(rollups), asc=False)).select(
-        "run_id", *SESSION, "event_dt", F.col("items.event").alias("tokens"), F.col("items.epoch_s").alias("seconds")
+    sessions = (
+        use_all_cores(rollups.select(*_RUN_DAY, *SESSION, "events"))
+        .withColumn("items", F.sort_array(items_of(rollups), asc=False))
+        .select(*_RUN_DAY, *SESSION, F.col("items.event").alias("tokens"), F.col("items.epoch_s").alias("seconds"))
+        .withColumn("first_step", F.explode_outer(F.array_distinct("tokens")))
     )
+    entering = look_up(sessions, asked, [*_RUN_DAY, "first_step"], spread_by=SESSION)
     times = F.transform("steps", lambda step: F.get("seconds", (F.array_position("tokens", step) - 1).cast("int")))
-    return _answer(_answerable(requests, rollups), sessions, timed_depth_by_row(times, F.col("window_minutes")))
+    return _answers(covered, entering.withColumn("depth", timed_depth_by_row(times, F.col("window_minutes"))))
 
 
 def answers_by_step(answers: DataFrame) -> DataFrame:
@@ -99,31 +82,38 @@ def answers_by_step(answers: DataFrame) -> DataFrame:
     )
 
 
-def lint_steps(requests: DataFrame, fact: DataFrame) -> DataFrame:
-    """Per requested step: the rows whose token it spells, and the rows and tokens that it matches.
-
-    Steps and tokens meet in an equi-join, not pair by pair: a step can only match the tokens that
-    contain its anchor, the last characters of its longest stretch without wildcards.
-    """
-    steps = requests.select("request_id", F.posexplode(split_steps(F.col("funnel_events"))).alias("index", "step"))
-    stretches = F.transform(F.split("step", "[%_]"), lambda text: F.struct(F.length(text), text.alias("text")))
-    anchor = F.right(F.array_max(stretches)["text"], F.lit(_ANCHOR_LENGTH))
-    patterns = steps.select("step", anchor.alias("anchor"), wildcard_regex(F.col("step")).alias("regex")).distinct()
-
-    substrings = [F.regexp_extract_all("event", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in range(_ANCHOR_LENGTH + 1)]
-    tokens = fact.groupBy("event").count().withColumn("anchor", F.explode(F.array_distinct(F.concat(*substrings))))
-
-    counts = {
-        "exact_rows": F.sum(F.when(F.col("event") == F.col("step"), F.col("count"))),
-        "matched_rows": F.sum("count"),
-        "matched_tokens": F.count("*"),
-    }
-    matches = (
-        tokens.join(patterns, "anchor")
-        .where(F.rlike("event", "regex"))
-        .groupBy("step")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+def _covered_days(requests: DataFrame, rollups: DataFrame) -> DataFrame:
+    """One row per valid request and day of its run that has ``sessions``; one with nulls if there is none."""
+    days = rollups.groupBy(*_RUN_DAY).agg(F.count("*").alias("sessions"))
+    asked = accepted(check_requests(requests)).select(
+        "request_id",
+        split_steps(F.col("funnel_events")).alias("steps"),
+        F.coalesce("window_minutes", F.lit(DEFAULT_WINDOW_MINUTES)).alias("window_minutes"),
+        F.coalesce("run_id", F.lit(rollups.agg(F.max("run_id")).first()[0])).alias("chosen_run"),
+        parse_day(F.col("start_date")).alias("first_day"),
+        parse_day(F.col("end_date")).alias("last_day"),
     )
-    return steps.join(matches, "step", "left").select(
-        "request_id", (F.col("index") + 1).alias("step_no"), "step", *(F.zeroifnull(n).alias(n) for n in counts)
+    covers = F.expr("run_id = chosen_run AND event_dt BETWEEN first_day AND last_day")
+    return materialize(asked.join(days, covers, "left").drop("chosen_run", "first_day", "last_day"))
+
+
+def _answers(covered: DataFrame, judged: DataFrame) -> DataFrame:
+    """Add up each request's days, and its ``judged`` sessions by their ``depth``."""
+    depths = judged.groupBy("request_id", "depth").count()
+    histogram = depths.select("request_id", F.struct("depth", "count").alias("bar"))
+
+    def passing(_: Column, index: Column) -> Column:
+        deeper = F.filter("bars", lambda bar: bar["depth"] > index)
+        total = F.aggregate(deeper["count"], F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+        return F.when(F.col("total_events") > 0, total)
+
+    return (
+        union_all([covered, histogram])
+        .groupBy("request_id")
+        .agg(
+            F.any_value("steps", ignoreNulls=True).alias("steps"),
+            F.zeroifnull(F.sum("sessions")).alias("total_events"),
+            F.collect_list("bar").alias("bars"),
+        )
+        .select("request_id", "steps", "total_events", F.transform("steps", passing).alias("passed"))
     )

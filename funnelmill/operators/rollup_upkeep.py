@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.event_lists import decode_timed, raw_items
 from funnelmill.functions.times import day_of, time_text
-from funnelmill.operators.rollups import DETAILS, ROLLUP_COLUMNS, timed_details
+from funnelmill.operators.rollups import timed_details
 from funnelmill.scaling.frames import with_computed
-from funnelmill.scaling.groups import SESSION
+from funnelmill.schema import ROLLUP_COLUMNS, ROLLUP_DETAILS, SESSION
 
 NO_ITEMS = "no_items"
 
@@ -28,7 +28,7 @@ def consolidate_runs(rollups: DataFrame) -> DataFrame:
     return (
         rollups.groupBy(*SESSION)
         .agg(
-            F.max_by(F.struct(*DETAILS, "run_id"), "run_id").alias("latest"),
+            F.max_by(F.struct(*ROLLUP_DETAILS, "run_id"), "run_id").alias("latest"),
             F.min("run_id").alias("first_run_id"),
             F.count("*").alias("run_count"),
         )

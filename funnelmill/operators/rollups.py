@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.event_lists import decode_timed, encode_plain, encode_timed
 from funnelmill.functions.times import DAY, bucket, day_of, time_text
-from funnelmill.scaling.groups import SESSION, Fold, fold_in_order
-
-DETAILS = ("event_dt", "session_min_ts", "session_max_ts", "events")
-ROLLUP_COLUMNS = (*SESSION, *DETAILS)
+from funnelmill.scaling.folds import Fold, fold_in_order
+from funnelmill.schema import ROLLUP_COLUMNS, ROLLUP_DETAILS, SESSION
 
 Encoder = Callable[[Column], Column]
 
@@ -24,7 +22,7 @@ def _text_fold(encode: Encoder) -> Fold:
 
 
 def _details(first_s: Column, last_s: Column, events: Column, write_time: Encoder) -> dict[str, Column]:
-    return dict(zip(DETAILS, (day_of(first_s), write_time(first_s), write_time(last_s), events)))
+    return dict(zip(ROLLUP_DETAILS, (day_of(first_s), write_time(first_s), write_time(last_s), events)))
 
 
 def _roll_up(events: DataFrame, fold: Fold, write_time: Encoder) -> DataFrame:
@@ -65,6 +63,11 @@ def items_of(rollup: DataFrame, only: Sequence[str] | None = None) -> Column:
     return decode_timed(F.col("events"), only)
 
 
+def may_have_token(rollup: DataFrame, token: str) -> Column:
+    """A cheap test on a timed or typed rollup that holds for every session with the token, and for some others."""
+    return F.lit(True) if _is_typed(rollup) else F.col("events").contains(f",{token}]")
+
+
 def tokens_of(rollup: DataFrame) -> Column:
     """The comma-joined tokens of a plain or typed rollup."""
     return encode_plain(F.col("events")) if _is_typed(rollup) else F.col("events")
@@ -102,7 +105,7 @@ def extend_timed(stored: DataFrame, events: DataFrame) -> DataFrame:
 
 def merge_typed(left: DataFrame, right: DataFrame) -> DataFrame:
     """Unite two typed rollups of different events."""
-    other = right.select(*SESSION, F.struct(*DETAILS).alias("other"))
+    other = right.select(*SESSION, F.struct(*ROLLUP_DETAILS).alias("other"))
     merged = F.sort_array(F.concat("events", "other.events"))
     return left.join(other, list(SESSION), "full").select(
         *SESSION,

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from funnelmill.functions.ranks import at_percentile, running_counts
 from funnelmill.functions.times import HOUR, MINUTE, bucket, day_of, parse_time
 from funnelmill.operators.parsing import signed_in
-from funnelmill.scaling.groups import SESSION, by_group_size
+from funnelmill.scaling.hot_keys import by_group_size
 from funnelmill.scaling.sliding import trailing
+from funnelmill.schema import SESSION
 
 VISIT_GAP = 30 * MINUTE
 

@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.operators.parsing import EVENT_IDENTITY, to_fact
+from funnelmill.operators.parsing import to_fact
 from funnelmill.plans.loads import screened_events
-from funnelmill.sources.dated import DATE_FOLDER, FACT_SCHEMA, append_by_date, read_by_date
+from funnelmill.schema import EVENT_IDENTITY, FACT_SCHEMA
+from funnelmill.sources.dated import DATE_FOLDER, append_by_date, read_by_date
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
 

@@ -17,7 +17,7 @@ from funnelmill.operators.parsing import to_fact
 from funnelmill.operators.rollups import plain_rollup, timed_rollup
 from funnelmill.plans.loads import screened_events
 from funnelmill.plans.reports import SEQUENCE_FUNNEL, TIMED_FUNNEL, report_sequence_funnel, report_timed_funnel
-from funnelmill.scaling.groups import SESSION
+from funnelmill.schema import SESSION
 from funnelmill.sources.dated import replace_dates
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.logs import Patterns, read_log_lines

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import DateRange, day_of
-from funnelmill.operators.parsing import EVENT_IDENTITY, accepted, parse_lines, rejected, to_fact
+from funnelmill.operators.parsing import accepted, parse_lines, rejected, to_fact
 from funnelmill.operators.rollups import plain_rollup, timed_rollup
+from funnelmill.schema import EVENT_IDENTITY
 from funnelmill.sources.dated import replace_dates
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.logs import Patterns, read_log_lines

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from funnelmill.operators.parsing import events_of_fact, unusable_fact_rows
 from funnelmill.operators.rollup_upkeep import beyond_repair, repair_legacy
-from funnelmill.operators.rollups import ROLLUP_COLUMNS, extend_timed, typed_rollup
+from funnelmill.operators.rollups import extend_timed, typed_rollup
 from funnelmill.plans.loads import screened_events
+from funnelmill.schema import ROLLUP_COLUMNS
 from funnelmill.sources.dated import no_rows
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.operators import conversion, funnel_breakdowns, funnel_variants
 from funnelmill.operators.funnels import timed_flags
-from funnelmill.operators.requests import lint_steps
+from funnelmill.operators.step_lint import lint_steps
 from funnelmill.plans import reports
 from funnelmill.queries.shop import (
     CART_ADD,

@@ -12,6 +12,7 @@ from funnelmill.plans.loads import load_fact, load_fact_lines, load_plain_rollup
 from funnelmill.plans.reports import report_sequence_funnel, report_timed_funnel
 from funnelmill.queries.shop import CART_ADD, PAYMENT, PURCHASE_STEPS, logged_events, new_root, table
 from funnelmill.scaling.frames import union_all
+from funnelmill.schema import EVENT_COLUMNS
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.logs import read_log_lines, write_log_files, write_log_parts
 from funnelmill.sources.scratch import materialize, work_folder
@@ -115,7 +116,7 @@ def full_run_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
 def typed_events_funnels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both kinds of funnel for a typed event table, which is passed through the log format and the rollups."""
     events = events_of_lines(typed_events_to_lines(table(spark, sf_dir, "events"), "web", "evt"))
-    events = materialize(events.select("user_id", "session_id", "epoch_s", "event"))
+    events = materialize(events.select(*EVENT_COLUMNS))
     steps = "web:evt:view,web:evt:click,web:evt:purchase"
     timed = timed_rollup(events)
     funnels = {

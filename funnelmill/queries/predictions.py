@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelmill.functions.times import midnight
 from funnelmill.models import clusters, dropoff_rules, embeddings, next_event, propensity, returning
 from funnelmill.queries.shop import PAYMENT, PURCHASE_STEPS, logged_events, stored_events
-from funnelmill.scaling.groups import SESSION
+from funnelmill.schema import SESSION
 from funnelmill.sources.scratch import materialize, work_folder
 
 # Models learn from what came before this day and are applied to what came after.

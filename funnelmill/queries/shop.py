@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.operators.parsing import events_of_fact, events_of_lines
 from funnelmill.operators.rollups import latest_run
-from funnelmill.sources.dated import FACT_SCHEMA
+from funnelmill.schema import FACT_SCHEMA, LANDED_SCHEMA, REQUEST_SCHEMA, TEXT_ROLLUP_SCHEMA
 from funnelmill.sources.layout import DataRoot
-from funnelmill.sources.runs import TEXT_ROLLUP_SCHEMA
 from funnelmill.sources.scratch import work_folder
-from funnelmill.streaming.landing import LANDED_SCHEMA
 
 ITEM_VIEW = "item:view:page"
 CART_ADD = "cart:add:item"
@@ -23,9 +21,7 @@ SCHEMAS = {
     "rollup_plain": f"{_RUNS_SCHEMA}, platform string",
     "rollup_timed": _RUNS_SCHEMA,
     "rollup_legacy": _RUNS_SCHEMA,
-    "funnel_requests": (
-        "request_id bigint, start_date string, end_date string, funnel_events string, run_id bigint, window_minutes int"
-    ),
+    "funnel_requests": REQUEST_SCHEMA,
 }
 
 

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.times import DAY_LENGTH, DateRange
 from funnelmill.operators import rollup_upkeep
-from funnelmill.operators.rollups import ROLLUP_COLUMNS, explode_events, step_index
+from funnelmill.operators.rollups import explode_events, step_index
 from funnelmill.plans.fact_upkeep import compact_fact, merge_into_fact
 from funnelmill.plans.loads import load_fact_lines
 from funnelmill.plans.rollup_upkeep import backfill_typed_rollup, import_legacy_runs, restore_runs, upsert_timed_rollup
 from funnelmill.queries.shop import latest_timed, new_root, table
 from funnelmill.scaling.frames import union_all
-from funnelmill.scaling.groups import SESSION
 from funnelmill.scaling.numbering import with_global_position
+from funnelmill.schema import ROLLUP_COLUMNS, SESSION
 from funnelmill.sources.dated import append_by_date, write_by_date
 from funnelmill.sources.layout import TIMED_FILE_ORDER, DataRoot
 from funnelmill.sources.legacy import write_legacy_runs

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.scaling.frames import fits_in_memory
+from funnelmill.scaling.lookups import fits_in_memory
 from funnelmill.sources.scratch import materialize
 
 

@@ -1,15 +1,9 @@
-"""Helpers that control how often something is computed and where it may be sent."""
+"""Helpers that control how often, and on how many cores, something is computed."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
-
-from funnelmill.settings import MAX_LOCAL_BYTES
-
-_BYTES_PER_VALUE = 8
-_SALTS = 64
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -34,40 +28,9 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def _value_bytes(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        value = F.to_json(value)
-    elif not isinstance(field.dataType, (StringType, BinaryType)):
-        return F.lit(_BYTES_PER_VALUE)
-    return F.zeroifnull(F.octet_length(value)) + _BYTES_PER_VALUE
-
-
-def fits_in_memory(*tables: DataFrame) -> bool:
-    """Measure whether the tables together may be broadcast or collected. This scans them."""
-    sizes = [table.select(sum(map(_value_bytes, table.schema.fields)).alias("bytes")) for table in tables]
-    total = union_all(sizes).agg(F.sum("bytes")).first()[0] or 0
-    return total <= MAX_LOCAL_BYTES.of(tables[0].sparkSession)
-
-
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one lacks is null there."""
     whole = parts[0]
     for part in parts[1:]:
         whole = whole.unionByName(part, allowMissingColumns=True)
     return whole
-
-
-def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join many rows to a smaller table on keys of which a few cover most rows.
-
-    The table is broadcast if it measures small enough. Otherwise the join is salted with a hash of
-    ``spread_by``, columns of ``rows`` that vary within a key.
-    """
-    if fits_in_memory(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

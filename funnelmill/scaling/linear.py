@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.scaling.frames import fits_in_memory, union_all
+from funnelmill.scaling.frames import union_all
+from funnelmill.scaling.lookups import fits_in_memory
 from funnelmill.settings import MAX_LOCAL_BYTES
 from funnelmill.sources.files import TemporaryFolder
 from funnelmill.sources.scratch import materialize, work_folder

@@ -10,8 +10,6 @@ from funnelmill.sources.files import Location, TemporaryFolder
 
 DATE_FOLDER = "event_dt="
 
-FACT_SCHEMA = "event_dt date, session_id string, user_id string, event_ts string, event string"
-
 
 def as_struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

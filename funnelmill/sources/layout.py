@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelmill.sources.dated import FACT_SCHEMA, read_by_date
+from funnelmill.schema import FACT_SCHEMA, TYPED_ROLLUP_SCHEMA
+from funnelmill.sources.dated import read_by_date
 from funnelmill.sources.files import Location
-from funnelmill.sources.runs import TYPED_ROLLUP_SCHEMA, RollupRuns, Runs
+from funnelmill.sources.runs import RollupRuns, Runs
 
 # The order of the sessions within each file of a timed rollup.
 TIMED_FILE_ORDER = ("session_min_ts", "events")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import parse_day
+from funnelmill.schema import TEXT_ROLLUP_SCHEMA
 from funnelmill.sources.dated import DATE_FOLDER, date_writer
 from funnelmill.sources.files import Location, TemporaryFolder
-from funnelmill.sources.runs import RUN_FOLDER, TEXT_ROLLUP_SCHEMA, run_id_of
+from funnelmill.sources.runs import RUN_FOLDER, run_id_of
 
 
 def legacy_runs(folder: Location) -> dict[int, Location]:

@@ -13,19 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import DateRange
+from funnelmill.schema import TEXT_ROLLUP_SCHEMA
 from funnelmill.sources.dated import DATE_FOLDER, as_struct, date_writer, no_rows
 from funnelmill.sources.files import Location, TemporaryFolder
 
 RUN_FOLDER = "run_id="
 
-TEXT_ROLLUP_SCHEMA = (
-    "user_id string, session_id string, event_dt date, session_min_ts string, session_max_ts string, events string"
-)
-TYPED_ROLLUP_SCHEMA = (
-    "user_id string, session_id string, event_dt date, session_min_ts timestamp, session_max_ts timestamp, "
-    "events array<struct<ts: timestamp, event: string>>"
-)
-
 
 def run_id_of(folder: Location) -> int:
     return int(folder.name.removeprefix(RUN_FOLDER))

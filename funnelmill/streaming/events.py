@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.functions.times import day_of
 from funnelmill.operators.parsing import accepted, parse_lines, to_fact
-from funnelmill.sources.dated import FACT_SCHEMA
+from funnelmill.schema import FACT_SCHEMA
 from funnelmill.sources.runs import Runs
 from funnelmill.streaming.landing import MAX_DELAY, StreamFolder, is_heartbeat, parse_timely, watermarked_events
 

@@ -18,12 +18,10 @@ from funnelmill.functions.times import day_of
 from funnelmill.operators.funnel_variants import contains_a_step, sequence_depths_of_events
 from funnelmill.operators.funnels import step_names, timed_depths_of_events
 from funnelmill.operators.parsing import events_of_lines
-from funnelmill.scaling.groups import SESSION
+from funnelmill.schema import EVENT_COLUMNS, EVENT_SCHEMA, SESSION
 from funnelmill.sources.runs import Runs
 from funnelmill.streaming.landing import StreamFolder
 
-_EVIDENCE_SCHEMA = "user_id string, session_id string, epoch_s bigint, event string"
-
 
 class LiveFunnel(ABC):
     """The funnel of each session start date, published after every batch."""
@@ -41,7 +39,7 @@ class LiveFunnel(ABC):
         """The ``depth`` and the ``first_s`` of each group."""
 
     def start(self, lines: DataFrame, target: StreamFolder) -> list[StreamingQuery]:
-        events = events_of_lines(lines).select(*SESSION, "epoch_s", "event")
+        events = events_of_lines(lines).select(*EVENT_COLUMNS)
         writer = target.writer(events).foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id, target))
         return [writer.start()]
 
@@ -58,8 +56,8 @@ class LiveFunnel(ABC):
         if published.has(batch_id):
             return
         evidence.add(self._evidence(events), batch_id)
-        new = evidence.read_added(_EVIDENCE_SCHEMA, [batch_id])
-        earlier = evidence.read_added(_EVIDENCE_SCHEMA, [run for run in evidence.run_ids() if run < batch_id])
+        new = evidence.read_added(EVENT_SCHEMA, [batch_id])
+        earlier = evidence.read_added(EVENT_SCHEMA, [run for run in evidence.run_ids() if run < batch_id])
         touched = earlier.join(new.select(*SESSION).distinct(), list(SESSION), "left_semi")
 
         # Each touched session is there twice: as it was, to be subtracted, and as it is now, to be added.

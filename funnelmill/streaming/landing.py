@@ -13,11 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from funnelmill.functions.times import HOUR, epoch_seconds, wall_clock
 from funnelmill.operators.parsing import parse_lines, rejected
+from funnelmill.schema import LANDED_SCHEMA
 from funnelmill.sources.dated import no_rows
 from funnelmill.sources.files import Location
 from funnelmill.sources.logs import pattern_paths, source_file_name
 
-LANDED_SCHEMA = "file_name string, line_no bigint, landed_at timestamp_ntz, line string"
 MAX_DELAY = 48 * HOUR
 UNTIMELY = "untimely"
 

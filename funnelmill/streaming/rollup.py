@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.operators.parsing import events_of_lines
-from funnelmill.operators.rollups import ROLLUP_COLUMNS, merge_typed, typed_rollup
-from funnelmill.scaling.groups import SESSION
+from funnelmill.operators.rollups import merge_typed, typed_rollup
+from funnelmill.schema import EVENT_COLUMNS, ROLLUP_COLUMNS, SESSION, TYPED_ROLLUP_SCHEMA
 from funnelmill.sources.dated import DATE_FOLDER, date_writer, no_rows
 from funnelmill.sources.files import Location, TemporaryFolder
-from funnelmill.sources.runs import TYPED_ROLLUP_SCHEMA, Runs
+from funnelmill.sources.runs import Runs
 from funnelmill.sources.scratch import materialize
 from funnelmill.streaming.landing import StreamFolder
 
@@ -75,5 +75,5 @@ class LiveRollup:
 
 def start_session_rollup(lines: DataFrame, target: StreamFolder) -> list[StreamingQuery]:
     """Upsert the sessions of every batch into the target's ``LiveRollup``."""
-    events = events_of_lines(lines).select(*SESSION, "epoch_s", "event")
+    events = events_of_lines(lines).select(*EVENT_COLUMNS)
     return [target.writer(events).foreachBatch(LiveRollup(target).upsert).start()]

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, hop_seconds_range
 from funnelmill.operators.traffic import VISIT_GAP
-from funnelmill.scaling.groups import SESSION
+from funnelmill.schema import SESSION
 from funnelmill.settings import overridden
 from funnelmill.streaming.landing import MAX_DELAY, StreamFolder, watermarked_events
 

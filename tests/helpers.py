@@ -10,15 +10,13 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from funnelmill.operators.parsing import FIELDS
-
-EVENT_SCHEMA = "user_id string, session_id string, epoch_s bigint, event string"
+from funnelmill.schema import LOG_FIELDS
 
 
 def log_line(user="u", session="s", time="2024-03-01 10:00:00", token="a:b:c", **fields):
     category, action, name = token.split(":", 2)
     fields |= dict(user_id=user, session_id=session, event_ts=time, category=category, action=action, event_name=name)
-    return "|".join(fields.get(field, "") for field in FIELDS)
+    return "|".join(fields.get(field, "") for field in LOG_FIELDS)
 
 
 def write_log(folder, name, lines):

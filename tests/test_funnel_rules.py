@@ -15,7 +15,8 @@ from funnelmill.operators.funnels import sequence_funnel, timed_depths, timed_de
 from funnelmill.operators.rollups import explode_events, plain_rollup, timed_rollup, typed_rollup
 from funnelmill.queries import funnels
 from funnelmill.queries.shop import PURCHASE_STEPS, latest_timed, stored_events
-from tests.helpers import EVENT_SCHEMA, frame, rows_of
+from funnelmill.schema import EVENT_SCHEMA
+from tests.helpers import frame, rows_of
 
 
 def depth_by_row():

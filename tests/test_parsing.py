@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.times import DateRange, day_of, parse_time, time_text
 from funnelmill.operators.parsing import events_of_fact, events_of_lines, parse_lines, to_fact, unusable_fact_rows
+from funnelmill.schema import FACT_SCHEMA
 from funnelmill.settings import overridden
-from funnelmill.sources.dated import FACT_SCHEMA
 from tests.helpers import frame, log_line, rows_of
 from tests.odd_tables import UNREAL_TIMES
 

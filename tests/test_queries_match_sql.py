@@ -1,7 +1,5 @@
 """Every query that SQL can state gives the same rows as DuckDB."""
 
-import inspect
-
 import pytest
 
 from funnelmill.queries import (
