@@ -33,6 +33,11 @@ def shop_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_shop_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"))
@@ -43,6 +48,11 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
 
 
+@pytest.fixture(params=["shop_dir", "odd_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Limits so low that small tables take the routes meant for hot keys and unbroadcastable tables."""

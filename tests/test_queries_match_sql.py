@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as DuckDB."""
 
+import inspect
+
 import pytest
 
 from funnelmill.queries import (
@@ -17,13 +19,19 @@ from funnelmill.queries import (
 from funnelmill.settings import overridden
 from tests.helpers import assert_matches_sql
 
-MODULES = {loading: loading_sql, upkeep: upkeep_sql, funnels: funnels_sql, behaviour: behaviour_sql, streams: streams_sql}
+SQL_BY_MODULE = {
+    loading: loading_sql,
+    upkeep: upkeep_sql,
+    funnels: funnels_sql,
+    behaviour: behaviour_sql,
+    streams: streams_sql,
+}
 
 pytestmark = pytest.mark.parametrize(
     ("query", "sql"),
     [
         pytest.param(query, getattr(statements, name.upper()), id=name)
-        for module, statements in MODULES.items()
+        for module, statements in SQL_BY_MODULE.items()
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if hasattr(statements, name.upper())
     ],
