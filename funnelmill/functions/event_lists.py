@@ -21,13 +21,19 @@ def encode_plain(items: Column) -> Column:
     return F.array_join(items["event"], ",")
 
 
-def encode_timed(items: Column) -> Column:
-    """``[time,token],[time,token]``."""
+def item_text(epoch_s: Column, token: Column) -> Column:
+    """``time,token``. Such texts sort by time, then by token."""
+    return F.concat(time_text(epoch_s), F.lit(","), token)
+
 
-    def written(item: Column) -> Column:
-        return F.concat(F.lit("["), time_text(item["epoch_s"]), F.lit(","), item["event"], F.lit("]"))
+def join_item_texts(texts: Column) -> Column:
+    """``[time,token],[time,token]`` from one or more ``item_text`` values."""
+    return F.concat(F.lit("["), F.array_join(texts, "],["), F.lit("]"))
 
-    return F.array_join(F.transform(items, written), ",")
+
+def encode_timed(items: Column) -> Column:
+    """``[time,token],[time,token]`` from one or more items."""
+    return join_item_texts(F.transform(items, lambda item: item_text(item["epoch_s"], item["event"])))
 
 
 def raw_items(events: Column) -> Column:

@@ -29,9 +29,12 @@ _DEFINITIONS = (
         funnel_depth_of_times(funnel_step_times(events, funnel_steps(steps)), window_minutes)""",
     f"""passes_timed_funnel(events STRING, steps STRING, {_WINDOW}) RETURNS INT RETURN
         int(timed_funnel_depth(events, steps, window_minutes) = array_size(funnel_steps(steps)))""",
-    r"""passes_sequence_funnel(events STRING, steps STRING) RETURNS INT RETURN
-        int(events IS NOT NULL AND events RLIKE '(?s)^(?>.*?' || replace(translate(
-            regexp_replace(array_join(funnel_steps(steps), '%'), r'[^\w%]', r'\\$0'), '_', '.'), '%', ')(?>.*?') || ')')""",
+    r"""funnel_regex(pattern STRING) RETURNS STRING RETURN concat(
+        '(?s)^(?>.*?',
+        replace(translate(regexp_replace(pattern, r'[^\w%]', r'\\$0'), '_', '.'), '%', ')(?>.*?'),
+        ')')""",
+    """passes_sequence_funnel(events STRING, steps STRING) RETURNS INT RETURN
+        int(events IS NOT NULL AND events RLIKE funnel_regex(array_join(funnel_steps(steps), '%')))""",
 )
 
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from funnelmill.functions.arrays import evaluated_once
 from funnelmill.functions.times import MINUTE
 
 DEFAULT_WINDOW_MINUTES = 30
@@ -19,13 +20,13 @@ DEFAULT_WINDOW_MINUTES = 30
 Steps = str | Sequence[str]
 
 
-def step_list(steps: Steps | None) -> list[str]:
+def step_list(steps: Steps | None, at_least: int = 1) -> list[str]:
     """Check steps given as a list or as comma-separated text, whose trailing commas mean nothing."""
     if isinstance(steps, str):
         text = steps.rstrip(",")
         steps = text.split(",") if text else []
-    if not steps:
-        raise ValueError("a funnel needs at least one step")
+    if len(steps or ()) < at_least:
+        raise ValueError(f"this funnel needs at least {at_least} step(s), got {steps!r}")
     return list(steps)
 
 
@@ -40,24 +41,27 @@ def _leading_true(conditions: Sequence[Column]) -> Column:
     return F.coalesce(*failures, F.lit(len(conditions)))
 
 
-def _quoted(character: str) -> str:
+def _character_regex(character: str) -> str:
+    if character == "_":
+        return "."
     return character if character.isalnum() else rf"\x{{{ord(character):x}}}"
 
 
-def _step_regex(step: str, wildcards: bool) -> str:
-    # The leftmost match of a piece always leaves the most room for the next. Atomic groups commit to
-    # it, which keeps matching linear where LIKE '%a%b%c%' would backtrack through every combination.
-    pieces = step.split("%") if wildcards else [step]
-    return "".join(
-        "(?>.*?" + "".join("." if wildcards and char == "_" else _quoted(char) for char in piece) + ")"
-        for piece in pieces
-    )
+def has_in_order(text: Column, steps: Sequence[str]) -> Column:
+    """Whether text passes all the steps under the sequence rule.
 
+    The leftmost match of a piece always leaves the most room for the next. Atomic groups commit to it,
+    which keeps matching linear where ``LIKE '%a%b%c%'`` would backtrack through every combination.
+    """
+    pieces = [piece for step in steps for piece in step.split("%")]
+    if len(pieces) == 1 and "_" not in pieces[0]:
+        return text.contains(pieces[0])
+    return text.rlike("(?s)^" + "".join(f"(?>.*?{''.join(map(_character_regex, piece))})" for piece in pieces))
 
-def sequence_depth(text: Column, steps: Sequence[str], wildcards: bool = True) -> Column:
+
+def sequence_depth(text: Column, steps: Sequence[str]) -> Column:
     """Depth under the sequence rule; 0 for null text."""
-    regexes = [_step_regex(step, wildcards) for step in steps]
-    return _leading_true([text.rlike("(?s)^" + "".join(regexes[: k + 1])) for k in range(len(steps))])
+    return _leading_true([has_in_order(text, steps[:count]) for count in range(1, len(steps) + 1)])
 
 
 def wildcard_regex(step: Column) -> Column:
@@ -134,4 +138,4 @@ def timed_depth_by_row(times: Column, window_minutes: Column) -> Column:
         first = F.get(known, 0)
         return F.aggregate(F.slice(known, 2, F.size(known)), state(first.isNotNull().cast("int"), first), hop)["depth"]
 
-    return F.transform(F.array(times), depth)[0]
+    return evaluated_once(times, depth)

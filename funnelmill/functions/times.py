@@ -23,7 +23,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def epoch_seconds(wall_clock: Column) -> Column:
     """Seconds since 1970 of a ``timestamp_ntz`` that is meant as UTC; a fraction is dropped."""
-    return (wall_clock - F.expr(_EPOCH)).cast("bigint")
+    return F.to_unix_timestamp(wall_clock)
 
 
 def wall_clock(epoch_s: Column) -> Column:
@@ -84,7 +84,13 @@ class DateRange:
 
     @classmethod
     def parse(cls, first: str | date | None, last: str | date | None) -> "DateRange":
+        """Check two dates that were passed as arguments."""
         return cls(real_day(first), real_day(last))
 
+    def covers_text(self, day: str) -> bool:
+        """Whether a day written ``yyyy-MM-dd`` is in the range."""
+        return str(self.first) <= day <= str(self.last)
+
     def covers(self, day: Column) -> Column:
+        """Whether a date column is in the range; null for null."""
         return day.between(F.expr(f"DATE '{self.first}'"), F.expr(f"DATE '{self.last}'"))

@@ -5,23 +5,26 @@ square root of that distribution, reduced to its principal components (Lebret an
 Events are only ever counted, so the result does not depend on their order or partitioning.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.scaling.frames import union_all
+from funnelmill.scaling.lookups import broadcast_blocks
 from funnelmill.scaling.ordering import in_order
 from funnelmill.schema import SESSION
-from funnelmill.settings import MAX_LOCAL_BYTES
+from funnelmill.sources.dated import no_rows
 from funnelmill.sources.files import Location
 from funnelmill.sources.scratch import materialize
 
+_NEIGHBOUR_SCHEMA = "event string, neighbour string, similarity double"
+# Contexts are hashed into this many slots, so that vectors do not grow with the vocabulary.
 _CONTEXT_SLOTS = 512
 # How many similarities a task computes at a time.
 _CELLS_PER_STEP = 2**22
@@ -50,7 +53,10 @@ def fit_embeddings(events: DataFrame, model: Location, dimensions: int = 32, rea
         .groupBy("event", F.pmod("context", F.lit(_CONTEXT_SLOTS)).alias("slot"))
         .agg(F.sum("count").alias("count"))
         .groupBy("event")
-        .agg(F.sum("count").alias("contexts"), F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("counts"))
+        .agg(
+            F.sum("count").alias("contexts"),
+            F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("counts"),
+        )
         .select("event", "contexts", roots.alias("vector"))
     )
     if profiles.count() > dimensions:
@@ -66,31 +72,24 @@ def fit_embeddings(events: DataFrame, model: Location, dimensions: int = 32, rea
 def nearest_tokens(embeddings: DataFrame, count: int = 5) -> DataFrame:
     """Each token's ``count`` nearest others by cosine similarity, exactly, ranked from 1.
 
-    The vocabulary is measured and cut into as many blocks as it takes for one to fit in memory, usually
-    one. Each task keeps only the best of a block for each of its tokens.
+    The vocabulary is broadcast in blocks of a checked size, usually one. Each task keeps only the best of
+    a block for each of its tokens.
     """
-    spark = embeddings.sparkSession
-    size = embeddings.agg(F.sum(F.octet_length("event") + 8 * F.size("vector"))).first()[0] or 1
-    blocks = math.ceil(size / MAX_LOCAL_BYTES.of(spark))
-    best = [
-        _best_in_block(embeddings, embeddings.where(F.pmod(F.hash("event"), F.lit(blocks)) == block), count)
-        for block in range(blocks)
-    ]
+    vectors = embeddings.select("event", "vector")
+    best = [_best_in_block(vectors, block, count) for block in broadcast_blocks(vectors)]
     place = F.row_number().over(Window.partitionBy("event").orderBy(F.desc("similarity"), "neighbour"))
-    ranked = union_all(best).select("event", place.alias("neighbour_rank"), "neighbour", "similarity")
-    return ranked.where(F.col("neighbour_rank") <= count)
-
+    return (
+        union_all([no_rows(vectors.sparkSession, _NEIGHBOUR_SCHEMA), *best])
+        .select("event", place.alias("neighbour_rank"), "neighbour", "similarity")
+        .where(F.col("neighbour_rank") <= count)
+    )
 
-def _best_in_block(embeddings: DataFrame, block: DataFrame, count: int) -> DataFrame:
-    shared = embeddings.sparkSession.sparkContext.broadcast(block.select("event", "vector").toArrow().sort_by("event"))
-    cells_per_step = _CELLS_PER_STEP
 
+def _best_in_block(vectors: DataFrame, block: Broadcast, count: int) -> DataFrame:
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        others = shared.value.to_pandas()
-        if others.empty:
-            return
+        others = block.value.sort_by("event").to_pandas()
         names, matrix = others["event"].to_numpy(), np.stack(others["vector"]).T
-        step = max(1, cells_per_step // len(names))
+        step = max(1, _CELLS_PER_STEP // len(names))
         for batch in batches:
             for start in range(0, len(batch), step):
                 tokens = batch.iloc[start : start + step]
@@ -105,4 +104,4 @@ def _best_in_block(embeddings: DataFrame, block: DataFrame, count: int) -> DataF
                 )
                 yield found[found["event"] != found["neighbour"]]
 
-    return embeddings.select("event", "vector").mapInPandas(search, "event string, neighbour string, similarity double")
+    return vectors.mapInPandas(search, _NEIGHBOUR_SCHEMA)

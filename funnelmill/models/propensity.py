@@ -18,7 +18,8 @@ def session_openings(events: DataFrame, goal: str) -> DataFrame:
     """Per session with three events before any goal: ``start_s``, its features, and whether it ``paid`` later."""
     lags = {"event_1": ("event", 2), "event_2": ("event", 1), "start_s": ("epoch_s", 2)}
     ordered = in_order(events, SESSION, lags=lags, minima={"unpaid": F.col("event") != goal})
-    return ordered.where((F.col("position") == 3) & ~F.lit(goal).isin(*map(F.col, ("event_1", "event_2", "event")))).select(
+    undecided = ~F.array_contains(F.array("event_1", "event_2", "event"), goal)
+    return ordered.where((F.col("position") == 3) & undecided).select(
         *SESSION,
         "start_s",
         "event_1",

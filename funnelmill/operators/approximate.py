@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.steps import Steps, step_list
+from funnelmill.operators.funnel_statistics import NORMAL_95
 from funnelmill.operators.funnels import sequence_depths
 from funnelmill.operators.parsing import signed_in
 from funnelmill.operators.traffic import session_spans
@@ -15,7 +16,6 @@ from funnelmill.schema import SESSION
 
 # Distinct-count sketches have 2**14 slots, for a standard error of about 0.8%.
 _SKETCH_BITS = 14
-_NORMAL_95 = 1.96
 
 
 def daily_user_sketches(rollup: DataFrame, steps: Steps) -> DataFrame:
@@ -93,7 +93,7 @@ def frequent_triples(events: DataFrame, min_share: float = 0.005, error: float =
     """
     listed, tracked = math.ceil(1 / (min_share - error)), math.ceil(8 / error)
     lags = {"event_1": ("event", 2), "event_2": ("event", 1)}
-    names = ["event_1", "event_2", "event_3"]
+    tokens = [F.get("tokens", index).alias(f"event_{index + 1}") for index in range(3)]
     return (
         in_order(events, SESSION, lags=lags)
         .where(F.col("event_1").isNotNull())
@@ -102,7 +102,7 @@ def frequent_triples(events: DataFrame, min_share: float = 0.005, error: float =
         .select(F.inline("top").alias("triple", "occurrences"), "total_triples")
         .where(F.col("occurrences") >= F.col("total_triples") * (min_share - error / 2))
         .withColumn("tokens", F.from_json("triple", "array<string>"))
-        .select(*(F.get("tokens", index).alias(name) for index, name in enumerate(names)), "occurrences", "total_triples")
+        .select(*tokens, "occurrences", "total_triples")
     )
 
 
@@ -119,5 +119,5 @@ def estimate_funnel(sample: DataFrame, steps: Steps, one_in: int) -> DataFrame:
         sequence_depths(sample, steps)
         .agg(F.array(*passing).alias("passing"))
         .select(F.posexplode("passing").alias("step_no", "sampled"))
-        .withColumns({"estimate": sampled * one_in, "margin": _NORMAL_95 * F.sqrt(sampled * (one_in * (one_in - 1)))})
+        .withColumns({"estimate": sampled * one_in, "margin": NORMAL_95 * F.sqrt(sampled * (one_in * (one_in - 1)))})
     )

@@ -1,11 +1,13 @@
 """The signed-in users that funnels draw on: how many there are, who returns, and who is the same person."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import day_of
 from funnelmill.operators.parsing import signed_in
 from funnelmill.scaling.components import smallest_connected
+from funnelmill.scaling.lookups import look_up
+from funnelmill.schema import EVENT_COLUMNS
 from funnelmill.sources.scratch import materialize
 
 ACTIVITY_DAYS = (1, 7, 28)
@@ -57,21 +59,42 @@ def active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def stitch_identities(events: DataFrame) -> DataFrame:
-    """Per user: the group of all users linked to them through shared devices, by chains of any length.
+def device_groups(events: DataFrame) -> DataFrame:
+    """Each signed-in ``user_id`` with each ``device_id`` that it was seen on, and the user's ``group_id``.
 
-    Each user of a device is linked only to the device's smallest user, so a public terminal costs one
-    link per user and not one per pair.
+    A group is all users linked through shared devices, by chains of any length, and is named after the
+    smallest. Each user of a device is linked only to the device's smallest user, its ``owner``, so a public
+    terminal costs one link per user and not one per pair. The empty device has no owner and links nobody.
     """
-    uses = signed_in(events).select("user_id", "device_id").distinct()
+    uses = materialize(signed_in(events).select("user_id", "device_id").distinct())
     owners = uses.where(F.col("device_id") != "").groupBy("device_id").agg(F.min("user_id").alias("owner"))
-    links = materialize(uses.join(owners, "device_id", "left").select("user_id", "owner"))
-    groups = smallest_connected(links).toDF("user_id", "group_id")
-    users = materialize(
-        links.groupBy("user_id")
-        .agg(F.count_if(F.col("user_id") == F.col("owner")).alias("devices"))
-        .join(groups, "user_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "user_id"))
-    )
+    links = materialize(look_up(uses, owners, ["device_id"], spread_by=["user_id"], how="left"))
+    groups = smallest_connected(links.select("user_id", "owner")).toDF("user_id", "group_id")
+    grouped = look_up(links, groups, ["user_id"], spread_by=["device_id"], how="left")
+    return grouped.withColumn("group_id", F.coalesce("group_id", "user_id"))
+
+
+def stitch_identities(events: DataFrame) -> DataFrame:
+    """Per user: their group, as in ``device_groups``, with its number of users and of devices."""
+    owned = F.count_if(F.col("user_id") == F.col("owner")).alias("devices")
+    users = materialize(device_groups(events).groupBy("user_id", "group_id").agg(owned))
     sizes = users.groupBy("group_id").agg(F.count("*").alias("group_users"), F.sum("devices").alias("group_devices"))
-    return users.join(sizes, "group_id").select("user_id", "group_id", "group_users", "group_devices")
+    sized = look_up(users, sizes, ["group_id"], spread_by=["user_id"])
+    return sized.select("user_id", "group_id", "group_users", "group_devices")
+
+
+def as_persons(events: DataFrame, groups: DataFrame) -> DataFrame:
+    """The events with a person in place of ``user_id``, given their ``device_groups``.
+
+    A group is one person, and also gets the signed-out events on its devices. A device on which nobody
+    ever signs in is a person of its own. Events with neither user nor device are left out.
+    """
+
+    def tagged(kind: str, column: str) -> Column:
+        return F.concat(F.lit(f"{kind} "), F.nullif(column, F.lit("")))
+
+    user, device = tagged("user", "user_id"), tagged("device", "device_id")
+    names = groups.select(F.explode(F.array(user, device)).alias("name"), tagged("user", "group_id").alias("person"))
+    named = events.withColumn("name", F.coalesce(user, device)).dropna(subset="name")
+    found = look_up(named, materialize(names.dropna().distinct()), ["name"], spread_by=["epoch_s"], how="left")
+    return found.withColumn("user_id", F.coalesce("person", "name")).select(*EVENT_COLUMNS)

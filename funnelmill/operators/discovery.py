@@ -1,23 +1,25 @@
 """Find candidate funnels: the lists of tokens that many sessions go through in order.
 
-Lists grow one token per pass, as in PrefixSpan (Pei et al., 2001). A session is a text with one letter
-per event, and supports a list if the list's letters can be found in it one after the other.
+Only a frequent list can be extended to a frequent list, so lists grow by one token per pass over the
+sessions, as in PrefixSpan (Pei et al., 2001). In a pass each task counts its own sessions with NumPy, and
+only those counts are shuffled. Tokens are worked on as their numbers in the sorted list of frequent tokens.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.scaling.folds import Fold, fold_in_order
-from funnelmill.scaling.frames import union_all, use_all_cores
-from funnelmill.scaling.lookups import look_up
+from funnelmill.scaling.frames import union_all
+from funnelmill.scaling.lookups import BYTES_PER_VALUE, broadcast_blocks
 from funnelmill.schema import SESSION
 from funnelmill.sources.scratch import materialize
 
-# The code points that can stand for frequent tokens: from the first letter up to the surrogates.
-_LETTERS = range(ord("A"), 0xD800)
-
 
 def frequent_funnels(events: DataFrame, min_percent: float = 3, longest: int = 5) -> DataFrame:
     """Every list of 2 to ``longest`` tokens that at least ``min_percent`` of the sessions support.
@@ -27,55 +29,39 @@ def frequent_funnels(events: DataFrame, min_percent: float = 3, longest: int = 5
     """
     if longest < 2:
         raise ValueError("a candidate funnel has at least two steps")
-    session_count, tokens = _frequent_tokens(events, min_percent)
-    letters = "".join(chr(code) for code in _LETTERS[: len(tokens)])
-    texts = materialize(_session_texts(events, list(tokens), letters, longest).groupBy("rest").count())
-    any_letter = F.explode(_array_of(letters))
-
-    # A supporter stands for ``count`` sessions that have gone through ``steps`` and have ``rest`` left.
-    reach = F.get(F.lit(list(tokens.values())).cast("array<bigint>"), _number_of(F.col("letter")))
-    start = use_all_cores(texts).select("*", F.lit("").alias("steps"), any_letter.alias("letter"))
-    supporters = _past_letter(start.withColumn("sessions", reach))
-    found: list[DataFrame] = []
-    for _ in range(longest - 1):
-        if found:
-            supporters = _past_letter(look_up(supporters, found[-1], ["steps"], spread_by=["rest"]))
+    session_count, reach = _frequent_tokens(events, min_percent)
+    tokens = F.lit(list(reach)).cast("array<string>")
+    sessions = materialize(_numbered_sessions(events, tokens, len(reach), longest))
+
+    levels = [
+        events.sparkSession.range(0, 1, 1, 1)
+        .select(F.posexplode(F.lit(list(reach.values())).cast("array<bigint>")).alias("number", "sessions"))
+        .select(F.array("number").alias("steps"), "sessions", F.lit(None).cast("double").alias("confidence"))
+    ]
+    while len(levels) < longest:
+        blocks = broadcast_blocks(levels[-1], work_bytes_per_row=BYTES_PER_VALUE * len(reach))
+        counts = [_count_extensions(sessions, block, len(reach)) for block in blocks]
+        if not counts:
+            break
         frequent = (
-            supporters.withColumn("letter", any_letter)
-            .where(F.contains("rest", "letter"))
-            .groupBy("steps", "support", "letter")
-            .agg(F.sum("count").alias("sessions"))
+            union_all(counts)
+            .groupBy("steps", "support", "number")
+            .agg(F.sum("sessions").alias("sessions"))
             .where(F.col("sessions") * 100 >= session_count * min_percent)
-            .select("steps", "letter", "sessions", (F.col("sessions") / F.col("support")).alias("confidence"))
+            .selectExpr("array_append(steps, number) AS steps", "sessions", "sessions / support AS confidence")
         )
-        found.append(materialize(frequent))
-
-    numbers = (_number_of(F.substring(F.concat("steps", "letter"), place, 1)) for place in range(1, longest + 1))
-    spelled = [F.get(_array_of(tokens), number).alias(f"step_{place}") for place, number in enumerate(numbers, 1)]
-    return union_all(found).select(*spelled, "sessions", "confidence")
-
-
-def _past_letter(supporters: DataFrame) -> DataFrame:
-    """The supporters of each list extended by ``letter``, which is known to have ``sessions`` in all."""
-    return supporters.where(F.contains("rest", "letter")).select(
-        F.concat("steps", "letter").alias("steps"),
-        F.col("sessions").alias("support"),
-        F.substr("rest", F.instr("rest", F.col("letter")) + 1).alias("rest"),
-        "count",
-    )
-
-
-def _array_of(texts: Iterable[str]) -> Column:
-    return F.lit(list(texts)).cast("array<string>")
-
+        levels.append(materialize(frequent))
 
-def _number_of(letter: Column) -> Column:
-    """Which of the frequent tokens a letter stands for; negative for empty text."""
-    return F.ascii(letter) - _LETTERS[0]
+    spelled = [F.get(tokens, F.get("steps", index)).alias(f"step_{index + 1}") for index in range(longest)]
+    return union_all(levels).where(F.size("steps") > 1).select(*spelled, "sessions", "confidence")
 
 
 def _frequent_tokens(events: DataFrame, min_percent: float) -> tuple[int, dict[str, int]]:
-    """The number of all sessions, and that of the sessions with each token that enough of them have."""
+    """The number of all sessions, and that of the sessions with each token that enough of them have.
+
+    Such tokens do not get more with the traffic: there are at most 100 / ``min_percent`` times as many
+    as the average session has.
+    """
     reach = materialize(
         events.groupingSets([[*SESSION, "event"], list(SESSION)], *SESSION, "event")
         .agg(F.lit(1))
@@ -83,34 +69,29 @@ def _frequent_tokens(events: DataFrame, min_percent: float) -> tuple[int, dict[s
         .count()
     )
     everyone = reach.agg(F.max("count")).scalar()
-    frequent = dict(reach.where(F.col("count") * 100 >= everyone * min_percent).take(len(_LETTERS) + 2))
+    frequent = dict(reach.where(F.col("count") * 100 >= everyone * min_percent).collect())
     session_count = frequent.pop(None, 0)
-    if len(frequent) > len(_LETTERS):
-        raise ValueError(f"more than {len(_LETTERS)} tokens are frequent; ask for a higher min_percent")
     return session_count, dict(sorted(frequent.items()))
 
 
-def _session_texts(events: DataFrame, tokens: list[str], letters: str, longest: int) -> DataFrame:
-    """Each session's frequent tokens as text, in column ``rest``."""
-
-    def text(numbers: Column) -> Column:
-        return F.array_join(F.transform(numbers, lambda number: F.substring(F.lit(letters), number + 1, 1)), "")
+def _numbered_sessions(events: DataFrame, tokens: Column, token_count: int, longest: int) -> DataFrame:
+    """The ``numbers`` of each session's frequent tokens in order, for the sessions that have two or more."""
 
     def thinned(numbers: Column) -> Column:
-        return _same_short_lists(numbers, len(tokens), longest)
+        return _same_short_lists(numbers, token_count, longest)
 
     fold = Fold(
-        whole=lambda items: text(items["number"]),
+        whole=lambda items: items["number"],
         part=lambda items: thinned(items["number"]),
-        combine=lambda parts: text(thinned(F.flatten(parts))),
+        combine=lambda parts: thinned(F.flatten(parts)),
         telling_copies=longest,
     )
-    number = (F.array_position(_array_of(tokens), F.col("event")) - 1).cast("int")
-    item = F.when(F.col("number") >= 0, F.struct("epoch_s", "number"))
-    return fold_in_order(events.withColumn("number", number), SESSION, item, fold, "rest")
+    numbered = events.withColumn("number", (F.array_position(tokens, F.col("event")) - 1).cast("int"))
+    sessions = fold_in_order(numbered.where("number >= 0"), SESSION, F.struct("epoch_s", "number"), fold, "numbers")
+    return sessions.select("numbers").where(F.size("numbers") > 1)
 
 
-def _same_short_lists(numbers: Column, alphabet_size: int, longest: int) -> Column:
+def _same_short_lists(numbers: Column, token_count: int, longest: int) -> Column:
     """A sequence of bounded length that supports exactly the same lists of up to ``longest`` tokens.
 
     ``needed[t]`` is the length of the shortest list whose earliest match would end on a t that came
@@ -127,5 +108,46 @@ def _same_short_lists(numbers: Column, alphabet_size: int, longest: int) -> Colu
         )
         return F.when(length > longest, so_far).otherwise(state(needed, F.array_append(so_far["kept"], number)))
 
-    start = state(F.array_repeat(F.lit(1), alphabet_size), F.array().cast("array<int>"))
+    start = state(F.array_repeat(F.lit(1), token_count), F.array().cast("array<int>"))
     return F.aggregate(numbers, start, take)["kept"]
+
+
+def _count_extensions(sessions: DataFrame, block: Broadcast, token_count: int) -> DataFrame:
+    """Per task, list of the block and token: the ``sessions`` that have the token after going through the list."""
+
+    def count_batch(numbers: pa.ListArray, lists: list[tuple[int, ...]]) -> np.ndarray:
+        # The sessions lie end to end, and a place is an index into all their events.
+        tokens, owners = numbers.flatten().to_numpy(), numbers.value_parent_indices().to_numpy()
+        places = [np.flatnonzero(tokens == token) for token in range(token_count)]
+        last_place = np.full((len(numbers), token_count), -1, np.int32)
+        np.maximum.at(last_place, (owners, tokens), np.arange(len(tokens), dtype=np.int32))
+        everyone = np.arange(len(numbers))
+
+        @lru_cache(maxsize=64)
+        def supporters(steps: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+            """The sessions that go through the steps, and the place after each one's earliest way through."""
+            if not steps:
+                return everyone, np.searchsorted(owners, everyone)
+            rows, rest = supporters(steps[:-1])
+            goes_on, choices = last_place[rows, steps[-1]] >= rest, places[steps[-1]]
+            return rows[goes_on], choices[np.searchsorted(choices, rest[goes_on])] + 1
+
+        return np.array([(last_place[rows] >= rest[:, None]).sum(axis=0) for rows, rest in map(supporters, lists)])
+
+    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # In sorted order, lists with the same beginning follow one another and share its supporters.
+        lists, supports = zip(*sorted((tuple(row["steps"]), row["sessions"]) for row in block.value.to_pylist()))
+        counts = np.zeros((len(lists), token_count), np.int64)
+        for batch in batches:
+            counts += count_batch(batch["numbers"], lists)
+        index, number = np.nonzero(counts)
+        yield pa.record_batch(
+            {
+                "steps": pa.array(lists, pa.list_(pa.int32())).take(index),
+                "support": pa.array(supports, pa.int64()).take(index),
+                "number": number.astype(np.int32),
+                "sessions": counts[index, number],
+            }
+        )
+
+    return sessions.mapInArrow(count_task, "steps array<int>, support bigint, number int, sessions bigint")

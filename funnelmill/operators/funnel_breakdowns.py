@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.ranks import at_percentile, running_counts
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, step_list, timed_depth
-from funnelmill.operators.funnel_variants import sequence_depths_of_events
 from funnelmill.operators.funnels import (
     count_funnel,
     funnel_columns,
     sequence_depths,
+    sequence_depths_of_events,
     step_names,
     step_time_aggregates,
     time_columns,
@@ -43,7 +43,7 @@ def daily_trend(rollup: DataFrame, steps: Steps) -> DataFrame:
 
 def anomalous_days(rollup: DataFrame, steps: Steps, baseline_days: int = 14, z_limit: float = 3.0) -> DataFrame:
     """Per date and hop of the sequence funnel: a binomial z-score against the rate of the days before."""
-    names = step_names(_with_hops(steps))
+    names = step_names(len(step_list(steps, at_least=2)))
     hops = [
         F.struct(F.lit(step_no).alias("step_no"), F.col(before).alias("entered"), F.col(after).alias("passed"))
         for step_no, (before, after) in enumerate(zip(names, names[1:]), 2)
@@ -60,14 +60,6 @@ def anomalous_days(rollup: DataFrame, steps: Steps, baseline_days: int = 14, z_l
     )
 
 
-def _with_hops(steps: Steps) -> int:
-    """The number of steps, which must be at least two."""
-    step_count = len(step_list(steps))
-    if step_count < 2:
-        raise ValueError("a funnel needs two steps to have a hop")
-    return step_count
-
-
 def timed_funnel_by_segment(
     events: DataFrame, steps: Steps, segments: Sequence[str], window_minutes: int = DEFAULT_WINDOW_MINUTES
 ) -> DataFrame:
@@ -117,7 +109,7 @@ def hop_times(events: DataFrame, steps: Steps, window_minutes: int = DEFAULT_WIN
 
     The window bounds the number of different hop times, so exact percentiles come from their histogram.
     """
-    step_count = _with_hops(steps)
+    step_count = len(step_list(steps, at_least=2))
     times, depth, seconds = time_columns(step_count), F.col("depth"), F.col("seconds")
     hops = [
         F.struct(F.lit(step_no).alias("step_no"), F.when(depth >= step_no, after - before).alias("seconds"))
@@ -162,7 +154,7 @@ def rule_comparison(events: DataFrame, steps: Steps, window_minutes: int = DEFAU
 
 def next_events_at_dropoff(events: DataFrame, steps: Steps, window_minutes: int = DEFAULT_WINDOW_MINUTES) -> DataFrame:
     """For sessions that leave the timed funnel midway: the event after their last step, null if none."""
-    step_count = _with_hops(steps)
+    step_count = len(step_list(steps, at_least=2))
     position = F.col("position")
 
     def follower(step: str) -> Column:

@@ -1,21 +1,24 @@
 """Funnels under stricter or looser rules than the two standard ones, computed from events.
 
-Each rule is a fold over a session's ordered events with a small state, so that an oversized session
-can be folded an hour at a time and the hours chained together.
+No rule needs an oversized session in one task. Those without a time limit carry a small state from
+event to event, so that hours can be worked out apart and then chained. The others look at slices of time.
 """
 
 from collections.abc import Callable, Hashable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelmill.functions.event_lists import encode_plain
-from funnelmill.functions.steps import Steps, sequence_depth, step_list
+from funnelmill.functions.arrays import int_array
+from funnelmill.functions.steps import Steps, step_list
 from funnelmill.functions.times import HOUR, WEEK, bucket, day_of
 from funnelmill.operators.funnels import count_funnel
 from funnelmill.operators.parsing import signed_in
-from funnelmill.scaling.folds import Extreme, Fold, fold_in_order
+from funnelmill.scaling.folds import Fold, chained, fold_in_order
+from funnelmill.scaling.frames import with_computed
 from funnelmill.scaling.hot_keys import at_most_copies, by_group_size
+from funnelmill.scaling.sliding import trailing
 from funnelmill.schema import SESSION
 
 
@@ -38,82 +41,47 @@ class _StateMachine:
                     self._states.append(following)
                 self._table.append(numbers[following])
 
-    def run(self, events: DataFrame, matters: Column, copies: int, **outputs: Callable[..., int]) -> DataFrame:
-        """One row per session, with ``outputs`` of the state after its events that matter."""
-        table, tokens = _int_array(self._table), F.lit(self._tokens)
+    def run(self, events: DataFrame, matters: Column, telling_copies: int, outputs: Sequence[str]) -> DataFrame:
+        """One row per session, with the fields ``outputs`` of its state after the events that matter."""
+        table, tokens = int_array(self._table), F.lit(self._tokens)
 
-        def after(items: Column, start: Column) -> Column:
-            def move(state: Column, token: Column) -> Column:
-                return table[state * (len(self._tokens) + 1) + F.array_position(tokens, token)]
+        def move(state: Column, token: Column) -> Column:
+            return table[state * (len(self._tokens) + 1) + F.array_position(tokens, token)]
 
+        def after(items: Column, start: Column) -> Column:
             return F.aggregate(items["event"], start, move)
 
-        fold = _state_fold(after, len(self._states), copies)
+        fold = Fold(
+            whole=lambda items: after(items, F.lit(0)),
+            part=lambda items: F.transform(int_array(range(len(self._states))), lambda start: after(items, start)),
+            combine=chained,
+            telling_copies=telling_copies,
+        )
         ends = fold_in_order(events, SESSION, F.when(matters, F.struct("epoch_s", "event")), fold, "state")
-        values = {name: [read(*state) for state in self._states] for name, read in outputs.items()}
-        return ends.withColumns({name: _int_array(by_state)[F.col("state")] for name, by_state in values.items()})
-
-
-def _int_array(values: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(map(str, values))})")
-
-
-def _chained(parts: Column) -> Column:
-    """The state after parts that each list their end state for every start state."""
-    return F.aggregate(parts, F.lit(0), lambda state, ends: ends[state])
-
-
-def _state_fold(after: Callable[[Column, Column], Column], state_count: int, copies: int) -> Fold:
-    return Fold(
-        whole=lambda items: after(items, F.lit(0)),
-        part=lambda items: F.transform(_int_array(range(state_count)), lambda start: after(items, start)),
-        combine=_chained,
-        telling_copies=copies,
-    )
-
-
-def contains_a_step(steps: Sequence[str]) -> Column:
-    """Whether an event can matter under the sequence rule."""
-    return F.array_contains(F.array(*(F.col("event").contains(step) for step in steps)), True)
-
+        by_state = {name: int_array(getattr(state, name) for state in self._states) for name in outputs}
+        return ends.withColumns({name: values[F.col("state")] for name, values in by_state.items()})
 
-def sequence_depths_of_events(
-    events: DataFrame, steps: Steps, keys: Sequence[str] = SESSION, **extremes: Extreme
-) -> DataFrame:
-    """Per session (or other ``keys``): its ``depth`` under the sequence rule, for steps without wildcards.
 
-    Such steps never match across a comma, so only the tokens that contain one are collected.
-    """
-    steps = step_list(steps)
-    if any("," in step for step in steps):
-        raise ValueError("a step that spans several tokens needs a rollup; use sequence_funnel")
+class _Progress(NamedTuple):
+    """How many steps a session has taken: in its ``attempt`` under way, in its best, and if nothing had ended one."""
 
-    def after(items: Column, passed: int) -> Column:
-        return sequence_depth(encode_plain(items), steps[passed:], wildcards=False) + passed
-
-    fold = Fold(
-        whole=lambda items: after(items, 0),
-        part=lambda items: F.array(*(after(items, passed) for passed in range(len(steps) + 1))),
-        combine=_chained,
-        telling_copies=len(steps),
-    )
-    item = F.when(contains_a_step(steps), F.struct("epoch_s", "event"))
-    return fold_in_order(events, keys, item, fold, "depth", **extremes)
+    attempt: int = 0
+    depth: int = 0
+    unbroken: int = 0
 
 
 def consecutive_funnel(events: DataFrame, steps: Steps) -> DataFrame:
     """The funnel of sessions that take the steps with nothing between them. Repeats of a token count as one."""
     steps = step_list(steps)
 
-    def move(state: tuple[int, int], token: str | None) -> tuple[int, int]:
-        matched, best = state
-        if matched and token == steps[matched - 1]:
+    def move(state: _Progress, token: str | None) -> _Progress:
+        if state.attempt and token == steps[state.attempt - 1]:
             return state
-        seen = [*steps[:matched], token]
-        matched = max(k for k in range(min(len(seen), len(steps)) + 1) if seen[len(seen) - k :] == steps[:k])
-        return matched, max(best, matched)
+        seen = [*steps[: state.attempt], token]
+        attempt = max(k for k in range(min(len(seen), len(steps)) + 1) if seen[len(seen) - k :] == steps[:k])
+        return _Progress(attempt, max(state.depth, attempt))
 
-    depths = _StateMachine((0, 0), steps, move).run(events, F.lit(True), 1, depth=lambda _, best: best)
+    depths = _StateMachine(_Progress(), steps, move).run(events, F.lit(True), telling_copies=1, outputs=["depth"])
     return count_funnel(depths, len(steps))
 
 
@@ -129,20 +97,19 @@ def funnel_with_exclusions(events: DataFrame, steps: Steps, forbidden: Sequence[
     def advance(depth: int, token: str | None) -> int:
         return depth + (steps[depth : depth + 1] == [token])
 
-    def move(state: tuple[int, int, int], token: str | None) -> tuple[int, int, int]:
-        reached, attempt, clean = state
-        attempt = 0 if token in forbidden else advance(attempt, token)
-        return advance(reached, token), attempt, max(clean, attempt)
+    def move(state: _Progress, token: str | None) -> _Progress:
+        attempt = 0 if token in forbidden else advance(state.attempt, token)
+        return _Progress(attempt, max(state.depth, attempt), advance(state.unbroken, token))
 
     tokens = [*steps, *forbidden]
-    depths = _StateMachine((0, 0, 0), tokens, move).run(
-        events, F.col("event").isin(tokens), len(steps), reached=lambda *state: state[0], clean=lambda *state: state[2]
+    depths = _StateMachine(_Progress(), tokens, move).run(
+        events, F.col("event").isin(tokens), telling_copies=len(steps), outputs=["depth", "unbroken"]
     )
     counts = [
         F.struct(
             F.lit(step_no).alias("step_no"),
-            F.count_if(F.col("clean") >= step_no).alias("passed"),
-            F.count_if((F.col("clean") < step_no) & (F.col("reached") >= step_no)).alias("excluded"),
+            F.count_if(F.col("depth") >= step_no).alias("passed"),
+            F.count_if((F.col("depth") < step_no) & (F.col("unbroken") >= step_no)).alias("excluded"),
         )
         for step_no in range(1, len(steps) + 1)
     ]
@@ -179,11 +146,25 @@ def total_window_funnel(events: DataFrame, steps: Steps, limit_seconds: int) ->
     return count_funnel(by_group_size(slim, SESSION, depths, in_overlapping_slices), len(steps))
 
 
-def user_funnel(events: DataFrame, steps: Steps, limit_seconds: int = WEEK) -> DataFrame:
-    """Per date of entering: the users who reach each step, in any sessions, within ``limit_seconds``.
+def any_order_funnel(events: DataFrame, steps: Steps, limit_seconds: int) -> DataFrame:
+    """The funnel in which step K means: any K of the different steps, in any order, within ``limit_seconds``."""
+    steps = list(dict.fromkeys(step_list(steps)))
+    token = F.col("event")
+    seen = {f"seen{index}": token == step for index, step in enumerate(steps)}
+    # All other events of a session become one row, which keeps a session without any step in the total.
+    moments = events.groupBy(*SESSION, F.when(token.isin(steps), F.col("epoch_s")).otherwise(0).alias("second")).agg(
+        *(F.count_if(is_step).alias(name) for name, is_step in seen.items())
+    )
+    recent = trailing(moments, SESSION, F.col("second"), limit_seconds, sums={name: F.col(name) for name in seen})
+    steps_seen = sum((F.col(name) > 0).cast("int") for name in seen)
+    return count_funnel(recent.groupBy(*SESSION).agg(F.max(steps_seen).alias("depth")), len(steps))
 
-    A user enters once, at their first step 1. Each further step counts at its earliest time that is not
-    before the previous step's.
+
+def user_step_times(events: DataFrame, steps: Steps) -> DataFrame:
+    """Per signed-in user who takes the first step: the ``times`` of the leading steps that they reach.
+
+    A user enters once, at their first step 1. Each further step counts at its earliest time, in any
+    session, that is not before the previous step's.
     """
     steps = step_list(steps)
     no_times = F.array().cast("array<bigint>")
@@ -197,7 +178,7 @@ def user_funnel(events: DataFrame, steps: Steps, limit_seconds: int = WEEK) -> D
 
     fold = Fold(
         whole=lambda items: reach_times(items, F.lit(0)),
-        part=lambda items: F.transform(_int_array(range(len(steps) + 1)), lambda passed: reach_times(items, passed)),
+        part=lambda items: F.transform(int_array(range(len(steps) + 1)), lambda passed: reach_times(items, passed)),
         combine=lambda parts: F.aggregate(parts, no_times, lambda times, part: F.concat(times, part[F.size(times)])),
         telling_copies=1,
     )
@@ -208,8 +189,14 @@ def user_funnel(events: DataFrame, steps: Steps, limit_seconds: int = WEEK) -> D
         .where(F.col("event") == F.col("token"))
     )
     users = fold_in_order(hits, ["user_id"], F.struct("epoch_s", "step"), fold, "times")
+    return with_computed(users, "times", F.col("times")).where(F.size("times") > 0)
+
+
+def user_funnel(events: DataFrame, steps: Steps, limit_seconds: int = WEEK) -> DataFrame:
+    """Per date of entering: the users who reach each step, as in ``user_step_times``, within ``limit_seconds``."""
     entry = F.get("times", 0)
-    in_time = F.filter("times", lambda time: time - entry <= limit_seconds)
-    depths = users.select(F.explode(F.slice("times", 1, 1)).alias("entry_s"), F.size(in_time).alias("depth"))
-    dated = depths.withColumn("entry_dt", day_of(F.col("entry_s")))
-    return count_funnel(dated, len(steps), by=["entry_dt"]).drop("total_events")
+    depths = user_step_times(events, steps).select(
+        day_of(entry).alias("entry_dt"),
+        F.size(F.filter("times", lambda time: time - entry <= limit_seconds)).alias("depth"),
+    )
+    return count_funnel(depths, len(step_list(steps)), by=["entry_dt"]).drop("total_events")

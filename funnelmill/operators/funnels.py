@@ -4,19 +4,32 @@ A funnel is one row: ``total_events``, which counts *sessions*, then ``funnel_st
 the sessions that pass each step. Without any session the total is 0 and the steps are null.
 """
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.functions.event_lists import latest_time
-from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, sequence_depth, step_list, timed_depth
+from funnelmill.functions.event_lists import encode_plain, latest_time
+from funnelmill.functions.steps import (
+    DEFAULT_WINDOW_MINUTES,
+    Steps,
+    has_in_order,
+    sequence_depth,
+    step_list,
+    timed_depth,
+)
 from funnelmill.functions.times import DateRange
 from funnelmill.operators.rollups import items_of, may_have_token, tokens_of
+from funnelmill.scaling.folds import Extreme, Fold, chained, fold_in_order
 from funnelmill.schema import SESSION
 
 
 def step_names(step_count: int) -> list[str]:
+    """The names of a funnel's step columns."""
     return [f"funnel_step{step_no}" for step_no in range(1, step_count + 1)]
 
 
@@ -49,6 +62,58 @@ def sequence_depths(rollup: DataFrame, steps: Steps) -> DataFrame:
     return rollup.withColumn("depth", sequence_depth(tokens_of(rollup), step_list(steps)))
 
 
+def may_take_a_step(steps: Sequence[str]) -> Column:
+    """Whether the token ``event`` by itself holds a step, or a piece of one between ``%`` signs."""
+    pieces = dict.fromkeys(piece for step in steps for piece in step.split("%") if piece)
+    return reduce(or_, (has_in_order(F.col("event"), [piece]) for piece in pieces), F.lit(False))
+
+
+def token_joints(steps: Sequence[str]) -> list[tuple[str, str]]:
+    """The texts on either side of each place in the steps that could match the comma between two tokens."""
+    return [joint for step in steps for piece in step.split("%") for joint in pairwise(re.split("[_,]", piece))]
+
+
+def _may_span_tokens(events: DataFrame, steps: Sequence[str]) -> bool:
+    """Whether the events have tokens that end and begin so as to fit one of the ``token_joints``."""
+    token = F.col("event")
+    fits = [F.bool_or(token.endswith(left)) & F.bool_or(token.startswith(right)) for left, right in token_joints(steps)]
+    return bool(fits) and any(events.agg(*fits).first())
+
+
+def sequence_depths_of_events(
+    events: DataFrame, steps: Steps, keys: Sequence[str] = SESSION, **extremes: Extreme
+) -> DataFrame:
+    """Per session (or other ``keys``): its ``depth`` under the sequence rule, and a column for each of ``extremes``.
+
+    Only the tokens that hold a step are collected, and an oversized session is judged hour by hour. The
+    exception is a step that may really run across tokens, such as ``page_cart``, which needs the whole list.
+    """
+    steps = step_list(steps)
+    pieces = [piece for step in steps for piece in step.split("%")]
+    item = F.struct("epoch_s", "event")
+
+    def found_after(items: Column, found_before: int) -> Column:
+        return found_before + sequence_depth(encode_plain(items), pieces[found_before:])
+
+    if _may_span_tokens(events, steps):
+        fold = Fold(
+            whole=lambda items: found_after(items, 0),
+            part=encode_plain,
+            combine=lambda texts: sequence_depth(F.array_join(texts, ","), pieces),
+        )
+    else:
+        item = F.when(may_take_a_step(steps), item)
+        fold = Fold(
+            whole=lambda items: found_after(items, 0),
+            part=lambda items: F.array(*(found_after(items, before) for before in range(len(pieces) + 1))),
+            combine=chained,
+            telling_copies=len(pieces),
+        )
+    sessions = fold_in_order(events, keys, item, fold, "_found", **extremes)
+    passed = [F.col("_found") >= needed for needed in accumulate(step.count("%") + 1 for step in steps)]
+    return sessions.withColumn("depth", sum(flag.cast("int") for flag in passed)).drop("_found")
+
+
 def timed_depths(rollup: DataFrame, steps: Steps, window_minutes: int = DEFAULT_WINDOW_MINUTES) -> DataFrame:
     """A timed or typed rollup with each session's ``depth`` under the timed rule."""
     steps = step_list(steps)

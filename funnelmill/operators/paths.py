@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelmill.functions.arrays import evaluated_once
 from funnelmill.scaling.folds import Fold, fold_in_order
 from funnelmill.scaling.ordering import in_order
 from funnelmill.schema import SESSION
@@ -51,7 +52,7 @@ def _without_repeats(tokens: Column) -> Column:
     def collapse(known: Column) -> Column:
         return F.filter(known, lambda token, index: ~token.eqNullSafe(F.get(known, index - 1)))
 
-    return F.transform(F.array(tokens), collapse)[0]
+    return evaluated_once(tokens, collapse)
 
 
 def _path_counts(events: DataFrame, longest: int) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.functions.event_lists import decode_timed, encode_plain, encode_timed
+from funnelmill.functions.event_lists import decode_timed, encode_plain, encode_timed, item_text, join_item_texts
 from funnelmill.functions.times import DAY, bucket, day_of, time_text
 from funnelmill.scaling.folds import Fold, fold_in_order
 from funnelmill.schema import ROLLUP_COLUMNS, ROLLUP_DETAILS, SESSION
@@ -25,9 +25,8 @@ def _details(first_s: Column, last_s: Column, events: Column, write_time: Encode
     return dict(zip(ROLLUP_DETAILS, (day_of(first_s), write_time(first_s), write_time(last_s), events)))
 
 
-def _roll_up(events: DataFrame, fold: Fold, write_time: Encoder) -> DataFrame:
+def _roll_up(events: DataFrame, item: Column, fold: Fold, write_time: Encoder) -> DataFrame:
     second = F.col("epoch_s")
-    item = F.struct("epoch_s", "event")
     lists = fold_in_order(events, SESSION, item, fold, "events", first_s=(F.min, second), last_s=(F.max, second))
     details = _details(F.col("first_s"), F.col("last_s"), F.col("events"), write_time)
     return lists.withColumns(details).select(*ROLLUP_COLUMNS)
@@ -35,12 +34,13 @@ def _roll_up(events: DataFrame, fold: Fold, write_time: Encoder) -> DataFrame:
 
 def plain_rollup(events: DataFrame) -> DataFrame:
     """The plain form. Its first and last times are cut to midnight."""
-    return _roll_up(events, _text_fold(encode_plain), lambda second: time_text(bucket(second, DAY) * DAY))
+    item = F.struct("epoch_s", "event")
+    return _roll_up(events, item, _text_fold(encode_plain), lambda second: time_text(bucket(second, DAY) * DAY))
 
 
 def timed_rollup(events: DataFrame) -> DataFrame:
     """The timed form, in whole seconds."""
-    return _roll_up(events, _text_fold(encode_timed), time_text)
+    return _roll_up(events, item_text(F.col("epoch_s"), F.col("event")), _text_fold(join_item_texts), time_text)
 
 
 def typed_rollup(events: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def typed_rollup(events: DataFrame) -> DataFrame:
     def typed(items: Column) -> Column:
         return items.cast("array<struct<ts: timestamp, event: string>>")
 
-    return _roll_up(events, Fold(whole=typed, part=typed, combine=F.flatten), F.timestamp_seconds)
+    fold = Fold(whole=typed, part=typed, combine=F.flatten)
+    return _roll_up(events, F.struct("epoch_s", "event"), fold, F.timestamp_seconds)
 
 
 def _is_typed(rollup: DataFrame) -> bool:

@@ -1,0 +1,44 @@
+"""Both funnel rules for the sessions of a stored run, whichever way each of them is stored."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps
+from funnelmill.operators.funnels import (
+    sequence_depths,
+    sequence_depths_of_events,
+    timed_depths,
+    timed_depths_of_events,
+)
+from funnelmill.scaling.frames import union_all
+from funnelmill.schema import SESSION
+
+_DATED_SESSION = (*SESSION, "event_dt")
+
+
+@dataclass(frozen=True)
+class StoredSessions:
+    """The sessions of a rollup run. Each is in exactly one of the two tables.
+
+    Attributes:
+        listed: one row per session, with its event list.
+        overflow: one row per event, with the session's ``event_dt``, for sessions too long for a list.
+    """
+
+    listed: DataFrame
+    overflow: DataFrame | None = None
+
+    def sequence_depths(self, steps: Steps) -> DataFrame:
+        """Each session's ids, ``event_dt`` and ``depth`` under the sequence rule."""
+        parts = [sequence_depths(self.listed, steps)]
+        if self.overflow is not None:
+            parts.append(sequence_depths_of_events(self.overflow, steps, _DATED_SESSION))
+        return union_all(parts).select(*_DATED_SESSION, "depth")
+
+    def timed_depths(self, steps: Steps, window_minutes: int = DEFAULT_WINDOW_MINUTES) -> DataFrame:
+        """Each session's ids, ``event_dt`` and ``depth`` under the timed rule."""
+        parts = [timed_depths(self.listed, steps, window_minutes)]
+        if self.overflow is not None:
+            parts.append(timed_depths_of_events(self.overflow, steps, window_minutes, _DATED_SESSION))
+        return union_all(parts).select(*_DATED_SESSION, "depth")

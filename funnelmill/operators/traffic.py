@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from funnelmill.functions.ranks import at_percentile, running_counts
 from funnelmill.functions.times import HOUR, MINUTE, bucket, day_of, parse_time
 from funnelmill.operators.parsing import signed_in
+from funnelmill.scaling.frames import with_computed
 from funnelmill.scaling.hot_keys import by_group_size
 from funnelmill.scaling.sliding import trailing
 from funnelmill.schema import SESSION
@@ -18,7 +19,8 @@ def _span() -> list[Column]:
 
 
 def _merged_span() -> list[Column]:
-    return [F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"), F.sum("event_count").alias("event_count")]
+    merges = {"first_s": F.min, "last_s": F.max, "event_count": F.sum}
+    return [merge(name).alias(name) for name, merge in merges.items()]
 
 
 def session_spans(events: DataFrame) -> DataFrame:
@@ -136,9 +138,8 @@ def hourly_concurrency(rollup: DataFrame) -> DataFrame:
     added up within each hour; only one net change per hour goes through the sum over all time.
     """
     start, end, second = F.col("start"), F.col("end"), F.col("second")
-    spans = rollup.select(
-        F.inline(F.array(F.struct(*(parse_time(F.col(name)) for name in ("session_min_ts", "session_max_ts")))))
-    ).toDF("start", "end")
+    spans = with_computed(rollup, "start", parse_time(F.col("session_min_ts")))
+    spans = with_computed(spans, "end", parse_time(F.col("session_max_ts")))
     # A step of 0 at the top of the hour stands for the sessions that were open before it.
     steps = F.stack(F.lit(3), start, F.lit(1), end + 1, F.lit(-1), bucket(start, HOUR) * HOUR, F.lit(0))
     hours = (

@@ -9,15 +9,12 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.functions.event_lists import ITEM_OVERHEAD
 from funnelmill.functions.steps import Steps, step_list
 from funnelmill.functions.times import DateRange
-from funnelmill.operators.funnels import sequence_depths, timed_depths
 from funnelmill.operators.parsing import to_fact
-from funnelmill.operators.rollups import plain_rollup, timed_rollup
+from funnelmill.operators.reconciliation import control_totals
 from funnelmill.plans.loads import screened_events
 from funnelmill.plans.reports import SEQUENCE_FUNNEL, TIMED_FUNNEL, report_sequence_funnel, report_timed_funnel
-from funnelmill.schema import SESSION
 from funnelmill.sources.dated import replace_dates
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.logs import Patterns, read_log_lines
@@ -68,8 +65,8 @@ class FullRun:
 
             work: dict[str, Callable[[], object]] = {
                 "fact": lambda: self._load_fact(events()),
-                "plain_rollup": lambda: root.plain.write(run_id, plain_rollup(events())),
-                "timed_rollup": lambda: root.timed.write(run_id, timed_rollup(events())),
+                "plain_rollup": lambda: root.plain.write_events(run_id, events()),
+                "timed_rollup": lambda: root.timed.write_events(run_id, events()),
                 SEQUENCE_FUNNEL: lambda: report_sequence_funnel(*funnel, report_id=run_id),
                 TIMED_FUNNEL: lambda: report_timed_funnel(*funnel, report_id=run_id),
             }
@@ -92,36 +89,7 @@ class FullRun:
         return totals.drop("disagreeing")
 
     def _control_totals(self) -> DataFrame:
-        root, steps = self.root, step_list(self.steps)
-        days = root.spark.read.schema("event_dt date").parquet(self._loaded_dates.location(self.run_id).path)
-        fact = root.read_fact().join(F.broadcast(days), "event_dt", "left_semi")
-
-        def summary(depths: DataFrame, name: str) -> DataFrame:
-            parts = ["event_dt", F.octet_length("events").alias("bytes"), (F.col("depth") == len(steps)).alias("passed")]
-            return depths.select(*SESSION, F.struct(*parts).alias(name))
-
-        # Tokens may hold commas, so lists are not split to be counted. The two forms of a list differ
-        # by a fixed number of bytes per event, and the fact rows tell how long each must be.
-        listed = (F.col("timed.bytes") - F.col("plain.bytes")) / ITEM_OVERHEAD
-        agrees = (listed == F.col("rows")) & F.expr(
-            "plain.bytes = token_bytes + rows - 1 AND plain.event_dt = first_dt AND timed.event_dt = first_dt"
-        )
-        sessions = (
-            fact.groupBy(*SESSION)
-            .agg(
-                F.count("*").alias("rows"),
-                F.sum(F.octet_length("event")).alias("token_bytes"),
-                F.min("event_dt").alias("first_dt"),
-            )
-            .join(summary(sequence_depths(root.plain.read(self.run_id), steps), "plain"), list(SESSION), "full")
-            .join(summary(timed_depths(root.timed.read(self.run_id), steps), "timed"), list(SESSION), "full")
-            .groupBy(F.col("timed.event_dt").alias("event_dt"))
-            .agg(
-                F.count("*").alias("sessions"),
-                F.sum(listed.cast("bigint")).alias("session_events"),
-                F.count_if("plain.passed").alias("sequence_passed"),
-                F.count_if("timed.passed").alias("timed_passed"),
-                F.count_if(~agrees.eqNullSafe(True)).alias("disagreeing"),
-            )
-        )
-        return fact.groupBy("event_dt").agg(F.count("*").alias("fact_rows")).join(sessions, "event_dt", "full").fillna(0)
+        root, run_id = self.root, self.run_id
+        one_row_per_date = F.broadcast(self._loaded_dates.read_added("event_dt date", [run_id]))
+        fact = root.read_fact().join(one_row_per_date, "event_dt", "left_semi")
+        return control_totals(fact, root.plain.sessions(run_id), root.timed.sessions(run_id), self.steps)

@@ -1,6 +1,6 @@
 """Loads: log files into the fact table and into new rollup runs."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.times import DateRange, day_of
 from funnelmill.operators.parsing import accepted, parse_lines, rejected, to_fact
-from funnelmill.operators.rollups import plain_rollup, timed_rollup
 from funnelmill.schema import EVENT_IDENTITY
 from funnelmill.sources.dated import replace_dates
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.logs import Patterns, read_log_lines
-from funnelmill.sources.runs import RollupRuns, Runs
+from funnelmill.sources.rollup_runs import RollupRuns
+from funnelmill.sources.runs import Quarantine
 
 OUT_OF_RANGE = "out_of_range"
 
@@ -30,7 +30,7 @@ class BadLineError(ValueError):
 @contextmanager
 def screened_events(
     lines: DataFrame,
-    quarantine: Runs,
+    quarantine: Quarantine,
     run_id: int | None = None,
     strict: bool = False,
     dates: DateRange | None = None,
@@ -71,27 +71,19 @@ def load_fact(root: DataRoot, patterns: Patterns, strict: bool = False, dates: D
     load_fact_lines(root, read_log_lines(root.folder, patterns), strict, dates)
 
 
-def _load_rollup(
-    root: DataRoot,
-    runs: RollupRuns,
-    roll_up: Callable[[DataFrame], DataFrame],
-    patterns: Patterns,
-    run_id: int | None,
-    strict: bool,
-) -> int:
+def _load_rollup(root: DataRoot, runs: RollupRuns, patterns: Patterns, run_id: int | None, strict: bool) -> int:
     lines = read_log_lines(root.folder, patterns)
-    run_id = runs.new_run_id() if run_id is None else run_id
-    runs.require_new(run_id)
+    run_id = runs.new_run_id(run_id)
     with screened_events(lines, root.quarantine(f"rollup_{runs.folder.name}"), run_id, strict) as events:
-        runs.write(run_id, roll_up(events))
+        runs.write_events(run_id, events)
     return run_id
 
 
 def load_plain_rollup(root: DataRoot, patterns: Patterns, run_id: int | None = None, strict: bool = False) -> int:
     """Roll the matching log files up into a new run for sequence funnels, and return its id."""
-    return _load_rollup(root, root.plain, plain_rollup, patterns, run_id, strict)
+    return _load_rollup(root, root.plain, patterns, run_id, strict)
 
 
 def load_timed_rollup(root: DataRoot, patterns: Patterns, run_id: int | None = None, strict: bool = False) -> int:
     """Roll the matching log files up into a new, sorted run for timed funnels, and return its id."""
-    return _load_rollup(root, root.timed, timed_rollup, patterns, run_id, strict)
+    return _load_rollup(root, root.timed, patterns, run_id, strict)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, step_list
 from funnelmill.functions.times import DateRange
-from funnelmill.operators.funnels import sequence_funnel, timed_funnel
+from funnelmill.operators.funnels import count_funnel
 from funnelmill.operators.parsing import rejected
 from funnelmill.operators.requests import (
     answer_sequence_requests,
@@ -28,12 +28,14 @@ TIMED_FUNNEL = "timed_funnel"
 
 @dataclass(frozen=True)
 class Report:
+    """Where a report was written, and what it says."""
+
     folder: Location
     rows: DataFrame
 
 
 def _publish(funnel: DataFrame, reports: Runs, report_id: int | None, header: bool) -> Report:
-    with reports.writing(reports.new_run_id() if report_id is None else report_id) as folder:
+    with reports.writing(report_id) as folder:
         return Report(folder, write_funnel_csv(funnel, folder, header))
 
 
@@ -49,7 +51,7 @@ def report_sequence_funnel(
 ) -> Report:
     """Report the sequence funnel of the sessions that start on the given days, in the latest or a chosen run."""
     dates, steps = DateRange.parse(start_date, end_date), step_list(steps)
-    funnel = sequence_funnel(root.plain.read(run_id, dates), steps)
+    funnel = count_funnel(root.plain.sessions(run_id, dates).sequence_depths(steps), len(steps))
     return _publish(funnel, root.reports(SEQUENCE_FUNNEL), report_id, header)
 
 
@@ -66,7 +68,7 @@ def report_timed_funnel(
 ) -> Report:
     """Report the timed funnel of the sessions that start on the given days, in the latest or a chosen run."""
     dates, steps = DateRange.parse(start_date, end_date), step_list(steps)
-    funnel = timed_funnel(root.timed.read(run_id, dates), steps, window_minutes=window_minutes)
+    funnel = count_funnel(root.timed.sessions(run_id, dates).timed_depths(steps, window_minutes), len(steps))
     return _publish(funnel, root.reports(TIMED_FUNNEL), report_id, header)
 
 

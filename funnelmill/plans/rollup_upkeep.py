@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from funnelmill.operators.parsing import events_of_fact, unusable_fact_rows
 from funnelmill.operators.rollup_upkeep import beyond_repair, repair_legacy
-from funnelmill.operators.rollups import extend_timed, typed_rollup
+from funnelmill.operators.rollups import extend_timed
 from funnelmill.plans.loads import screened_events
 from funnelmill.schema import ROLLUP_COLUMNS
 from funnelmill.sources.dated import no_rows
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.legacy import legacy_runs, read_legacy_runs
-from funnelmill.sources.runs import RollupRuns
+from funnelmill.sources.rollup_runs import RollupRuns
 
 
 def upsert_timed_rollup(root: DataRoot, lines: DataFrame, run_id: int) -> None:
@@ -34,10 +34,9 @@ def upsert_timed_rollup(root: DataRoot, lines: DataFrame, run_id: int) -> None:
 def backfill_typed_rollup(root: DataRoot, fact: DataFrame | None = None, run_id: int | None = None) -> int:
     """Rebuild all sessions of a fact table, by default the root's own, as a new typed run. Returns its id."""
     fact = root.read_fact() if fact is None else fact
-    run_id = root.typed.new_run_id() if run_id is None else run_id
-    root.typed.require_new(run_id)
+    run_id = root.typed.new_run_id(run_id)
     root.quarantine("rollup_typed").add(unusable_fact_rows(fact), run_id)
-    root.typed.write(run_id, typed_rollup(events_of_fact(fact)))
+    root.typed.write_events(run_id, events_of_fact(fact))
     return run_id
 
 

@@ -1,8 +1,10 @@
 """The shop's funnel reports, their breakdowns and their variants."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from funnelmill.operators import conversion, funnel_breakdowns, funnel_variants
+from funnelmill.functions.sql import register_sql_functions
+from funnelmill.operators import audience, funnel_breakdowns, funnel_variants
 from funnelmill.operators.funnels import timed_flags
 from funnelmill.operators.step_lint import lint_steps
 from funnelmill.plans import reports
@@ -18,13 +20,21 @@ from funnelmill.queries.shop import (
     stored_events,
     table,
 )
-from funnelmill.sources.scratch import materialize, work_folder
+from funnelmill.sources.scratch import materialize
 
 REPORT_DAYS = ("2024-01-10", "2024-02-22")
 CHECKOUT_STEPS = (CHECKOUT, "checkout:enter:address", "checkout:choose:shipping", PAYMENT)
 SETBACKS = ("cart:remove:item", "order:pay:error")
 FLAGS_VIEW = "timed_funnel_flags"
 
+_WEEKLY_CONVERSION = """
+SELECT 'sequence' AS funnel, trunc(event_dt, 'week') AS week_start, count(*) AS sessions,
+       sum(passes_sequence_funnel(events, :steps)) AS converted
+FROM plain_sessions GROUP BY ALL
+UNION ALL
+SELECT 'timed', trunc(event_dt, 'week'), count(*), sum(passes_timed_funnel(events, :steps))
+FROM timed_sessions GROUP BY ALL"""
+
 
 def sequence_funnel_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The CSV report of the purchase funnel, from the latest of the stored plain runs."""
@@ -64,6 +74,14 @@ def timed_funnel_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flags
 
 
+def weekly_conversion_in_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sessions that finish the purchase funnel each week under either rule, as an analyst would ask in SQL."""
+    register_sql_functions(spark)
+    latest_plain(spark, sf_dir).createOrReplaceTempView("plain_sessions")
+    latest_timed(spark, sf_dir).createOrReplaceTempView("timed_sessions")
+    return spark.sql(_WEEKLY_CONVERSION, {"steps": ",".join(PURCHASE_STEPS)})
+
+
 def funnel_daily_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sequence funnel day by day, with daily and seven-day conversion."""
     return funnel_breakdowns.daily_trend(latest_plain(spark, sf_dir), PURCHASE_STEPS)
@@ -110,6 +128,11 @@ def funnel_total_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     return funnel_variants.total_window_funnel(stored_events(spark, sf_dir), PURCHASE_STEPS, 1800)
 
 
+def funnel_any_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sessions that take the steps within 30 minutes in any order, which shows what a fixed order misses."""
+    return funnel_variants.any_order_funnel(stored_events(spark, sf_dir), PURCHASE_STEPS, 1800)
+
+
 def funnel_consecutive_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sessions that go through checkout without a detour."""
     return funnel_variants.consecutive_funnel(stored_events(spark, sf_dir), CHECKOUT_STEPS)
@@ -125,22 +148,9 @@ def user_funnel_across_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return funnel_variants.user_funnel(stored_events(spark, sf_dir), PURCHASE_STEPS)
 
 
-def funnel_experiment_lift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cart-to-checkout conversion per experiment variant, against variant A."""
-    return conversion.experiment_lift(logged_events(spark, sf_dir), CART_ADD, CHECKOUT, control="A")
-
-
-def conversion_correlated_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The events that go with paying, or with not paying, in sessions with a cart."""
-    return conversion.correlated_events(stored_events(spark, sf_dir), CART_ADD, PAYMENT)
-
-
-def conversion_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Paying sessions credited to the channels of the user's previous week."""
-    return conversion.attribute_conversions(logged_events(spark, sf_dir), PAYMENT)
-
-
-def abandoned_cart_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export the abandoned carts, with the payment that recovered each within a week, if any."""
-    carts = conversion.abandoned_carts(stored_events(spark, sf_dir), CART_ADD, PAYMENT)
-    return materialize(carts, work_folder(spark) / "export")
+def person_funnel_across_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """People followed through the steps for seven days, over all their ids and devices and while signed out."""
+    events = logged_events(spark, sf_dir)
+    step_events = events.where(F.col("event").isin(*PURCHASE_STEPS))
+    by_person = materialize(audience.as_persons(step_events, audience.device_groups(events)))
+    return funnel_variants.user_funnel(by_person, PURCHASE_STEPS)

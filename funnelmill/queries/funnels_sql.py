@@ -83,6 +83,14 @@ WITH {_TIMED_DEPTHS}
 SELECT user_id, session_id, event_dt, {", ".join(f"(depth >= {k})::INT AS funnel_step{k}" for k in range(1, 5))}, depth
 FROM depths"""
 
+_BY_WEEK = """
+date_trunc('week', event_dt)::DATE AS week_start, count(*) AS sessions, count(*) FILTER (depth = 4) AS converted
+FROM depths GROUP BY week_start"""
+
+WEEKLY_CONVERSION_IN_SQL = f"""
+(WITH {_SEQUENCE_DEPTHS} SELECT 'sequence' AS funnel, {_BY_WEEK})
+UNION ALL (WITH {_TIMED_DEPTHS} SELECT 'timed', {_BY_WEEK})"""
+
 FUNNEL_DAILY_TREND = f"""
 WITH {_SEQUENCE_DEPTHS}, daily AS (SELECT event_dt, {funnel()} FROM depths WHERE event_dt IS NOT NULL GROUP BY 1)
 SELECT *, funnel_step4 / nullif(funnel_step1, 0) AS conversion,
@@ -191,76 +199,38 @@ attempts AS (
     FROM collapsed WINDOW places AS {BY_PLACE})
 SELECT {funnel()} FROM (SELECT max(size) AS depth FROM attempts GROUP BY user_id, session_id)"""
 
+FUNNEL_ANY_ORDER = f"""
+WITH {STORED},
+hits AS (SELECT DISTINCT * FROM ev WHERE event IN {STEPS}),
+sizes AS (
+    SELECT user_id, session_id, count(DISTINCT b.event) AS size FROM hits a JOIN hits b USING (user_id, session_id)
+    WHERE date_diff('second', a.ts, b.ts) BETWEEN 0 AND 1800 GROUP BY user_id, session_id, a.ts
+    UNION ALL SELECT user_id, session_id, 0 FROM ev)
+SELECT {funnel()} FROM (SELECT max(size) AS depth FROM sizes GROUP BY user_id, session_id)"""
+
 _LATER_STEPS = ", ".join(
     f"""s{k} AS (
-    SELECT *, (SELECT min(ts) FROM ev WHERE ev.user_id = s{k - 1}.user_id AND event = '{STEPS[k - 1]}'
+    SELECT *, (SELECT min(ts) FROM acts WHERE acts.who = s{k - 1}.who AND event = '{STEPS[k - 1]}'
                AND ts BETWEEN t{k - 1} AND entry + INTERVAL 604800 SECONDS) AS t{k} FROM s{k - 1})"""
     for k in (2, 3, 4)
 )
 
-USER_FUNNEL_ACROSS_SESSIONS = f"""
-WITH {STORED},
-s1 AS (SELECT user_id, min(ts) AS entry, min(ts) AS t1 FROM ev WHERE user_id <> '' AND event = '{STEPS[0]}' GROUP BY 1),
+# Follows each ``who`` of the table ``acts`` through the steps.
+_SEVEN_DAY_FUNNEL = f"""
+s1 AS (SELECT who, min(ts) AS entry, min(ts) AS t1 FROM acts WHERE event = '{STEPS[0]}' GROUP BY 1),
 {_LATER_STEPS}
 SELECT entry::DATE AS entry_dt, count(t1) AS funnel_step1, count(t2) AS funnel_step2,
        count(t3) AS funnel_step3, count(t4) AS funnel_step4
 FROM s4 GROUP BY 1"""
 
-FUNNEL_EXPERIMENT_LIFT = f"""
-WITH {LOGGED},
-assigned AS (
-    SELECT user_id, min(f[25]) AS variant FROM ev WHERE user_id <> '' AND f[25] <> ''
-    GROUP BY user_id HAVING count(DISTINCT f[25]) = 1),
-depths AS (SELECT user_id, {timed_depth(STEPS[1:3])} AS depth FROM ev GROUP BY user_id, session_id),
-rates AS (
-    SELECT variant, count(DISTINCT user_id) AS entered, count(DISTINCT user_id) FILTER (depth = 2) AS converted,
-           converted / entered AS rate
-    FROM assigned JOIN depths USING (user_id) WHERE depth > 0 GROUP BY variant),
-compared AS (
-    SELECT v.*, a.rate AS rate_a, a.entered AS entered_a, (v.converted + a.converted) / (v.entered + a.entered) AS p
-    FROM rates v LEFT JOIN rates a ON a.variant = 'A' AND v.variant <> 'A')
-SELECT variant, entered, converted, rate, rate / nullif(rate_a, 0) - 1 AS lift,
-       (rate - rate_a) / nullif(sqrt(p * (1 - p) * (1 / entered + 1 / entered_a)), 0) AS z_score
-FROM compared"""
-
-CONVERSION_CORRELATED_EVENTS = f"""
-WITH {STORED}, {NUMBERED},
-histories AS (
-    SELECT max(paid_n) IS NOT NULL AS paid, list(DISTINCT event) AS tokens
-    FROM (SELECT *, min(n) FILTER (event = 'order:pay:done') OVER (PARTITION BY user_id, session_id) AS paid_n
-          FROM numbered)
-    WHERE paid_n IS NULL OR n < paid_n GROUP BY user_id, session_id HAVING bool_or(event = 'cart:add:item')),
-counts AS (
-    SELECT event, count(*) FILTER (paid) AS a, count(*) FILTER (NOT paid) AS b,
-           (SELECT count(*) FROM histories WHERE paid) - a AS c, (SELECT count(*) FROM histories WHERE NOT paid) - b AS d
-    FROM (SELECT paid, unnest(tokens) AS event FROM histories) WHERE event <> 'cart:add:item' GROUP BY event)
-SELECT event, a AS converted_with, b AS dropped_with, c AS converted_without, d AS dropped_without,
-       (a + 0.5)::DOUBLE * (d + 0.5) / ((b + 0.5)::DOUBLE * (c + 0.5)) AS odds_ratio
-FROM counts"""
-
-CONVERSION_ATTRIBUTION = f"""
-WITH {LOGGED},
-visits AS (
-    SELECT user_id, session_id, min(ts) AS start, first(f[12] ORDER BY ts, f[12]) AS channel,
-           bool_or(event = 'order:pay:done') AS paid
-    FROM ev WHERE user_id <> '' GROUP BY 1, 2),
-touches AS (
-    SELECT t.channel, row_number() OVER (conversion ORDER BY t.start, t.channel) = 1 AS is_first,
-           t.session_id = c.session_id AS is_last, 1 / count(*) OVER conversion AS credit
-    FROM visits c JOIN visits t ON t.user_id = c.user_id AND date_diff('second', t.start, c.start) BETWEEN 0 AND 604800
-    WHERE c.paid WINDOW conversion AS (PARTITION BY c.user_id, c.session_id))
-SELECT channel, count(*) FILTER (is_first) AS first_touch, count(*) FILTER (is_last) AS last_touch,
-       coalesce(sum(credit), 0) AS linear_credit
-FROM (SELECT DISTINCT channel FROM visits) LEFT JOIN touches USING (channel) GROUP BY channel"""
-
-ABANDONED_CART_RECOVERY = f"""
-WITH {STORED},
-carts AS (
-    SELECT user_id, session_id, max(ts) AS abandoned_at, count(*) AS cart_adds
-    FROM ev WHERE user_id <> '' AND event = 'cart:add:item' GROUP BY 1, 2),
-payments AS (SELECT * FROM ev WHERE event = 'order:pay:done')
-SELECT *, (SELECT min(ts) FROM payments p WHERE p.user_id = c.user_id AND p.session_id <> c.session_id
-           AND date_diff('second', abandoned_at, ts) BETWEEN 1 AND 604800) AS recovered_at
-FROM carts c
-WHERE NOT EXISTS (
-    SELECT 1 FROM payments p WHERE p.user_id = c.user_id AND p.session_id = c.session_id AND ts >= abandoned_at)"""
+USER_FUNNEL_ACROSS_SESSIONS = f"""
+WITH {STORED}, acts AS (SELECT user_id AS who, ts, event FROM ev WHERE user_id <> ''), {_SEVEN_DAY_FUNNEL}"""
+
+PERSON_FUNNEL_ACROSS_DEVICES = f"""
+WITH RECURSIVE {LOGGED},
+named AS (SELECT 'u' || nullif(user_id, '') AS account, 'd' || nullif(f[24], '') AS device, ts, event FROM ev),
+links AS MATERIALIZED (SELECT account AS a, device AS b FROM named UNION SELECT device, account FROM named),
+reached AS (SELECT a AS origin, a FROM links UNION SELECT origin, b FROM reached JOIN links USING (a)),
+persons AS (SELECT origin, min(a) AS who FROM reached GROUP BY 1),
+acts AS (SELECT who, ts, event FROM named JOIN persons ON origin = coalesce(account, device)),
+{_SEVEN_DAY_FUNNEL}"""

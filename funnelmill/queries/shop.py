@@ -8,6 +8,7 @@ from funnelmill.schema import FACT_SCHEMA, LANDED_SCHEMA, REQUEST_SCHEMA, TEXT_R
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.scratch import work_folder
 
+SEARCH = "search:submit:query"
 ITEM_VIEW = "item:view:page"
 CART_ADD = "cart:add:item"
 CHECKOUT = "checkout:start:form"
@@ -42,10 +43,12 @@ def stored_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def latest_plain(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sessions of the latest plain run."""
     return latest_run(table(spark, sf_dir, "rollup_plain"))
 
 
 def latest_timed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sessions of the latest timed run."""
     return latest_run(table(spark, sf_dir, "rollup_timed"))
 
 

@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 The number of passes grows with the logarithm of the longest chain, and the edges never multiply. Every
-step is a minimum per node, which combines before the shuffle, and a join that Spark splits if one node
-has most of the edges.
+step is a minimum per node, which combines before the shuffle, and a lookup of that minimum, which is
+spread over many tasks if one node has most of the edges.
 """
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.scaling.lookups import fits_in_memory
+from funnelmill.scaling.lookups import fits_in_memory, look_up
 from funnelmill.sources.scratch import materialize
 
 
@@ -30,19 +30,20 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    return materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's greater neighbours on its smallest neighbour."""
-    onward = _lowest(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    onward = look_up(edges, _lowest(edges).withColumnRenamed("node", "root"), ["root"], spread_by=["node"], how="left")
+    return onward.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its smaller neighbours on the smallest of them."""
     hung = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_lowest(edges), "node").select(hung.alias("node"), F.col("lowest").alias("root")).distinct()
+    with_lowest = look_up(edges, _lowest(edges), ["node"], spread_by=["root"])
+    return with_lowest.select(hung.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.scaling.hot_keys import at_most_copies, by_group_size, hour_slice
+from funnelmill.scaling.hot_keys import by_group_size, counted_copies, hour_slice
 
 # A further column of a fold: (``F.min`` or ``F.max``, the value to take it of).
 Extreme = tuple[Callable[[Column], Column], Column]
@@ -20,8 +20,8 @@ class Fold:
         whole: takes the array of all items of an ordinary group.
         part: sums up the items of one hour of an oversized group.
         combine: takes the array of those summaries in time order, and gives what ``whole`` would.
-        telling_copies: if set, the number of equal items beyond which more change nothing. Equal rows
-            are then merged before they are shuffled, which bounds the size of an hour.
+        telling_copies: if set, the number of equal items beyond which more change nothing. ``part``
+            then gets no more than that, which bounds the size of an hour.
     """
 
     whole: Callable[[Column], Column]
@@ -30,6 +30,11 @@ class Fold:
     telling_copies: int | None = None
 
 
+def chained(parts: Column) -> Column:
+    """A ``combine`` for rules with a few numbered states: each part lists its end state for every start state."""
+    return F.aggregate(parts, F.lit(0), lambda state, ends: ends[state])
+
+
 def fold_in_order(
     rows: DataFrame, keys: Sequence[str], item: Column, fold: Fold, name: str, **extremes: Extreme
 ) -> DataFrame:
@@ -46,12 +51,13 @@ def fold_in_order(
     def oversized(large: DataFrame) -> DataFrame:
         values = [value.alias(column) for column, (_, value) in extremes.items()]
         further = [pick(F.col(column)).alias(column) for column, (pick, _) in extremes.items()]
-        items = large.select(*keys, hour_slice(), item.alias(name), *values)
-        if fold.telling_copies:
-            items = at_most_copies(items, fold.telling_copies)
+        # Equal items are shuffled and sorted as one, and only then repeated.
+        counted = counted_copies(large.select(*keys, hour_slice(), item.alias(name), *values), fold.telling_copies)
+        runs = _sorted_list(F.when(F.col(name).isNotNull(), F.struct(name, "_copies")))
+        items = F.flatten(F.transform(runs, lambda run: F.array_repeat(run[name], run["_copies"].cast("int"))))
         return (
-            items.groupBy(*keys, "_hour")
-            .agg(_sorted_list(F.col(name)).alias(name), *further)
+            counted.groupBy(*keys, "_hour")
+            .agg(items.alias(name), *further)
             .withColumn(name, fold.part(F.col(name)))
             .groupBy(*keys)
             .agg(fold.combine(_sorted_list(F.struct("_hour", name))[name]).alias(name), *further)

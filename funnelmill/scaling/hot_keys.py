@@ -12,29 +12,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import HOUR, bucket
-from funnelmill.settings import MAX_GROUP_ROWS
+from funnelmill.settings import MAX_GROUP_ROWS, Limit
 
 # A group at the size limit is expected to have this many rows in the sample.
 _SAMPLED_ROWS = 50
-# The most oversized groups that are listed in a filter. With more, every group takes the long route.
+# The most oversized groups that are listed in a filter. With more, every group counts as oversized.
 _MAX_LISTED_GROUPS = 10_000
 
 Route = Callable[[DataFrame], DataFrame]
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Route, oversized: Route) -> DataFrame:
-    """Send each group down one of two routes that give the same columns, and unite the results.
+def in_oversized_group(rows: DataFrame, keys: Sequence[str], limit: Limit = MAX_GROUP_ROWS) -> Column | None:
+    """A test on ``keys`` that holds for the groups with more than about ``limit`` rows; None if there are none.
 
     This runs a job right away to draw the sample.
     """
+    most_rows = limit.of(rows.sparkSession)
+    one_in = max(1, most_rows // _SAMPLED_ROWS)
     group = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    found = _oversized_groups(rows, F.expr(group))
+    large = _sample(rows, one_in).groupBy(F.expr(group)).count().where(F.col("count") * one_in > most_rows)
+    found = [key_hash for key_hash, _ in large.orderBy(F.desc("count")).take(_MAX_LISTED_GROUPS + 1)]
     if not found:
-        return ordinary(rows)
+        return None
     if len(found) > _MAX_LISTED_GROUPS:
-        return oversized(rows)
-    listed = F.expr(f"{group} IN ({', '.join(f'{key_hash}L' for key_hash in found)})")
-    return ordinary(rows.where(~listed)).unionByName(oversized(rows.where(listed)))
+        return F.lit(True)
+    return F.expr(f"{group} IN ({', '.join(f'{key_hash}L' for key_hash in found)})")
+
+
+def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Route, oversized: Route) -> DataFrame:
+    """Send each group down one of two routes that give the same columns, and unite the results."""
+    is_oversized = in_oversized_group(rows, keys)
+    if is_oversized is None:
+        return ordinary(rows)
+    return ordinary(rows.where(~is_oversized)).unionByName(oversized(rows.where(is_oversized)))
 
 
 def hour_slice() -> Column:
@@ -42,20 +52,15 @@ def hour_slice() -> Column:
     return bucket(F.col("epoch_s"), HOUR).alias("_hour")
 
 
+def counted_copies(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """One row for all that are equal, with their number, or ``at_most`` if that is less, in ``_copies``."""
+    return rows.groupBy(*rows.columns).agg(F.least(F.count("*"), F.lit(at_most)).alias("_copies"))
+
+
 def at_most_copies(rows: DataFrame, copies: int) -> DataFrame:
     """Merge equal rows beyond ``copies``, for a computation whose result they cannot change."""
-    if copies == 1:
-        return rows.distinct()
-    counted = rows.groupBy(*rows.columns).agg(F.least(F.count("*"), F.lit(copies)).alias("_copies"))
-    return counted.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")
-
-
-def _oversized_groups(rows: DataFrame, group: Column) -> list[int]:
-    """The groups that the sample puts above the size limit; one more than can be listed, at most."""
-    limit = MAX_GROUP_ROWS.of(rows.sparkSession)
-    one_in = max(1, limit // _SAMPLED_ROWS)
-    large = _sample(rows, one_in).groupBy(group).count().where(F.col("count") * one_in > limit)
-    return [key_hash for key_hash, _ in large.orderBy(F.desc("count")).take(_MAX_LISTED_GROUPS + 1)]
+    each_copy = F.explode(F.sequence(F.lit(1), "_copies"))
+    return counted_copies(rows, copies).withColumn("_copies", each_copy).drop("_copies")
 
 
 def _sample(rows: DataFrame, one_in: int) -> DataFrame:

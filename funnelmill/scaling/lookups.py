@@ -1,45 +1,67 @@
 """Size checks, and joins that broadcast only what has passed one."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from funnelmill.scaling.frames import union_all
+from funnelmill.scaling.frames import shuffle_partitions, union_all
+from funnelmill.scaling.hot_keys import in_oversized_group
 from funnelmill.settings import MAX_LOCAL_BYTES
 
-_BYTES_PER_VALUE = 8
-# Over how many tasks the rows of one key are spread if the other side cannot be broadcast.
-_SALTS = 64
+BYTES_PER_VALUE = 8
 
 
 def fits_in_memory(*tables: DataFrame) -> bool:
     """Measure whether the tables together may be broadcast or collected. This scans them."""
-    sizes = [table.select(sum(map(_value_bytes, table.schema.fields)).alias("bytes")) for table in tables]
-    total = union_all(sizes).agg(F.sum("bytes")).first()[0] or 0
-    return total <= MAX_LOCAL_BYTES.of(tables[0].sparkSession)
+    return _measured_bytes(tables) <= MAX_LOCAL_BYTES.of(tables[0].sparkSession)
 
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many rows to a smaller table on keys of which a few cover most rows.
+    """Join many rows to a smaller table on keys of which a few may cover most rows.
 
-    The table is broadcast if it measures small enough. Otherwise the join is salted with a hash of
-    ``spread_by``, columns of ``rows`` that vary within a key.
+    The table is broadcast if it measures small enough. Otherwise the busy keys are salted: their rows are
+    spread by a hash of ``spread_by``, columns that vary within a key, and their entries are copied to match.
     """
     if fits_in_memory(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    is_busy = in_oversized_group(rows, keys)
+    if is_busy is None:
+        return rows.join(table.hint("merge"), list(keys), how)
+    salts = F.when(is_busy, shuffle_partitions(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_blocks(table: DataFrame, work_bytes_per_row: int = 0) -> Iterator[Broadcast]:
+    """Broadcast a table for Python tasks, as Arrow tables in as many blocks as it takes for each to fit.
+
+    That is usually one block, and none for an empty table. Rows are dealt out by their hash, so they should
+    be distinct. ``work_bytes_per_row`` is the memory that a task needs for a row beyond the row itself.
+    """
+    spark = table.sparkSession
+    blocks = math.ceil(_measured_bytes([table], work_bytes_per_row) / MAX_LOCAL_BYTES.of(spark))
+    for block in range(blocks):
+        rows = table.where(F.pmod(F.hash(*table.columns), F.lit(blocks)) == block).toArrow()
+        if rows.num_rows:
+            yield spark.sparkContext.broadcast(rows)
+
+
+def _measured_bytes(tables: Sequence[DataFrame], extra_per_row: int = 0) -> int:
+    sizes = [table.select(sum(map(_value_bytes, table.schema), extra_per_row).alias("bytes")) for table in tables]
+    return union_all(sizes).agg(F.sum("bytes")).first()[0] or 0
+
+
 def _value_bytes(field: StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):
         value = F.to_json(value)
     elif not isinstance(field.dataType, (StringType, BinaryType)):
-        return F.lit(_BYTES_PER_VALUE)
-    return F.zeroifnull(F.octet_length(value)) + _BYTES_PER_VALUE
+        return F.lit(BYTES_PER_VALUE)
+    return F.zeroifnull(F.octet_length(value)) + BYTES_PER_VALUE

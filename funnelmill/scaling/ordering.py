@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.times import bucket
 from funnelmill.scaling.frames import shuffle_partitions
-from funnelmill.scaling.hot_keys import by_group_size, hour_slice
+from funnelmill.scaling.hot_keys import by_group_size, counted_copies, hour_slice
 from funnelmill.settings import MAX_GROUP_ROWS
 
 Lags = Mapping[str, tuple[str, int]]
@@ -64,7 +64,7 @@ def _numbered_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], m
 
     Runs are numbered within their hour. The only window over a whole group has one row per hour.
     """
-    runs = rows.groupBy(*keys, *order).agg(F.count("*").alias("_copies")).select("*", hour_slice())
+    runs = counted_copies(rows.select(*keys, *order)).select("*", hour_slice())
     group = Window.partitionBy(*keys)
     hours = (
         runs.groupBy(*keys, "_hour")

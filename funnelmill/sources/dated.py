@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelmill.sources.files import Location, TemporaryFolder
+from funnelmill.sources.files import Location, TemporaryFolder, move_all
 
 DATE_FOLDER = "event_dt="
 
@@ -50,9 +50,8 @@ def append_by_date(rows: DataFrame, table: Location) -> None:
     """
     with TemporaryFolder(table) as staging:
         date_writer(rows).parquet((staging / "rows").path)
-        for day in (staging / "rows").children(DATE_FOLDER):
-            for file in day.children("part-"):
-                file.move_to(table / day.name / file.name)
+        days = (staging / "rows").children(DATE_FOLDER)
+        move_all((file, table / day.name / file.name) for day in days for file in day.children("part-"))
 
 
 def read_by_date(table: Location, schema: str | StructType) -> DataFrame:

@@ -1,5 +1,7 @@
 """Paths on whichever file system the cluster uses: HDFS, an object store or a shared disk."""
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -7,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_SUCCESS"
+_MOVES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,11 @@ class Location:
         """The path from the top of the file system, without scheme and host."""
         return self._system.makeQualified(self._hadoop).toUri().getPath()
 
+    @property
+    def is_on_disk(self) -> bool:
+        """Whether this is an ordinary, perhaps shared, directory tree, and not HDFS or an object store."""
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._system.exists(self._hadoop)
 
@@ -86,6 +94,13 @@ class Location:
             (self / _COMPLETE).write_text()
 
 
+def move_all(moves: Iterable[tuple[Location, Location]]) -> None:
+    """Rename many (source, target) pairs, several at a time, since each waits for a remote file system."""
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        for move in [pool.submit(source.move_to, target) for source, target in moves]:
+            move.result()
+
+
 class TemporaryFolder:
     """A new, uniquely named folder. It is the only thing that this library ever deletes.
 

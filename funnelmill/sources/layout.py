@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelmill.operators.rollups import plain_rollup, timed_rollup, typed_rollup
 from funnelmill.schema import FACT_SCHEMA, TYPED_ROLLUP_SCHEMA
 from funnelmill.sources.dated import read_by_date
 from funnelmill.sources.files import Location
-from funnelmill.sources.runs import RollupRuns, Runs
+from funnelmill.sources.rollup_runs import RollupRuns
+from funnelmill.sources.runs import Quarantine, Runs
 
 # The order of the sessions within each file of a timed rollup.
 TIMED_FILE_ORDER = ("session_min_ts", "events")
@@ -20,16 +22,18 @@ class DataRoot:
         self.spark = spark
         self.folder = Location(spark, str(path))
         self.fact = self.folder / "fact_events"
-        self.plain = RollupRuns(self.folder / "rollups/plain")
-        self.timed = RollupRuns(self.folder / "rollups/timed", order=TIMED_FILE_ORDER)
-        self.typed = RollupRuns(self.folder / "rollups/typed", schema=TYPED_ROLLUP_SCHEMA)
+        self.plain = RollupRuns(self.folder / "rollups/plain", plain_rollup)
+        self.timed = RollupRuns(self.folder / "rollups/timed", timed_rollup, order=TIMED_FILE_ORDER)
+        self.typed = RollupRuns(self.folder / "rollups/typed", typed_rollup, schema=TYPED_ROLLUP_SCHEMA)
 
     def read_fact(self) -> DataFrame:
+        """The fact table, which is empty before the first load."""
         return read_by_date(self.fact, FACT_SCHEMA)
 
     def reports(self, kind: str) -> Runs:
+        """The reports of one kind, each in a numbered folder of its own."""
         return Runs(self.folder / "reports" / kind)
 
-    def quarantine(self, job: str) -> Runs:
+    def quarantine(self, job: str) -> Quarantine:
         """The input that a job set aside, with a ``reason`` column."""
-        return Runs(self.folder / "quarantine" / job)
+        return Quarantine(self.folder / "quarantine" / job)

@@ -10,7 +10,7 @@ from funnelmill.functions.times import bucket
 from funnelmill.scaling.frames import shuffle_partitions, use_all_cores
 from funnelmill.settings import MAX_GZIP_BYTES, MAX_LOG_LINES
 from funnelmill.sources.dated import no_rows
-from funnelmill.sources.files import Location, TemporaryFolder
+from funnelmill.sources.files import Location, TemporaryFolder, move_all
 
 Patterns = str | Sequence[str]
 
@@ -36,18 +36,21 @@ def source_file_name(folder: Location) -> Column:
 def read_log_lines(folder: Location, patterns: Patterns, must_match: bool = True) -> DataFrame:
     """``file_name`` and ``line`` of the matching files, and of all files in matching folders.
 
-    A pattern that matches nothing is taken for a mistake, unless ``must_match`` is off. Only one task can
-    unpack a gzip file, so the lines of large ones are handed on to several.
+    A pattern that matches nothing is taken for a mistake, unless ``must_match`` is off.
+
+    Spark fills tasks by file size, and a byte of gzip is several times the work of a byte of text, so the two
+    kinds are scanned apart. Only one task can unpack a gzip file; the lines of a large one are handed on to several.
     """
     paths = [path for path in pattern_paths(folder, patterns) if must_match or Location(folder.spark, path).matches()]
     if not paths:
         return no_rows(folder.spark, "file_name string, line string")
     text = folder.spark.read.text(paths, recursiveFileLookup=True)
-    large = F.col("_metadata.file_name").endswith(".gz") & (
-        F.col("_metadata.file_size") > MAX_GZIP_BYTES.of(folder.spark)
-    )
+    zipped = F.col("_metadata.file_name").endswith(".gz")
+    large = F.col("_metadata.file_size") > MAX_GZIP_BYTES.of(folder.spark)
     columns = [source_file_name(folder).alias("file_name"), F.col("value").alias("line")]
-    return text.where(~large).select(*columns).union(text.where(large).select(*columns).hint("rebalance"))
+    kinds = (~zipped, zipped & ~large, zipped & large)
+    plain, small_gzip, large_gzip = (text.where(kind).select(*columns) for kind in kinds)
+    return small_gzip.union(plain).union(large_gzip.hint("rebalance"))
 
 
 def _by_compression(lines: DataFrame) -> dict[str, DataFrame]:
@@ -83,18 +86,17 @@ def write_log_files(lines: DataFrame, folder: Location) -> None:
             )
             writer = _text_writer(in_order.select("file_name", "line"), compression)
             writer.partitionBy("file_name").text((staging / compression).path)
-            for written in (staging / compression).children("file_name="):
-                _name_log_file(written, folder)
+            written = (staging / compression).children("file_name=")
+            move_all(move for partition in written for move in _named_parts(partition, folder))
 
 
-def _name_log_file(written: Location, folder: Location) -> None:
-    file_name = unquote(written.name.partition("=")[2])
+def _named_parts(partition: Location, folder: Location) -> list[tuple[Location, Location]]:
+    """The files of a ``file_name=`` partition, each with the place below ``folder`` where it belongs."""
+    file_name = unquote(partition.name.partition("=")[2])
     if {"", ".."} & set(file_name.split("/")):
         raise ValueError(f"not a plain relative path: {file_name!r}")
-    parts = written.children("part-")
+    parts = partition.children("part-")
     if len(parts) == 1:
-        parts[0].move_to(folder / file_name)
-        return
+        return [(parts[0], folder / file_name)]
     suffix = ".gz" if file_name.endswith(".gz") else ""
-    for number, part in enumerate(parts):
-        part.move_to(folder / file_name / f"{_PIECE}{number:05d}{suffix}")
+    return [(part, folder / file_name / f"{_PIECE}{number:05d}{suffix}") for number, part in enumerate(parts)]

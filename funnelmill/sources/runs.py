@@ -10,12 +10,10 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from funnelmill.functions.times import DateRange
-from funnelmill.schema import TEXT_ROLLUP_SCHEMA
-from funnelmill.sources.dated import DATE_FOLDER, as_struct, date_writer, no_rows
-from funnelmill.sources.files import Location, TemporaryFolder
+from funnelmill.sources.dated import no_rows
+from funnelmill.sources.files import Location
 
 RUN_FOLDER = "run_id="
 
@@ -34,104 +32,58 @@ class Runs:
         return self.folder / f"{RUN_FOLDER}{int(run_id)}"
 
     def has(self, run_id: int) -> bool:
+        """Whether the run is there and complete."""
         return self.location(run_id).is_complete()
 
-    def run_ids(self) -> list[int]:
-        """The complete runs, oldest first."""
-        return sorted(run_id_of(run) for run in self.folder.children(RUN_FOLDER) if run.is_complete())
+    def run_ids(self, after: int | None = None, before: int | None = None) -> list[int]:
+        """The complete runs, or those strictly between two numbers, oldest first."""
+        return [run_id for run_id in self._started(before) if (after is None or run_id > after) and self.has(run_id)]
 
     def latest(self, before: int | None = None) -> int | None:
         """The greatest complete run, or the greatest below ``before``."""
-        started = sorted(map(run_id_of, self.folder.children(RUN_FOLDER)), reverse=True)
-        return next((run for run in started if (before is None or run < before) and self.has(run)), None)
+        return next(filter(self.has, reversed(self._started(before))), None)
 
-    def new_run_id(self) -> int:
-        """The time in epoch milliseconds, or the next free number if a run already has a greater one."""
-        return max(time.time_ns() // 1_000_000, (self.latest() or 0) + 1)
+    def _started(self, before: int | None) -> list[int]:
+        run_ids = map(run_id_of, self.folder.children(RUN_FOLDER))
+        return sorted(run_id for run_id in run_ids if before is None or run_id < before)
 
-    def require_new(self, run_id: int) -> None:
-        if self.has(run_id):
-            raise FileExistsError(f"run {run_id} already exists in {self.folder.path}")
+    def new_run_id(self, chosen: int | None = None) -> int:
+        """The ``chosen`` id, which must be free, or else the time in epoch milliseconds, but above all runs."""
+        if chosen is None:
+            return max(time.time_ns() // 1_000_000, (self.latest() or 0) + 1)
+        if self.has(chosen):
+            raise FileExistsError(f"run {chosen} already exists in {self.folder.path}")
+        return chosen
 
     @contextmanager
-    def writing(self, run_id: int) -> Iterator[Location]:
+    def writing(self, run_id: int | None = None) -> Iterator[Location]:
         """Give the folder for a new run, and mark it complete if the ``with`` block succeeds.
 
         What a stopped attempt left under the same number is kept beside it for inspection.
         """
-        self.require_new(run_id)
+        run_id = self.new_run_id(run_id)
         run = self.location(run_id)
         if run.exists():
             run.move_to(self.folder / f"_unfinished-{run_id}-{uuid4().hex}")
         yield run
         run.mark_complete()
 
-    def add(self, rows: DataFrame, run_id: int | None = None) -> Location:
+    def add(self, rows: DataFrame, run_id: int | None = None) -> None:
         """Store rows as a run of plain Parquet files, unless that run is there from an earlier attempt."""
-        run_id = self.new_run_id() if run_id is None else run_id
-        if not self.has(run_id):
+        if run_id is None or not self.has(run_id):
             with self.writing(run_id) as run:
-                rows.hint("rebalance").write.parquet(run.path)
-        return self.location(run_id)
+                rows.write.parquet(run.path)
 
-    def read_added(self, schema: str, run_ids: Sequence[int] | None = None) -> DataFrame:
+    def read_added(self, schema: str | StructType, run_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows that ``add`` stored in the given runs, by default in all complete ones."""
         paths = [self.location(run_id).path for run_id in (self.run_ids() if run_ids is None else run_ids)]
         spark = self.folder.spark
         return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
 
-@dataclass(frozen=True)
-class RollupRuns(Runs):
-    """Runs of a session rollup, each partitioned by ``event_dt``. A run may have columns beyond ``schema``."""
-
-    schema: str = TEXT_ROLLUP_SCHEMA
-    order: Sequence[str] = ()
-
-    def write(self, run_id: int, rollup: DataFrame) -> None:
-        """Store a new run, with each file sorted by ``order``."""
-        with self.writing(run_id) as run:
-            date_writer(rollup, self.order).parquet(run.path)
-            if not run.children(DATE_FOLDER):
-                # A run without sessions keeps its columns in an empty file.
-                rollup.limit(0).write.parquet(run.path, mode="append")
-
-    def write_runs(self, rollups: DataFrame) -> None:
-        """Store rows with a ``run_id`` column as several new runs, in one job."""
-        with TemporaryFolder(self.folder) as staging:
-            date_writer(rollups, self.order, above=["run_id"]).parquet((staging / "rows").path)
-            for written in (staging / "rows").children(RUN_FOLDER):
-                with self.writing(run_id_of(written)) as run:
-                    written.move_to(run)
-
-    def read(self, run_id: int | None = None, dates: DateRange | None = None) -> DataFrame:
-        """One run, by default the latest. Files of other runs and dates are not even listed."""
-        if run_id is None and self.folder.exists() and not self.folder.children(RUN_FOLDER):
-            return no_rows(self.folder.spark, self.schema)
-        chosen = self.latest() if run_id is None else run_id
-        if chosen is None or not self.has(chosen):
-            raise FileNotFoundError(f"no complete run {'at all' if run_id is None else run_id} in {self.folder.path}")
-        run = self.location(chosen)
-        days = run.children(DATE_FOLDER)
-        if not days:
-            return self._merged(run, [run], self.schema)
-        if dates:
-            days = [day for day in days if f"{DATE_FOLDER}{dates.first}" <= day.name <= f"{DATE_FOLDER}{dates.last}"]
-        return self._merged(run, days, self.schema)
-
-    def read_all(self) -> DataFrame:
-        """All complete runs with their ``run_id``. A session is there once for each run that holds it."""
-        runs = [self.location(run_id) for run_id in self.run_ids()]
-        filled = [run for run in runs if run.children(DATE_FOLDER)]
-        return self._merged(self.folder, filled, f"run_id bigint, {self.schema}")
-
-    @staticmethod
-    def _merged(base: Location, folders: Sequence[Location], schema: str) -> DataFrame:
-        """Read with file schemas merged: a column that only some files have is null in the others."""
-        if not folders:
-            return no_rows(base.spark, schema)
-        reader = base.spark.read.options(mergeSchema=True, basePath=base.path)
-        stored = reader.parquet(*(folder.path for folder in folders))
-        known = as_struct(schema)
-        added = [column for column in stored.columns if column not in known.names]
-        return stored.select(*(F.col(field.name).cast(field.dataType) for field in known), *added)
+class Quarantine(Runs):
+    """The input that a job set aside, with a ``reason`` column."""
+
+    def add(self, rows: DataFrame, run_id: int | None = None) -> None:
+        """Every task refuses a few rows, so they are gathered into well-sized files first."""
+        super().add(rows.hint("rebalance"), run_id)

@@ -1,5 +1,7 @@
 """Streams of single events: the fact table, events without resent copies, and hourly counts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,31 +10,51 @@ from funnelmill.functions.times import day_of
 from funnelmill.operators.parsing import accepted, parse_lines, to_fact
 from funnelmill.schema import FACT_SCHEMA
 from funnelmill.sources.runs import Runs
+from funnelmill.streaming.batches import FoldedBatches, store_batch
 from funnelmill.streaming.landing import MAX_DELAY, StreamFolder, is_heartbeat, parse_timely, watermarked_events
 
 _RESENT_IDENTITY = ("event_id", "user_id", "session_id", "event_ts", "event")
+_DEDUPED_SCHEMA = "event_id string, user_id string, session_id string, event_ts string, event string, event_dt date"
 _HOURLY_SCHEMA = "hour_start timestamp, event string, event_count bigint, anonymous_count bigint"
 
 
 def start_fact_ingest(lines: DataFrame, target: StreamFolder) -> list[StreamingQuery]:
-    """Append every good line to a fact table exactly once, however late it is. Nothing is shuffled."""
+    """Append every good line to a fact table exactly once, however late it is.
+
+    Rebalancing gives each date a few well-sized files per batch, in place of one from every task.
+    """
     parsed = parse_lines(lines)
-    return [target.append(to_fact(accepted(parsed)), "event_dt"), target.set_aside(parsed)]
+    fact = to_fact(accepted(parsed)).hint("rebalance", "event_dt")
+    return [target.append(fact, "event_dt"), target.set_aside(parsed)]
 
 
 def read_ingested_fact(target: StreamFolder) -> DataFrame:
+    """The fact rows of all complete batches."""
     return target.read_appended(FACT_SCHEMA)
 
 
 def start_dedupe(lines: DataFrame, target: StreamFolder, max_delay: int = MAX_DELAY) -> list[StreamingQuery]:
-    """Append each timely event once. An event is remembered only while a copy of it could still be timely."""
-    events = watermarked_events(lines, max_delay).where(~is_heartbeat()).select(*_RESENT_IDENTITY, "ts")
-    unique = events.dropDuplicates().select(*_RESENT_IDENTITY, day_of(F.unix_seconds("ts")).alias("event_dt"))
-    return [target.append(unique), target.set_aside(parse_timely(lines, max_delay))]
+    """Append each timely event once, as soon as it is seen. It is remembered only while a copy could be timely.
+
+    ``dropDuplicates`` would send every copy to one task, and a tracker stuck in a retry loop sends any number.
+    An aggregation merges them before the shuffle. An event is new if only one batch has seen it so far.
+    """
+    new_events = (
+        watermarked_events(lines, max_delay)
+        .where(~is_heartbeat())
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_RESENT_IDENTITY, "ts")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*_RESENT_IDENTITY, day_of(F.unix_seconds("ts")).alias("event_dt"))
+    )
+    deduping = target.on_change(new_events, partial(store_batch, Runs(target.table)))
+    return [deduping, target.set_aside(parse_timely(lines, max_delay))]
 
 
 def read_deduped(target: StreamFolder) -> DataFrame:
-    return target.read_appended(", ".join(f"{column} string" for column in _RESENT_IDENTITY) + ", event_dt date")
+    """The events of all complete batches."""
+    return Runs(target.table).read_added(_DEDUPED_SCHEMA)
 
 
 def start_hourly_counts(lines: DataFrame, target: StreamFolder, max_delay: int = MAX_DELAY) -> list[StreamingQuery]:
@@ -44,20 +66,25 @@ def start_hourly_counts(lines: DataFrame, target: StreamFolder, max_delay: int =
         .agg(F.count("*").alias("event_count"), F.count_if(F.col("user_id") == "").alias("anonymous_count"))
         .select(F.col("window.start").alias("hour_start"), "event", "event_count", "anonymous_count")
     )
-    changes = Runs(target.table)
+    changes = _count_changes(target)
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        if changes.has(batch_id):
-            # The batch is repeated after a stop. Its rows are stored, but its state must still be computed.
-            changed.write.save(format="noop", mode="append")
-        else:
-            changes.add(changed, batch_id)
+        store_batch(changes.batches, changed, batch_id)
+        changes.snapshot_if_due(batch_id)
 
-    counting = target.writer(counts).outputMode("update").foreachBatch(store).start()
-    return [counting, target.set_aside(parse_timely(lines, max_delay))]
+    return [target.on_change(counts, store), target.set_aside(parse_timely(lines, max_delay))]
 
 
 def read_hourly_counts(target: StreamFolder) -> DataFrame:
-    """The counts so far. They only ever grow, so the greatest stored one is the current one."""
-    changes = Runs(target.table).read_added(_HOURLY_SCHEMA)
-    return changes.groupBy("hour_start", "event").agg(*(F.max(name).alias(name) for name in changes.columns[2:]))
+    """The counts so far."""
+    return _current_counts(_count_changes(target).read())
+
+
+def _count_changes(target: StreamFolder) -> FoldedBatches:
+    return FoldedBatches(target.table, _HOURLY_SCHEMA, _current_counts)
+
+
+def _current_counts(changes: DataFrame) -> DataFrame:
+    """Counts only ever grow, so the greatest stored one is the current one."""
+    greatest = [F.max(name).alias(name) for name in ("event_count", "anonymous_count")]
+    return changes.groupBy("hour_start", "event").agg(*greatest)

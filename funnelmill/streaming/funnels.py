@@ -15,11 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, step_list
 from funnelmill.functions.times import day_of
-from funnelmill.operators.funnel_variants import contains_a_step, sequence_depths_of_events
-from funnelmill.operators.funnels import step_names, timed_depths_of_events
+from funnelmill.operators.funnels import (
+    may_take_a_step,
+    sequence_depths_of_events,
+    step_names,
+    timed_depths_of_events,
+    token_joints,
+)
 from funnelmill.operators.parsing import events_of_lines
 from funnelmill.schema import EVENT_COLUMNS, EVENT_SCHEMA, SESSION
 from funnelmill.sources.runs import Runs
+from funnelmill.streaming.batches import FoldedBatches
 from funnelmill.streaming.landing import StreamFolder
 
 
@@ -39,6 +45,7 @@ class LiveFunnel(ABC):
         """The ``depth`` and the ``first_s`` of each group."""
 
     def start(self, lines: DataFrame, target: StreamFolder) -> list[StreamingQuery]:
+        """Start, or continue, publishing the counts of a stream of lines in ``target``."""
         events = events_of_lines(lines).select(*EVENT_COLUMNS)
         writer = target.writer(events).foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id, target))
         return [writer.start()]
@@ -52,13 +59,14 @@ class LiveFunnel(ABC):
 
     def apply(self, events: DataFrame, batch_id: int, target: StreamFolder) -> None:
         """Take in one batch of events, unless its counts have been published already."""
-        published, evidence = Runs(target.table), Runs(target.folder / "evidence")
+        published = Runs(target.table)
         if published.has(batch_id):
             return
-        evidence.add(self._evidence(events), batch_id)
-        new = evidence.read_added(EVENT_SCHEMA, [batch_id])
-        earlier = evidence.read_added(EVENT_SCHEMA, [run for run in evidence.run_ids() if run < batch_id])
-        touched = earlier.join(new.select(*SESSION).distinct(), list(SESSION), "left_semi")
+        evidence = FoldedBatches(target.folder / "evidence", EVENT_SCHEMA, self._evidence)
+        evidence.batches.add(self._evidence(events), batch_id)
+        evidence.snapshot_if_due(batch_id)
+        new = evidence.batches.read_added(EVENT_SCHEMA, [batch_id])
+        touched = evidence.read(before=batch_id).join(new.select(*SESSION).distinct(), list(SESSION), "left_semi")
 
         # Each touched session is there twice: as it was, to be subtracted, and as it is now, to be added.
         versions = touched.withColumn("sign", F.explode(F.lit([-1, 1]))).union(new.withColumn("sign", F.lit(1)))
@@ -80,7 +88,8 @@ class LiveTimedFunnel(LiveFunnel):
         second, token = F.col("epoch_s"), F.col("event")
         times = [F.min(second), *(F.max(F.when(token == step, second)) for step in self.steps)]
         kept = F.arrays_zip(F.array(*times).alias("epoch_s"), F.lit([None, *self.steps]).alias("event"))
-        return events.groupBy(*SESSION).agg(kept.alias("kept")).select(*SESSION, F.inline("kept")).dropna(subset="epoch_s")
+        sessions = events.groupBy(*SESSION).agg(kept.alias("kept"))
+        return sessions.select(*SESSION, F.inline("kept")).dropna(subset="epoch_s")
 
     def _depths(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
         first = F.min("epoch_s").alias("first_s")
@@ -88,17 +97,22 @@ class LiveTimedFunnel(LiveFunnel):
 
 
 class LiveSequenceFunnel(LiveFunnel):
-    """Under the sequence rule a session needs its first time and the events that contain a step.
+    """Under the sequence rule a session needs its first time and the events that hold a step.
 
-    Steps are taken literally here, without wildcards.
+    It needs all its events if a step has the wildcard ``_``, which can match the comma between two tokens.
     """
 
     def _evidence(self, events: DataFrame) -> DataFrame:
-        matters = contains_a_step(self.steps)
+        if token_joints(self.steps):
+            return events
+        # The events that do not matter fall into one group without a token, which keeps their first time.
+        matters = may_take_a_step(self.steps)
+        copies = F.when(F.col("token").isNull(), 1).otherwise(F.least("rows", F.lit(len(self.steps)))).cast("int")
         return (
-            events.groupBy(*SESSION, F.when(matters, F.col("epoch_s")), F.when(matters, F.col("event")).alias("event"))
-            .agg(F.min("epoch_s").alias("first_s"), F.least(F.count("*"), F.lit(len(self.steps))).alias("copies"))
-            .select(*SESSION, F.explode(F.array_repeat("first_s", F.col("copies").cast("int"))).alias("epoch_s"), "event")
+            events.groupBy(*SESSION, F.when(matters, F.col("epoch_s")), F.when(matters, F.col("event")).alias("token"))
+            .agg(F.min("epoch_s").alias("first_s"), F.count("*").alias("rows"))
+            .select(*SESSION, F.explode(F.array_repeat("first_s", copies)), "token")
+            .toDF(*EVENT_COLUMNS)
         )
 
     def _depths(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ A landed line has ``file_name``, ``landed_at`` (UTC) and ``line``. A row whose `
 close while the input is quiet or after it has ended.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from funnelmill.functions.times import HOUR, epoch_seconds, wall_clock
 from funnelmill.operators.parsing import parse_lines, rejected
 from funnelmill.schema import LANDED_SCHEMA
+from funnelmill.settings import overridden
 from funnelmill.sources.dated import no_rows
 from funnelmill.sources.files import Location
 from funnelmill.sources.logs import pattern_paths, source_file_name
@@ -23,6 +25,8 @@ UNTIMELY = "untimely"
 
 # By default Spark passes over files that are a week older than the newest.
 _SOURCE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+# Where no output waits for the watermark, old state can go with the next batch and needs no batch of its own.
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def stream_landed_table(inbox: Location) -> DataFrame:
@@ -41,6 +45,7 @@ def stream_log_files(folder: Location, pattern: str, files_per_batch: int = 1000
 
 
 def is_heartbeat() -> Column:
+    """Whether a landed row only tells the time."""
     return F.col("line").isNull()
 
 
@@ -87,6 +92,7 @@ class StreamFolder:
         return self.folder / "quarantine"
 
     def writer(self, rows: DataFrame, output: str = "table") -> DataStreamWriter:
+        """A writer with this job's trigger, and with saved progress of its own for each ``output``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = self.folder / "progress" / output
         return rows.writeStream.option("checkpointLocation", progress.path).trigger(**trigger)
@@ -95,12 +101,18 @@ class StreamFolder:
         """Append each row to the table exactly once. Spark's own log in the folder says which files count."""
         return self.writer(rows).partitionBy(*partition_by).start(self.table.path, format="parquet")
 
+    def on_change(self, aggregate: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """After each batch, call ``store`` with the rows of an aggregation that it changed, and with its id."""
+        with overridden(self.folder.spark, _NO_IDLE_BATCHES):
+            return self.writer(aggregate).outputMode("update").foreachBatch(store).start()
+
     def set_aside(self, parsed: DataFrame) -> StreamingQuery:
         """Append each refused line to the quarantine exactly once, with its reason."""
         refused = rejected(parsed).where(~is_heartbeat()).select("file_name", "landed_at", "line", "reason")
         return self.writer(refused, "quarantine").start(self.quarantine.path, format="parquet")
 
     def read_appended(self, schema: str) -> DataFrame:
+        """The rows that ``append`` has committed so far."""
         spark = self.folder.spark
         empty = no_rows(spark, schema)
         if not (self.table / "_spark_metadata").children():

@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.functions.times import epoch_seconds, wall_clock
+from funnelmill.settings import overridden
 from funnelmill.sources.files import Location
 from funnelmill.streaming.landing import StreamFolder, stream_landed_table
 
 Job = Callable[[DataFrame, StreamFolder], Iterable[StreamingQuery]]
 
+# On an ordinary disk a plain rename is atomic and Hadoop keeps checksums already. Spark's default way of
+# saving progress would start several processes there for every small file.
+_PROGRESS_ON_DISK = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until the queries of a job have ended. If one fails, the others are stopped."""
@@ -46,4 +56,5 @@ def replay(lines: DataFrame, job: Job, target: StreamFolder, deliveries: int = 3
         lines.where((landed >= cuts[index]) & (landed < cuts[index + 1])).write.parquet(inbox.path, mode="append")
         if close_after and index == deliveries - 1:
             send_heartbeat(inbox, last + close_after)
-        await_all(job(stream_landed_table(inbox), target))
+        with overridden(inbox.spark, _PROGRESS_ON_DISK if target.folder.is_on_disk else {}):
+            await_all(job(stream_landed_table(inbox), target))

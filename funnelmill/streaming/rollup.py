@@ -13,7 +13,7 @@ from funnelmill.operators.parsing import events_of_lines
 from funnelmill.operators.rollups import merge_typed, typed_rollup
 from funnelmill.schema import EVENT_COLUMNS, ROLLUP_COLUMNS, SESSION, TYPED_ROLLUP_SCHEMA
 from funnelmill.sources.dated import DATE_FOLDER, date_writer, no_rows
-from funnelmill.sources.files import Location, TemporaryFolder
+from funnelmill.sources.files import Location, TemporaryFolder, move_all
 from funnelmill.sources.runs import Runs
 from funnelmill.sources.scratch import materialize
 from funnelmill.streaming.landing import StreamFolder
@@ -55,8 +55,7 @@ class LiveRollup:
             with self._runs.writing(batch_id) as run:
                 date_writer(merge_typed(stored, arrived)).parquet((staging / "run").path)
                 written = (staging / "run").children(DATE_FOLDER)
-                for day in written:
-                    day.move_to(run / day.name)
+                move_all((day, run / day.name) for day in written)
                 kept = {day: run_id for day, run_id in current.items() if day not in changed}
                 (run / _DATE_LIST).write_text(json.dumps(kept | {day.name: batch_id for day in written}))
 

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from funnelmill import settings
 from funnelmill.session import local_session
-from funnelmill.settings import MAX_GROUP_ROWS, MAX_GZIP_BYTES, MAX_LOCAL_BYTES, MAX_LOG_LINES, overridden
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
 from tests import odd_tables
@@ -56,8 +56,16 @@ def any_dir(request):
 @pytest.fixture
 def as_if_huge(spark):
     """Limits so low that small tables take the routes meant for hot keys and unbroadcastable tables."""
-    limits = {MAX_GROUP_ROWS.key: 7, MAX_LOCAL_BYTES.key: 1000, MAX_GZIP_BYTES.key: 1500, MAX_LOG_LINES.key: 40}
-    with overridden(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    limits = {
+        settings.MAX_GROUP_ROWS.key: 7,
+        settings.MAX_LIST_EVENTS.key: 12,
+        settings.MAX_LOCAL_BYTES.key: 1000,
+        settings.MAX_GZIP_BYTES.key: 1500,
+        settings.MAX_LOG_LINES.key: 40,
+        settings.MAX_LOOSE_BATCHES.key: 2,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with settings.overridden(spark, limits):
         yield
 
 

@@ -16,6 +16,7 @@ CHECKOUT = ["checkout:start:form", "checkout:enter:address", "checkout:choose:sh
 ODD_TOKENS = [
     "::",
     "::ping",
+    "search:submit:query",
     "cart:remove:item",
     "order:pay:error",
     "item:view:page_reviews",
@@ -88,7 +89,7 @@ def _raw_lines(chance, sessions):
                 item=chance.choice(["", "sku1", "sku1", "sku1", "SKU1"]),
                 amount=chance.choice(["", "12.50", "3", "-1.25", "n/a"]),
                 page=chance.choice(["", "/", "/cart", f"/item/{chance.randrange(30)}"]),
-                load_ms=chance.choice(["", "80", "250", "999", "1000", "4100", "slow"]),
+                search_text=chance.choice(["", " ", "lamp", "lamp", "Lamp", "50% off", "👍"]),
                 channel=chance.choice(["", "ads", "mail", "direct", "Direct"]),
                 platform=chance.choice(["", "web", "tv"]),
                 tracker_version=chance.choice(["4.0", "4.1"]),
@@ -161,7 +162,8 @@ def _requests():
     rows += [(day, always[1], purchase, None, None) for day in days]
     rows += [("2024-02-10", day, purchase, None, None) for day in days]
     columns = dict(zip(("start_date", "end_date", "funnel_events", "run_id", "window_minutes"), zip(*rows)))
-    return {"request_id": range(len(rows)), **columns, "window_minutes": pa.array(columns["window_minutes"], pa.int32())}
+    columns["window_minutes"] = pa.array(columns["window_minutes"], pa.int32())
+    return {"request_id": range(len(rows)), **columns}
 
 
 def _typed_events(chance):

@@ -7,6 +7,8 @@ import pytest
 from funnelmill.queries import (
     behaviour,
     behaviour_sql,
+    conversions,
+    conversions_sql,
     funnels,
     funnels_sql,
     loading,
@@ -23,6 +25,7 @@ SQL_BY_MODULE = {
     loading: loading_sql,
     upkeep: upkeep_sql,
     funnels: funnels_sql,
+    conversions: conversions_sql,
     behaviour: behaviour_sql,
     streams: streams_sql,
 }
