@@ -12,12 +12,19 @@ from funnelmill.plans.full_run import FullRun
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.logs import read_log_lines
+from funnelmill.streaming.events import start_fact_ingest
+from funnelmill.streaming.funnels import LiveSequenceFunnel, LiveTimedFunnel
+from funnelmill.streaming.landing import StreamFolder, stream_log_files
+from funnelmill.streaming.replay import Job, await_all
+from funnelmill.streaming.rollup import start_session_rollup
 
 Arguments = argparse.Namespace
 Command = Callable[[DataRoot, Arguments], object]
 
 _OPTIONS = {
     "patterns": {"nargs": "+", "help": "log files below the data root, such as 'logs/2024-03-*/*.gz'"},
+    "pattern": {"help": "the log files to watch below the data root, such as 'logs/*'"},
+    "name": {"help": "the job's folder below streams/; repeat it to continue where the job stopped"},
     "folder": {"help": "the folder to read"},
     "new_run_id": {"type": int, "help": "the run to write; repeat it to resume"},
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of quarantining it"},
@@ -28,6 +35,8 @@ _OPTIONS = {
     "--steps": {"required": True, "type": step_list, "help": "the steps in order, separated by commas"},
     "--window-minutes": {"type": int, "default": DEFAULT_WINDOW_MINUTES, "help": "time allowed per hop"},
     "--header": {"action": "store_true", "help": "write column names into the CSV"},
+    "--plain": {"action": "store_true", "help": "the runs are plain rollups, not timed ones"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes' or so"},
 }
 
 
@@ -95,11 +104,41 @@ def _backfill_rollup(root: DataRoot, args: Arguments) -> int:
 
 
 def _import_legacy(root: DataRoot, args: Arguments) -> None:
-    """Migrate timed rollups from folders named by bare run numbers."""
-    rollup_upkeep.import_legacy_runs(root, Location(root.spark, args.folder))
+    """Migrate rollups from folders named by bare run numbers."""
+    migrate = rollup_upkeep.import_legacy_plain_runs if args.plain else rollup_upkeep.import_legacy_runs
+    migrate(root, Location(root.spark, args.folder))
+
+
+def _run_stream(root: DataRoot, args: Arguments, job: Job) -> StreamFolder:
+    target = StreamFolder(root.folder / "streams" / args.name, args.every)
+    await_all(job(stream_log_files(root.folder, args.pattern), target))
+    return target
+
+
+def _stream_fact(root: DataRoot, args: Arguments) -> str:
+    """Append log files to a fact table as they land."""
+    return _run_stream(root, args, start_fact_ingest).table.path
+
+
+def _stream_rollup(root: DataRoot, args: Arguments) -> str:
+    """Keep a session rollup current as log files land."""
+    return _run_stream(root, args, start_session_rollup).table.path
+
+
+def _stream_sequence_funnel(root: DataRoot, args: Arguments) -> DataFrame:
+    """Keep a daily sequence funnel current as log files land."""
+    funnel = LiveSequenceFunnel(args.steps)
+    return funnel.read(_run_stream(root, args, funnel.start))
+
+
+def _stream_timed_funnel(root: DataRoot, args: Arguments) -> DataFrame:
+    """Keep a daily timed funnel current as log files land."""
+    funnel = LiveTimedFunnel(args.steps, args.window_minutes)
+    return funnel.read(_run_stream(root, args, funnel.start))
 
 
 _FUNNEL_OPTIONS = ("--start-date", "--end-date", "--steps", "--run-id", "--header")
+_STREAM_OPTIONS = ("name", "pattern", "--every")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "load-fact": (_load_fact, ("patterns", "--strict", "--only-dates")),
     "rollup-plain": (_rollup_plain, ("patterns", "--strict", "--run-id")),
@@ -113,7 +152,11 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "compact-fact": (_compact_fact, ()),
     "upsert-rollup": (_upsert_rollup, ("new_run_id", "patterns")),
     "backfill-rollup": (_backfill_rollup, ("--run-id",)),
-    "import-legacy": (_import_legacy, ("folder",)),
+    "import-legacy": (_import_legacy, ("folder", "--plain")),
+    "stream-fact": (_stream_fact, _STREAM_OPTIONS),
+    "stream-rollup": (_stream_rollup, _STREAM_OPTIONS),
+    "stream-sequence-funnel": (_stream_sequence_funnel, (*_STREAM_OPTIONS, "--steps")),
+    "stream-timed-funnel": (_stream_timed_funnel, (*_STREAM_OPTIONS, "--steps", "--window-minutes")),
 }
 
 
@@ -130,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and print what it made: a run id, a folder, or the first rows of a report."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName("funnelmill").getOrCreate()
     outcome = args.command(DataRoot(spark, args.data_root), args)

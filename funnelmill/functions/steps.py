@@ -41,6 +41,11 @@ def _leading_true(conditions: Sequence[Column]) -> Column:
     return F.coalesce(*failures, F.lit(len(conditions)))
 
 
+def pieces_of(steps: Sequence[str]) -> list[str]:
+    """The texts between the ``%`` signs of all steps. The sequence rule looks for them one after the other."""
+    return [piece for step in steps for piece in step.split("%")]
+
+
 def _character_regex(character: str) -> str:
     if character == "_":
         return "."
@@ -53,7 +58,7 @@ def has_in_order(text: Column, steps: Sequence[str]) -> Column:
     The leftmost match of a piece always leaves the most room for the next. Atomic groups commit to it,
     which keeps matching linear where ``LIKE '%a%b%c%'`` would backtrack through every combination.
     """
-    pieces = [piece for step in steps for piece in step.split("%")]
+    pieces = pieces_of(steps)
     if len(pieces) == 1 and "_" not in pieces[0]:
         return text.contains(pieces[0])
     return text.rlike("(?s)^" + "".join(f"(?>.*?{''.join(map(_character_regex, piece))})" for piece in pieces))
@@ -80,7 +85,7 @@ def longest_literal(step: Column) -> Column:
 def step_pieces(steps: Column) -> Column:
     """Prepare an array of steps for ``sequence_depth_by_row``: the non-empty texts between ``%`` signs."""
 
-    def pieces_of(step: Column, index: Column) -> Column:
+    def of_step(step: Column, index: Column) -> Column:
         return F.transform(
             F.array_remove(F.split(step, "%"), ""),
             lambda piece: F.struct(
@@ -90,7 +95,7 @@ def step_pieces(steps: Column) -> Column:
             ),
         )
 
-    return F.flatten(F.transform(steps, pieces_of))
+    return F.flatten(F.transform(steps, of_step))
 
 
 def sequence_depth_by_row(text: Column, pieces: Column, step_count: Column) -> Column:

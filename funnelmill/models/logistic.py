@@ -26,7 +26,7 @@ def fit(examples: DataFrame, to_vector: Transformer, model: Location, prior_stre
     training = materialize(union_all([counted, neutral]).fillna(0).withColumn("label", F.col("label").cast("double")))
     total_weight = training.agg(F.sum("weight")).first()[0]
     learner = LogisticRegression(
-        weightCol="weight", regParam=prior_strength / total_weight, standardization=False, maxIter=50, tol=1e-5
+        weightCol="weight", regParam=prior_strength / total_weight, standardization=False, maxIter=20, tol=1e-5
     )
     learner.fit(to_vector.transform(training)).save(model.path)
 

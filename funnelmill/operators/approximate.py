@@ -11,6 +11,7 @@ from funnelmill.operators.funnel_statistics import NORMAL_95
 from funnelmill.operators.funnels import sequence_depths
 from funnelmill.operators.parsing import signed_in
 from funnelmill.operators.traffic import session_spans
+from funnelmill.scaling.frames import shuffle_partitions
 from funnelmill.scaling.ordering import in_order
 from funnelmill.schema import SESSION
 
@@ -60,7 +61,8 @@ def audience_overlap(events: DataFrame, top: int = 30) -> DataFrame:
     )
     either = F.theta_sketch_estimate(F.theta_union("a.users", "b.users", _SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("a.users", "b.users"))
-    return pairs.withColumn("either_users", either).select(
+    spread = pairs.repartition(min(top, shuffle_partitions(events)), "a.event", "b.event")
+    return spread.withColumn("either_users", either).select(
         F.col("a.event").alias("event_a"),
         F.col("b.event").alias("event_b"),
         "either_users",

@@ -8,6 +8,7 @@ from funnelmill.functions.times import WEEK
 from funnelmill.operators.funnels import timed_depths_of_events
 from funnelmill.operators.parsing import signed_in
 from funnelmill.scaling.frames import union_all
+from funnelmill.scaling.hot_keys import within_groups
 from funnelmill.scaling.sliding import trailing
 from funnelmill.schema import SESSION
 from funnelmill.sources.scratch import materialize
@@ -48,16 +49,24 @@ def correlated_events(events: DataFrame, entry: str, goal: str) -> DataFrame:
     Only what a session did before its first goal counts. The windows see one row per session and token.
     """
     token, session = F.col("event"), Window.partitionBy(*SESSION)
-    first = F.struct("first_s", "event")
+    goal_s = F.col("goal_s")
+
+    def before_goal(second: Column, its_token: Column) -> Column:
+        return F.coalesce((second < goal_s) | ((second == goal_s) & (its_token < goal)), second.isNotNull())
+
+    def histories(rows: DataFrame) -> DataFrame:
+        entry_time, goal_time = (F.min(F.when(token == one, F.col("first_s"))).over(session) for one in (entry, goal))
+        return (
+            rows.groupBy(*SESSION, "event")
+            .agg(F.min("epoch_s").alias("first_s"))
+            .withColumns({"entry_s": entry_time, "goal_s": goal_time})
+            .where(before_goal(F.col("entry_s"), F.lit(entry)) & before_goal(F.col("first_s"), token))
+        )
+
     tokens = materialize(
-        events.groupBy(*SESSION, "event")
-        .agg(F.min("epoch_s").alias("first_s"))
-        .withColumn("goal", F.min(F.when(token == goal, first)).over(session))
-        .where(F.col("goal").isNull() | (first < F.col("goal")))
-        .withColumn("entered", F.max(token == entry).over(session))
-        .where("entered")
+        within_groups(events, SESSION, histories)
         .groupBy("event")
-        .agg(F.count("goal").alias("converted_with"), F.count_if(F.col("goal").isNull()).alias("dropped_with"))
+        .agg(F.count(goal_s).alias("converted_with"), F.count_if(goal_s.isNull()).alias("dropped_with"))
     )
     everyone = tokens.where(token == entry).select(F.struct("converted_with", "dropped_with")).scalar()
     without = {

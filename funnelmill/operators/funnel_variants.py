@@ -7,7 +7,7 @@ event to event, so that hours can be worked out apart and then chained. The othe
 from collections.abc import Callable, Hashable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.arrays import int_array
@@ -19,7 +19,7 @@ from funnelmill.scaling.folds import Fold, chained, fold_in_order
 from funnelmill.scaling.frames import with_computed
 from funnelmill.scaling.hot_keys import at_most_copies, by_group_size
 from funnelmill.scaling.sliding import trailing
-from funnelmill.schema import SESSION
+from funnelmill.schema import EVENT_COLUMNS, SESSION
 
 
 class _StateMachine:
@@ -119,45 +119,74 @@ def funnel_with_exclusions(events: DataFrame, steps: Steps, forbidden: Sequence[
 def total_window_funnel(events: DataFrame, steps: Steps, limit_seconds: int) -> DataFrame:
     """The funnel of sessions in which any attempt takes the steps in order within ``limit_seconds`` overall."""
     steps = step_list(steps)
-    second, token = F.col("epoch_s"), F.col("event")
 
-    def depths(rows: DataFrame, *slicing: str) -> DataFrame:
-        # For each step, an event keeps the latest start of an attempt that it continues in time.
-        earlier = (
-            Window.partitionBy(*SESSION, *slicing).orderBy(second, token).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        rows = rows.withColumns({"start": second, "depth": F.lit(0)})
-        for step_no, step in enumerate(steps, 1):
-            start = second if step_no == 1 else F.max("start").over(earlier)
-            rows = rows.withColumn("start", F.when((token == step) & (second - start <= limit_seconds), start))
-            rows = rows.withColumn("depth", F.when(F.col("start").isNotNull(), step_no).otherwise(F.col("depth")))
-        return rows.groupBy(*SESSION).agg(F.max("depth").alias("depth"))
+    def take(starts: Column, item: Column) -> Column:
+        """``starts`` holds, for each step, the latest start of an attempt that has reached it in time."""
+        second = item["epoch_s"]
+        continued = [second, *(starts[index] for index in range(len(steps) - 1))]
+        reached = [
+            F.greatest(starts[index], F.when((item["event"] == step) & (second - start <= limit_seconds), start))
+            for index, (step, start) in enumerate(zip(steps, continued))
+        ]
+        return F.array(*reached)
 
-    def in_overlapping_slices(rows: DataFrame) -> DataFrame:
-        # Events just past a slice's end are in it too, so every attempt lies whole in the slice of its start.
-        width = max(HOUR, 4 * limit_seconds)
-        slices = F.explode(F.sequence(bucket(second - limit_seconds, width), bucket(second, width)))
-        return depths(at_most_copies(rows, len(steps)).withColumn("slice", slices), "slice")
+    def depth(items: Column) -> Column:
+        return F.size(F.array_compact(F.aggregate(items, _unknown_times(len(steps)), take)))
 
-    is_step = token.isin(steps)
-    slim = events.select(
-        *SESSION, F.when(is_step, second).otherwise(0).alias("epoch_s"), F.when(is_step, token).alias("event")
-    )
-    return count_funnel(by_group_size(slim, SESSION, depths, in_overlapping_slices), len(steps))
+    return _best_within(events, steps, limit_seconds, depth)
 
 
 def any_order_funnel(events: DataFrame, steps: Steps, limit_seconds: int) -> DataFrame:
     """The funnel in which step K means: any K of the different steps, in any order, within ``limit_seconds``."""
     steps = list(dict.fromkeys(step_list(steps)))
-    token = F.col("event")
-    seen = {f"seen{index}": token == step for index, step in enumerate(steps)}
-    # All other events of a session become one row, which keeps a session without any step in the total.
-    moments = events.groupBy(*SESSION, F.when(token.isin(steps), F.col("epoch_s")).otherwise(0).alias("second")).agg(
-        *(F.count_if(is_step).alias(name) for name, is_step in seen.items())
-    )
-    recent = trailing(moments, SESSION, F.col("second"), limit_seconds, sums={name: F.col(name) for name in seen})
-    steps_seen = sum((F.col(name) > 0).cast("int") for name in seen)
-    return count_funnel(recent.groupBy(*SESSION).agg(F.max(steps_seen).alias("depth")), len(steps))
+
+    def state(last_seen: Column, best: Column) -> Column:
+        return F.struct(last_seen.alias("last_seen"), best.alias("best"))
+
+    def take(so_far: Column, item: Column) -> Column:
+        second = item["epoch_s"]
+        last_seen = [
+            F.when(item["event"] == step, second).otherwise(so_far["last_seen"][index])
+            for index, step in enumerate(steps)
+        ]
+        recent = sum(F.when(second - time <= limit_seconds, 1).otherwise(0) for time in last_seen)
+        return state(F.array(*last_seen), F.greatest(so_far["best"], recent))
+
+    def depth(items: Column) -> Column:
+        return F.aggregate(items, state(_unknown_times(len(steps)), F.lit(0)), take)["best"]
+
+    return _best_within(events, steps, limit_seconds, depth)
+
+
+def _unknown_times(count: int) -> Column:
+    return F.array_repeat(F.lit(None).cast("bigint"), count)
+
+
+def _best_within(
+    events: DataFrame, steps: list[str], limit_seconds: int, depth: Callable[[Column], Column]
+) -> DataFrame:
+    """The funnel under a rule whose attempts last at most ``limit_seconds``; ``depth`` judges sorted step events."""
+    second, is_step = F.col("epoch_s"), F.col("event").isin(steps)
+    items = F.sort_array(F.collect_list(F.when(is_step, F.struct("epoch_s", "event"))))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SESSION).agg(depth(items).alias("depth"))
+
+    def in_overlapping_slices(rows: DataFrame) -> DataFrame:
+        # Events just past a slice's end are in it too, so every attempt lies whole in the slice of its start.
+        width = max(HOUR, 4 * limit_seconds)
+        slices = F.explode(F.sequence(bucket(second - limit_seconds, width), bucket(second, width)))
+        others_alike = rows.select(*SESSION, F.when(is_step, second).otherwise(0), F.when(is_step, F.col("event")))
+        return (
+            at_most_copies(others_alike.toDF(*EVENT_COLUMNS), len(steps))
+            .withColumn("slice", slices)
+            .groupBy(*SESSION, "slice")
+            .agg(depth(items).alias("depth"))
+            .groupBy(*SESSION)
+            .agg(F.max("depth").alias("depth"))
+        )
+
+    return count_funnel(by_group_size(events, SESSION, whole, in_overlapping_slices), len(steps))
 
 
 def user_step_times(events: DataFrame, steps: Steps) -> DataFrame:
@@ -167,7 +196,7 @@ def user_step_times(events: DataFrame, steps: Steps) -> DataFrame:
     session, that is not before the previous step's.
     """
     steps = step_list(steps)
-    no_times = F.array().cast("array<bigint>")
+    no_times = _unknown_times(0)
 
     def reach_times(items: Column, passed: Column) -> Column:
         def take(times: Column, item: Column) -> Column:

@@ -18,6 +18,7 @@ from funnelmill.functions.steps import (
     DEFAULT_WINDOW_MINUTES,
     Steps,
     has_in_order,
+    pieces_of,
     sequence_depth,
     step_list,
     timed_depth,
@@ -64,13 +65,13 @@ def sequence_depths(rollup: DataFrame, steps: Steps) -> DataFrame:
 
 def may_take_a_step(steps: Sequence[str]) -> Column:
     """Whether the token ``event`` by itself holds a step, or a piece of one between ``%`` signs."""
-    pieces = dict.fromkeys(piece for step in steps for piece in step.split("%") if piece)
+    pieces = dict.fromkeys(piece for piece in pieces_of(steps) if piece)
     return reduce(or_, (has_in_order(F.col("event"), [piece]) for piece in pieces), F.lit(False))
 
 
 def token_joints(steps: Sequence[str]) -> list[tuple[str, str]]:
     """The texts on either side of each place in the steps that could match the comma between two tokens."""
-    return [joint for step in steps for piece in step.split("%") for joint in pairwise(re.split("[_,]", piece))]
+    return [joint for piece in pieces_of(steps) for joint in pairwise(re.split("[_,]", piece))]
 
 
 def _may_span_tokens(events: DataFrame, steps: Sequence[str]) -> bool:
@@ -89,7 +90,7 @@ def sequence_depths_of_events(
     exception is a step that may really run across tokens, such as ``page_cart``, which needs the whole list.
     """
     steps = step_list(steps)
-    pieces = [piece for step in steps for piece in step.split("%")]
+    pieces = pieces_of(steps)
     item = F.struct("epoch_s", "event")
 
     def found_after(items: Column, found_before: int) -> Column:

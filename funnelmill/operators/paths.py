@@ -16,11 +16,16 @@ def transitions(events: DataFrame) -> DataFrame:
     """Per pair of neighbouring tokens: how often, in how many sessions, how likely and after how long."""
     lags = {"from_event": ("event", 1), "from_s": ("epoch_s", 1)}
     count = F.col("transitions")
+
+    def per_session(ordered: DataFrame) -> DataFrame:
+        return (
+            ordered.where(F.col("from_event").isNotNull())
+            .groupBy(*SESSION, "from_event", F.col("event").alias("to_event"))
+            .agg(F.count("*").alias("transitions"), F.sum(F.col("epoch_s") - F.col("from_s")).alias("waited"))
+        )
+
     return (
-        in_order(events, SESSION, lags=lags)
-        .where(F.col("from_event").isNotNull())
-        .groupBy(*SESSION, "from_event", F.col("event").alias("to_event"))
-        .agg(F.count("*").alias("transitions"), F.sum(F.col("epoch_s") - F.col("from_s")).alias("waited"))
+        in_order(events, SESSION, lags=lags, then=per_session)
         .groupBy("from_event", "to_event")
         .agg(F.sum(count).alias("transitions"), F.count("*").alias("sessions"), F.sum("waited").alias("waited"))
         .withColumn("probability", count / F.sum(count).over(Window.partitionBy("from_event")))

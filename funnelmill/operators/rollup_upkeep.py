@@ -87,14 +87,18 @@ def audit_timed(rollups: DataFrame) -> DataFrame:
     )
 
 
+def exchange_ids(legacy: DataFrame) -> DataFrame:
+    """Older rollups hold the session id in column ``user_id``, and the user id in ``session_id``."""
+    return legacy.withColumns({"user_id": F.col("session_id"), "session_id": F.col("user_id")})
+
+
 def repair_legacy(legacy: DataFrame) -> DataFrame:
     """Older timed rollups in today's form: ids in the right columns, events sorted, times recomputed."""
     items = F.col("items")
-    exchanged = {"user_id": F.col("session_id"), "session_id": F.col("user_id")}
     return (
-        with_computed(legacy, "items", F.sort_array(decode_timed(F.col("events"))))
+        with_computed(exchange_ids(legacy), "items", F.sort_array(decode_timed(F.col("events"))))
         .where(F.size(items) > 0)
-        .withColumns(exchanged | timed_details(items))
+        .withColumns(timed_details(items))
         .select("run_id", *ROLLUP_COLUMNS)
     )
 

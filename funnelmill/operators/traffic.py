@@ -7,7 +7,7 @@ from funnelmill.functions.ranks import at_percentile, running_counts
 from funnelmill.functions.times import HOUR, MINUTE, bucket, day_of, parse_time
 from funnelmill.operators.parsing import signed_in
 from funnelmill.scaling.frames import with_computed
-from funnelmill.scaling.hot_keys import by_group_size
+from funnelmill.scaling.hot_keys import by_group_size, within_groups
 from funnelmill.scaling.sliding import trailing
 from funnelmill.schema import SESSION
 
@@ -43,9 +43,7 @@ def token_catalog(events: DataFrame) -> DataFrame:
         "bounces": F.sum("event_count").over(session) == 1,
     }
     return (
-        events.groupBy(*SESSION, "event")
-        .agg(*_span())
-        .withColumns(roles)
+        within_groups(events, SESSION, lambda rows: rows.groupBy(*SESSION, "event").agg(*_span()).withColumns(roles))
         .groupBy("event", "user_id")
         .agg(*_merged_span(), *(F.count_if(name).alias(name) for name in roles))
         .groupBy("event")

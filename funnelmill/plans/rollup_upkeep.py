@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.operators.parsing import events_of_fact, unusable_fact_rows
-from funnelmill.operators.rollup_upkeep import beyond_repair, repair_legacy
+from funnelmill.operators.rollup_upkeep import beyond_repair, exchange_ids, repair_legacy
 from funnelmill.operators.rollups import extend_timed
 from funnelmill.plans.loads import screened_events
 from funnelmill.schema import ROLLUP_COLUMNS
@@ -41,14 +41,23 @@ def backfill_typed_rollup(root: DataRoot, fact: DataFrame | None = None, run_id:
 
 
 def import_legacy_runs(root: DataRoot, folder: Location) -> None:
-    """Repair the older runs in ``folder`` and store them as timed runs, skipping those imported before."""
-    pending = [run for run_id, run in legacy_runs(folder).items() if not root.timed.has(run_id)]
-    if pending:
+    """Repair the older timed runs in ``folder`` and store them, skipping those imported before."""
+    if pending := _not_imported(folder, root.timed):
         legacy = read_legacy_runs(pending)
         root.quarantine("legacy_import").add(beyond_repair(legacy))
         root.timed.write_runs(repair_legacy(legacy))
 
 
+def import_legacy_plain_runs(root: DataRoot, folder: Location) -> None:
+    """Store the older plain runs in ``folder``. Their lists have no times to sort by, and stay as they are."""
+    if pending := _not_imported(folder, root.plain):
+        root.plain.write_runs(exchange_ids(read_legacy_runs(pending)))
+
+
+def _not_imported(folder: Location, runs: RollupRuns) -> list[Location]:
+    return [run for run_id, run in legacy_runs(folder).items() if not runs.has(run_id)]
+
+
 def restore_runs(runs: RollupRuns, archive: DataFrame) -> None:
     """Store a table of several runs as run folders. A run gets no added column that is null throughout it."""
     added = [column for column in archive.columns if column not in ("run_id", *ROLLUP_COLUMNS)]

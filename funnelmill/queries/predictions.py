@@ -24,7 +24,7 @@ def conversion_propensity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def next_event_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted and the actual token at every step of the later sessions."""
-    steps = next_event.steps_with_context(stored_events(spark, sf_dir))
+    steps = materialize(next_event.steps_with_context(stored_events(spark, sf_dir)))
     earlier, model = F.col("start_s") < midnight(CUT), work_folder(spark) / "model"
     next_event.fit_next_event(steps.where(earlier), model)
     predicted = next_event.predict_next_event(steps.where(~earlier), model)

@@ -47,6 +47,15 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Route, oversiz
     return ordinary(rows.where(~is_oversized)).unionByName(oversized(rows.where(is_oversized)))
 
 
+def within_groups(rows: DataFrame, keys: Sequence[str], work: Route) -> DataFrame:
+    """``work(rows)`` for a chain of aggregations and windows that all group by ``keys`` or by more.
+
+    Ordinary groups are shuffled once for the whole chain. For oversized ones, each link still merges rows
+    before it shuffles them by its own, finer key.
+    """
+    return by_group_size(rows, keys, lambda small: work(small.repartition(*keys)), work)
+
+
 def hour_slice() -> Column:
     """Column ``_hour``: the slice of an oversized group that a row belongs to."""
     return bucket(F.col("epoch_s"), HOUR).alias("_hour")

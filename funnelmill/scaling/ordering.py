@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.times import bucket
 from funnelmill.scaling.frames import shuffle_partitions
-from funnelmill.scaling.hot_keys import by_group_size, counted_copies, hour_slice
+from funnelmill.scaling.hot_keys import Route, by_group_size, counted_copies, hour_slice
 from funnelmill.settings import MAX_GROUP_ROWS
 
 Lags = Mapping[str, tuple[str, int]]
@@ -20,6 +20,7 @@ def in_order(
     then_by: Sequence[str] = ("event",),
     lags: Lags | None = None,
     minima: Minima | None = None,
+    then: Route = lambda ordered: ordered,
 ) -> DataFrame:
     """Give each row its ``position`` in its group, from 1, and values of the group's other rows.
 
@@ -29,6 +30,7 @@ def in_order(
         then_by: the columns that order rows with the same ``epoch_s``.
         lags: new columns, each given as (source column, how many rows back).
         minima: new columns, each given as a value whose minimum over the whole group is wanted.
+        then: further work within the groups. Given here, it needs no second shuffle of the ordinary ones.
     """
     lags, minima = lags or {}, minima or {}
     order = ["epoch_s", *then_by]
@@ -44,7 +46,9 @@ def in_order(
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         least = {name: F.min(value).over(whole) for name, value in minima.items()}
         return (
-            small.select(*keys, *order, F.hash(*keys).alias("_group"))
+            small.select(*keys, *order)
+            .repartition(*keys)
+            .withColumn("_group", F.xxhash64(*keys))
             .withColumns({"position": F.row_number().over(window).cast("bigint"), **lagged(*partition), **least})
             .drop("_group")
         )
@@ -56,7 +60,7 @@ def in_order(
         own = F.col("position") > F.col("_block") * size
         return blocks.withColumns(lagged("_block", *keys)).where(own).drop("_block")
 
-    return by_group_size(rows, keys, ordinary, oversized)
+    return by_group_size(rows, keys, lambda small: then(ordinary(small)), lambda large: then(oversized(large)))
 
 
 def _numbered_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], minima: Minima) -> DataFrame:

@@ -1,28 +1,28 @@
 """A Spark session for one machine. On a cluster, pass in the session that spark-submit gives you."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-# Small inputs should still use every core, and local folders are quicker to list without a job.
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Small inputs should still use every core, and local folders are quicker to list without a job.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Short jobs spend much of their time on building plans and compiling them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """Start a local session, or return the one that is running."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("funnelmill")
-        .config(map=LOCAL_SETTINGS)
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", cores)
-        .getOrCreate()
-    )
+def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a local session with any further ``settings``, or return the one that is running."""
+    sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": cores}
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("funnelmill")
+    return builder.config(map={**LOCAL_SETTINGS, **sizes, **(settings or {})}).getOrCreate()

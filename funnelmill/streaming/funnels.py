@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, step_list
+from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, pieces_of, step_list
 from funnelmill.functions.times import day_of
 from funnelmill.operators.funnels import (
     may_take_a_step,
@@ -107,7 +107,8 @@ class LiveSequenceFunnel(LiveFunnel):
             return events
         # The events that do not matter fall into one group without a token, which keeps their first time.
         matters = may_take_a_step(self.steps)
-        copies = F.when(F.col("token").isNull(), 1).otherwise(F.least("rows", F.lit(len(self.steps)))).cast("int")
+        telling_copies = len(pieces_of(self.steps))
+        copies = F.when(F.col("token").isNull(), 1).otherwise(F.least("rows", F.lit(telling_copies))).cast("int")
         return (
             events.groupBy(*SESSION, F.when(matters, F.col("epoch_s")), F.when(matters, F.col("event")).alias("token"))
             .agg(F.min("epoch_s").alias("first_s"), F.count("*").alias("rows"))

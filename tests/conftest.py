@@ -11,8 +11,13 @@ from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session(cores=8)
+def checkpoint_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("checkpoints"))
+
+
+@pytest.fixture(scope="session")
+def spark(checkpoint_dir):
+    session = local_session(cores=8, settings={"spark.checkpoint.dir": checkpoint_dir})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
 import gzip
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -57,6 +59,12 @@ def rows_of(result):
     return ordered(result.toArrow().to_pylist())
 
 
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql, tables_dir):
     database = duckdb.connect()
     for path in Path(tables_dir).glob("*.parquet"):

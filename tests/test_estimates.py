@@ -45,7 +45,8 @@ def test_session_quantiles_are_within_half_a_percent_in_rank(spark, any_dir):
     for _, day, _, size, duration in sql_rows(behaviour_sql.SESSION_SPANS, any_dir):
         by_day[day].append((duration, size))
     estimated = rows_of(estimates.approx_session_quantiles(spark, any_dir))
-    assert [row[:3] for row in estimated] == [(day, p, len(by_day[day])) for day in sorted(by_day) for p in (50, 90, 99)]
+    expected = [(day, percentile, len(by_day[day])) for day in sorted(by_day) for percentile in (50, 90, 99)]
+    assert [row[:3] for row in estimated] == expected
     for day, percentile, sessions, *quantiles in estimated:
         for quantile, values in zip(quantiles, zip(*by_day[day])):
             assert quantile in values

@@ -3,6 +3,7 @@
 import random
 import re
 from datetime import date, datetime, timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,14 @@ from funnelmill.functions.event_lists import decode_timed
 from funnelmill.functions.sql import register_sql_functions
 from funnelmill.functions.steps import sequence_depth, sequence_depth_by_row, split_steps, step_list, step_pieces
 from funnelmill.functions.times import DateRange
-from funnelmill.operators.funnels import sequence_funnel, timed_depths, timed_depths_of_events, timed_funnel
+from funnelmill.operators.funnels import (
+    sequence_depths,
+    sequence_depths_of_events,
+    sequence_funnel,
+    timed_depths,
+    timed_depths_of_events,
+    timed_funnel,
+)
 from funnelmill.operators.rollups import explode_events, plain_rollup, timed_rollup, typed_rollup
 from funnelmill.queries import funnels
 from funnelmill.queries.shop import PURCHASE_STEPS, latest_timed, stored_events
@@ -66,6 +74,20 @@ def test_sequence_rule_agrees_with_backtracking_on_random_wildcards(spark):
     assert rows_of(found) == sorted((*case, backtracking(*case)) for case in cases)
 
 
+@pytest.mark.parametrize("steps", ["ab,ab,ab,ab", "c%a%b,,%,ba", "a_c,bc,a_c", "b_a,c_,ab", "%", ["ab,ab", "c"]])
+def test_events_and_their_rollup_give_the_same_sequence_depths(spark, either_route, steps):
+    chance = random.Random(4)
+    rows = [
+        ("u", str(length), chance.randrange(8) * 1000, chance.choice(["ab", "ab", "ba", "abc", "x", ""]))
+        for length in range(1, 25)
+        for _ in range(length)
+    ]
+    events = frame(spark, rows, EVENT_SCHEMA)
+    lists = [(session, ",".join(row[3] for row in own)) for session, own in groupby(sorted(rows), lambda row: row[1])]
+    expected = sequence_depths(frame(spark, lists, "session_id string, events string"), steps).drop("events")
+    assert rows_of(sequence_depths_of_events(events, steps).drop("user_id")) == rows_of(expected)
+
+
 def test_a_long_session_that_misses_the_last_step_is_judged_without_backtracking(spark):
     session = frame(spark, [("a,b,c,d," * 20_000, "a,b,c_d,a,z")], "events string, steps string")
     fixed = sequence_depth(F.col("events"), step_list("a,b,c_d,a,z"))

@@ -17,6 +17,7 @@ from funnelmill.plans.reports import report_sequence_funnel, report_sequence_req
 from funnelmill.plans.rollup_upkeep import import_legacy_runs, restore_runs, upsert_timed_rollup
 from funnelmill.queries import upkeep, upkeep_sql
 from funnelmill.queries.shop import SCHEMAS, table
+from funnelmill.settings import MAX_LIST_EVENTS, overridden
 from funnelmill.sources.dated import append_by_date
 from funnelmill.sources.files import Location
 from funnelmill.sources.legacy import write_legacy_runs
@@ -148,6 +149,23 @@ def test_reports_are_csv_lines_in_new_folders(site, load, report):
             report(site, *arguments)
 
 
+@pytest.mark.parametrize(
+    ("form", "load", "report"),
+    [("plain", load_plain_rollup, report_sequence_funnel), ("timed", load_timed_rollup, report_timed_funnel)],
+)
+def test_a_session_too_long_for_a_list_is_stored_by_event_and_still_counts(site, form, load, report):
+    write_log(site.folder, "logs/monitor.log", MARCH_2 * 30)
+    runs = getattr(site, form)
+    load(site, "logs/*", run_id=1)
+    with overridden(site.spark, {MAX_LIST_EVENTS.key: 20}):
+        load(site, "logs/*", run_id=2)
+    assert runs.sessions(1).overflow is None
+    assert (runs.sessions(2).listed.count(), runs.sessions(2).overflow.count()) == (1, 32)
+    assert rows_of(runs.read(2)) == rows_of(runs.read(1)) == rows_of(runs.read_all().where("run_id = 2").drop("run_id"))
+    assert csv_text(report(site, "2024-03-01", "2024-03-01", "a:a:a,b:b:b").folder) == "2,1,1\n"
+    assert csv_text(report(site, "2024-03-02", "2024-03-02", "a:a:a,b:b:b").folder) == "0,,\n"
+
+
 def test_only_the_chosen_run_and_dates_are_read(spark, root, odd_dir):
     root.plain.write_runs(table(spark, odd_dir, "rollup_plain"))
     files = root.plain.read(1000, DateRange.parse("2024-02-10", "2024-02-11")).inputFiles()
@@ -252,6 +270,13 @@ def test_a_legacy_import_accounts_for_every_row_once(spark, root, odd_dir):
     assert spark.read.parquet(root.timed.folder.path).count() + quarantined.count() == legacy.count()
 
 
+def test_an_imported_plain_run_has_its_ids_exchanged_and_its_lists_untouched(spark, root, odd_dir):
+    plain = table(spark, odd_dir, "rollup_plain").drop("platform")
+    write_legacy_runs(plain.toDF("run_id", "session_id", "user_id", *plain.columns[3:]), root.folder / "old")
+    cli.main(["import-legacy", "--plain", (root.folder / "old").path, "--data-root", root.folder.path])
+    assert rows_of(root.plain.read_all()) == rows_of(plain)
+
+
 def test_a_resumed_run_redoes_nothing(site):
     assert FullRun(site, "logs/*", 7, "a:a:a,b:b:b").advance(stop_after="plain_rollup") == ["fact", "plain_rollup"]
     written = data_files(site.folder)

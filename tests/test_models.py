@@ -68,7 +68,7 @@ def test_next_events_are_predicted_as_well_as_by_the_most_frequent_follower(spar
             followers[previous][token] += 1
             followers[None][token] += 1
     best = {previous: min(counts, key=lambda token: (-counts[token], token)) for previous, counts in followers.items()}
-    steps = sorted((*ids, n + 1, tokens[n], tokens[n - 1]) for ids, tokens in later.items() for n in range(1, len(tokens)))
+    steps = [(*ids, n + 1, tokens[n], tokens[n - 1]) for ids, tokens in later.items() for n in range(1, len(tokens))]
 
     predicted = rows_of(predictions.next_event_prediction(spark, any_dir))
     assert [row[:4] for row in predicted] == [step[:4] for step in steps]
