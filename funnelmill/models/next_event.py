@@ -30,6 +30,7 @@ def steps_with_context(events: DataFrame) -> DataFrame:
 
 
 def fit_next_event(steps: DataFrame, model: Location) -> None:
+    """Learn from ``steps_with_context`` and save the table of guesses to a new folder."""
     counts = materialize(steps.groupBy("before_2", "before_1", "actual").count())
 
     def best_after(*context: str) -> DataFrame:

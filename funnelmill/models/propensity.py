@@ -37,8 +37,10 @@ def _to_vector() -> FeatureHasher:
 
 
 def fit_propensity(openings: DataFrame, model: Location) -> None:
+    """Learn from ``session_openings`` and save the model to a new folder."""
     logistic.fit(openings.select(*_FEATURES, F.col("paid").alias("label")), _to_vector(), model, _PRIOR_STRENGTH)
 
 
 def score_propensity(openings: DataFrame, model: Location) -> DataFrame:
+    """Each session with its ``score``, the saved model's chance that it reaches the goal."""
     return logistic.score(openings, _to_vector(), model).select(*SESSION, "paid", "score")

@@ -61,10 +61,12 @@ def _to_vector() -> VectorAssembler:
 
 
 def fit_returning(days: DataFrame, cut: str | date, model: Location) -> None:
+    """Learn from the ``user_days`` before ``cut`` and save the model to a new folder."""
     earlier = _users_at(days, real_day(cut) - timedelta(HORIZON_DAYS))
     logistic.fit(earlier.select(*_FEATURES, F.col("returned").alias("label")), _to_vector(), model, _PRIOR_STRENGTH)
 
 
 def score_returning(days: DataFrame, cut: str | date, model: Location) -> DataFrame:
+    """Each user who was active shortly before ``cut``, with the saved model's ``score`` and the real outcome."""
     scored = logistic.score(_users_at(days, real_day(cut)), _to_vector(), model)
     return scored.select("user_id", "idle_seconds", "returned", "score")

@@ -5,10 +5,11 @@ sessions, as in PrefixSpan (Pei et al., 2001). In a pass each task counts its ow
 only those counts are shuffled. Tokens are worked on as their numbers in the sorted list of frequent tokens.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -76,10 +77,7 @@ def _frequent_tokens(events: DataFrame, min_percent: float) -> tuple[int, dict[s
 
 def _numbered_sessions(events: DataFrame, tokens: Column, token_count: int, longest: int) -> DataFrame:
     """The ``numbers`` of each session's frequent tokens in order, for the sessions that have two or more."""
-
-    def thinned(numbers: Column) -> Column:
-        return _same_short_lists(numbers, token_count, longest)
-
+    thinned = _thinning(token_count, longest)
     fold = Fold(
         whole=lambda items: items["number"],
         part=lambda items: thinned(items["number"]),
@@ -91,25 +89,28 @@ def _numbered_sessions(events: DataFrame, tokens: Column, token_count: int, long
     return sessions.select("numbers").where(F.size("numbers") > 1)
 
 
-def _same_short_lists(numbers: Column, token_count: int, longest: int) -> Column:
-    """A sequence of bounded length that supports exactly the same lists of up to ``longest`` tokens.
+def _thinning(token_count: int, longest: int) -> Callable[[Column], Column]:
+    """A function that cuts a sequence to bounded length, supporting just the same lists of up to ``longest`` tokens.
 
     ``needed[t]`` is the length of the shortest list whose earliest match would end on a t that came
     next. An event that only longer lists could end on is of no use to any list of interest.
     """
 
-    def state(needed: Column, kept: Column) -> Column:
-        return F.struct(needed.alias("needed"), kept.alias("kept"))
-
-    def take(so_far: Column, number: Column) -> Column:
-        length = so_far["needed"][number]
-        needed = F.transform(
-            so_far["needed"], lambda other, t: F.when(t == number, length + 1).otherwise(F.least(other, length + 1))
-        )
-        return F.when(length > longest, so_far).otherwise(state(needed, F.array_append(so_far["kept"], number)))
-
-    start = state(F.array_repeat(F.lit(1), token_count), F.array().cast("array<int>"))
-    return F.aggregate(numbers, start, take)["kept"]
+    def thin(numbers: np.ndarray) -> list[int]:
+        needed, kept = [1] * token_count, []
+        for number in numbers.tolist():
+            length = needed[number]
+            if length <= longest:
+                needed = [min(other, length + 1) for other in needed]
+                needed[number] = length + 1
+                kept.append(number)
+        return kept
+
+    @F.pandas_udf("array<int>")
+    def thinned(sequences: pd.Series) -> pd.Series:
+        return sequences.map(thin)
+
+    return thinned
 
 
 def _count_extensions(sessions: DataFrame, block: Broadcast, token_count: int) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.functions.arrays import int_array
+from funnelmill.functions.arrays import evaluated_once, int_array
 from funnelmill.functions.steps import Steps, step_list
 from funnelmill.functions.times import HOUR, WEEK, bucket, day_of
 from funnelmill.operators.funnels import count_funnel
@@ -18,7 +18,6 @@ from funnelmill.operators.parsing import signed_in
 from funnelmill.scaling.folds import Fold, chained, fold_in_order
 from funnelmill.scaling.frames import with_computed
 from funnelmill.scaling.hot_keys import at_most_copies, by_group_size
-from funnelmill.scaling.sliding import trailing
 from funnelmill.schema import EVENT_COLUMNS, SESSION
 
 
@@ -45,15 +44,18 @@ class _StateMachine:
         """One row per session, with the fields ``outputs`` of its state after the events that matter."""
         table, tokens = int_array(self._table), F.lit(self._tokens)
 
-        def move(state: Column, token: Column) -> Column:
-            return table[state * (len(self._tokens) + 1) + F.array_position(tokens, token)]
+        def inputs_of(items: Column) -> Column:
+            return F.transform(items, lambda item: F.array_position(tokens, item["event"]).cast("int"))
 
-        def after(items: Column, start: Column) -> Column:
-            return F.aggregate(items["event"], start, move)
+        def after(inputs: Column, start: Column) -> Column:
+            return F.aggregate(inputs, start, lambda state, given: table[state * (len(self._tokens) + 1) + given])
+
+        def after_each_state(inputs: Column) -> Column:
+            return F.transform(int_array(range(len(self._states))), lambda start: after(inputs, start))
 
         fold = Fold(
-            whole=lambda items: after(items, F.lit(0)),
-            part=lambda items: F.transform(int_array(range(len(self._states))), lambda start: after(items, start)),
+            whole=lambda items: after(inputs_of(items), F.lit(0)),
+            part=lambda items: evaluated_once(inputs_of(items), after_each_state),
             combine=chained,
             telling_copies=telling_copies,
         )

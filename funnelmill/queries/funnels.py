@@ -9,7 +9,6 @@ from funnelmill.operators.funnels import timed_flags
 from funnelmill.operators.step_lint import lint_steps
 from funnelmill.plans import reports
 from funnelmill.queries.shop import (
-    CART_ADD,
     CHECKOUT,
     PAYMENT,
     PURCHASE_STEPS,

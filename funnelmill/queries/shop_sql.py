@@ -5,6 +5,7 @@ TIME_FORMAT = "'%Y-%m-%d %H:%M:%S'"
 
 
 def real_time(text: str) -> str:
+    """The timestamp that a text starts with, or NULL."""
     shape = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
     return f"""CASE WHEN regexp_matches({text}, {shape}) AND {text} NOT LIKE '0000%'
                THEN try_strptime({text}[:19], {TIME_FORMAT}) END"""
@@ -35,6 +36,7 @@ BY_PLACE = "(PARTITION BY user_id, session_id ORDER BY n)"
 
 
 def latest(table: str) -> str:
+    """Defines ``latest``, the rows of the table's greatest run."""
     return f"latest AS (SELECT * FROM {table} WHERE run_id = (SELECT max(run_id) FROM {table}))"
 
 
@@ -61,11 +63,13 @@ TIMED_DETAILS = f"""
 
 
 def sequence_depth(text: str, steps: tuple[str, ...] = STEPS) -> str:
+    """How many leading steps a text holds in order."""
     patterns = ["(?s)" + ".*".join(steps[:k]) for k in range(1, len(steps) + 1)]
     return "(" + " + ".join(f"coalesce(regexp_matches({text}, '{pattern}'), false)::INT" for pattern in patterns) + ")"
 
 
 def step_time(step: str) -> str:
+    """An aggregate over a session's events: the last second with this token."""
     return f"max(epoch(ts)::BIGINT) FILTER (event = '{step}')"
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.scaling.frames import shuffle_partitions, with_computed
 from funnelmill.scaling.hot_keys import by_group_size, counted_copies, hour_slice
 
 # A further column of a fold: (``F.min`` or ``F.max``, the value to take it of).
@@ -53,11 +54,15 @@ def fold_in_order(
         further = [pick(F.col(column)).alias(column) for column, (pick, _) in extremes.items()]
         # Equal items are shuffled and sorted as one, and only then repeated.
         counted = counted_copies(large.select(*keys, hour_slice(), item.alias(name), *values), fold.telling_copies)
-        runs = _sorted_list(F.when(F.col(name).isNotNull(), F.struct(name, "_copies")))
-        items = F.flatten(F.transform(runs, lambda run: F.array_repeat(run[name], run["_copies"].cast("int"))))
+        # Hours are small but costly. With a fixed number of partitions, Spark does not pack them into one task.
+        hours = (
+            counted.repartition(shuffle_partitions(rows), *keys, "_hour")
+            .groupBy(*keys, "_hour")
+            .agg(_sorted_list(F.when(F.col(name).isNotNull(), F.struct(name, "_copies"))).alias("_runs"), *further)
+        )
+        items = F.flatten(F.transform("_runs", lambda run: F.array_repeat(run[name], run["_copies"].cast("int"))))
         return (
-            counted.groupBy(*keys, "_hour")
-            .agg(items.alias(name), *further)
+            with_computed(hours, name, items)
             .withColumn(name, fold.part(F.col(name)))
             .groupBy(*keys)
             .agg(fold.combine(_sorted_list(F.struct("_hour", name))[name]).alias(name), *further)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add an expensive column so that it is evaluated once per row.
 
-    After ``withColumn``, the optimizer copies the expression into every filter that uses it. It
-    leaves the output of a generator alone, while filters on other columns still reach the scan.
+    After ``withColumn``, the optimizer copies the expression into every filter and loop that uses it.
+    It leaves the output of a generator alone, while filters on other columns still reach the scan.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -12,6 +12,7 @@ DATE_FOLDER = "event_dt="
 
 
 def as_struct(schema: str | StructType) -> StructType:
+    """A schema that may be given as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 

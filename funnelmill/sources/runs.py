@@ -19,6 +19,7 @@ RUN_FOLDER = "run_id="
 
 
 def run_id_of(folder: Location) -> int:
+    """The number in the name of a run's folder."""
     return int(folder.name.removeprefix(RUN_FOLDER))
 
 

@@ -35,6 +35,7 @@ def start_visits(
 
 
 def read_visits(target: StreamFolder) -> DataFrame:
+    """The visits that have closed so far."""
     return target.read_appended(
         "user_id string, first_ts timestamp, last_ts timestamp, event_count bigint, paid boolean"
     )
@@ -80,4 +81,5 @@ def start_abandonment_alerts(
 
 
 def read_abandonment_alerts(target: StreamFolder) -> DataFrame:
+    """The alerts that have been raised so far."""
     return target.read_appended("user_id string, session_id string, added_at timestamp, due_at timestamp")
