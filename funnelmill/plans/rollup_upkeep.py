@@ -17,16 +17,17 @@ from funnelmill.sources.legacy import legacy_runs, read_legacy_runs
 from funnelmill.sources.rollup_runs import RollupRuns
 
 
-def upsert_timed_rollup(root: DataRoot, lines: DataFrame, run_id: int) -> None:
-    """Write run ``run_id`` as the timed run before it plus ``lines``.
+def upsert_timed_rollup(root: DataRoot, lines: DataFrame, run_id: int, stored: DataFrame | None = None) -> None:
+    """Write run ``run_id`` as the ``stored`` sessions, by default the timed run before it, plus ``lines``.
 
     The run id names the delivery: a repeated call finds the run complete and does nothing, and a
     restarted one begins again from the same earlier run.
     """
     if root.timed.has(run_id):
         return
-    base = root.timed.latest(before=run_id)
-    stored = no_rows(root.spark, root.timed.schema) if base is None else root.timed.read(base)
+    if stored is None:
+        base = root.timed.latest(before=run_id)
+        stored = no_rows(root.spark, root.timed.schema) if base is None else root.timed.read(base)
     with screened_events(lines, root.quarantine("rollup_timed"), run_id) as events:
         root.timed.write(run_id, extend_timed(stored, events))
 

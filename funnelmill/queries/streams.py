@@ -19,9 +19,7 @@ _ALL_CLOSED = MAX_DELAY + DAY
 
 
 def _replayed(spark: SparkSession, sf_dir: str, job: Job, close_after: int = 0) -> StreamFolder:
-    target = StreamFolder(work_folder(spark))
-    replay(table(spark, sf_dir, "raw_lines"), job, target, close_after=close_after)
-    return target
+    return replay(table(spark, sf_dir, "raw_lines"), job, work_folder(spark), close_after=close_after)
 
 
 def stream_fact_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

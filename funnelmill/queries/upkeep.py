@@ -64,9 +64,8 @@ def fact_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rollup_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring the latest timed run up to date with the log lines, as a new run, and read that back."""
     root = new_root(spark)
-    restore_runs(root.timed, latest_timed(spark, sf_dir))
     run_id = root.timed.new_run_id()
-    upsert_timed_rollup(root, table(spark, sf_dir, "raw_lines"), run_id)
+    upsert_timed_rollup(root, table(spark, sf_dir, "raw_lines"), run_id, stored=latest_timed(spark, sf_dir))
     return root.timed.read(run_id)
 
 

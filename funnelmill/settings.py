@@ -28,6 +28,8 @@ MAX_LOCAL_BYTES = Limit("spark.funnelmill.maxLocalBytes", 64 * 2**20)
 MAX_GZIP_BYTES = Limit("spark.funnelmill.maxGzipBytes", 256 * 2**20)
 # A log file with more lines than this is written as a folder of pieces.
 MAX_LOG_LINES = Limit("spark.funnelmill.maxLogLines", 200_000)
+# A replay of archived lines puts about this many into a streaming batch for each core, at most.
+MAX_BATCH_LINES = Limit("spark.funnelmill.maxBatchLines", 1_000_000)
 # A streaming job folds what its batches stored into a snapshot after this many of them.
 MAX_LOOSE_BATCHES = Limit("spark.funnelmill.maxLooseBatches", 50)
 

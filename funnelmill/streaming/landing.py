@@ -27,6 +27,13 @@ UNTIMELY = "untimely"
 _SOURCE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 # Where no output waits for the watermark, old state can go with the next batch and needs no batch of its own.
 _NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def stream_landed_table(inbox: Location) -> DataFrame:
@@ -78,10 +85,14 @@ class StreamFolder:
 
     A job started on the same folder continues where it stopped. With an ``interval`` such as
     '5 minutes' it keeps running; without, it takes what has landed and ends.
+
+    Two days of events do not fit on the executors' heaps, so state is kept in RocksDB, unless the stream
+    is known to be ``small``.
     """
 
     folder: Location
     interval: str | None = None
+    small: bool = False
 
     @property
     def table(self) -> Location:
@@ -91,6 +102,10 @@ class StreamFolder:
     def quarantine(self) -> Location:
         return self.folder / "quarantine"
 
+    @property
+    def _state_settings(self) -> dict[str, str]:
+        return {} if self.small else _STATE_ON_DISK
+
     def writer(self, rows: DataFrame, output: str = "table") -> DataStreamWriter:
         """A writer with this job's trigger, and with saved progress of its own for each ``output``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -99,11 +114,12 @@ class StreamFolder:
 
     def append(self, rows: DataFrame, *partition_by: str) -> StreamingQuery:
         """Append each row to the table exactly once. Spark's own log in the folder says which files count."""
-        return self.writer(rows).partitionBy(*partition_by).start(self.table.path, format="parquet")
+        with overridden(self.folder.spark, self._state_settings):
+            return self.writer(rows).partitionBy(*partition_by).start(self.table.path, format="parquet")
 
     def on_change(self, aggregate: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """After each batch, call ``store`` with the rows of an aggregation that it changed, and with its id."""
-        with overridden(self.folder.spark, _NO_IDLE_BATCHES):
+        with overridden(self.folder.spark, self._state_settings | _NO_IDLE_BATCHES):
             return self.writer(aggregate).outputMode("update").foreachBatch(store).start()
 
     def set_aside(self, parsed: DataFrame) -> StreamingQuery:

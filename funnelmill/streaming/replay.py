@@ -1,13 +1,15 @@
 """Feed archived lines to a streaming job in the order in which they landed, as for a backfill."""
 
+import math
 from collections.abc import Callable, Iterable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.functions.times import epoch_seconds, wall_clock
-from funnelmill.settings import overridden
+from funnelmill.settings import MAX_BATCH_LINES, overridden
 from funnelmill.sources.files import Location
 from funnelmill.streaming.landing import StreamFolder, stream_landed_table
 
@@ -40,21 +42,28 @@ def send_heartbeat(inbox: Location, epoch_s: int) -> None:
     heartbeat.write.parquet(inbox.path, mode="append")
 
 
-def replay(lines: DataFrame, job: Job, target: StreamFolder, deliveries: int = 3, close_after: int = 0) -> None:
-    """Deliver ``lines`` to an inbox in equal stretches of landing time, and run the job on each.
+def replay(lines: DataFrame, job: Job, folder: Location, min_deliveries: int = 3, close_after: int = 0) -> StreamFolder:
+    """Deliver ``lines`` to an inbox in equal stretches of landing time, and run the job in ``folder`` on each.
 
-    The job ends after every delivery and restarts from its saved progress for the next. With
-    ``close_after``, the last delivery ends in a heartbeat that many seconds after the last line.
+    There are as many deliveries as it takes to keep batches bounded. The job ends after every delivery and
+    restarts from its saved progress for the next. With ``close_after``, the last delivery ends in a heartbeat
+    that many seconds after the last line.
     """
-    inbox = target.folder / "inbox"
-    landed = F.col("landed_at")
-    first, last = lines.agg(epoch_seconds(F.min(landed)) - 1, epoch_seconds(F.max(landed)) + 1).first()
-    if first is None:
-        return
-    cuts = [wall_clock(F.lit(first + (last - first) * index // deliveries)) for index in range(deliveries + 1)]
-    for index in range(deliveries):
-        lines.where((landed >= cuts[index]) & (landed < cuts[index + 1])).write.parquet(inbox.path, mode="append")
-        if close_after and index == deliveries - 1:
-            send_heartbeat(inbox, last + close_after)
-        with overridden(inbox.spark, _PROGRESS_ON_DISK if target.folder.is_on_disk else {}):
+    spark, inbox, landed = folder.spark, folder / "inbox", F.col("landed_at")
+    count, first, last = lines.agg(F.count("*"), epoch_seconds(F.min(landed)), epoch_seconds(F.max(landed))).first()
+    full_batches = math.ceil(count / (MAX_BATCH_LINES.of(spark) * spark.sparkContext.defaultParallelism))
+    target = StreamFolder(folder, small=full_batches <= 1)
+    if not count:
+        return target
+
+    deliveries = max(min_deliveries, full_batches)
+    # The extra second at either end takes in the fractions that were dropped.
+    cuts = [first - 1 + (last - first + 2) * index // deliveries for index in range(deliveries + 1)]
+    with overridden(spark, _PROGRESS_ON_DISK if folder.is_on_disk else {}):
+        for start, end in pairwise(cuts):
+            delivery = lines.where((landed >= wall_clock(F.lit(start))) & (landed < wall_clock(F.lit(end))))
+            delivery.write.parquet(inbox.path, mode="append")
+            if close_after and end == cuts[-1]:
+                send_heartbeat(inbox, end + close_after)
             await_all(job(stream_landed_table(inbox), target))
+    return target

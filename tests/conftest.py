@@ -1,13 +1,17 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from funnelmill import settings
 from funnelmill.session import local_session
+from funnelmill.settings import overridden
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
 from tests import odd_tables
+from tests.scenarios import AS_IF_HUGE, run_query
+
+QUERIES_AT_ONCE = 4
 
 
 @pytest.fixture(scope="session")
@@ -53,24 +57,28 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
 
 
-@pytest.fixture(params=["shop_dir", "odd_dir", "empty_dir"])
-def any_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """Start the query of every selected test in the module that asks for an ``outcome``."""
+    tests = [test for test in request.session.items if test.module is request.module and "outcome" in test.fixturenames]
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield {
+            (query, scenario): pool.submit(
+                run_query, spark, query, scenario, request.getfixturevalue(scenario.tables_fixture)
+            )
+            for query, scenario in dict.fromkeys(test.callspec.params["outcome"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, running_queries):
+    return running_queries[request.param].result()
 
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Limits so low that small tables take the routes meant for hot keys and unbroadcastable tables."""
-    limits = {
-        settings.MAX_GROUP_ROWS.key: 7,
-        settings.MAX_LIST_EVENTS.key: 12,
-        settings.MAX_LOCAL_BYTES.key: 1000,
-        settings.MAX_GZIP_BYTES.key: 1500,
-        settings.MAX_LOG_LINES.key: 40,
-        settings.MAX_LOOSE_BATCHES.key: 2,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with settings.overridden(spark, limits):
+    with overridden(spark, AS_IF_HUGE):
         yield
 
 

@@ -3,23 +3,15 @@
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 
 from funnelmill.queries import behaviour, behaviour_sql
 from funnelmill.queries.shop import PAYMENT
-from tests.helpers import assert_same_rows, rows_of, sql_rows
+from tests.helpers import assert_same_rows, sql_rows
+from tests.scenarios import runs
 
 START, PAID, LEFT = object(), object(), object()
 
 
-@pytest.fixture(params=["shop_dir", "odd_dir", "odd_dir by the routes for huge data", "empty_dir"])
-def tables(request):
-    name, _, route = request.param.partition(" ")
-    if route:
-        request.getfixturevalue("as_if_huge")
-    return request.getfixturevalue(name)
-
-
 def session_tokens(tables):
     return [tokens for *_, tokens in sql_rows(behaviour_sql.SESSION_TOKENS, tables)]
 
@@ -41,19 +33,21 @@ def absorbing_chain(walks, removed=None):
     return {state: (visits[state], *solved[number].tolist()) for state, number in index.items()}
 
 
-def test_pay_probabilities(spark, tables):
+@runs(behaviour.conversion_probability_by_event)
+def test_pay_probabilities(outcome):
     walks = [
         (*tokens[: tokens.index(PAYMENT)], PAID) if PAYMENT in tokens else (*tokens, LEFT)
-        for tokens in session_tokens(tables)
+        for tokens in session_tokens(outcome.tables)
     ]
     expected = [(token, *values) for token, values in absorbing_chain(walks).items()]
-    assert_same_rows(rows_of(behaviour.conversion_probability_by_event(spark, tables)), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_channel_removal_effects(spark, tables):
+@runs(behaviour.channel_removal_effect)
+def test_channel_removal_effects(outcome):
     walks = [
         (START, *channels[: paid.index(True) + 1], PAID) if any(paid) else (START, *channels, LEFT)
-        for channels, paid in sql_rows(behaviour_sql.USER_JOURNEYS, tables)
+        for channels, paid in sql_rows(behaviour_sql.USER_JOURNEYS, outcome.tables)
     ]
     whole = absorbing_chain(walks)
     expected = [
@@ -61,11 +55,12 @@ def test_channel_removal_effects(spark, tables):
         for channel, (touches, _, _) in whole.items()
         if channel is not START
     ]
-    assert_same_rows(rows_of(behaviour.channel_removal_effect(spark, tables)), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_page_ranks(spark, tables):
-    sessions = [pages for (pages,) in sql_rows(behaviour_sql.SESSION_PAGES, tables)]
+@runs(behaviour.page_importance)
+def test_page_ranks(outcome):
+    sessions = [pages for (pages,) in sql_rows(behaviour_sql.SESSION_PAGES, outcome.tables)]
     index = {page: number for number, page in enumerate({page for pages in sessions for page in pages})}
     moves = np.zeros((len(index), len(index)), dtype=int)
     for pages in sessions:
@@ -78,12 +73,13 @@ def test_page_ranks(spark, tables):
         scores = scores @ follows
         scores = scores + (1 - scores.sum()) * jump
     expected = zip(index, moves_in.tolist(), moves_out.tolist(), scores.tolist())
-    assert_same_rows(rows_of(behaviour.page_importance(spark, tables)), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_identity_groups(spark, tables):
+@runs(behaviour.identity_stitching)
+def test_identity_groups(outcome):
     devices_of, users_of = defaultdict(set), defaultdict(set)
-    for user, device in sql_rows(behaviour_sql.USER_DEVICES, tables):
+    for user, device in sql_rows(behaviour_sql.USER_DEVICES, outcome.tables):
         devices_of[user] |= {device} - {""}
         users_of[device].add(user)
     expected = []
@@ -94,11 +90,12 @@ def test_identity_groups(spark, tables):
             devices = set().union(*map(devices_of.get, group))
             reached = group.union(*map(users_of.get, devices))
         expected.append((user, min(group), len(group), len(devices)))
-    assert_same_rows(rows_of(behaviour.identity_stitching(spark, tables)), expected)
+    assert_same_rows(outcome.rows, expected)
 
 
-def test_frequent_funnels(spark, tables):
-    sessions = session_tokens(tables)
+@runs(behaviour.frequent_funnel_discovery)
+def test_frequent_funnels(outcome):
+    sessions = session_tokens(outcome.tables)
 
     def extensions(steps, rests):
         for token, support in Counter(token for rest in rests for token in set(rest)).items():
@@ -110,4 +107,4 @@ def test_frequent_funnels(spark, tables):
             if len(longer) < 5:
                 yield from extensions(longer, [rest[rest.index(token) + 1 :] for rest in rests if token in rest])
 
-    assert_same_rows(rows_of(behaviour.frequent_funnel_discovery(spark, tables)), extensions((), sessions))
+    assert_same_rows(outcome.rows, extensions((), sessions))

@@ -11,19 +11,22 @@ from funnelmill.operators import approximate
 from funnelmill.queries import behaviour_sql, estimates, estimates_sql
 from funnelmill.queries.shop import latest_plain
 from tests.helpers import rows_of, sql_rows
+from tests.scenarios import runs
 
 
-def test_users_per_period_are_within_five_percent(spark, any_dir):
-    estimated = rows_of(estimates.approx_funnel_users(spark, any_dir))
-    exact = sql_rows(estimates_sql.EXACT_FUNNEL_USERS, any_dir)
+@runs(estimates.approx_funnel_users)
+def test_users_per_period_are_within_five_percent(outcome):
+    estimated = outcome.rows
+    exact = sql_rows(estimates_sql.EXACT_FUNNEL_USERS, outcome.tables)
     assert [row[:-1] for row in estimated] == [row[:-1] for row in exact]
     for (*_, sessions, users), (*_, true_users) in zip(estimated, exact):
         assert abs(users - true_users) <= (max(2, 0.05 * true_users) if sessions else 0)
 
 
-def test_audience_overlaps_are_within_five_percent_of_the_union(spark, any_dir):
-    audiences = {token: set(users) for token, users in sql_rows(estimates_sql.TOP_AUDIENCES, any_dir)}
-    estimated = rows_of(estimates.approx_audience_overlap(spark, any_dir))
+@runs(estimates.approx_audience_overlap)
+def test_audience_overlaps_are_within_five_percent_of_the_union(outcome):
+    audiences = {token: set(users) for token, users in sql_rows(estimates_sql.TOP_AUDIENCES, outcome.tables)}
+    estimated = outcome.rows
     assert [row[:2] for row in estimated] == list(combinations(sorted(audiences), 2))
     for a, b, either, both in estimated:
         allowed = max(2, 0.05 * len(audiences[a] | audiences[b]))
@@ -40,11 +43,12 @@ def test_audience_overlap_holds_for_more_users_than_a_sketch_can_list(spark):
     assert abs(both - 50_000) <= 15_000
 
 
-def test_session_quantiles_are_within_half_a_percent_in_rank(spark, any_dir):
+@runs(estimates.approx_session_quantiles)
+def test_session_quantiles_are_within_half_a_percent_in_rank(outcome):
     by_day = defaultdict(list)
-    for _, day, _, size, duration in sql_rows(behaviour_sql.SESSION_SPANS, any_dir):
+    for _, day, _, size, duration in sql_rows(behaviour_sql.SESSION_SPANS, outcome.tables):
         by_day[day].append((duration, size))
-    estimated = rows_of(estimates.approx_session_quantiles(spark, any_dir))
+    estimated = outcome.rows
     expected = [(day, percentile, len(by_day[day])) for day in sorted(by_day) for percentile in (50, 90, 99)]
     assert [row[:3] for row in estimated] == expected
     for day, percentile, sessions, *quantiles in estimated:
@@ -54,10 +58,11 @@ def test_session_quantiles_are_within_half_a_percent_in_rank(spark, any_dir):
             assert sum(value < quantile for value in values) <= (percentile + 0.5) / 100 * sessions + 1
 
 
-def test_every_frequent_triple_is_found_and_no_rare_one(spark, any_dir):
-    sessions = [tokens for *_, tokens in sql_rows(behaviour_sql.SESSION_TOKENS, any_dir)]
+@runs(estimates.approx_frequent_paths)
+def test_every_frequent_triple_is_found_and_no_rare_one(outcome):
+    sessions = [tokens for *_, tokens in sql_rows(behaviour_sql.SESSION_TOKENS, outcome.tables)]
     exact = Counter(triple for tokens in sessions for triple in zip(tokens, tokens[1:], tokens[2:]))
-    found = {row[:3]: row[3:] for row in rows_of(estimates.approx_frequent_paths(spark, any_dir))}
+    found = {row[:3]: row[3:] for row in outcome.rows}
     assert {triple for triple, count in exact.items() if count >= 0.005 * exact.total()} <= set(found)
     for triple, (occurrences, total) in found.items():
         assert total == exact.total()
@@ -65,9 +70,10 @@ def test_every_frequent_triple_is_found_and_no_rare_one(spark, any_dir):
         assert abs(occurrences - exact[triple]) <= 0.001 * total
 
 
-def test_the_sampled_funnel_is_near_the_exact_one(spark, any_dir):
-    exact = dict(sql_rows(estimates_sql.EXACT_FUNNEL, any_dir))
-    estimated = rows_of(estimates.sampled_funnel_estimate(spark, any_dir))
+@runs(estimates.sampled_funnel_estimate)
+def test_the_sampled_funnel_is_near_the_exact_one(outcome):
+    exact = dict(sql_rows(estimates_sql.EXACT_FUNNEL, outcome.tables))
+    estimated = outcome.rows
     assert [step_no for step_no, *_ in estimated] == [0, 1, 2, 3, 4]
     for step_no, sampled, estimate, margin in estimated:
         assert estimate == 10 * sampled

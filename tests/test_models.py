@@ -18,6 +18,7 @@ from funnelmill.queries import behaviour_sql, predictions
 from funnelmill.queries.shop import PAYMENT, stored_events
 from funnelmill.schema import EVENT_SCHEMA
 from tests.helpers import frame, rows_of, sql_rows
+from tests.scenarios import LARGER_SHOP, SHOP, runs
 
 CUT = datetime.fromisoformat(predictions.CUT)
 
@@ -40,28 +41,31 @@ def openings(sessions):
     return {ids: tokens for ids, tokens in sessions.items() if len(tokens) >= 3 and PAYMENT not in tokens[:3]}
 
 
-def test_propensity_scores_every_later_session(spark, any_dir):
-    later = openings(earlier_and_later_sessions(any_dir)[1])
-    scored = rows_of(predictions.conversion_propensity(spark, any_dir))
+@runs(predictions.conversion_propensity)
+def test_propensity_scores_every_later_session(outcome):
+    later = openings(earlier_and_later_sessions(outcome.tables)[1])
+    scored = outcome.rows
     assert [row[:3] for row in scored] == sorted((*ids, PAYMENT in tokens) for ids, tokens in later.items())
     assert all(0 <= score <= 1 for *_, score in scored)
 
 
-def test_propensity_is_calibrated_and_ranks_as_well_as_the_third_token_does(spark, larger_shop_dir):
-    earlier, later = map(openings, earlier_and_later_sessions(larger_shop_dir))
+@runs(predictions.conversion_propensity, LARGER_SHOP)
+def test_propensity_is_calibrated_and_ranks_as_well_as_the_third_token_does(outcome):
+    earlier, later = map(openings, earlier_and_later_sessions(outcome.tables))
     outcomes = defaultdict(list)
     for tokens in earlier.values():
         outcomes[tokens[2]].append(PAYMENT in tokens)
         outcomes[None].append(PAYMENT in tokens)
     shares = {token: np.mean(paid) for token, paid in outcomes.items()}
-    users, sessions, paid, scores = zip(*rows_of(predictions.conversion_propensity(spark, larger_shop_dir)))
+    users, sessions, paid, scores = zip(*outcome.rows)
     baseline = [shares.get(later[ids][2], shares[None]) for ids in zip(users, sessions)]
     assert abs(np.mean(scores) - np.mean(paid)) <= 0.05
     assert area_under_curve(paid, scores) >= area_under_curve(paid, baseline) - 0.03
 
 
-def test_next_events_are_predicted_as_well_as_by_the_most_frequent_follower(spark, any_dir):
-    earlier, later = earlier_and_later_sessions(any_dir)
+@runs(predictions.next_event_prediction)
+def test_next_events_are_predicted_as_well_as_by_the_most_frequent_follower(outcome):
+    earlier, later = earlier_and_later_sessions(outcome.tables)
     followers = defaultdict(Counter)
     for tokens in earlier.values():
         for previous, token in zip(tokens, tokens[1:]):
@@ -70,7 +74,7 @@ def test_next_events_are_predicted_as_well_as_by_the_most_frequent_follower(spar
     best = {previous: min(counts, key=lambda token: (-counts[token], token)) for previous, counts in followers.items()}
     steps = [(*ids, n + 1, tokens[n], tokens[n - 1]) for ids, tokens in later.items() for n in range(1, len(tokens))]
 
-    predicted = rows_of(predictions.next_event_prediction(spark, any_dir))
+    predicted = outcome.rows
     assert [row[:4] for row in predicted] == [step[:4] for step in steps]
     assert {guess for *_, guess in predicted} <= set(followers[None])
     baseline_hits = sum(actual == best.get(previous, best[None]) for *_, actual, previous in steps)
@@ -102,14 +106,16 @@ def recently_active_users(spark, tables):
     )
 
 
-def test_every_recently_active_user_gets_a_return_score(spark, any_dir):
-    scored = rows_of(predictions.user_return_prediction(spark, any_dir))
-    assert [row[:3] for row in scored] == recently_active_users(spark, any_dir)
+@runs(predictions.user_return_prediction)
+def test_every_recently_active_user_gets_a_return_score(spark, outcome):
+    scored = outcome.rows
+    assert [row[:3] for row in scored] == recently_active_users(spark, outcome.tables)
     assert all(0 <= score <= 1 for *_, score in scored)
 
 
-def test_return_scores_rank_as_well_as_recency_does(spark, larger_shop_dir):
-    _, idle, returned, scores = zip(*rows_of(predictions.user_return_prediction(spark, larger_shop_dir)))
+@runs(predictions.user_return_prediction, LARGER_SHOP)
+def test_return_scores_rank_as_well_as_recency_does(outcome):
+    _, idle, returned, scores = zip(*outcome.rows)
     assert area_under_curve(returned, scores) >= area_under_curve(returned, -np.array(idle)) - 0.05
 
 
@@ -130,27 +136,29 @@ def distances_to_means(profiles, groups):
     return distances[np.arange(len(profiles)), means.index.get_indexer(groups)], distances.min(axis=1)
 
 
-def test_every_session_gets_a_cluster(spark, any_dir):
-    clustered = rows_of(predictions.session_clusters(spark, any_dir))
-    sessions = sql_rows(behaviour_sql.SESSION_TOKENS, any_dir)
+@runs(predictions.session_clusters)
+def test_every_session_gets_a_cluster(outcome):
+    clustered = outcome.rows
+    sessions = sql_rows(behaviour_sql.SESSION_TOKENS, outcome.tables)
     assert [row[:3] for row in clustered] == [(user, session, len(tokens)) for user, session, _, tokens in sessions]
     assert {cluster for *_, cluster in clustered} <= set(range(6))
 
 
-def test_clusters_are_tight_settled_and_repeatable(spark, shop_dir):
+@runs(predictions.session_clusters, SHOP)
+def test_clusters_are_tight_settled_and_repeatable(spark, outcome):
     profiles = np.array(
         [
             [np.mean([token.startswith(area) for token in tokens]) for area in predictions.SITE_AREAS]
-            for *_, tokens in sql_rows(behaviour_sql.SESSION_TOKENS, shop_dir)
+            for *_, tokens in sql_rows(behaviour_sql.SESSION_TOKENS, outcome.tables)
         ]
     )
-    clustered = rows_of(predictions.session_clusters(spark, shop_dir))
+    clustered = outcome.rows
     clusters = np.array([cluster for *_, cluster in clustered])
     own, nearest = distances_to_means(profiles, clusters)
     assert np.mean(own <= nearest + 1e-12) >= 0.95
     assert own.sum() <= distances_to_means(profiles, profiles.argmax(axis=1))[0].sum()
     assert len(np.unique(np.column_stack([profiles, clusters]), axis=0)) == len(np.unique(profiles, axis=0))
-    assert rows_of(predictions.session_clusters(spark, shop_dir)) == clustered
+    assert rows_of(predictions.session_clusters(spark, outcome.tables)) == clustered
 
 
 def test_the_rules_name_a_planted_cause_and_nothing_else(spark):
@@ -168,8 +176,9 @@ def test_the_rules_name_a_planted_cause_and_nothing_else(spark):
     assert held_out_rates[planted] == pytest.approx(0.9, abs=0.06)
 
 
-def test_every_rule_drops_more_sessions_than_its_hop_does(spark, any_dir):
-    rules = rows_of(predictions.dropoff_rules_by_trait(spark, any_dir).select("step_no", "rule", "lift"))
+@runs(predictions.dropoff_rules_by_trait)
+def test_every_rule_drops_more_sessions_than_its_hop_does(outcome):
+    rules = [(*row[:2], row[outcome.columns.index("lift")]) for row in outcome.rows]
     assert all(lift == 1 if rule == dropoff_rules.EVERY_SESSION else lift > 1 for _, rule, lift in rules)
     assert {step_no for step_no, *_ in rules} == {n for n, rule, _ in rules if rule == dropoff_rules.EVERY_SESSION}
 
@@ -201,7 +210,7 @@ def test_nearest_neighbours_are_exact(spark, either_route):
     ]
 
 
-def test_every_token_with_a_context_gets_five_neighbours(spark, any_dir):
-    sessions = [tokens for *_, tokens in sql_rows(behaviour_sql.SESSION_TOKENS, any_dir) if len(tokens) > 1]
-    found = predictions.similar_event_embeddings(spark, any_dir).groupBy("event").count()
-    assert dict(rows_of(found)) == {token: 5 for tokens in sessions for token in tokens}
+@runs(predictions.similar_event_embeddings)
+def test_every_token_with_a_context_gets_five_neighbours(outcome):
+    sessions = [tokens for *_, tokens in sql_rows(behaviour_sql.SESSION_TOKENS, outcome.tables) if len(tokens) > 1]
+    assert Counter(token for token, *_ in outcome.rows) == {token: 5 for tokens in sessions for token in tokens}

@@ -18,8 +18,8 @@ from funnelmill.queries import (
     upkeep,
     upkeep_sql,
 )
-from funnelmill.settings import overridden
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_same_rows, run_sql
+from tests.scenarios import USUAL_SCENARIOS
 
 SQL_BY_MODULE = {
     loading: loading_sql,
@@ -30,29 +30,19 @@ SQL_BY_MODULE = {
     streams: streams_sql,
 }
 
-pytestmark = pytest.mark.parametrize(
-    ("query", "sql"),
+
+@pytest.mark.parametrize(
+    ("outcome", "sql"),
     [
-        pytest.param(query, getattr(statements, name.upper()), id=name)
+        pytest.param((query, scenario), getattr(statements, name.upper()), id=f"{name}-{scenario.name}")
         for module, statements in SQL_BY_MODULE.items()
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if hasattr(statements, name.upper())
+        for scenario in USUAL_SCENARIOS
     ],
+    indirect=["outcome"],
 )
-
-
-def test_on_the_shops_tables(spark, shop_dir, query, sql):
-    assert_matches_sql(query(spark, shop_dir), sql, shop_dir)
-
-
-def test_on_odd_rows_in_another_time_zone_without_ansi_mode(spark, odd_dir, query, sql):
-    with overridden(spark, {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}):
-        assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
-
-
-def test_on_odd_rows_by_the_routes_for_huge_data(spark, odd_dir, as_if_huge, query, sql):
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
-
-
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+def test_query_matches_its_sql(outcome, sql):
+    expected = run_sql(sql, outcome.tables)
+    assert outcome.columns == expected.column_names
+    assert_same_rows(outcome.rows, expected.to_pylist())
