@@ -3,15 +3,18 @@
 The system comes from aggregating events, and its size is measured first. A small one is solved in
 memory. A large one is solved with joins: a few steps of the plain iteration, then a jump to the best
 mix of those steps (reduced rank extrapolation), which also copes with walks that last very long.
+
+The residual r = b + A x - x is carried from jump to jump. Computed anew, it would never fall below the
+rounding error of a node with millions of links.
 """
 
 from collections.abc import Callable
-from contextlib import ExitStack
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.scaling.frames import union_all
@@ -91,53 +94,48 @@ def _by_squaring(power: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _by_cycles(times_links: Callable[[np.ndarray], np.ndarray], constants: np.ndarray) -> np.ndarray:
-    values = constants
+    """The cycles of ``_solve_with_joins`` on arrays."""
+    values, residual = np.zeros_like(constants), constants
     for _ in range(_MAX_CYCLES):
-        residuals = [constants + times_links(values) - values]
-        if np.linalg.norm(residuals[0]) <= _TOLERANCE * np.linalg.norm(values):
-            return values
+        residuals = [residual]
         while len(residuals) < _STEPS_PER_CYCLE:
             residuals.append(times_links(residuals[-1]))
         stacked = np.array(residuals)
-        values = values + _step_lengths(stacked @ stacked.T) @ stacked
+        jump = _step_lengths(stacked @ stacked.T) @ stacked
+        values, residual = values + jump, residual + times_links(jump) - jump
+        if np.linalg.norm(residual) <= _TOLERANCE * np.linalg.norm(values):
+            return values
     raise _not_converged()
 
 
 def _solve_with_joins(links: DataFrame, constants: DataFrame) -> DataFrame:
+    """Each step is a join and a sum. Its result is stored, so that no plan grows and a lost executor costs little."""
     scratch = work_folder(links.sparkSession)
-    steps = range(_STEPS_PER_CYCLE)
-
-    def scaled(vector: DataFrame, factor: float) -> DataFrame:
-        return vector.select(*_UNKNOWN, (F.col("value") * factor).alias("value"))
-
-    def times_links(vector: DataFrame) -> DataFrame:
-        reached = links.join(vector.withColumnRenamed("node", "neighbour"), "neighbour")
-        return reached.select(*_UNKNOWN, (F.col("value") * F.col("weight")).alias("value"))
+    steps = [f"r{index}" for index in range(_STEPS_PER_CYCLE)]
 
-    def total(*vectors: DataFrame) -> DataFrame:
-        return union_all(vectors).groupBy(*_UNKNOWN).agg(F.sum("value").alias("value"))
+    def times_links(table: DataFrame, vector: Column, name: str) -> DataFrame:
+        reached = links.join(table.select(F.col("node").alias("neighbour"), "system", vector.alias(name)), "neighbour")
+        return reached.select(*_UNKNOWN, (F.col(name) * F.col("weight")).alias(name))
 
-    def norm(vector: DataFrame) -> float:
-        return vector.agg(F.sqrt(F.sum(F.col("value") ** 2))).first()[0] or 0.0
+    def summed(*tables: DataFrame) -> DataFrame:
+        rows = union_all(tables)
+        vectors = [name for name in rows.columns if name not in _UNKNOWN]
+        return rows.groupBy(*_UNKNOWN).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in vectors))
 
-    values = total(constants)
+    # The state has the solution so far in ``value`` and its residual in ``r0``.
+    state = constants.selectExpr(*_UNKNOWN, "0D AS value", "value AS r0")
     for _ in range(_MAX_CYCLES):
-        with ExitStack() as cycle:
-
-            def stored(vector: DataFrame) -> DataFrame:
-                return materialize(vector, cycle.enter_context(TemporaryFolder(scratch, "residual")))
-
-            residuals = [stored(total(constants, times_links(values), scaled(values, -1.0)))]
-            if norm(residuals[0]) <= _TOLERANCE * norm(values):
-                return values
-            while len(residuals) < _STEPS_PER_CYCLE:
-                residuals.append(stored(total(times_links(residuals[-1]))))
-            side_by_side = (
-                union_all([residuals[i].withColumnRenamed("value", f"r{i}") for i in steps])
-                .groupBy(*_UNKNOWN)
-                .agg(*(F.zeroifnull(F.sum(f"r{i}")).alias(f"r{i}") for i in steps))
-            )
-            gram = side_by_side.selectExpr(*(f"sum(r{min(i, j)} * r{max(i, j)})" for i in steps for j in steps)).first()
-            lengths = _step_lengths(np.reshape(gram, (_STEPS_PER_CYCLE, _STEPS_PER_CYCLE)))
-            values = materialize(total(values, *map(scaled, residuals, lengths.tolist())))
+        with TemporaryFolder(scratch, "cycle") as cycle:
+            tables = [state]
+            for last, name in pairwise(steps):
+                tables.append(materialize(summed(times_links(tables[-1], F.col(last), name)), cycle / name))
+            side_by_side = materialize(summed(*tables), cycle / "all")
+            gram = side_by_side.selectExpr(*(f"sum({min(a, b)} * {max(a, b)})" for a in steps for b in steps)).first()
+            lengths = _step_lengths(np.reshape(gram, (len(steps), len(steps))))
+            jump = sum(F.col(name) * length for name, length in zip(steps, lengths.tolist()))
+            moved = side_by_side.withColumns({"value": F.col("value") + jump, "r0": F.col("r0") - jump})
+            state = materialize(summed(moved.drop(*steps[1:]), times_links(side_by_side, jump, "r0")))
+        residual_norm, norm = state.selectExpr("sqrt(sum(r0 * r0))", "sqrt(sum(value * value))").first()
+        if norm is None or residual_norm <= _TOLERANCE * norm:
+            return state.drop("r0")
     raise _not_converged()
