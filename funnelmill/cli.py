@@ -1,6 +1,7 @@
 """The command line: one sub-command per job, each working below a data root."""
 
 import argparse
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, step_list
 from funnelmill.functions.times import DateRange, real_day
 from funnelmill.plans import fact_upkeep, loads, reports, rollup_upkeep
-from funnelmill.plans.full_run import FullRun
+from funnelmill.plans.full_run import FullRun, ReconciliationError
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.logs import read_log_lines
@@ -21,6 +22,23 @@ from funnelmill.streaming.rollup import start_session_rollup
 Arguments = argparse.Namespace
 Command = Callable[[DataRoot, Arguments], object]
 
+# Failures that their message explains, so that they need no traceback.
+_REFUSALS = (FileNotFoundError, FileExistsError, loads.BadLineError, fact_upkeep.RowCountError, ReconciliationError)
+
+
+def _explained(check: Callable[[str], object]) -> Callable[[str], object]:
+    """Have argparse show why ``check`` refuses a value."""
+
+    def checked(text: str) -> object:
+        try:
+            return check(text)
+        except ValueError as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return checked
+
+
+_DAY, _STEPS = _explained(real_day), _explained(step_list)
 _OPTIONS = {
     "patterns": {"nargs": "+", "help": "log files below the data root, such as 'logs/2024-03-*/*.gz'"},
     "pattern": {"help": "the log files to watch below the data root, such as 'logs/*'"},
@@ -28,11 +46,11 @@ _OPTIONS = {
     "folder": {"help": "the folder to read"},
     "new_run_id": {"type": int, "help": "the run to write; repeat it to resume"},
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of quarantining it"},
-    "--only-dates": {"nargs": 2, "type": real_day, "metavar": ("FIRST", "LAST"), "help": "load no other dates"},
+    "--only-dates": {"nargs": 2, "type": _DAY, "metavar": ("FIRST", "LAST"), "help": "load no other dates"},
     "--run-id": {"type": int, "help": "the run to write (default: the time) or to read (default: the latest)"},
-    "--start-date": {"required": True, "type": real_day, "help": "first session date, yyyy-MM-dd"},
-    "--end-date": {"required": True, "type": real_day, "help": "last session date, included"},
-    "--steps": {"required": True, "type": step_list, "help": "the steps in order, separated by commas"},
+    "--start-date": {"required": True, "type": _DAY, "help": "first session date, yyyy-MM-dd"},
+    "--end-date": {"required": True, "type": _DAY, "help": "last session date, included"},
+    "--steps": {"required": True, "type": _STEPS, "help": "the steps in order, separated by commas"},
     "--window-minutes": {"type": int, "default": DEFAULT_WINDOW_MINUTES, "help": "time allowed per hop"},
     "--header": {"action": "store_true", "help": "write column names into the CSV"},
     "--plain": {"action": "store_true", "help": "the runs are plain rollups, not timed ones"},
@@ -40,9 +58,13 @@ _OPTIONS = {
 }
 
 
+def _only_dates(args: Arguments) -> DateRange | None:
+    return DateRange(*args.only_dates) if args.only_dates else None
+
+
 def _load_fact(root: DataRoot, args: Arguments) -> None:
     """Load log files into the fact table, replacing the dates that they hold."""
-    loads.load_fact(root, args.patterns, args.strict, DateRange(*args.only_dates) if args.only_dates else None)
+    loads.load_fact(root, args.patterns, args.strict, _only_dates(args))
 
 
 def _rollup_plain(root: DataRoot, args: Arguments) -> int:
@@ -80,7 +102,7 @@ def _timed_requests(root: DataRoot, args: Arguments) -> reports.Report:
 
 def _full_run(root: DataRoot, args: Arguments) -> DataFrame:
     """Run or resume the fact load, both rollups and both funnels, and show the control totals."""
-    return FullRun(root, args.patterns, args.new_run_id, args.steps).finish()
+    return FullRun(root, args.patterns, args.new_run_id, args.steps, _only_dates(args)).finish()
 
 
 def _merge_fact(root: DataRoot, args: Arguments) -> None:
@@ -147,7 +169,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "timed-funnel": (_timed_funnel, (*_FUNNEL_OPTIONS, "--window-minutes")),
     "sequence-requests": (_sequence_requests, ("folder",)),
     "timed-requests": (_timed_requests, ("folder",)),
-    "full-run": (_full_run, ("new_run_id", "patterns", "--steps")),
+    "full-run": (_full_run, ("new_run_id", "patterns", "--steps", "--only-dates")),
     "merge-fact": (_merge_fact, ("patterns",)),
     "compact-fact": (_compact_fact, ()),
     "upsert-rollup": (_upsert_rollup, ("new_run_id", "patterns")),
@@ -176,7 +198,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print what it made: a run id, a folder, or the first rows of a report."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName("funnelmill").getOrCreate()
-    outcome = args.command(DataRoot(spark, args.data_root), args)
+    try:
+        outcome = args.command(DataRoot(spark, args.data_root), args)
+    except _REFUSALS as error:
+        sys.exit(f"funnelmill: {error}")
     if isinstance(outcome, reports.Report):
         print(outcome.folder.path)
         outcome = outcome.rows

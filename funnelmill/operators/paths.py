@@ -61,18 +61,18 @@ def _without_repeats(tokens: Column) -> Column:
 
 
 def _path_counts(events: DataFrame, longest: int) -> DataFrame:
-    """Sessions per ``path`` and its ``length``. Both are null for oversized sessions beyond ``longest``."""
+    """Sessions per ``path``. It is null for an oversized session in which one hour exceeds ``longest`` characters."""
 
     def whole(items: Column) -> Column:
         return _without_repeats(items["event"])
 
     def part(items: Column) -> Column:
-        return F.when(F.size(whole(items)) <= longest, whole(items))
+        return F.when(F.length(F.array_join(whole(items), PATH_SEPARATOR)) <= longest, whole(items))
 
     fold = Fold(whole, part, combine=lambda parts: _without_repeats(F.flatten(parts)), telling_copies=1)
     return (
         fold_in_order(events, SESSION, F.struct("epoch_s", "event"), fold, "tokens")
-        .groupBy(F.array_join("tokens", PATH_SEPARATOR).alias("path"), F.array_size("tokens").alias("length"))
+        .groupBy(F.array_join("tokens", PATH_SEPARATOR).alias("path"))
         .agg(F.count("*").alias("sessions"))
     )
 
@@ -84,14 +84,14 @@ def top_paths(events: DataFrame, count: int = 100) -> DataFrame:
     paths together with the most common long one would reach the last place.
     """
     sessions, path = F.col("sessions"), F.col("path")
-    longest = 64
+    longest = 1024
     while True:
         counts = materialize(_path_counts(events, longest))
         top = counts.where(path.isNotNull()).orderBy(F.desc("sessions"), "path").limit(count)
         total, unbuilt, best_long = counts.agg(
             F.sum(sessions),
             F.sum(F.when(path.isNull(), sessions)),
-            F.max(F.when(F.col("length") > longest, sessions).otherwise(0)),
+            F.max(F.when(F.length(path) > longest, sessions).otherwise(0)),
         ).first()
         if not unbuilt or top.where(sessions > unbuilt + best_long).count() == count:
             break

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from funnelmill.functions.ranks import at_percentile, running_counts
 from funnelmill.functions.times import HOUR, MINUTE, bucket, day_of, parse_time
 from funnelmill.operators.parsing import signed_in
-from funnelmill.scaling.frames import with_computed
+from funnelmill.scaling.frames import union_all, with_computed
 from funnelmill.scaling.hot_keys import by_group_size, within_groups
 from funnelmill.scaling.sliding import trailing
 from funnelmill.schema import SESSION
+from funnelmill.sources.scratch import materialize
 
 VISIT_GAP = 30 * MINUTE
 
@@ -112,7 +113,7 @@ def visits(events: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:
 
     def of_shared_accounts(rows: DataFrame) -> DataFrame:
         # Any number of sessions may be open at once, so the window gets only one row per stretch.
-        spans = by_stretch(rows)
+        spans = materialize(by_stretch(rows))
         stretches = numbered(spans.groupBy("user_id", "stretch").agg(*_merged_span()))
         return summed(spans.join(stretches.select("user_id", "stretch", "visit_no"), ["user_id", "stretch"]))
 
@@ -167,12 +168,14 @@ def hourly_concurrency(rollup: DataFrame) -> DataFrame:
 def robots(events: DataFrame, min_events: int = 200, min_per_minute: int = 20) -> DataFrame:
     """The sessions with at least ``min_events`` in all, or ``min_per_minute`` within any 60 seconds."""
     second = F.col("epoch_s")
-    measures = [
-        F.count("*").alias("event_count"),
-        F.count_distinct("event").alias("distinct_events"),
-        (F.max(second) - F.min(second)).alias("duration_seconds"),
-    ]
-    peak = F.max("last_minute").alias("peak_per_minute")
+
+    def measured(rows: DataFrame, event_count: Column) -> DataFrame:
+        return rows.groupBy(*SESSION).agg(
+            event_count.alias("event_count"),
+            F.max("last_minute").alias("peak_per_minute"),
+            F.count_distinct("event").alias("distinct_events"),
+            (F.max(second) - F.min(second)).alias("duration_seconds"),
+        )
 
     def ordinary(rows: DataFrame) -> DataFrame:
         by_time = Window.partitionBy(*SESSION).orderBy(second)
@@ -181,15 +184,13 @@ def robots(events: DataFrame, min_events: int = 200, min_per_minute: int = 20) -
             for until in (0, -MINUTE, Window.unboundedFollowing)
         )
         counted = rows.withColumns({"last_minute": now - a_minute_ago, "in_all": in_all})
-        return counted.where(F.col("in_all") >= min(min_events, min_per_minute)).groupBy(*SESSION).agg(*measures, peak)
+        return measured(counted.where(F.col("in_all") >= min(min_events, min_per_minute)), F.count("*"))
 
     def oversized(rows: DataFrame) -> DataFrame:
-        seconds = rows.groupBy(*SESSION, "epoch_s").count()
-        paces = trailing(seconds, SESSION, second, MINUTE - 1, sums={"last_minute": F.col("count")})
-        return rows.groupBy(*SESSION).agg(*measures).join(paces.groupBy(*SESSION).agg(peak), list(SESSION))
+        counts = materialize(rows.groupBy(*SESSION, "epoch_s", "event").count())
+        seconds = counts.groupBy(*SESSION, "epoch_s").agg(F.sum("count").alias("in_second"))
+        paces = trailing(seconds, SESSION, second, MINUTE - 1, sums={"last_minute": F.col("in_second")})
+        return measured(union_all([counts, paces]), F.sum("count"))
 
-    return (
-        by_group_size(events, SESSION, ordinary, oversized)
-        .where((F.col("event_count") >= min_events) | (F.col("peak_per_minute") >= min_per_minute))
-        .select(*SESSION, "event_count", "peak_per_minute", "distinct_events", "duration_seconds")
-    )
+    sessions = by_group_size(events, SESSION, ordinary, oversized)
+    return sessions.where((F.col("event_count") >= min_events) | (F.col("peak_per_minute") >= min_per_minute))

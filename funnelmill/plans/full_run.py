@@ -22,7 +22,6 @@ from funnelmill.sources.runs import Runs
 from funnelmill.sources.scratch import materialize
 
 STAGES = ("fact", "plain_rollup", "timed_rollup", SEQUENCE_FUNNEL, TIMED_FUNNEL)
-ALL_DATES = DateRange(date.min, date.max)
 
 
 class ReconciliationError(RuntimeError):
@@ -31,13 +30,17 @@ class ReconciliationError(RuntimeError):
 
 @dataclass(frozen=True)
 class FullRun:
-    """One batch over the log files that match ``patterns``. All its outputs are filed under ``run_id``."""
+    """One batch over the log files that match ``patterns``. All its outputs are filed under ``run_id``.
+
+    The fact load replaces every date that the files have events for. With ``only_dates``, lines of other
+    dates are set aside, so that a late line cannot wipe an old date. The reports cover all loaded sessions.
+    """
 
     root: DataRoot
     patterns: Patterns
     run_id: int
     steps: Steps
-    report_dates: DateRange = ALL_DATES
+    only_dates: DateRange | None = None
 
     @property
     def _loaded_dates(self) -> Runs:
@@ -53,15 +56,15 @@ class FullRun:
     def advance(self, stop_after: str = STAGES[-1]) -> list[str]:
         """Run the missing stages up to ``stop_after`` and return their names. Logs are read at most once."""
         root, run_id = self.root, self.run_id
-        funnel = (root, self.report_dates.first, self.report_dates.last, step_list(self.steps), run_id)
+        funnel = (root, date.min, date.max, step_list(self.steps), run_id)
         done = self.completed()
         missing = [stage for stage in STAGES[: STAGES.index(stop_after) + 1] if stage not in done]
         with ExitStack() as stack:
 
             @cache
             def events() -> DataFrame:
-                lines = read_log_lines(root.folder, self.patterns)
-                return stack.enter_context(screened_events(lines, root.quarantine("full_run"), run_id))
+                lines, quarantine = read_log_lines(root.folder, self.patterns), root.quarantine("full_run")
+                return stack.enter_context(screened_events(lines, quarantine, run_id, dates=self.only_dates))
 
             work: dict[str, Callable[[], object]] = {
                 "fact": lambda: self._load_fact(events()),

@@ -16,8 +16,10 @@ from funnelmill.settings import MAX_GROUP_ROWS, Limit
 
 # A group at the size limit is expected to have this many rows in the sample.
 _SAMPLED_ROWS = 50
-# The most oversized groups that are listed in a filter. With more, every group counts as oversized.
+# A filter lists at most this many groups, the largest ones.
 _MAX_LISTED_GROUPS = 10_000
+# If that leaves out a group of more than this many times the limit, every group counts as oversized.
+_TOLERATED_EXCESS = 10
 
 Route = Callable[[DataFrame], DataFrame]
 
@@ -30,13 +32,14 @@ def in_oversized_group(rows: DataFrame, keys: Sequence[str], limit: Limit = MAX_
     most_rows = limit.of(rows.sparkSession)
     one_in = max(1, most_rows // _SAMPLED_ROWS)
     group = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    large = _sample(rows, one_in).groupBy(F.expr(group)).count().where(F.col("count") * one_in > most_rows)
-    found = [key_hash for key_hash, _ in large.orderBy(F.desc("count")).take(_MAX_LISTED_GROUPS + 1)]
-    if not found:
+    sizes = _sample(rows, one_in).groupBy(F.expr(group)).agg((F.count("*") * one_in).alias("size"))
+    largest = sizes.where(F.col("size") > most_rows).orderBy(F.desc("size")).take(_MAX_LISTED_GROUPS + 1)
+    listed, left_out = largest[:_MAX_LISTED_GROUPS], largest[_MAX_LISTED_GROUPS:]
+    if not listed:
         return None
-    if len(found) > _MAX_LISTED_GROUPS:
+    if left_out and left_out[0]["size"] > _TOLERATED_EXCESS * most_rows:
         return F.lit(True)
-    return F.expr(f"{group} IN ({', '.join(f'{key_hash}L' for key_hash in found)})")
+    return F.expr(f"{group} IN ({', '.join(f'{key_hash}L' for key_hash, _ in listed)})")
 
 
 def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Route, oversized: Route) -> DataFrame:

@@ -9,6 +9,7 @@ from funnelmill.functions.times import bucket
 from funnelmill.scaling.frames import shuffle_partitions
 from funnelmill.scaling.hot_keys import Route, by_group_size, counted_copies, hour_slice
 from funnelmill.settings import MAX_GROUP_ROWS
+from funnelmill.sources.scratch import materialize
 
 Lags = Mapping[str, tuple[str, int]]
 Minima = Mapping[str, Column]
@@ -68,7 +69,7 @@ def _numbered_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], m
 
     Runs are numbered within their hour. The only window over a whole group has one row per hour.
     """
-    runs = counted_copies(rows.select(*keys, *order)).select("*", hour_slice())
+    runs = materialize(counted_copies(rows.select(*keys, *order, hour_slice())))
     group = Window.partitionBy(*keys)
     hours = (
         runs.groupBy(*keys, "_hour")

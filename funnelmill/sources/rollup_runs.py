@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.times import DateRange, day_of
 from funnelmill.operators.stored import StoredSessions
-from funnelmill.scaling.frames import union_all
+from funnelmill.scaling.frames import shuffle_partitions, union_all
 from funnelmill.scaling.hot_keys import in_oversized_group
 from funnelmill.scaling.lookups import look_up
 from funnelmill.schema import EVENT_COLUMNS, EVENT_SCHEMA, SESSION, TEXT_ROLLUP_SCHEMA
@@ -21,6 +21,7 @@ from funnelmill.settings import MAX_LIST_EVENTS
 from funnelmill.sources.dated import DATE_FOLDER, as_struct, date_writer, no_rows, read_by_date
 from funnelmill.sources.files import Location, TemporaryFolder
 from funnelmill.sources.runs import RUN_FOLDER, Runs, run_id_of
+from funnelmill.sources.scratch import materialize
 
 _OVERFLOW = "_overflow/events"
 
@@ -44,7 +45,7 @@ class RollupRuns(Runs):
         too_long = in_oversized_group(events, SESSION, MAX_LIST_EVENTS)
         with self.writing(run_id) as run:
             if too_long is not None:
-                date_writer(_dated_by_start(events.where(too_long))).parquet((run / _OVERFLOW).path)
+                _write_overflow(events.where(too_long), run)
                 events = events.where(~too_long)
             self._write_sessions(self.roll_up(events), run)
 
@@ -78,7 +79,7 @@ class RollupRuns(Runs):
         run = self.location(chosen)
         days = run.children(DATE_FOLDER)
         wanted = [day for day in days if not dates or dates.covers_text(day.name.removeprefix(DATE_FOLDER))]
-        return StoredSessions(_merged(run, wanted if days else [run], self.schema), _overflow(run, dates))
+        return StoredSessions(_merged(run, wanted if days else [run], self.schema), _read_overflow(run, dates))
 
     def read(self, run_id: int | None = None, dates: DateRange | None = None) -> DataFrame:
         """One run with one row per session, by default the latest."""
@@ -91,18 +92,19 @@ class RollupRuns(Runs):
         filled = [run for run in runs if run.children(DATE_FOLDER)]
         parts = [_merged(self.folder, filled, f"run_id bigint, {self.schema}")]
         for run in runs:
-            if (overflow := _overflow(run)) is not None:
+            if (overflow := _read_overflow(run)) is not None:
                 parts.append(self.roll_up(overflow).withColumn("run_id", F.lit(run_id_of(run))))
         return union_all(parts)
 
 
-def _dated_by_start(events: DataFrame) -> DataFrame:
-    """The events with the ``event_dt`` of their session."""
-    starts = events.groupBy(*SESSION).agg(day_of(F.min("epoch_s")).alias("event_dt"))
-    return look_up(events.select(*EVENT_COLUMNS), starts, SESSION, spread_by=["epoch_s"])
+def _write_overflow(events: DataFrame, run: Location) -> None:
+    """File events under the date of their session, dealt out evenly so that many tasks can read one session."""
+    starts = materialize(events.groupBy(*SESSION).agg(day_of(F.min("epoch_s")).alias("event_dt")))
+    dated = look_up(events.select(*EVENT_COLUMNS), starts, SESSION, spread_by=["epoch_s"])
+    dated.repartition(shuffle_partitions(events)).write.partitionBy("event_dt").parquet((run / _OVERFLOW).path)
 
 
-def _overflow(run: Location, dates: DateRange | None = None) -> DataFrame | None:
+def _read_overflow(run: Location, dates: DateRange | None = None) -> DataFrame | None:
     if not (run / _OVERFLOW).exists():
         return None
     events = read_by_date(run / _OVERFLOW, f"{EVENT_SCHEMA}, event_dt date")

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from funnelmill import cli
 from funnelmill.functions.times import DateRange
+from funnelmill.operators.rollups import as_timed
 from funnelmill.plans import fact_upkeep
 from funnelmill.plans.fact_upkeep import RowCountError, compact_fact, merge_into_fact
 from funnelmill.plans.full_run import STAGES, FullRun, ReconciliationError
@@ -287,6 +288,14 @@ def test_a_resumed_run_redoes_nothing(site):
     assert csv_text(site.reports("timed_funnel").location(7)) == "2,1,1\n"
 
 
+def test_a_run_for_one_date_leaves_the_others_alone(site):
+    load_fact(site, "logs/1.log.gz")
+    write_log(site.folder, "today.log", [*MARCH_2, log_line(time="2024-03-01 01:00:00")])
+    run = FullRun(site, "today.log", 7, "b:b:b", only_dates=DateRange.parse("2024-03-02", "2024-03-02"))
+    assert rows_of(run.finish()) == [(date(2024, 3, 2), 1, 1, 1, 1, 1)]
+    assert site.read_fact().count() == 3
+
+
 def test_a_run_fails_if_its_outputs_disagree(site):
     run = FullRun(site, "logs/*", 7, "a:a:a")
     run.advance(stop_after="fact")
@@ -306,3 +315,20 @@ def test_the_command_line_goes_from_logs_to_a_report(site, capsys):
     assert csv_text(Location(site.spark, run(*funnel, "--window-minutes=1"))) == "2,1,0\n"
     with pytest.raises(SystemExit):
         run(*funnel[:-1])
+    with pytest.raises(SystemExit, match="no complete run 404"):
+        run(*funnel, "--run-id=404")
+
+
+def test_the_command_line_keeps_the_tables_in_order(site):
+    commands = [
+        "load-fact logs/1.log.gz --only-dates 2024-03-01 2024-03-01",
+        "merge-fact logs/*",
+        "compact-fact",
+        "backfill-rollup --run-id 1",
+        "upsert-rollup 1 logs/1.log.gz",
+        "upsert-rollup 2 logs/2.log",
+    ]
+    for command in commands:
+        cli.main([*command.split(), "--data-root", site.folder.path])
+    assert site.read_fact().count() == 3
+    assert rows_of(as_timed(site.typed.read())) == rows_of(site.timed.read().drop("status"))

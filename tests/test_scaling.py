@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from funnelmill.scaling import hot_keys
 from funnelmill.scaling.components import smallest_connected
 from funnelmill.scaling.folds import Fold, fold_in_order
 from funnelmill.scaling.hot_keys import in_oversized_group
@@ -41,6 +42,14 @@ def test_the_sample_finds_the_hot_key_and_no_other(skewed):
         assert in_oversized_group(rows.where("key != 'hot'"), ["key"]) is None
 
 
+def test_with_too_many_large_groups_to_list_none_far_over_the_limit_is_missed(spark, skewed, monkeypatch):
+    monkeypatch.setattr(hot_keys, "_MAX_LISTED_GROUPS", 1)
+    for limit, oversized_rows in {30: ROWS // 3, 3: ROWS}.items():
+        with overridden(spark, {MAX_GROUP_ROWS.key: limit}):
+            assert skewed.where(in_oversized_group(skewed, ["key"])).count() == oversized_rows
+            assert in_order(skewed, ["key"]).agg(F.count("*"), F.max("position")).first() == (ROWS, ROWS // 3)
+
+
 @pytest.mark.parametrize("second", ["epoch_s", "0L"], ids=["over many hours", "all copies of one row"])
 def test_no_task_gets_all_of_a_hot_key_to_put_in_order(skewed, second):
     ordered = in_order(skewed.withColumn("epoch_s", F.expr(second)), ["key"], lags={"before": ("epoch_s", 1)})
