@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.steps import Steps, step_list
-from funnelmill.operators.funnels import time_columns, timed_depths_of_events
+from funnelmill.operators.event_depths import time_columns, timed_depths_of_events
 from funnelmill.scaling.ordering import in_order
 from funnelmill.schema import SESSION
 from funnelmill.sources.scratch import materialize

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES
 from funnelmill.functions.times import WEEK
-from funnelmill.operators.funnels import timed_depths_of_events
+from funnelmill.operators.event_depths import timed_depths_of_events
 from funnelmill.operators.parsing import signed_in
 from funnelmill.scaling.frames import union_all
 from funnelmill.scaling.hot_keys import within_groups

@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.ranks import at_percentile, running_counts
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, step_list, timed_depth
-from funnelmill.operators.funnels import (
-    count_funnel,
-    funnel_columns,
-    sequence_depths,
+from funnelmill.operators.event_depths import (
     sequence_depths_of_events,
-    step_names,
     step_time_aggregates,
     time_columns,
     timed_depths_of_events,
 )
+from funnelmill.operators.funnels import count_funnel, funnel_columns, sequence_depths, step_names
 from funnelmill.scaling.frames import union_all
 from funnelmill.scaling.ordering import in_order
 from funnelmill.scaling.sliding import trailing

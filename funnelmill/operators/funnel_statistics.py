@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, step_list
 from funnelmill.functions.times import DAY, DateRange, bucket, day_of, midnight
+from funnelmill.operators.event_depths import timed_depths_of_events
 from funnelmill.operators.funnel_variants import user_step_times
-from funnelmill.operators.funnels import sequence_depths, timed_depths_of_events
+from funnelmill.operators.funnels import sequence_depths
 from funnelmill.sources.scratch import materialize
 
 NORMAL_95 = 1.96

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, step_list, timed_depth
 from funnelmill.functions.times import MINUTE, day_of
-from funnelmill.operators.funnels import step_time_aggregates, time_columns
+from funnelmill.operators.event_depths import step_time_aggregates, time_columns
 from funnelmill.scaling.sliding import trailing
 from funnelmill.schema import SESSION
 

@@ -1,18 +1,20 @@
-"""Both funnel rules for the sessions of a stored run, whichever way each of them is stored."""
+"""Funnels and upserts for the sessions of a stored run, whichever way each of them is stored."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from funnelmill.functions.event_lists import ITEM_OVERHEAD
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps
-from funnelmill.operators.funnels import (
-    sequence_depths,
-    sequence_depths_of_events,
-    timed_depths,
-    timed_depths_of_events,
-)
+from funnelmill.operators.event_depths import sequence_depths_of_events, timed_depths_of_events
+from funnelmill.operators.funnels import sequence_depths, timed_depths
+from funnelmill.operators.rollups import extend_timed, items_of
 from funnelmill.scaling.frames import union_all
-from funnelmill.schema import SESSION
+from funnelmill.scaling.lookups import look_up
+from funnelmill.schema import EVENT_COLUMNS, SESSION
+from funnelmill.settings import MAX_LIST_EVENTS
+from funnelmill.sources.scratch import materialize
 
 _DATED_SESSION = (*SESSION, "event_dt")
 
@@ -42,3 +44,45 @@ class StoredSessions:
         if self.overflow is not None:
             parts.append(timed_depths_of_events(self.overflow, steps, window_minutes, _DATED_SESSION))
         return union_all(parts).select(*_DATED_SESSION, "depth")
+
+
+def extend_stored(stored: StoredSessions, events: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``extend_timed`` for a timed run: the sessions that still fit a list, and the events of the others, if any.
+
+    A session that outgrows its list moves to the overflow for good. Each of its events carries its ``status``.
+    """
+    endless = materialize(_endless_sessions(stored, events))
+    if endless.isEmpty():
+        return extend_timed(stored.listed, events), None
+
+    def split(rows: DataFrame, spread_by: str) -> list[DataFrame]:
+        return [look_up(rows, endless, SESSION, [spread_by], how) for how in ("left_anti", "left_semi")]
+
+    short_lists, long_lists = split(stored.listed, "event_dt")
+    few_events, many_events = split(events, "epoch_s")
+    parts = [many_events, long_lists.select(*SESSION, F.inline(items_of(long_lists)))]
+    if stored.overflow is not None:
+        parts.append(stored.overflow)
+    overflow = look_up(union_all(parts).select(*EVENT_COLUMNS), endless, SESSION, spread_by=["epoch_s"])
+    return extend_timed(short_lists, few_events), overflow
+
+
+def _endless_sessions(stored: StoredSessions, events: DataFrame) -> DataFrame:
+    """The ids and ``status`` of the sessions that are in the overflow, or that new events may make too long."""
+    most_items = F.zeroifnull(F.octet_length("events")) / ITEM_OVERHEAD
+    parts = [
+        events.select(*SESSION, F.lit(1).alias("new"), F.lit(False).alias("overflowed")),
+        stored.listed.select(*SESSION, most_items.alias("old")),
+    ]
+    if stored.overflow is not None:
+        parts.append(stored.overflow.select(*SESSION, F.lit(1).alias("old"), F.lit(True).alias("overflowed")))
+    new, old = F.count("new"), F.sum("old")
+    outgrown = (new > 0) & (new + F.zeroifnull(old) > MAX_LIST_EVENTS.of(events.sparkSession))
+    status = F.when(new == 0, "kept").when(old.isNull(), "inserted").otherwise("updated")
+    return (
+        union_all(parts)
+        .groupBy(*SESSION)
+        .agg(status.alias("status"), (outgrown | F.bool_or("overflowed")).alias("is_endless"))
+        .where("is_endless")
+        .drop("is_endless")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, step_list
 from funnelmill.functions.times import DateRange
+from funnelmill.operators.event_depths import timed_rule_events
 from funnelmill.operators.funnels import count_funnel
 from funnelmill.operators.parsing import rejected
 from funnelmill.operators.requests import (
@@ -96,5 +97,5 @@ def report_sequence_requests(root: DataRoot, requests: DataFrame, rollups: DataF
 
 def report_timed_requests(root: DataRoot, requests: DataFrame, rollups: DataFrame | None = None) -> Report:
     """Write a CSV for each valid request and quarantine the others. ``rollups`` defaults to all timed runs."""
-    rollups = root.timed.read_all() if rollups is None else rollups
+    rollups = root.timed.read_all(timed_rule_events) if rollups is None else rollups
     return _report_requests(root, "timed_requests", answer_timed_requests, requests, rollups)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.operators.parsing import events_of_fact, unusable_fact_rows
 from funnelmill.operators.rollup_upkeep import beyond_repair, exchange_ids, repair_legacy
-from funnelmill.operators.rollups import extend_timed
+from funnelmill.operators.stored import StoredSessions, extend_stored
 from funnelmill.plans.loads import screened_events
 from funnelmill.schema import ROLLUP_COLUMNS
 from funnelmill.sources.dated import no_rows
@@ -25,11 +25,14 @@ def upsert_timed_rollup(root: DataRoot, lines: DataFrame, run_id: int, stored: D
     """
     if root.timed.has(run_id):
         return
-    if stored is None:
-        base = root.timed.latest(before=run_id)
-        stored = no_rows(root.spark, root.timed.schema) if base is None else root.timed.read(base)
+    if stored is not None:
+        base = StoredSessions(stored)
+    elif (earlier := root.timed.latest(before=run_id)) is not None:
+        base = root.timed.sessions(earlier)
+    else:
+        base = StoredSessions(no_rows(root.spark, root.timed.schema))
     with screened_events(lines, root.quarantine("rollup_timed"), run_id) as events:
-        root.timed.write(run_id, extend_timed(stored, events))
+        root.timed.write(run_id, *extend_stored(base, events))
 
 
 def backfill_typed_rollup(root: DataRoot, fact: DataFrame | None = None, run_id: int | None = None) -> int:

@@ -18,7 +18,7 @@ from funnelmill.scaling.hot_keys import in_oversized_group
 from funnelmill.scaling.lookups import look_up
 from funnelmill.schema import EVENT_COLUMNS, EVENT_SCHEMA, SESSION, TEXT_ROLLUP_SCHEMA
 from funnelmill.settings import MAX_LIST_EVENTS
-from funnelmill.sources.dated import DATE_FOLDER, as_struct, date_writer, no_rows, read_by_date
+from funnelmill.sources.dated import DATE_FOLDER, as_struct, date_writer, no_rows
 from funnelmill.sources.files import Location, TemporaryFolder
 from funnelmill.sources.runs import RUN_FOLDER, Runs, run_id_of
 from funnelmill.sources.scratch import materialize
@@ -43,23 +43,21 @@ class RollupRuns(Runs):
     def write_events(self, run_id: int, events: DataFrame) -> None:
         """Roll events up and store them as a new run."""
         too_long = in_oversized_group(events, SESSION, MAX_LIST_EVENTS)
-        with self.writing(run_id) as run:
-            if too_long is not None:
-                _write_overflow(events.where(too_long), run)
-                events = events.where(~too_long)
-            self._write_sessions(self.roll_up(events), run)
+        if too_long is None:
+            self.write(run_id, self.roll_up(events))
+        else:
+            self.write(run_id, self.roll_up(events.where(~too_long)), events.where(too_long).select(*EVENT_COLUMNS))
 
-    def write(self, run_id: int, rollup: DataFrame) -> None:
-        """Store sessions as a new run."""
+    def write(self, run_id: int, rollup: DataFrame, overflow: DataFrame | None = None) -> None:
+        """Store sessions as a new run, with the ``overflow`` events of any that are too long for a list."""
         with self.writing(run_id) as run:
-            self._write_sessions(rollup, run)
-
-    def _write_sessions(self, rollup: DataFrame, run: Location) -> None:
-        """This must come last, since Spark marks the folder complete when it commits."""
-        date_writer(rollup, self.order).parquet(run.path, mode="append")
-        if not run.children(DATE_FOLDER):
-            # A run without sessions keeps its columns in an empty file.
-            rollup.limit(0).write.parquet(run.path, mode="append")
+            if overflow is not None:
+                _write_overflow(overflow, run)
+            # The sessions come last, since Spark marks the folder complete when it commits them.
+            date_writer(rollup, self.order).parquet(run.path, mode="append")
+            if not run.children(DATE_FOLDER):
+                # A run without sessions keeps its columns in an empty file.
+                rollup.limit(0).write.parquet(run.path, mode="append")
 
     def write_runs(self, rollups: DataFrame) -> None:
         """Store sessions with a ``run_id`` column as several new runs, in one job."""
@@ -84,30 +82,41 @@ class RollupRuns(Runs):
     def read(self, run_id: int | None = None, dates: DateRange | None = None) -> DataFrame:
         """One run with one row per session, by default the latest."""
         stored = self.sessions(run_id, dates)
-        return stored.listed if stored.overflow is None else union_all([stored.listed, self.roll_up(stored.overflow)])
+        if stored.overflow is None:
+            return stored.listed
+        return union_all([stored.listed, self._as_lists(stored.overflow)])
 
-    def read_all(self) -> DataFrame:
-        """All complete runs with their ``run_id``. A session is there once for each run that holds it."""
+    def read_all(self, condense: Callable[[DataFrame], DataFrame] = lambda events: events) -> DataFrame:
+        """All complete runs with their ``run_id``. A session is there once for each run that holds it.
+
+        ``condense`` may cut the events of overflowed sessions down to those that the caller's rule can see.
+        """
         runs = [self.location(run_id) for run_id in self.run_ids()]
         filled = [run for run in runs if run.children(DATE_FOLDER)]
         parts = [_merged(self.folder, filled, f"run_id bigint, {self.schema}")]
         for run in runs:
             if (overflow := _read_overflow(run)) is not None:
-                parts.append(self.roll_up(overflow).withColumn("run_id", F.lit(run_id_of(run))))
+                parts.append(self._as_lists(condense(overflow)).withColumn("run_id", F.lit(run_id_of(run))))
         return union_all(parts)
 
+    def _as_lists(self, overflow: DataFrame) -> DataFrame:
+        """Roll overflowed sessions up after all. An added column is the same for all events of a session."""
+        added = [column for column in overflow.columns if column not in (*EVENT_COLUMNS, "event_dt")]
+        sessions = self.roll_up(overflow)
+        return sessions.join(overflow.select(*SESSION, *added).distinct(), list(SESSION), "left") if added else sessions
+
 
 def _write_overflow(events: DataFrame, run: Location) -> None:
     """File events under the date of their session, dealt out evenly so that many tasks can read one session."""
     starts = materialize(events.groupBy(*SESSION).agg(day_of(F.min("epoch_s")).alias("event_dt")))
-    dated = look_up(events.select(*EVENT_COLUMNS), starts, SESSION, spread_by=["epoch_s"])
+    dated = look_up(events, starts, SESSION, spread_by=["epoch_s"])
     dated.repartition(shuffle_partitions(events)).write.partitionBy("event_dt").parquet((run / _OVERFLOW).path)
 
 
 def _read_overflow(run: Location, dates: DateRange | None = None) -> DataFrame | None:
     if not (run / _OVERFLOW).exists():
         return None
-    events = read_by_date(run / _OVERFLOW, f"{EVENT_SCHEMA}, event_dt date")
+    events = _merged(run / _OVERFLOW, [run / _OVERFLOW], f"{EVENT_SCHEMA}, event_dt date")
     return events.where(dates.covers(F.col("event_dt"))) if dates else events
 
 

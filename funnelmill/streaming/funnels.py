@@ -15,13 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, pieces_of, step_list
 from funnelmill.functions.times import day_of
-from funnelmill.operators.funnels import (
+from funnelmill.operators.event_depths import (
     may_take_a_step,
     sequence_depths_of_events,
-    step_names,
     timed_depths_of_events,
     token_joints,
 )
+from funnelmill.operators.funnels import step_names
 from funnelmill.operators.parsing import events_of_lines
 from funnelmill.schema import EVENT_COLUMNS, EVENT_SCHEMA, SESSION
 from funnelmill.sources.runs import Runs

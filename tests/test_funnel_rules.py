@@ -12,14 +12,8 @@ from funnelmill.functions.event_lists import decode_timed
 from funnelmill.functions.sql import register_sql_functions
 from funnelmill.functions.steps import sequence_depth, sequence_depth_by_row, split_steps, step_list, step_pieces
 from funnelmill.functions.times import DateRange
-from funnelmill.operators.funnels import (
-    sequence_depths,
-    sequence_depths_of_events,
-    sequence_funnel,
-    timed_depths,
-    timed_depths_of_events,
-    timed_funnel,
-)
+from funnelmill.operators.event_depths import sequence_depths_of_events, timed_depths_of_events
+from funnelmill.operators.funnels import sequence_depths, sequence_funnel, timed_depths, timed_funnel
 from funnelmill.operators.rollups import explode_events, plain_rollup, timed_rollup, typed_rollup
 from funnelmill.queries import funnels
 from funnelmill.queries.shop import PURCHASE_STEPS, latest_timed, stored_events

@@ -14,7 +14,12 @@ from funnelmill.plans import fact_upkeep
 from funnelmill.plans.fact_upkeep import RowCountError, compact_fact, merge_into_fact
 from funnelmill.plans.full_run import STAGES, FullRun, ReconciliationError
 from funnelmill.plans.loads import BadLineError, load_fact, load_plain_rollup, load_timed_rollup
-from funnelmill.plans.reports import report_sequence_funnel, report_sequence_requests, report_timed_funnel
+from funnelmill.plans.reports import (
+    report_sequence_funnel,
+    report_sequence_requests,
+    report_timed_funnel,
+    report_timed_requests,
+)
 from funnelmill.plans.rollup_upkeep import import_legacy_runs, restore_runs, upsert_timed_rollup
 from funnelmill.queries import upkeep, upkeep_sql
 from funnelmill.queries.shop import SCHEMAS, table
@@ -186,6 +191,17 @@ def test_each_request_gets_a_csv_line_or_a_reason(spark, site):
     assert rows_of(skipped) == [(3, "no_steps"), (4, "bad_start_date")]
 
 
+@pytest.mark.parametrize(
+    ("load", "report"), [(load_plain_rollup, report_sequence_requests), (load_timed_rollup, report_timed_requests)]
+)
+def test_requests_count_a_session_that_is_stored_by_event(spark, site, load, report):
+    write_log(site.folder, "logs/monitor.log", [log_line(time="2024-03-02 00:00:30", token="a:a:a")] * 30)
+    with overridden(spark, {MAX_LIST_EVENTS.key: 20}):
+        load(site, "logs/*")
+    request = frame(spark, [(1, "2024-03-01", "2024-03-01", "a:a:a,b:b:b")], SCHEMAS["funnel_requests"])
+    assert csv_text(report(site, request).folder / "request_id=1") == "2,1,1\n"
+
+
 def test_a_stopped_merge_can_be_run_again_and_only_adds_files(site, monkeypatch):
     load_fact(site, "logs/1.log.gz")
     stored = data_files(site.fact)
@@ -255,6 +271,19 @@ def test_an_upsert_moves_a_session_to_its_new_date_once(site):
     ]
 
 
+def test_a_session_that_outgrows_its_list_over_several_upserts_moves_to_the_overflow(spark, root):
+    deliveries = [MARCH_2 * 6, MARCH_1 * 6, [log_line("w")]]
+    for run_id, lines in enumerate(deliveries, 1):
+        write_log(root.folder, f"logs/{run_id}.log", lines)
+        with overridden(spark, {MAX_LIST_EVENTS.key: 10}):
+            upsert_timed_rollup(root, read_log_lines(root.folder, f"logs/{run_id}.log"), run_id)
+    assert root.timed.sessions(1).overflow is None
+    assert root.timed.sessions(3).overflow.count() == 12
+    statuses = root.timed.read_all().where("user_id = 'u'").select("run_id", "status")
+    assert rows_of(statuses) == [(1, "inserted"), (2, "updated"), (3, "kept")]
+    assert rows_of(root.timed.read(3).drop("status")) == rows_of(root.timed.read(load_timed_rollup(root, "logs/*")))
+
+
 def test_a_run_is_stored_without_the_added_columns_that_it_does_not_use(spark, root, odd_dir):
     restore_runs(root.plain, table(spark, odd_dir, "rollup_plain"))
     assert ["platform" in root.plain.read(run_id).columns for run_id in root.plain.run_ids()] == [False, False, True]
