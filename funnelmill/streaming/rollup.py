@@ -1,24 +1,41 @@
 """A session rollup that is kept current from the stream, however late an event is.
 
-Each batch writes a typed run with only the dates that it changed, and a list that says which run holds
-each date now. Readers follow the list of the latest complete run, so they never see half a batch.
+Each batch writes a typed run with only the dates that it changed, and a manifest that says which run holds
+each date now. Readers follow the manifest of the latest complete run, so they never see half a batch.
+
+A session that never ends must not be carried from batch to batch in an ever longer row. Once its list
+is over the limit, its events are appended to the run's overflow instead, and only ``read`` adds them back.
 """
 
 import json
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.operators.parsing import events_of_lines
-from funnelmill.operators.rollups import merge_typed, typed_rollup
-from funnelmill.schema import EVENT_COLUMNS, ROLLUP_COLUMNS, SESSION, TYPED_ROLLUP_SCHEMA
+from funnelmill.operators.rollups import items_of, merge_typed, typed_rollup
+from funnelmill.scaling.frames import shuffle_partitions
+from funnelmill.scaling.hot_keys import in_oversized_group
+from funnelmill.schema import EVENT_COLUMNS, EVENT_SCHEMA, ROLLUP_COLUMNS, SESSION, TYPED_ROLLUP_SCHEMA
+from funnelmill.settings import MAX_LIST_EVENTS
 from funnelmill.sources.dated import DATE_FOLDER, date_writer, no_rows
 from funnelmill.sources.files import Location, TemporaryFolder, move_all
 from funnelmill.sources.runs import Runs
 from funnelmill.sources.scratch import materialize
 from funnelmill.streaming.landing import StreamFolder
 
-_DATE_LIST = "_dates.json"
+_MANIFEST = "_manifest.json"
+_OVERFLOW = "overflow"
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """The run that holds each date folder, and the runs that have overflow events."""
+
+    run_by_date: dict[str, int] = field(default_factory=dict)
+    overflow_runs: list[int] = field(default_factory=list)
 
 
 class LiveRollup:
@@ -26,49 +43,69 @@ class LiveRollup:
 
     def __init__(self, target: StreamFolder):
         self._runs = Runs(target.table)
+        self._spark = target.folder.spark
 
     def read(self) -> DataFrame:
-        """The typed rollup as of the last complete batch."""
-        return self._read(self._run_by_date())
+        """The typed rollup as of the last complete batch, with one row per session."""
+        manifest = self._manifest()
+        listed = self._listed(manifest.run_by_date)
+        if not manifest.overflow_runs:
+            return listed
+        paths = [(self._runs.location(run_id) / _OVERFLOW).path for run_id in manifest.overflow_runs]
+        return merge_typed(listed, typed_rollup(self._spark.read.schema(EVENT_SCHEMA).parquet(*paths)))
 
     def superseded(self) -> list[Location]:
         """The date folders that later batches have replaced, for a retention job to clear."""
-        current = self._run_by_date()
+        run_ids = self._runs.run_ids()
+        current = self._manifest().run_by_date
         return [
             day
-            for run_id in self._runs.run_ids()
+            for run_id in run_ids
             for day in self._runs.location(run_id).children(DATE_FOLDER)
-            if run_id <= max(current.values()) and current.get(day.name) != run_id
+            if current.get(day.name) != run_id
         ]
 
     def upsert(self, events: DataFrame, batch_id: int) -> None:
         """Merge a batch of events into their sessions, unless that batch has been applied already."""
         if self._runs.has(batch_id):
             return
-        current = self._run_by_date()
-        with TemporaryFolder(self._runs.folder) as staging:
-            arrived = materialize(typed_rollup(events), staging)
-            continued = self._read(current).join(arrived, list(SESSION), "left_semi")
+        before = self._manifest()
+        too_many = in_oversized_group(events, SESSION, MAX_LIST_EVENTS)
+        too_long = F.size("events") > MAX_LIST_EVENTS.of(self._spark)
+        with TemporaryFolder(self._runs.folder) as staging, self._runs.writing(batch_id) as run:
+            arrived = materialize(typed_rollup(events if too_many is None else events.where(~too_many)), staging)
+            continued = self._listed(before.run_by_date).join(arrived, list(SESSION), "left_semi")
             days = continued.select("event_dt").union(arrived.select("event_dt")).distinct()
             changed = {f"{DATE_FOLDER}{day}" for (day,) in days.collect()}
-            stored = self._read({day: run_id for day, run_id in current.items() if day in changed})
-            with self._runs.writing(batch_id) as run:
-                date_writer(merge_typed(stored, arrived)).parquet((staging / "run").path)
-                written = (staging / "run").children(DATE_FOLDER)
-                move_all((day, run / day.name) for day in written)
-                kept = {day: run_id for day, run_id in current.items() if day not in changed}
-                (run / _DATE_LIST).write_text(json.dumps(kept | {day.name: batch_id for day in written}))
-
-    def _run_by_date(self) -> dict[str, int]:
+            stored = self._listed({day: run_id for day, run_id in before.run_by_date.items() if day in changed})
+
+            overflow_runs = before.overflow_runs
+            if too_many is not None or stored.where(too_long).count():
+                overflow = stored.where(too_long).select(*SESSION, F.inline(items_of(stored)))
+                if too_many is not None:
+                    overflow = overflow.unionByName(events.where(too_many))
+                overflow.repartition(shuffle_partitions(overflow)).write.parquet((run / _OVERFLOW).path)
+                overflow_runs = [*overflow_runs, batch_id]
+
+            # The dates are staged, since Spark would mark the run complete before it has its manifest.
+            date_writer(merge_typed(stored.where(~too_long), arrived)).parquet((staging / "dates").path)
+            written = (staging / "dates").children(DATE_FOLDER)
+            move_all((day, run / day.name) for day in written)
+            kept = {day: run_id for day, run_id in before.run_by_date.items() if day not in changed}
+            after = _Manifest(kept | {day.name: batch_id for day in written}, overflow_runs)
+            (run / _MANIFEST).write_text(json.dumps(asdict(after)))
+
+    def _manifest(self) -> _Manifest:
         latest = self._runs.latest()
-        return {} if latest is None else json.loads((self._runs.location(latest) / _DATE_LIST).read_text())
+        if latest is None:
+            return _Manifest()
+        return _Manifest(**json.loads((self._runs.location(latest) / _MANIFEST).read_text()))
 
-    def _read(self, run_by_date: dict[str, int]) -> DataFrame:
-        folder = self._runs.folder
+    def _listed(self, run_by_date: dict[str, int]) -> DataFrame:
         if not run_by_date:
-            return no_rows(folder.spark, TYPED_ROLLUP_SCHEMA)
+            return no_rows(self._spark, TYPED_ROLLUP_SCHEMA)
         paths = [(self._runs.location(run_id) / day).path for day, run_id in run_by_date.items()]
-        reader = folder.spark.read.schema(TYPED_ROLLUP_SCHEMA).option("basePath", folder.path)
+        reader = self._spark.read.schema(TYPED_ROLLUP_SCHEMA).option("basePath", self._runs.folder.path)
         return reader.parquet(*paths).select(*ROLLUP_COLUMNS)
 
 

@@ -4,12 +4,14 @@ from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from funnelmill import cli
 from funnelmill.functions.times import midnight
 from funnelmill.operators.rollups import as_timed
 from funnelmill.schema import LANDED_SCHEMA
+from funnelmill.settings import MAX_LIST_EVENTS, overridden
 from funnelmill.streaming import events, visits
 from funnelmill.streaming.funnels import LiveSequenceFunnel, LiveTimedFunnel
 from funnelmill.streaming.landing import MAX_DELAY, StreamFolder, stream_landed_table
@@ -94,6 +96,23 @@ def test_a_late_line_moves_its_session_to_an_earlier_date(folder):
     assert [day.name for day in rollup.superseded()] == ["event_dt=2024-03-02"]
 
 
+def test_the_row_of_an_endless_session_stays_short_and_nothing_is_lost(spark, folder):
+    feed = Feed(folder, start_session_rollup)
+    with overridden(spark, {MAX_LIST_EVENTS.key: 5}):
+        for seconds in (range(-4, 0), range(4), range(4, 8), range(8, 30)):
+            feed.land(100, *map(line, seconds))
+        feed.repeat_batch(3)
+    stored_lists = [
+        stored
+        for file in Path(feed.target.table.path).glob("*/event_dt=*/*.parquet")
+        for stored in pq.ParquetFile(file).read()["events"]
+    ]
+    assert max(map(len, stored_lists)) == 8
+    assert rows_of(LiveRollup(feed.target).read().select("event_dt", "events.ts")) == [
+        (MARCH_1, tuple(map(at, range(-4, 30))))
+    ]
+
+
 def test_the_timed_funnel_takes_a_pass_back(folder):
     funnel = LiveTimedFunnel("a:a:a,b:b:b")
     feed = Feed(folder, funnel.start)
