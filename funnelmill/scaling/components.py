@@ -11,18 +11,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.scaling.lookups import fits_in_memory, look_up
+from funnelmill.scaling.lookups import fits_in_memory, salted_join
 from funnelmill.sources.scratch import materialize
 
 
-def smallest_connected(edges: DataFrame) -> DataFrame:
+def smallest_connected(edges: DataFrame, may_collect: bool = True) -> DataFrame:
     """(``node``, ``root``) for each node that is connected to a smaller one; ``root`` is the smallest.
 
     ``edges`` has two columns of one type. Their direction, repeats, loops and nulls do not matter.
+    With ``may_collect``, a graph that measures small enough is finished in memory.
     """
     left, right = (F.col(name) for name in edges.columns)
     edges = edges.where(left != right).select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    while not fits_in_memory(edges):
+    while not (may_collect and fits_in_memory(edges)):
         edges = materialize(_small_star(materialize(_large_star(edges))))
         if _only_stars(edges):
             return edges
@@ -30,19 +31,20 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's greater neighbours on its smallest neighbour."""
-    onward = look_up(edges, _lowest(edges).withColumnRenamed("node", "root"), ["root"], spread_by=["node"], how="left")
+    of_root = _lowest(edges).withColumnRenamed("node", "root")
+    onward = salted_join(edges, of_root, ["root"], spread_by=["node"], how="left")
     return onward.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its smaller neighbours on the smallest of them."""
     hung = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    with_lowest = look_up(edges, _lowest(edges), ["node"], spread_by=["root"])
+    with_lowest = salted_join(edges, _lowest(edges), ["node"], spread_by=["root"])
     return with_lowest.select(hung.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

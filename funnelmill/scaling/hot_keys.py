@@ -16,30 +16,24 @@ from funnelmill.settings import MAX_GROUP_ROWS, Limit
 
 # A group at the size limit is expected to have this many rows in the sample.
 _SAMPLED_ROWS = 50
-# A filter lists at most this many groups, the largest ones.
-_MAX_LISTED_GROUPS = 10_000
-# If that leaves out a group of more than this many times the limit, every group counts as oversized.
-_TOLERATED_EXCESS = 10
+# Groups are told apart by a hash with this many values, which bounds the list of oversized ones.
+_SLOTS = 2**20
 
 Route = Callable[[DataFrame], DataFrame]
 
 
 def in_oversized_group(rows: DataFrame, keys: Sequence[str], limit: Limit = MAX_GROUP_ROWS) -> Column | None:
-    """A test on ``keys`` that holds for the groups with more than about ``limit`` rows; None if there are none.
+    """A test on ``keys`` that holds for all groups with more than about ``limit`` rows; None if there are none.
 
-    This runs a job right away to draw the sample.
+    It also holds for the few small groups that share their hash. This runs a job right away to draw the sample.
     """
     most_rows = limit.of(rows.sparkSession)
     one_in = max(1, most_rows // _SAMPLED_ROWS)
     group = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sizes = _sample(rows, one_in).groupBy(F.expr(group)).agg((F.count("*") * one_in).alias("size"))
-    largest = sizes.where(F.col("size") > most_rows).orderBy(F.desc("size")).take(_MAX_LISTED_GROUPS + 1)
-    listed, left_out = largest[:_MAX_LISTED_GROUPS], largest[_MAX_LISTED_GROUPS:]
-    if not listed:
-        return None
-    if left_out and left_out[0]["size"] > _TOLERATED_EXCESS * most_rows:
-        return F.lit(True)
-    return F.expr(f"{group} IN ({', '.join(f'{key_hash}L' for key_hash, _ in listed)})")
+    sizes = _sample(rows, one_in).groupBy(F.expr(group).alias("group")).count()
+    slots = sizes.where(F.col("count") * one_in > most_rows).agg(F.collect_set(F.pmod("group", F.lit(_SLOTS))))
+    listed = sorted(slots.first()[0])
+    return F.expr(f"pmod({group}, {_SLOTS}) IN ({', '.join(map(str, listed))})") if listed else None
 
 
 def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Route, oversized: Route) -> DataFrame:

@@ -21,15 +21,25 @@ def fits_in_memory(*tables: DataFrame) -> bool:
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str | Column], how: str = "inner"
 ) -> DataFrame:
     """Join many rows to a smaller table on keys of which a few may cover most rows.
 
-    The table is broadcast if it measures small enough. Otherwise the busy keys are salted: their rows are
-    spread by a hash of ``spread_by``, columns that vary within a key, and their entries are copied to match.
+    The table is broadcast if it measures small enough. Otherwise this is a ``salted_join``.
     """
     if fits_in_memory(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str | Column], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join in which no task gets all the rows of a busy key.
+
+    Such rows are spread by a hash of ``spread_by``, values that vary within a key, and the table's entries
+    are copied to match. ``rows`` is read once more, to find the busy keys.
+    """
     is_busy = in_oversized_group(rows, keys)
     if is_busy is None:
         return rows.join(table.hint("merge"), list(keys), how)
