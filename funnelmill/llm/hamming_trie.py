@@ -41,7 +41,8 @@ class Tries:
         once the bits on its two paths differ in too many places. It is also pruned if all leaves below it are known
         to be connected, so a crowd of near copies is not compared pair by pair.
         """
-        roots = np.arange(len(self.fingerprints))
+        leaves = np.sort(self.first[self.open == 0])
+        roots = leaves.repeat(np.diff(leaves, append=len(self.fingerprints)))
         component = self._component_of_nodes(roots)
         left = self.child[self.open > 0]
         stack = [(left, left + 1)]

@@ -29,6 +29,8 @@ from funnelmill.scaling.components import smallest_connected
 from funnelmill.scaling.frames import shuffle_partitions, union_all
 from funnelmill.scaling.lookups import salted_join
 
+MAX_CELL_SIZE = 200_000
+
 _BITS = 64
 _SEED = 42
 _SLICE_BYTES = 2**18
@@ -74,7 +76,7 @@ def simhash(text: Column, width: int = 4) -> Column:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, width: int = 4, max_distance: int = 4, max_cell_size: int = 200_000
+    docs: DataFrame, width: int = 4, max_distance: int = 4, max_cell_size: int = MAX_CELL_SIZE
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row.
 
@@ -84,29 +86,47 @@ def near_duplicate_groups(
 
     ``max_cell_size`` bounds the fingerprints in one trie and has no effect on the result.
     """
-    if width < 1 or not 0 <= max_distance < _BITS or max_cell_size < 2:
-        raise ValueError("width must be positive, max_distance from 0 to 63, and max_cell_size at least 2")
-    prints = stored(docs.select("doc_id", simhash(F.col("text"), width).alias("fingerprint")))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    cells = _bounded(_top_cells(distinct, max_distance), max_cell_size)
-    in_order = cells.repartition(shuffle_partitions(docs), "cell").sortWithinPartitions("cell", _unsigned_order())
-    forests = stored(in_order.mapInArrow(partial(_forests, max_distance), "node bigint, root bigint").distinct())
-
-    roots = smallest_connected(forests, may_collect=False).withColumnRenamed("node", "fingerprint")
-    rooted = stored(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
-    names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    prints = _fingerprinted(docs, width)
+    rooted = _components(prints, max_distance, max_cell_size)
+    names = rooted.groupBy("root").agg(F.min("name.doc_id").alias("component_id"))
     named = salted_join(rooted, names, ["root"], ["fingerprint"]).select("fingerprint", "component_id")
-    return salted_join(prints, named, ["fingerprint"], ["doc_id"]).select("doc_id", "fingerprint", "component_id")
+    rows = salted_join(prints, named, ["fingerprint"], ["name", F.spark_partition_id()])
+    return rows.select("name.doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 4, max_distance: int = 4) -> DataFrame:
-    """Of each of the ``near_duplicate_groups``, the document with the smallest id, once and unchanged.
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 4, max_distance: int = 4, max_cell_size: int = MAX_CELL_SIZE
+) -> DataFrame:
+    """Exactly one row, unchanged, of each of the ``near_duplicate_groups``.
 
-    Ids decide: a row without one is left out, and different texts that share a smallest id all stay.
+    That is the one with the smallest id, null last. Among rows with the same id, a hash of the text decides.
     """
-    smallest = near_duplicate_groups(docs, width, max_distance).where("doc_id = component_id").select("doc_id")
-    rows = packed(docs, doc_id=F.col("doc_id"), content=F.xxhash64("text"))
-    return unpacked(rows.join(smallest.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id", "content"]))
+    rooted = _components(_fingerprinted(docs, width), max_distance, max_cell_size)
+    chosen = rooted.groupBy("root").agg(F.min("name").alias("name"))
+    return unpacked(packed(docs, name=_name()).dropDuplicates(["name"]).join(chosen.hint("merge"), "name", "left_semi"))
+
+
+def _name() -> Column:
+    return F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", F.xxhash64("text").alias("content"))
+
+
+def _fingerprinted(docs: DataFrame, width: int) -> DataFrame:
+    if width < 1:
+        raise ValueError("width must be positive")
+    return stored(docs.select(_name().alias("name"), simhash(F.col("text"), width).alias("fingerprint")))
+
+
+def _components(prints: DataFrame, max_distance: int, max_cell_size: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its least ``name`` and the ``root`` that stands for its component."""
+    if not 0 <= max_distance < _BITS or max_cell_size < 2:
+        raise ValueError("max_distance must be from 0 to 63, and max_cell_size at least 2")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("name").alias("name")))
+    cells = _bounded(_top_cells(distinct, max_distance), max_cell_size)
+    in_order = cells.repartition(shuffle_partitions(prints), "cell").sortWithinPartitions("cell", _unsigned_order())
+    forests = stored(in_order.mapInArrow(partial(_forests, max_distance), "node bigint, root bigint").distinct())
+    roots = smallest_connected(forests, may_collect=False).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots.hint("merge"), "fingerprint", "left")
+    return stored(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
 def _unsigned_order() -> Column:
