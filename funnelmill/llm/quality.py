@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.llm.arrays import Words, list_array, sliced, slices
 from funnelmill.llm.quality_signals import FEATURE_SLOTS, LABELLERS, hashed_features, vote_matrix
-from funnelmill.llm.weak_labels import ABSTAIN, LabelModel, sigmoid
+from funnelmill.llm.weak_labels import LabelModel, sigmoid
 
 _SLICE_BYTES = 2**20
 _L2_PENALTY = 0.01
@@ -50,7 +50,7 @@ class QualityModel:
 def fit_quality_model(docs: DataFrame, sample_size: int = 5_000) -> QualityModel:
     """Estimate the labellers from all documents, and train the scorer on at most ``sample_size``, chosen by hash.
 
-    Without any text that a labeller votes on, the scorer gives all texts with words 0.5.
+    Without any words to learn from, the scorer gives all texts with words 0.5.
     """
     texts = docs.select(F.make_valid_utf8("text").alias("text"), F.xxhash64("doc_id", "text").alias("lot"))
     votes = texts.select("text").mapInArrow(_vote_counts, "votes array<tinyint>, documents bigint")
@@ -82,10 +82,10 @@ def _vote_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _examples(labels: LabelModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The posterior label and sparse features of each text that a labeller votes on."""
+    """The posterior label and sparse features of each text that has words."""
     for batch in sliced(batches, "text", _SLICE_BYTES):
-        votes = vote_matrix(batch["text"])
-        texts, slots, values = map(np.concatenate, zip(*hashed_features(Words.of(batch["text"]))))
+        votes, words = vote_matrix(batch["text"]), Words.of(batch["text"])
+        texts, slots, values = map(np.concatenate, zip(*hashed_features(words)))
         cells, cell_of = np.unique(texts * FEATURE_SLOTS + slots, return_inverse=True)
         sizes = np.bincount(cells // FEATURE_SLOTS, minlength=len(batch))
         columns = {
@@ -93,7 +93,7 @@ def _examples(labels: LabelModel, batches: Iterable[pa.RecordBatch]) -> Iterator
             "slots": list_array((cells % FEATURE_SLOTS).astype(np.int32), sizes),
             "values": list_array(np.bincount(cell_of, values).astype(np.float32), sizes),
         }
-        yield pa.record_batch(columns).filter((votes != ABSTAIN).any(axis=1))
+        yield pa.record_batch(columns).filter(words.counts > 0)
 
 
 def _logistic_weights(examples: pa.Table) -> np.ndarray:

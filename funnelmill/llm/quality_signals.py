@@ -32,52 +32,65 @@ _LOOK = np.frombuffer(
 
 
 @dataclass(frozen=True)
-class Labeller:
-    """Votes good up to one value of a measure and bad from another. Between them, and on short texts, it abstains."""
+class Check:
+    """Finds a text good up to one value of a measure and bad from another. It says nothing of short texts."""
 
-    measure: str
     good_up_to: float
     bad_from: float
     min_words: int
 
-    def votes(self, values: np.ndarray, words: np.ndarray) -> np.ndarray:
+    def verdicts(self, values: np.ndarray, words: np.ndarray) -> np.ndarray:
         cases = [words < self.min_words, values <= self.good_up_to, values >= self.bad_from]
-        return np.select(cases, [ABSTAIN, GOOD, BAD], ABSTAIN)
-
-
-LABELLERS = (
-    Labeller("symbol_bytes", 0.02, 0.07, 4),
-    Labeller("words_with_symbols", 0.08, 0.3, 4),
-    Labeller("words_in_capitals", 0.15, 0.5, 4),
-    Labeller("words_that_are_no_stop_words", 0.9, 0.97, 40),
-    Labeller("words_said_twice", 0.08, 0.3, 8),
-    Labeller("repeated_word_pairs", 0.3, 0.6, 16),
-    Labeller("commonest_word", 0.16, 0.28, 24),
-)
+        return np.select(cases, [np.nan, GOOD, BAD], ABSTAIN)
+
+
+CHECKS = {
+    "symbol_bytes": Check(0.02, 0.07, 4),
+    "words_with_symbols": Check(0.08, 0.3, 4),
+    "words_in_capitals": Check(0.15, 0.5, 4),
+    "words_that_are_no_stop_words": Check(0.9, 0.97, 40),
+    "words_said_twice": Check(0.08, 0.3, 8),
+    "repeated_word_pairs": Check(0.3, 0.6, 16),
+    "commonest_word": Check(0.16, 0.28, 24),
+}
+# Each labeller votes the worst verdict of its checks. Their checks overlap, and so do the kinds of junk they miss.
+LABELLERS = {
+    "noise": ("symbol_bytes", "words_said_twice"),
+    "boilerplate": ("words_with_symbols", "repeated_word_pairs"),
+    "vocabulary": ("words_that_are_no_stop_words", "commonest_word"),
+    "fluency": ("words_that_are_no_stop_words", "words_said_twice"),
+    "spam": ("words_in_capitals", "commonest_word"),
+    "typography": ("words_in_capitals", "symbol_bytes"),
+    "repetition": ("repeated_word_pairs",),
+}
 
 
 def vote_matrix(texts: pa.Array) -> np.ndarray:
     """A row for each text with the vote of each of the ``LABELLERS``."""
     words = Words.of(texts)
-    measures = _measures(words)
-    return np.column_stack([labeller.votes(measures[labeller.measure], words.counts) for labeller in LABELLERS])
+    verdicts = {name: CHECKS[name].verdicts(values, words.counts) for name, values in _measures(words).items()}
+    worst = [np.fmin.reduce([verdicts[name] for name in checks]) for checks in LABELLERS.values()]
+    return np.nan_to_num(np.column_stack(worst), nan=ABSTAIN).astype(np.int8)
 
 
 def hashed_features(words: Words) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(text, slot, value) for each family of features. Values in the same slot of a text add up.
 
-    The families are the frequency of each word, the frequency of each pair of neighbouring word shapes, and how
-    repetitive the text is, in tenths.
+    The families are the frequency of each word, the frequency of each pair of neighbouring word shapes, how
+    repetitive the text is, in tenths, and how long, in powers of two.
     """
     spelling, shape = (values[words.codes] for values in _word_hashes(words.distinct))
     is_first = np.diff(words.texts, prepend=-1) != 0
     shape_pairs = scrambled(3 * shape + np.where(is_first, 0, np.roll(shape, 1)) + _is_said_twice(words))
     frequency = (1 / (words.counts + 1))[words.texts]
     tenths = (10 * _repeated_pairs(words) // np.maximum(words.counts, 1)).astype(np.uint64)
+    doublings = np.log2(words.counts + 1).astype(np.uint64)
+    each_text, ones = np.arange(len(tenths)), np.ones(len(tenths))
     families = [
         (words.texts, spelling, frequency),
         (words.texts, shape_pairs, frequency),
-        (np.arange(len(tenths)), scrambled(tenths + 1), np.ones(len(tenths))),
+        (each_text, scrambled(2 * tenths + 1), ones),
+        (each_text, scrambled(2 * doublings), ones),
     ]
     return [(texts, (hashes & (FEATURE_SLOTS - 1)).view(np.int64), values) for texts, hashes, values in families]
 
