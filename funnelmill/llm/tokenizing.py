@@ -1,5 +1,6 @@
 """Turn texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -15,9 +16,12 @@ from tokenizers import Tokenizer
 from funnelmill.llm.arrays import Words, binary_array, offsets_of, ranges, sliced
 
 _SLICE_BYTES = 2**22
-_WORDS_AT_ONCE = 256
 _MAX_REMEMBERED_BYTES = 2**26
 
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_CLOSING_MARKS = ".,;:!?#$%&*"
+_TRIAL_TEXT = "Größe,  déjà\nvu!? It's (4.2) ÑANDÚ."
+
 
 @dataclass(frozen=True)
 class Tokenized:
@@ -31,35 +35,47 @@ class Tokenized:
 class _TextEncoder:
     """Encodes each text as a whole."""
 
-    def __init__(self, definition: str, id_type: str):
-        self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer, id_type: str):
+        self._tokenizer, self._id_type = tokenizer, id_type
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(lists), self._id_type), np.array([len(ids) for ids in lists])
+        lists = [self.ids_of(text) for text in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(lists), self._id_type), np.fromiter(map(len, lists), np.int64)
+
+    def ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class _WordEncoder(_TextEncoder):
-    """Encodes each distinct word once and remembers its ids, in a memory of bounded size."""
+    """Encodes each distinct word once and remembers its ids, in a memory of bounded size.
+
+    A tokenizer spends most of its time on normalising and splitting. A run of Latin letters needs no splitting and can
+    be normalised letter by letter, so it goes straight to the tokenizer's model.
+    """
 
-    def __init__(self, definition: str, id_type: str):
-        super().__init__(definition, id_type)
+    def __init__(self, tokenizer: Tokenizer, id_type: str):
+        super().__init__(tokenizer, id_type)
+        self._for_model = [self._prepared(chr(code)) if chr(code) in _LATIN_LETTERS else None for code in range(0x100)]
         self._forget()
 
+    def _prepared(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(letter))
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
-        self._ids, self._sizes = np.empty(0, self._id_type), np.empty(0, np.int32)
+        self._ids, self._offsets = np.empty(0, self._id_type), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+        if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
         words = Words.of(texts)
         places = self._remember(words.distinct.cast(pa.string()))
-        starts, sizes = offsets_of(self._sizes)[places][words.codes], self._sizes[places][words.codes]
-        return self._ids[ranges(starts, sizes)], words.total(sizes)
+        return _spelled_out(words, self._ids, self._offsets[places], self._offsets[places + 1])
 
     def _remember(self, distinct: pa.Array) -> np.ndarray:
         """Encode the words that are new, and tell where each word is remembered."""
@@ -68,33 +84,50 @@ class _WordEncoder(_TextEncoder):
         places[among_distinct.drop_null().to_numpy()] = np.flatnonzero(among_distinct.is_valid())
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        ids, sizes = [self._ids], [self._sizes]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, self._id_type))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)))
+        ids, sizes = self._encode_words(new)
         self._words = pa.concat_arrays([self._words, new])
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes, dtype=np.int32)
+        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + sizes.cumsum())
         return places
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        letters, marks = pc.ascii_rtrim(words, _CLOSING_MARKS), pc.utf8_ltrim(words, _LATIN_LETTERS)
+        falls_in_two = pc.equal(pc.binary_join_element_wise(letters, marks, ""), words)
+        parts = Words.of(pc.if_else(falls_in_two, pc.binary_join_element_wise(letters, marks, " "), words))
+        is_latin = pc.equal(pc.utf8_ltrim(parts.distinct, _LATIN_LETTERS), "")
+        split, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for part, latin in zip(np.asarray(parts.distinct).tolist(), np.asarray(is_latin).tolist()):
+            ids += [token.id for token in split(part.translate(self._for_model))] if latin else self.ids_of(part)
+            offsets.append(len(ids))
+        offsets = np.array(offsets)
+        return _spelled_out(parts, np.array(ids, self._id_type), offsets[:-1], offsets[1:])
+
+
+def _spelled_out(words: Words, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end and how many each has, given the stretch of ``ids`` for each distinct word."""
+    sizes = (ends - starts)[words.codes]
+    return ids[ranges(starts[words.codes], sizes)], words.total(sizes)
+
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool = False) -> Tokenized:
     """Encode every whole text, without special tokens, and append ``end_id``. A null text counts as empty.
 
-    The file is read here and sent to the executors. ``by_word`` is many times faster, and gives the same ids if the
-    tokenizer drops white space and no token spans it.
+    The file is read here and sent to the executors. ``by_word`` is many times faster. It gives the same ids if the
+    tokenizer drops white space and parts letters from punctuation, and is refused if a trial shows otherwise.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    vocabulary_size = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
+    tokenizer, encoder_type = Tokenizer.from_str(definition), _WordEncoder if by_word else _TextEncoder
+    vocabulary_size = max(end_id, *tokenizer.get_vocab().values()) + 1
     id_type = "<u2" if vocabulary_size <= 2**16 else "<u4"
+    trial = encoder_type(tokenizer, id_type)
+    if trial.encode(pa.array([_TRIAL_TEXT]))[0].tolist() != trial.ids_of(_TRIAL_TEXT):
+        raise ValueError(f"{tokenizer_file} cannot encode word by word")
     # A Python worker keeps a broadcast value from task to task, and with it the encoder and the words it has met.
     per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = per_worker.value
         if "encoder" not in kept:
-            kept["encoder"] = (_WordEncoder if by_word else _TextEncoder)(kept["definition"], id_type)
+            kept["encoder"] = encoder_type(Tokenizer.from_str(kept["definition"]), id_type)
         for batch in sliced(batches, "text", _SLICE_BYTES):
             ids, sizes = kept["encoder"].encode(batch["text"])
             ended = binary_array(np.insert(ids, sizes.cumsum(), end_id), sizes + 1)
