@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.operators.conversion import session_channels
 from funnelmill.scaling.linear import solve
+from funnelmill.scaling.lookups import look_up
 from funnelmill.scaling.ordering import in_order
 from funnelmill.schema import SESSION
 from funnelmill.sources.scratch import materialize
@@ -109,7 +110,7 @@ def page_ranks(events: DataFrame, damping: float = 0.85) -> DataFrame:
         .agg(F.sum("entered").alias("moves_in"), F.sum("left").alias("moves_out"))
     )
     links = materialize(
-        arrivals.join(pages.withColumnRenamed("node", "origin"), "origin").select(
+        look_up(arrivals.dropna(), pages.withColumnRenamed("node", "origin"), ["origin"], spread_by=["page"]).select(
             F.col("page").alias("node"),
             F.col("origin").alias("neighbour"),
             (damping * F.col("count") / F.col("moves_out")).alias("weight"),

@@ -5,6 +5,8 @@ ones (monitors, crawlers, shared accounts), and only those take a longer route o
 more than a slice of a group. The sample picks the route and nothing else: both routes are exact.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -12,30 +14,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import HOUR, bucket
-from funnelmill.settings import MAX_GROUP_ROWS, Limit
+from funnelmill.scaling.frames import shuffle_partitions
+from funnelmill.settings import MAX_GROUP_ROWS
 
 # A group at the size limit is expected to have this many rows in the sample.
 _SAMPLED_ROWS = 50
 # Groups are told apart by a hash with this many values, which bounds the list of oversized ones.
 _SLOTS = 2**20
+# Join keys are counted in this many slots for each task, in a sample that is this much denser.
+_SLOTS_PER_TASK = 16
+_JOIN_SAMPLE_DENSITY = 20
+# Fewer sampled rows than this are no sign of a busy key.
+_LEAST_BUSY_ROWS = 8
 
 Route = Callable[[DataFrame], DataFrame]
 
 
-def in_oversized_group(rows: DataFrame, keys: Sequence[str], limit: Limit = MAX_GROUP_ROWS) -> Column | None:
-    """A test on ``keys`` that holds for all groups with more than about ``limit`` rows; None if there are none.
+def in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test on ``keys`` that holds for all groups of over about ``MAX_GROUP_ROWS`` rows; None if there are none.
 
     It also holds for the few small groups that share their hash. This runs a job right away to draw the sample.
     """
-    most_rows = limit.of(rows.sparkSession)
+    most_rows = MAX_GROUP_ROWS.of(rows.sparkSession)
     one_in = max(1, most_rows // _SAMPLED_ROWS)
-    group = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    group = _hash_of(keys)
     sizes = _sample(rows, one_in).groupBy(F.expr(group).alias("group")).count()
     slots = sizes.where(F.col("count") * one_in > most_rows).agg(F.collect_set(F.pmod("group", F.lit(_SLOTS))))
     listed = sorted(slots.first()[0])
     return F.expr(f"pmod({group}, {_SLOTS}) IN ({', '.join(map(str, listed))})") if listed else None
 
 
+def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts to divide the rows of each join key; None if no key needs dividing.
+
+    A key is busy if it has over half of a task's fair share of the rows, and gets parts in proportion to its size.
+    So the parts are bounded by the number of tasks, not of rows. This runs a job right away to draw a sample.
+    """
+    tasks = shuffle_partitions(rows)
+    slot = f"pmod({_hash_of(keys)}, {_SLOTS_PER_TASK * tasks})"
+    one_in = max(1, MAX_GROUP_ROWS.of(rows.sparkSession) // (_SAMPLED_ROWS * _JOIN_SAMPLE_DENSITY))
+    sizes = dict(_sample(rows, one_in).groupBy(F.expr(slot)).count().collect())
+    busy_size = max(sum(sizes.values()) / tasks / 2, _LEAST_BUSY_ROWS)
+    slots_by_parts = defaultdict(list)
+    for number, size in sorted(sizes.items()):
+        if size > busy_size:
+            slots_by_parts[2 ** math.ceil(math.log2(2 * size / busy_size))].append(str(number))
+    cases = " ".join(f"WHEN {slot} IN ({', '.join(slots)}) THEN {parts}" for parts, slots in slots_by_parts.items())
+    return F.expr(f"CASE {cases} ELSE 1 END") if cases else None
+
+
 def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Route, oversized: Route) -> DataFrame:
     """Send each group down one of two routes that give the same columns, and unite the results."""
     is_oversized = in_oversized_group(rows, keys)
@@ -69,6 +96,10 @@ def at_most_copies(rows: DataFrame, copies: int) -> DataFrame:
     return counted_copies(rows, copies).withColumn("_copies", each_copy).drop("_copies")
 
 
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
 def _sample(rows: DataFrame, one_in: int) -> DataFrame:
     """About one row in ``one_in``.
 

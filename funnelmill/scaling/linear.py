@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.scaling.frames import union_all
+from funnelmill.scaling.frames import shuffle_partitions, union_all
+from funnelmill.scaling.hot_keys import salt_counts
 from funnelmill.scaling.lookups import fits_in_memory
 from funnelmill.settings import MAX_LOCAL_BYTES
-from funnelmill.sources.files import TemporaryFolder
-from funnelmill.sources.scratch import materialize, work_folder
+from funnelmill.sources.scratch import materialize
 
 _TOLERANCE = 1e-13
 _STEPS_PER_CYCLE = 8
@@ -108,34 +108,48 @@ def _by_cycles(times_links: Callable[[np.ndarray], np.ndarray], constants: np.nd
     raise _not_converged()
 
 
-def _solve_with_joins(links: DataFrame, constants: DataFrame) -> DataFrame:
-    """Each step is a join and a sum. Its result is stored, so that no plan grows and a lost executor costs little."""
-    scratch = work_folder(links.sparkSession)
-    steps = [f"r{index}" for index in range(_STEPS_PER_CYCLE)]
+def spread_links(links: DataFrame) -> tuple[DataFrame, Column]:
+    """Partition links by ``neighbour`` and a ``salt`` that spreads those of a hub over many tasks.
+
+    Also returns the number of salts, as an expression over ``neighbour``.
+    """
+    salts = salt_counts(links, ["neighbour"])
+    salts = F.lit(1) if salts is None else salts
+    salted = links.withColumn("salt", F.pmod(F.hash("node"), salts))
+    return salted.repartition(shuffle_partitions(links), "neighbour", "salt"), salts
 
-    def times_links(table: DataFrame, vector: Column, name: str) -> DataFrame:
-        reached = links.join(table.select(F.col("node").alias("neighbour"), "system", vector.alias(name)), "neighbour")
-        return reached.select(*_UNKNOWN, (F.col(name) * F.col("weight")).alias(name))
 
-    def summed(*tables: DataFrame) -> DataFrame:
-        rows = union_all(tables)
-        vectors = [name for name in rows.columns if name not in _UNKNOWN]
-        return rows.groupBy(*_UNKNOWN).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in vectors))
+def _solve_with_joins(links: DataFrame, constants: DataFrame) -> DataFrame:
+    """Each step is a join and a sum. The links are shuffled once, and only the end of each cycle is stored."""
+    steps = [f"r{index}" for index in range(_STEPS_PER_CYCLE)]
+    # A link without weight from each node to itself hands its earlier vectors on, so a step reads its input once.
+    nodes = links.select("node").union(constants.select("node")).distinct()
+    spread, salts = spread_links(materialize(union_all([links, nodes.withColumn("neighbour", F.col("node"))])))
+    spread = spread.sortWithinPartitions("neighbour", "salt").persist()
+
+    def with_product(table: DataFrame, vector: str, name: str) -> DataFrame:
+        is_own = F.col("weight").isNull()
+        kept = [F.sum(F.when(is_own, F.col(old)).otherwise(0.0)).alias(old) for old in table.drop(*_UNKNOWN).columns]
+        each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        offered = table.withColumnRenamed("node", "neighbour").withColumn("salt", each_salt)
+        reached = spread.join(offered.hint("merge"), ["neighbour", "salt"])
+        return reached.groupBy(*_UNKNOWN).agg(*kept, F.zeroifnull(F.sum(F.col(vector) * F.col("weight"))).alias(name))
 
     # The state has the solution so far in ``value`` and its residual in ``r0``.
     state = constants.selectExpr(*_UNKNOWN, "0D AS value", "value AS r0")
-    for _ in range(_MAX_CYCLES):
-        with TemporaryFolder(scratch, "cycle") as cycle:
-            tables = [state]
+    try:
+        for _ in range(_MAX_CYCLES):
             for last, name in pairwise(steps):
-                tables.append(materialize(summed(times_links(tables[-1], F.col(last), name)), cycle / name))
-            side_by_side = materialize(summed(*tables), cycle / "all")
-            gram = side_by_side.selectExpr(*(f"sum({min(a, b)} * {max(a, b)})" for a in steps for b in steps)).first()
+                state = with_product(state, last, name)
+            state = materialize(state)
+            products = [f"sum({min(a, b)} * {max(a, b)})" for a in steps for b in steps]
+            squared_norm, *gram = state.selectExpr("sum(value * value)", *products).first()
+            if squared_norm is None or gram[0] <= _TOLERANCE**2 * squared_norm:
+                return state.drop(*steps)
             lengths = _step_lengths(np.reshape(gram, (len(steps), len(steps))))
             jump = sum(F.col(name) * length for name, length in zip(steps, lengths.tolist()))
-            moved = side_by_side.withColumns({"value": F.col("value") + jump, "r0": F.col("r0") - jump})
-            state = materialize(summed(moved.drop(*steps[1:]), times_links(side_by_side, jump, "r0")))
-        residual_norm, norm = state.selectExpr("sqrt(sum(r0 * r0))", "sqrt(sum(value * value))").first()
-        if norm is None or residual_norm <= _TOLERANCE * norm:
-            return state.drop("r0")
-    raise _not_converged()
+            moved = with_product(state.withColumn("jump", jump).drop(*steps[1:]), "jump", "echo")
+            state = moved.selectExpr(*_UNKNOWN, "value + jump AS value", "r0 + echo - jump AS r0")
+        raise _not_converged()
+    finally:
+        spread.unpersist()

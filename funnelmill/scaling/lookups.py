@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from funnelmill.scaling.frames import shuffle_partitions, union_all
-from funnelmill.scaling.hot_keys import in_oversized_group
+from funnelmill.scaling.frames import union_all
+from funnelmill.scaling.hot_keys import salt_counts
 from funnelmill.settings import MAX_LOCAL_BYTES
 
 BYTES_PER_VALUE = 8
@@ -40,10 +40,9 @@ def salted_join(
     Such rows are spread by a hash of ``spread_by``, values that vary within a key, and the table's entries
     are copied to match. ``rows`` is read once more, to find the busy keys.
     """
-    is_busy = in_oversized_group(rows, keys)
-    if is_busy is None:
+    salts = salt_counts(rows, keys)
+    if salts is None:
         return rows.join(table.hint("merge"), list(keys), how)
-    salts = F.when(is_busy, shuffle_partitions(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
