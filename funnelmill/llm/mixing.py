@@ -12,6 +12,8 @@ from funnelmill.llm.frames import packed, unpacked, word_count
 from funnelmill.scaling.lookups import look_up
 from funnelmill.sources.scratch import materialize
 
+_CLOSE_ENOUGH = 0.01
+
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size`` in words (0 for a null text) of every row, counted once and stored."""
@@ -28,8 +30,8 @@ def plan_mixture(
     all words by weight. No target exceeds ``max_rate`` times its source: the excess goes to the others, as far as
     they can take it.
 
-    In a small source, chance can miss the target widely. So each source keeps the one of ``trials`` seeds that
-    comes nearest. With one trial, a document's draw depends on no other document.
+    In a small source, chance can miss the target widely. A source that the first seed leaves more than 1% off
+    therefore tries further ones, ``trials`` in all, and keeps the first that is close enough or else the nearest.
     """
     if total_share < 0 or max_rate <= 0 or trials < 1:
         raise ValueError("total_share must not be negative, and max_rate and trials must be positive")
@@ -43,7 +45,8 @@ def plan_mixture(
     def miss(trial: int) -> Column:
         trial_seed = F.lit(seed * trials + trial).cast("bigint")
         taken = F.sum(_copies(trial_seed) * F.col("size"))
-        return F.struct(F.abs(taken - F.col("target")).alias("words"), trial_seed.alias("seed"))
+        words = F.greatest(F.abs(taken - F.col("target")), _CLOSE_ENOUGH * F.col("target"))
+        return F.struct(words.alias("words"), trial_seed.alias("seed"))
 
     nearest = F.array_min(F.array(*map(miss, range(trials))))["seed"]
     return materialize(with_source_columns(sizes, rates).groupBy(*rates.columns).agg(nearest.alias("seed")))
