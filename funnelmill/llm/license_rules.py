@@ -81,7 +81,7 @@ SENTENCES = {
     "denial": "(?:not|never|no longer) (?:be |been )?(?:licensed|released|distributed|published|available) under",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_condition": "the above copyright notice and this permission notice shall be included in all copies",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",

@@ -17,12 +17,13 @@ from funnelmill.scaling.frames import with_computed
 # The names of a sentence with a legal word that is not a known one, and of one without any.
 UNKNOWN, _PROSE = "unknown", "prose"
 
-# A sentence ends at a stop, at an empty line, or before a line that starts like a notice. Comment marks may frame lines.
+# A sentence ends at a stop, at a line without words, or before a line that starts like a notice.
 _SENTENCE_END = rf"""[.!?]["')]?\s|\n[^\p{{L}}\p{{N}}\n]*+(?:\n|(?={"|".join(OPENING_WORDS)}))"""
 
 
 def _has_legal_word(text: Column) -> Column:
-    return evaluated_once(F.lower(text), lambda lower: F.exists(F.lit(list(LEGAL_WORDS)), lambda word: lower.contains(word)))
+    words = F.lit(list(LEGAL_WORDS))
+    return evaluated_once(F.lower(text), lambda lower: F.exists(words, lambda word: lower.contains(word)))
 
 
 def _normalised(sentence: Column) -> Column:

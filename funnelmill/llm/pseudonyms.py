@@ -43,7 +43,7 @@ def _feistel(secret: str, undo: bool, digits: Column, radices: Column) -> Column
             others = F.filter(state, lambda _, at: at % 2 != number % 2)
             message = F.concat(F.array(number), radix, others).cast("array<string>")
             keyed_hash = F.sha2(F.concat_ws(",", F.lit(secret), message), 256)
-            return evaluated_once(keyed_hash, lambda mask: F.transform(state, lambda digit, at: shifted(mask, digit, at)))
+            return evaluated_once(keyed_hash, lambda mask: F.transform(state, partial(shifted, mask)))
 
         numbers = F.sequence(F.lit(1), F.lit(_FEISTEL_STEPS))
         return F.aggregate(F.reverse(numbers) if undo else numbers, digits.cast("array<int>"), step)
@@ -172,7 +172,7 @@ FORMATS = (
     Format("date", r"\d\d/\d\d/\d{4}", partial(_date, "MM/dd/yyyy")),
 )
 # A value is never part of a longer word or number, but a time of day may follow it.
-_ANY_VALUE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(form.pattern for form in FORMATS)})(?:(?![\p{{L}}\p{{N}}])|(?=T\d\d:))"
+_ANY_VALUE = r"(?<![\p{L}\p{N}])(?:" + "|".join(form.pattern for form in FORMATS) + r")(?:(?![\p{L}\p{N}])|(?=T\d\d:))"
 
 
 def _rewritten(docs: DataFrame, key: str, undo: bool) -> DataFrame:

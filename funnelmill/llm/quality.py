@@ -43,7 +43,8 @@ class QualityModel:
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
         words = Words.of(texts)
-        terms = [np.bincount(text, self.weights[slot] * value, len(texts)) for text, slot, value in hashed_features(words)]
+        families = hashed_features(words)
+        terms = [np.bincount(text, self.weights[slot] * value, len(texts)) for text, slot, value in families]
         return np.where(words.counts > 0, sigmoid(sum(terms)), 0.0)
 
 

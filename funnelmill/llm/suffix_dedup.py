@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.arrays import evaluated_once
 from funnelmill.llm.anchors import OCCURRENCE_SCHEMA, digests, occurrences
-from funnelmill.llm.arrays import bytes_of, ranges, runs, sliced, whole_groups
+from funnelmill.llm.arrays import bytes_of, runs, sliced, whole_groups
 from funnelmill.llm.frames import packed, stored, unpacked
 from funnelmill.llm.suffix_array import suffix_arrays
 from funnelmill.scaling.frames import shuffle_partitions

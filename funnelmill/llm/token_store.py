@@ -51,13 +51,14 @@ def write_tokens(tokenized: Tokenized, store: Location, max_bits: int = 18, bloc
     code = Code(code_lengths(_id_counts(rows, tokenized.id_type, tokenized.vocabulary_size), max_bits), block_tokens)
     # The input partition lets the sort divide a great many copies of one row among its tasks.
     keyed = rows.withColumns({"content": F.xxhash64("ids"), "origin": F.spark_partition_id()})
-    in_order = keyed.orderBy("doc_id", "content", "origin").select(F.spark_partition_id().alias("part"), "doc_id", "ids")
+    part = F.spark_partition_id().alias("part")
+    in_order = keyed.orderBy("doc_id", "content", "origin").select(part, "doc_id", "ids")
     segments = in_order.mapInArrow(partial(_encode, code, tokenized.id_type), _SEGMENT_SCHEMA)
     segments.write.options(**_PARQUET_OPTIONS).parquet((store / "segments").path)
 
     part_sizes = dict(_segments(store).groupBy("part").sum("tokens").collect())
     part_starts = offsets_of([part_sizes.get(part, 0) for part in range(max(part_sizes, default=0))])
-    manifest = {"block_tokens": block_tokens, "part_starts": part_starts.tolist(), "code_lengths": code.lengths.tolist()}
+    manifest = dict(block_tokens=block_tokens, part_starts=part_starts.tolist(), code_lengths=code.lengths.tolist())
     (store / "manifest.json").write_text(json.dumps(manifest))
 
 
@@ -98,7 +99,8 @@ def _encode(code: Code, id_type: str, batches: Iterable[pa.RecordBatch]) -> Iter
         bits, checkpoints = code.encode(ids)
         lists = {"doc_ids": batch["doc_id"], "sizes": np.diff(byte_offsets) // ids.itemsize, "checkpoints": checkpoints}
         lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-        yield pa.record_batch({"part": batch["part"][:1], "offset": [offset], "tokens": [len(ids)], **lists, "bits": [bits]})
+        place = {"part": batch["part"][:1], "offset": [offset], "tokens": [len(ids)]}
+        yield pa.record_batch(place | lists | {"bits": [bits]})
         offset += len(ids)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from funnelmill.llm.arrays import Words, binary_array, offsets_of, ranges, sliced
+from funnelmill.llm.arrays import Words, binary_array, ranges, sliced
 
 _SLICE_BYTES = 2**22
 _MAX_REMEMBERED_BYTES = 2**26
@@ -134,5 +134,6 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool =
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    rows = docs.select(F.col("doc_id").cast("bigint"), text.alias("text")).mapInArrow(encode, "doc_id bigint, ids binary")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
+    rows = texts.mapInArrow(encode, "doc_id bigint, ids binary")
     return Tokenized(rows, id_type, vocabulary_size)

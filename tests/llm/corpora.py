@@ -19,7 +19,7 @@ def prose(seed, words):
     def word():
         if chance.random() < 0.3:
             return chance.choice(["the", "of", "and", "to", "in", "is", "that", "for"])
-        return "".join(chance.choices(["ka", "lo", "mi", "ré", "tu", "sen", "dor", "ph", "ö", "ing"], k=chance.randint(2, 4)))
+        return "".join(chance.choices("ka lo mi ré tu sen dor ph ö ing".split(), k=chance.randint(2, 4)))
 
     return " ".join(word() + chance.choice([""] * 10 + [",", ".", ".\n"]) for _ in range(words))
 

@@ -53,7 +53,8 @@ def test_no_partial_copy_at_the_threshold_is_lost_in_any_size_partition(spark, t
 def test_each_row_is_judged_by_its_own_text(spark):
     item = prose("item", 30)
     texts = [item, "clean", f"{prose(1, 500)} {item}", None, "clean"]
-    docs, items = with_clashing_columns(documents(spark, texts, ids=[1, 1, None, None, 1])), benchmark(spark, [item] * 2)
+    docs = with_clashing_columns(documents(spark, texts, ids=[1, 1, None, None, 1]))
+    items = benchmark(spark, [item] * 2)
     kept = decontaminate(docs, items)
     assert rows_of(kept.select("doc_id", "text")) == [(None, None), (1, "clean"), (1, "clean")]
     assert kept.columns == docs.columns and own_columns_survive(kept)

@@ -25,7 +25,8 @@ def reshared_targets(sizes):
 
 
 def test_every_source_comes_near_its_target_with_whole_copies(spark, corpus):
-    docs = {doc["doc_id"]: (doc["source"], len((doc["text"] or "").encode().split())) for doc in read(corpus, "documents")}
+    docs = read(corpus, "documents")
+    docs = {doc["doc_id"]: (doc["source"], len((doc["text"] or "").encode().split())) for doc in docs}
     sizes, taken = Counter(), Counter()
     for source, size in docs.values():
         sizes[source] += size
@@ -47,14 +48,15 @@ def test_the_extra_copy_has_the_chance_of_the_fraction_and_reruns_agree(spark, e
     weights = frame(spark, [(None, 3.0), ("web", 1.0)], "source string, weight double")
     plan = plan_mixture(document_sizes(docs), weights, total_share=1.0, max_rate=5, trials=1)
     assert rows_of(plan.select("source", "rate")) == [(None, 2.25), ("web", 0.375)]
-    histogram = rows_of(mix(docs, plan).groupBy("source", "doc_id").count().groupBy("source", "count").agg({"*": "count"}))
+    copies = mix(docs, plan).groupBy("source", "doc_id").count()
+    histogram = rows_of(copies.groupBy("source", "count").agg({"*": "count"}))
     assert [row[:2] for row in histogram] == [(None, 2), (None, 3), ("web", 1)]
     assert [row[2] for row in histogram] == pytest.approx([7500, 2500, 7500], abs=250)
     assert rows_of(mix(docs.repartition(3), plan)) == rows_of(mix(docs, plan))
 
 
 def test_sources_without_weight_or_words_get_nothing_and_none_exceeds_its_limit(spark):
-    rows = [(1, "a b", "full"), (1, "a b", "full"), (None, "c", "full"), (2, None, "empty"), (3, "d " * 99, "unweighted")]
+    rows = [(1, "a b", "full"), (1, "a b", "full"), (None, "c", "full"), (2, None, "empty"), (3, "d " * 99, "other")]
     docs = with_clashing_columns(frame(spark, rows, "doc_id bigint, text string, source string"))
     weights = frame(spark, [("full", 1), ("empty", 1), ("absent", 1)], "source string, weight int")
     mixed = mix(docs, plan_mixture(document_sizes(docs), weights, total_share=1.5, max_rate=2))

@@ -39,7 +39,7 @@ def test_the_walk_over_node_pairs_connects_what_all_pairs_connect(max_distance):
 
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(monkeypatch):
     descend, pairs = Tries._descend, []
-    monkeypatch.setattr(Tries, "_descend", lambda tries, one, other: pairs.append(len(one)) or descend(tries, one, other))
+    monkeypatch.setattr(Tries, "_descend", lambda tries, *sides: pairs.append(len(sides[0])) or descend(tries, *sides))
     prints = np.arange(2**16, dtype=np.uint64)
     assert not Tries(prints, np.array([0]), np.array([len(prints)])).components(4).any()
     assert sum(pairs) < 100 * len(prints)

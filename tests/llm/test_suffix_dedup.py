@@ -53,7 +53,7 @@ def test_short_windows_in_divided_arrays_and_odd_rows_match_brute_force(spark, a
     chance = random.Random(length)
     parts = ["a", "é", "b", "ab" * 9, "the same long phrase, again and again"]
     texts = ["".join(chance.choices(parts, [9, 9, 9, 1, 1], k=chance.randrange(60))) for _ in range(40)]
-    texts += [None, "z", "a row that is there twice, to the very last byte", "a row that is there twice, to the very last byte"]
+    texts += [None, "z", *["a row that is there twice, to the very last byte"] * 2]
     ids = [chance.choice([None, 0, number]) for number in range(40)] + [1] * 4
     result = remove_repeats(with_clashing_columns(documents(spark, texts, ids)), length, pieces_per_array)
     expected = [(doc_id, spans, kept) for doc_id, (_, spans, kept) in zip(ids, brute_force(texts, length))]

@@ -1,8 +1,6 @@
-import os
 import random
 import zlib
 from itertools import accumulate, product
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,12 +12,12 @@ from funnelmill.llm import queries
 from funnelmill.llm.huffman import Code, code_lengths
 from funnelmill.llm.token_store import read_tokens, write_tokens
 from funnelmill.llm.tokenizing import tokenize
-from tests.helpers import ordered, rows_of
+from tests.helpers import folder_named_by, ordered, rows_of
 from tests.llm.corpora import documents, prose, read, with_clashing_columns
 
 
 def tokenizer_file(name):
-    return str(Path(os.environ["TOKENIZER_DIR"]) / name)
+    return str(folder_named_by("TOKENIZER_DIR") / name)
 
 
 def encoded(name, texts, end_id):
@@ -30,7 +28,8 @@ def encoded(name, texts, end_id):
 @settings(deadline=None, database=None, max_examples=40)
 @given(st.lists(st.integers(0, 12).map(lambda power: 3**power), min_size=1, max_size=6), st.integers(3, 4))
 def test_no_prefix_code_within_the_limit_is_shorter(counts, max_bits):
-    codes = [each for each in product(range(1, max_bits + 1), repeat=len(counts)) if sum(0.5**bits for bits in each) <= 1]
+    choices = product(range(1, max_bits + 1), repeat=len(counts))
+    codes = [choice for choice in choices if sum(0.5**bits for bits in choice) <= 1]
     lengths = tuple(code_lengths(np.array(counts), max_bits).tolist())
     assert lengths in codes and np.dot(lengths, counts) == np.dot(codes, counts).min()
 
@@ -83,6 +82,7 @@ def test_encoding_word_by_word_changes_no_id_or_is_refused(spark):
     texts = ["".join(random.Random(seed).choices(parts, k=seed % 40)) for seed in range(5000)]
     docs = documents(spark, texts)
     rows = rows_of(tokenize(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, by_word=True).rows)
-    assert [np.frombuffer(ids, "<u2").astype("<u4").tobytes() for _, ids in rows] == encoded("word_bpe_49k.json", texts, 1)
+    widened = [np.frombuffer(ids, "<u2").astype("<u4").tobytes() for _, ids in rows]
+    assert widened == encoded("word_bpe_49k.json", texts, 1)
     with pytest.raises(ValueError):
         tokenize(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1, by_word=True)
