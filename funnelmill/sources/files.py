@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -51,17 +52,31 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._hadoop)
 
-    def matches(self) -> bool:
-        """Whether the path, taken as a glob pattern, matches anything."""
-        return bool(self._system.globStatus(self._hadoop))
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._hadoop)
+
+    def has_bytes(self) -> bool:
+        """Whether this is a file that is not empty."""
+        status = self._system.getFileStatus(self._hadoop)
+        return status.isFile() and status.getLen() > 0
+
+    def matches(self) -> list["Location"]:
+        """The files and folders that the path matches, taken as a glob pattern."""
+        return [Location(self.spark, path) for path in self._paths(self._system.globStatus(self._hadoop))]
 
     def children(self, prefix: str = "") -> list["Location"]:
         """What the folder holds, by name; nothing if it does not exist."""
         if not self.exists():
             return []
-        names = sorted(status.getPath().getName() for status in self._system.listStatus(self._hadoop))
+        names = sorted(path.rpartition("/")[2] for path in self._paths(self._system.listStatus(self._hadoop)))
         return [self / name for name in names if name.startswith(prefix)]
 
+    def _paths(self, statuses) -> list[str]:
+        """The paths of a listing, fetched from the JVM in one piece, since a call for each would take long."""
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = paths and getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return joined.split("\0") if joined else []
+
     def move_to(self, target: "Location") -> None:
         """Rename, but never onto something that exists."""
         if target.exists():
@@ -71,18 +86,19 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_text(self, text: str = "") -> None:
-        stream = self._system.create(self._hadoop, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_joined([], start=text.encode())
+
+    def write_joined(self, files: Iterable["Location"], start: bytes = b"") -> None:
+        """Write a new file with some bytes and then those of other files."""
+        with closing(self._system.create(self._hadoop, False)) as target:
+            target.write(start)
+            for file in files:
+                with closing(file._system.open(file._hadoop)) as source:
+                    source.transferTo(target)
 
     def read_text(self) -> str:
-        stream = self._system.open(self._hadoop)
-        try:
+        with closing(self._system.open(self._hadoop)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def is_complete(self) -> bool:
         """Whether the job that wrote this folder finished."""

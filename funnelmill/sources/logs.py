@@ -1,5 +1,8 @@
 """Log files: UTF-8 text with one event per line, gzip-compressed if the name ends in ``.gz``."""
 
+import gzip
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -7,14 +10,18 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import bucket
-from funnelmill.scaling.frames import shuffle_partitions, use_all_cores
+from funnelmill.scaling.frames import shuffle_partitions, union_all, use_all_cores
 from funnelmill.settings import MAX_GZIP_BYTES, MAX_LOG_LINES
 from funnelmill.sources.dated import no_rows
 from funnelmill.sources.files import Location, TemporaryFolder, move_all
+from funnelmill.sources.scratch import work_folder
 
 Patterns = str | Sequence[str]
 
-_PIECE = "log-piece-"
+# Spark passes over files with such names, even if it is given their full path.
+_HIDDEN_NAME = re.compile(r"^[_.]|\._COPYING_$")
+# Readers drop this character at the start of a file. A first line that starts with it needs one more.
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def pattern_paths(folder: Location, patterns: Patterns | None) -> list[str]:
@@ -27,32 +34,61 @@ def pattern_paths(folder: Location, patterns: Patterns | None) -> list[str]:
 
 def source_file_name(folder: Location) -> Column:
     """The path below ``folder`` of the log file that a row is read from."""
-    url = F.substring_index(F.col("_metadata.file_path"), f"/{_PIECE}", 1)
+    url = F.col("_metadata.file_path")
     path = F.when(url.contains("%"), F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))).otherwise(url)
     prefix = folder.absolute_path.rstrip("/") + "/"
     return F.substr(path, F.instr(path, prefix) + len(prefix))
 
 
 def read_log_lines(folder: Location, patterns: Patterns, must_match: bool = True) -> DataFrame:
-    """``file_name`` and ``line`` of the matching files, and of all files in matching folders.
+    """``file_name`` and ``line`` of the files whose whole path below ``folder`` matches a pattern.
 
-    A pattern that matches nothing is taken for a mistake, unless ``must_match`` is off.
-
-    Spark fills tasks by file size, and a byte of gzip is several times the work of a byte of text, so the two
+    ``*`` stands for any text without a slash, and the plain name of a folder for the files right in it. A pattern
+    that matches no file is taken for a mistake, unless ``must_match`` is off.
+    """
+    by_depth, hidden = defaultdict(list), []
+    for path in pattern_paths(folder, patterns):
+        pattern = Location(folder.spark, path)
+        pattern = pattern / "*" if pattern.is_folder() else pattern
+        matches = pattern.matches()
+        if not all(match.is_folder() for match in matches):
+            by_depth[pattern.absolute_path.count("/")].append(pattern.path)
+            hidden += [match for match in matches if _HIDDEN_NAME.search(match.name) and match.has_bytes()]
+        elif must_match:
+            raise FileNotFoundError(f"no file matches {pattern.path}")
+    scans = []
+    for depth, paths in by_depth.items():
+        # Spark would also read what lies within a matching folder. This filter leaves those files unopened.
+        is_match = F.col("_metadata.file_path").rlike(f"^[^/]*(//[^/]*)?+(/[^/]+){{{depth}}}$")
+        text = folder.spark.read.text(paths, recursiveFileLookup=True)
+        scans.append(_lines(text.where(is_match), source_file_name(folder)))
+    if hidden:
+        scans.append(_lines_of_hidden(hidden, folder))
+    return union_all(scans or [no_rows(folder.spark, "file_name string, line string")])
+
+
+def _lines(text: DataFrame, file_name: Column) -> DataFrame:
+    """Spark fills tasks by file size, and a byte of gzip is several times the work of a byte of text, so the two
     kinds are scanned apart. Only one task can unpack a gzip file; the lines of a large one are handed on to several.
     """
-    paths = [path for path in pattern_paths(folder, patterns) if must_match or Location(folder.spark, path).matches()]
-    if not paths:
-        return no_rows(folder.spark, "file_name string, line string")
-    text = folder.spark.read.text(paths, recursiveFileLookup=True)
     zipped = F.col("_metadata.file_name").endswith(".gz")
-    large = F.col("_metadata.file_size") > MAX_GZIP_BYTES.of(folder.spark)
-    columns = [source_file_name(folder).alias("file_name"), F.col("value").alias("line")]
+    large = F.col("_metadata.file_size") > MAX_GZIP_BYTES.of(text.sparkSession)
+    columns = [file_name.alias("file_name"), F.col("value").alias("line")]
     kinds = (~zipped, zipped & ~large, zipped & large)
     plain, small_gzip, large_gzip = (text.where(kind).select(*columns) for kind in kinds)
     return small_gzip.union(plain).union(large_gzip.hint("rebalance"))
 
 
+def _lines_of_hidden(files: Sequence[Location], folder: Location) -> DataFrame:
+    """Read numbered copies of the files that Spark will not open, under their real names."""
+    copies = work_folder(folder.spark)
+    for number, file in enumerate(files):
+        (copies / f"{number}.{'gz' if file.name.endswith('.gz') else 'log'}").write_joined([file])
+    names = [file.absolute_path.removeprefix(folder.absolute_path).lstrip("/") for file in files]
+    number = F.substring_index("_metadata.file_name", ".", 1).cast("int")
+    return _lines(folder.spark.read.text(copies.path), F.lit(names)[number])
+
+
 def _by_compression(lines: DataFrame) -> dict[str, DataFrame]:
     zipped = F.col("file_name").endswith(".gz")
     return {"gzip": lines.where(zipped), "uncompressed": lines.where(~zipped)}
@@ -67,36 +103,43 @@ def write_log_parts(lines: DataFrame, folder: Location) -> None:
 
     Lines keep their compression, in ``gzip/`` or ``uncompressed/``, but not their file. That saves a shuffle.
     """
+    file_lines, line = MAX_LOG_LINES.of(folder.spark), F.col("line")
+    opens_file = F.monotonically_increasing_id() % 2**33 % file_lines == 0
+    guarded = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
     for compression, chosen in _by_compression(lines).items():
-        writer = _text_writer(use_all_cores(chosen.select("line")), compression)
-        writer.option("maxRecordsPerFile", MAX_LOG_LINES.of(folder.spark)).text((folder / compression).path)
+        writer = _text_writer(use_all_cores(chosen.select("line")).select(guarded.otherwise(line)), compression)
+        writer.option("maxRecordsPerFile", file_lines).text((folder / compression).path)
 
 
 def write_log_files(lines: DataFrame, folder: Location) -> None:
     """Restore archived lines (``file_name``, ``line_no``, ``line``) as the log files they came from.
 
-    A file with too many lines for one task becomes a folder of that name with numbered pieces, which
-    ``read_log_lines`` reports as one file.
+    Several tasks sort and compress the stretches of a long file, whose bytes are then put end to end.
     """
-    pieces = lines.withColumn("piece", bucket(F.col("line_no"), MAX_LOG_LINES.of(folder.spark)))
+    starts_with_mark = F.min_by(F.col("line").startswith(_BYTE_ORDER_MARK), "line_no").alias("marked")
+    marked = {name for name, _ in lines.groupBy("file_name").agg(starts_with_mark).where("marked").collect()}
+    stretch = bucket(F.col("line_no"), MAX_LOG_LINES.of(folder.spark))
     with TemporaryFolder(folder) as staging:
-        for compression, chosen in _by_compression(pieces).items():
-            in_order = chosen.repartition(shuffle_partitions(lines), "file_name", "piece").sortWithinPartitions(
-                "file_name", "line_no"
-            )
-            writer = _text_writer(in_order.select("file_name", "line"), compression)
-            writer.partitionBy("file_name").text((staging / compression).path)
-            written = (staging / compression).children("file_name=")
-            move_all(move for partition in written for move in _named_parts(partition, folder))
-
-
-def _named_parts(partition: Location, folder: Location) -> list[tuple[Location, Location]]:
-    """The files of a ``file_name=`` partition, each with the place below ``folder`` where it belongs."""
+        for compression, chosen in _by_compression(lines).items():
+            in_ranges = chosen.repartitionByRange(shuffle_partitions(lines), "file_name", stretch)
+            in_order = in_ranges.sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+            _text_writer(in_order, compression).partitionBy("file_name").text((staging / compression).path)
+            written = {_file_name(partition): partition for partition in (staging / compression).children("file_name=")}
+            move_all((_one_file(partition, name in marked), folder / name) for name, partition in written.items())
+
+
+def _file_name(partition: Location) -> str:
     file_name = unquote(partition.name.partition("=")[2])
     if {"", ".."} & set(file_name.split("/")):
         raise ValueError(f"not a plain relative path: {file_name!r}")
-    parts = partition.children("part-")
-    if len(parts) == 1:
-        return [(parts[0], folder / file_name)]
-    suffix = ".gz" if file_name.endswith(".gz") else ""
-    return [(part, folder / file_name / f"{_PIECE}{number:05d}{suffix}") for number, part in enumerate(parts)]
+    return file_name
+
+
+def _one_file(partition: Location, needs_mark: bool) -> Location:
+    """The parts of a ``file_name=`` partition as one file. Gzip streams can be joined just as plain ones."""
+    parts = sorted(partition.children("part-"), key=lambda part: int(part.name.split("-")[1]))
+    if len(parts) == 1 and not needs_mark:
+        return parts[0]
+    mark = gzip.compress(_BYTE_ORDER_MARK.encode()) if partition.name.endswith(".gz") else _BYTE_ORDER_MARK.encode()
+    (partition / "joined").write_joined(parts, start=mark if needs_mark else b"")
+    return partition / "joined"

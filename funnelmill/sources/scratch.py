@@ -18,9 +18,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def temporary_work_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder that every executor can reach, for the length of a ``with`` block."""
+    return TemporaryFolder(Location(spark, _shared_folder(spark)), "funnelmill")
+
+
 def work_folder(spark: SparkSession) -> Location:
     """A new, empty folder that every executor can reach. It is removed when the application ends."""
-    return TemporaryFolder(Location(spark, _shared_folder(spark)), "funnelmill").until_exit()
+    return temporary_work_folder(spark).until_exit()
 
 
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
