@@ -2,13 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from funnelmill.sources.changeovers import pending, settle
 from funnelmill.sources.files import Location, TemporaryFolder, move_all
 
 DATE_FOLDER = "event_dt="
+_NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def date_folder() -> Column:
+    """The name of the folder that a row belongs in."""
+    return F.concat(F.lit(DATE_FOLDER), F.coalesce(F.col("event_dt").cast("string"), F.lit(_NULL_DATE)))
+
+
+def rows_per_date(rows: DataFrame, weight: str | None = None) -> dict[str, int]:
+    """The number of rows, or the sum of a column, for each ``date_folder``."""
+    return dict(rows.groupBy(date_folder()).agg(F.sum(weight or F.lit(1))).collect())
 
 
 def as_struct(schema: str | StructType) -> StructType:
@@ -22,24 +36,34 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def date_writer(rows: DataFrame, order: Sequence[str] = (), above: Sequence[str] = ()) -> DataFrameWriter:
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of a few rows that a job has put together, such as one for each date."""
+    columns = to_arrow_schema(as_struct(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
+def date_writer(
+    rows: DataFrame, order: Sequence[str] = (), above: Sequence[str] = (), ranges: Sequence[str | Column] = ()
+) -> DataFrameWriter:
     """A writer that gives each date a few well-sized files, each sorted by ``order``.
 
-    Rebalancing gathers a quiet date in one task and splits a busy one over many. ``above`` names
-    columns that become folders above the dates.
+    A quiet date is gathered in one task and a busy one split over many: by ``ranges`` of some values if they are
+    given, or else anyhow. ``above`` names columns that become folders above the dates.
     """
     folders = [*above, "event_dt"]
-    return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
+    spread = rows.repartitionByRange(*folders, *ranges) if ranges else rows.hint("rebalance", *folders)
+    return spread.sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
 
 
-def write_by_date(rows: DataFrame, table: Location, order: Sequence[str] = ()) -> DataFrame:
+def write_by_date(rows: DataFrame, table: Location, order: Sequence[str] = (), ranges: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as stored."""
-    date_writer(rows, order).parquet(table.path)
+    date_writer(rows, order, ranges=ranges).parquet(table.path)
     return read_by_date(table, rows.schema)
 
 
 def replace_dates(rows: DataFrame, table: Location) -> None:
     """Replace the dates that occur in ``rows``. The files of all other dates stay as they are."""
+    settle(table)
     date_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path)
 
 
@@ -49,15 +73,28 @@ def append_by_date(rows: DataFrame, table: Location) -> None:
     The files are staged in a folder of this call's own, because an append in place would also publish
     whatever a killed earlier job left in the table's ``_temporary`` folder.
     """
+    settle(table)
     with TemporaryFolder(table) as staging:
         date_writer(rows).parquet((staging / "rows").path)
-        days = (staging / "rows").children(DATE_FOLDER)
-        move_all((file, table / day.name / file.name) for day in days for file in day.children("part-"))
+        move_all(file_moves(staging / "rows", table))
+
+
+def file_moves(staged: Location, table: Location) -> list[tuple[Location, Location]]:
+    """Each file of a staged table, with its place in the same date of another."""
+    days = staged.children(DATE_FOLDER)
+    return [(file, table / day.name / file.name) for day in days for file in day.children("part-")]
 
 
 def read_by_date(table: Location, schema: str | StructType) -> DataFrame:
-    """Read a table, with ``event_dt`` taken from its folders. One that was never written is empty."""
+    """Read a table, with ``event_dt`` taken from its folders. One that was never written is empty.
+
+    If a job stopped in the middle of a changeover, the rows are those after it.
+    """
     schema = as_struct(schema)
     if not table.exists():
         return no_rows(table.spark, schema)
-    return table.spark.read.schema(schema).parquet(table.path).select(*schema.names)
+    rows = table.spark.read.schema(schema).parquet(table.path).select(*schema.names)
+    for change in pending(table):
+        outdated = [folder.name for folder in change.outdated()]
+        rows = rows.where(~date_folder().isin(outdated)).union(read_by_date(change.new, schema))
+    return rows

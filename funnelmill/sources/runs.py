@@ -1,6 +1,6 @@
 """Outputs that are kept run by run, in folders named ``run_id=<number>``.
 
-A run is never changed once it is complete, and readers do not see it before.
+Readers do not see a run before it is complete, and only an erasure changes it afterwards.
 """
 
 import time
@@ -65,10 +65,19 @@ class Runs:
         run_id = self.new_run_id(run_id)
         run = self.location(run_id)
         if run.exists():
-            run.move_to(self.folder / f"_unfinished-{run_id}-{uuid4().hex}")
+            self._set_aside(run_id)
         yield run
         run.mark_complete()
 
+    def set_unfinished_aside(self) -> None:
+        """Take the numbers from what stopped attempts have left. No run may be being written."""
+        for run_id in self._started(None):
+            if not self.has(run_id):
+                self._set_aside(run_id)
+
+    def _set_aside(self, run_id: int) -> None:
+        self.location(run_id).move_to(self.folder / f"_unfinished-{run_id}-{uuid4().hex}")
+
     def add(self, rows: DataFrame, run_id: int | None = None) -> None:
         """Store rows as a run of plain Parquet files, unless that run is there from an earlier attempt."""
         if run_id is None or not self.has(run_id):
@@ -88,3 +97,10 @@ class Quarantine(Runs):
     def add(self, rows: DataFrame, run_id: int | None = None) -> None:
         """Every task refuses a few rows, so they are gathered into well-sized files first."""
         super().add(rows.hint("rebalance"), run_id)
+
+    def read_lines(self) -> DataFrame:
+        """All log lines that were set aside, with whatever columns they came with."""
+        spark, paths = self.folder.spark, [self.location(run_id).path for run_id in self.run_ids()]
+        if not paths:
+            return no_rows(spark, "file_name string, line string, reason string")
+        return spark.read.option("mergeSchema", True).parquet(*paths)
