@@ -98,15 +98,19 @@ def step_pieces(steps: Column) -> Column:
     return F.flatten(F.transform(steps, of_step))
 
 
+def match_end(text: Column, start: Column, piece: Column) -> Column:
+    """The position after the leftmost match of one of the ``step_pieces`` from ``start`` on; null if there is none."""
+    literal_end = F.nullifzero(F.position(piece["text"], text, start)) + F.length(piece["text"])
+    consumed = F.regexp_substr(F.substr(text, start), piece["regex"])
+    return F.when(piece["regex"].isNull(), literal_end).otherwise(start + F.length(consumed))
+
+
 def sequence_depth_by_row(text: Column, pieces: Column, step_count: Column) -> Column:
     """Depth under the sequence rule where each row brings its own steps, as ``step_pieces``."""
 
     def find(start: Column, piece: Column) -> Column:
         # The fold holds the position to search on from or, once a piece is missing, minus its step_no.
-        literal_end = F.nullifzero(F.position(piece["text"], text, start)) + F.length(piece["text"])
-        consumed = F.regexp_substr(F.substr(text, start), piece["regex"])
-        end = F.when(piece["regex"].isNull(), literal_end).otherwise(start + F.length(consumed))
-        return F.when(start < 0, start).otherwise(F.coalesce(end, -piece["step_no"]))
+        return F.when(start < 0, start).otherwise(F.coalesce(match_end(text, start, piece), -piece["step_no"]))
 
     depth = F.aggregate(pieces, F.lit(1), find, lambda end: F.when(end < 0, -end - 1).otherwise(step_count))
     return F.when(text.isNull(), 0).otherwise(depth)

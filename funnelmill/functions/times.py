@@ -40,6 +40,19 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(f"^{TIME_SHAPE}"), epoch_seconds(start))
 
 
+def repaired_time(text: Column) -> Column:
+    """A time without leading spaces, with a month and day of two digits, and with a space for a ``T`` after them."""
+    repairs = {
+        "^ +": "",
+        r"^(\d{4})-(\d)-": "$1-0$2-",
+        r"^(\d{4}-\d\d)-(\d)(?!\d)": "$1-0$2",
+        r"^(\d{4}-\d\d-\d\d)T": "$1 ",
+    }
+    for pattern, replacement in repairs.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
 def parse_day(text: Column) -> Column:
     """The date that text spells, or null unless it is real and exactly ``yyyy-MM-dd``."""
     return F.when(text.rlike(rf"^{DAY_SHAPE}\z"), text.try_cast("date"))

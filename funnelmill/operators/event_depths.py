@@ -3,13 +3,15 @@
 import re
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.functions.arrays import evaluated_once, int_array
 from funnelmill.functions.event_lists import encode_plain
+from funnelmill.functions.sequence_parts import depth_of_parts, part_summary
 from funnelmill.functions.steps import (
     DEFAULT_WINDOW_MINUTES,
     Steps,
@@ -17,6 +19,7 @@ from funnelmill.functions.steps import (
     pieces_of,
     sequence_depth,
     step_list,
+    step_pieces,
     timed_depth,
 )
 from funnelmill.scaling.folds import Extreme, Fold, chained, fold_in_order
@@ -46,33 +49,37 @@ def sequence_depths_of_events(
 ) -> DataFrame:
     """Per session (or other ``keys``): its ``depth`` under the sequence rule, and a column for each of ``extremes``.
 
-    Only the tokens that hold a step are collected, and an oversized session is judged hour by hour. The
-    exception is a step that may really run across tokens, such as ``page_cart``, which needs the whole list.
+    An oversized session is judged hour by hour. Only the tokens that hold a step are collected, unless a step may
+    really run across tokens, as ``page_cart`` can.
     """
     steps = step_list(steps)
     pieces = pieces_of(steps)
     item = F.struct("epoch_s", "event")
 
+    def depth(items: Column) -> Column:
+        return sequence_depth(encode_plain(items), steps)
+
     def found_after(items: Column, found_before: int) -> Column:
         return found_before + sequence_depth(encode_plain(items), pieces[found_before:])
 
     if _may_span_tokens(events, steps):
+        sought = step_pieces(F.lit(steps))
         fold = Fold(
-            whole=lambda items: found_after(items, 0),
-            part=encode_plain,
-            combine=lambda texts: sequence_depth(F.array_join(texts, ","), pieces),
+            whole=depth,
+            part=lambda items: evaluated_once(encode_plain(items), lambda tokens: part_summary(tokens, sought)),
+            combine=lambda summaries: depth_of_parts(summaries, sought, F.lit(len(steps))),
+            telling_copies=len(pieces) + len(token_joints(steps)),
         )
     else:
         item = F.when(may_take_a_step(steps), item)
+        depth_by_found = int_array([*(done for done, step in enumerate(steps) for _ in step.split("%")), len(steps)])
         fold = Fold(
-            whole=lambda items: found_after(items, 0),
+            whole=depth,
             part=lambda items: F.array(*(found_after(items, before) for before in range(len(pieces) + 1))),
-            combine=chained,
+            combine=lambda parts: depth_by_found[chained(parts)],
             telling_copies=len(pieces),
         )
-    sessions = fold_in_order(events, keys, item, fold, "_found", **extremes)
-    passed = [F.col("_found") >= needed for needed in accumulate(step.count("%") + 1 for step in steps)]
-    return sessions.withColumn("depth", sum(flag.cast("int") for flag in passed)).drop("_found")
+    return fold_in_order(events, keys, item, fold, "depth", **extremes)
 
 
 def time_columns(step_count: int) -> list[Column]:
@@ -99,9 +106,3 @@ def timed_depths_of_events(
     steps = step_list(steps)
     times = events.groupBy(*keys).agg(*step_time_aggregates(steps), *further)
     return times.withColumn("depth", timed_depth(time_columns(len(steps)), window_minutes))
-
-
-def timed_rule_events(events: DataFrame) -> DataFrame:
-    """Each session's first and last event of every token. They settle its date and its depth in any timed funnel."""
-    ends = events.groupBy(*SESSION, "event").agg(F.array(F.min("epoch_s"), F.max("epoch_s")).alias("ends"))
-    return ends.select(*SESSION, F.explode("ends").alias("epoch_s"), "event")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.functions.times import day_of, epoch_seconds, parse_time, time_text
+from funnelmill.functions.times import day_of, epoch_seconds, parse_time, repaired_time, time_text
 from funnelmill.scaling.frames import with_computed
 from funnelmill.schema import EVENT_COLUMNS, EVENT_IDENTITY, LOG_FIELDS
 
@@ -11,6 +11,7 @@ TOO_FEW_FIELDS = "too_few_fields"
 EMPTY_SESSION_ID = "empty_session_id"
 BAD_TIMESTAMP = "bad_timestamp"
 REASONS = (TOO_FEW_FIELDS, EMPTY_SESSION_ID, BAD_TIMESTAMP)
+REPLAYED = "replayed"
 
 
 def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -54,6 +55,22 @@ def to_fact(events: DataFrame) -> DataFrame:
     return events.select(day_of(F.col("epoch_s")).alias("event_dt"), *EVENT_IDENTITY)
 
 
+def retry_with_repaired_times(refused: DataFrame) -> DataFrame:
+    """Give refused lines a ``status``: 'replayed' if only the format of the time was wrong, else their ``reason``.
+
+    A replayed line also gets the columns of its fact row, with the repaired time. For the others they are null.
+    """
+    fields = parse_lines(refused.withColumnRenamed("reason", "status")).withColumn("reason", F.col("status"))
+    repaired = with_computed(fields, "event_ts", repaired_time(F.col("event_ts")))
+    second = F.when(F.col("reason") == BAD_TIMESTAMP, parse_time(F.col("event_ts")))
+    return repaired.select(
+        *refused.columns,
+        F.when(second.isNotNull(), REPLAYED).otherwise(F.col("reason")).alias("status"),
+        day_of(second).alias("event_dt"),
+        *(F.when(second.isNotNull(), F.col(name)).alias(name) for name in EVENT_IDENTITY),
+    )
+
+
 def _usable_columns() -> Column:
     filled = " AND ".join(f"{column} IS NOT NULL" for column in ("event_dt", *EVENT_IDENTITY))
     return F.expr(f"{filled} AND session_id != ''")

@@ -5,29 +5,38 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.event_lists import ITEM_OVERHEAD
 from funnelmill.functions.steps import Steps, step_list
-from funnelmill.operators.stored import StoredSessions
+from funnelmill.functions.times import DateRange
+from funnelmill.operators.pieces import sequence_depths_of_pieces, timed_depths_of_pieces
 from funnelmill.scaling.frames import union_all
 from funnelmill.schema import SESSION
 
 
-def control_totals(fact: DataFrame, plain: StoredSessions, timed: StoredSessions, steps: Steps) -> DataFrame:
+def control_totals(
+    fact: DataFrame, unloaded: DataFrame, plain: DataFrame, timed: DataFrame, steps: Steps, dates: DateRange
+) -> DataFrame:
     """Per date: its ``fact_rows``, and the counts of the sessions that start on it.
 
     These are ``sessions``, their ``session_events``, those that pass all steps under each rule, and those
-    ``disagreeing`` between the three tables in their date or their events.
+    ``disagreeing`` between the three tables in their date or their events. The rollups must hold the whole sessions
+    that start within ``dates``, so they are also checked against the fact rows that were ``unloaded`` for their date.
 
     Tokens may hold commas, so lists are measured and not split. The two forms of a list differ by a fixed
     number of bytes per event, and the fact rows tell how long each must be.
     """
     passed = F.col("depth") == len(step_list(steps))
     day = F.col("event_dt")
+    # The rows of a session add up to the length of its list with one more comma.
+    logged_bytes, listed_bytes = F.octet_length("event") + 1, F.octet_length("events") + 1
     claims = [
-        fact.select(*SESSION, day.alias("fact_dt"), (F.octet_length("event") + 1).alias("fact_bytes")),
-        plain.sequence_depths(steps).select(*SESSION, day.alias("plain_dt"), passed.alias("sequence_passed")),
-        timed.timed_depths(steps).select(*SESSION, day.alias("timed_dt"), passed.alias("timed_passed")),
-        _list_bytes(plain, "plain_bytes", per_item=0),
-        _list_bytes(timed, "timed_bytes", per_item=ITEM_OVERHEAD),
+        fact.unionByName(unloaded).select(*SESSION, day.alias("fact_dt"), logged_bytes.alias("fact_bytes")),
+        sequence_depths_of_pieces(plain, steps).select(
+            *SESSION, day.alias("plain_dt"), passed.alias("sequence_passed")
+        ),
+        timed_depths_of_pieces(timed, steps).select(*SESSION, day.alias("timed_dt"), passed.alias("timed_passed")),
+        plain.select(*SESSION, listed_bytes.alias("plain_bytes")),
+        timed.select(*SESSION, listed_bytes.alias("timed_bytes")),
     ]
+    is_wanted = dates.covers(F.min("fact_dt")) | (F.count("plain_dt") + F.count("timed_dt") > 0)
     listed_events = (F.sum("timed_bytes") - F.sum("plain_bytes")) / ITEM_OVERHEAD
     agrees = (listed_events == F.count("fact_dt")) & F.expr(
         "sum(plain_bytes) = sum(fact_bytes) AND min(plain_dt) = min(fact_dt) AND min(timed_dt) = min(fact_dt)"
@@ -42,16 +51,10 @@ def control_totals(fact: DataFrame, plain: StoredSessions, timed: StoredSessions
             F.count_if("sequence_passed").alias("sequence_passed"),
             F.count_if("timed_passed").alias("timed_passed"),
             (~agrees.eqNullSafe(True)).cast("int").alias("disagreeing"),
+            is_wanted.alias("is_wanted"),
         )
-        .drop(*SESSION)
+        .where("is_wanted")
+        .drop(*SESSION, "is_wanted")
     )
     counts = union_all([fact.select("event_dt", F.lit(1).alias("fact_rows")), sessions])
     return counts.groupBy("event_dt").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]))
-
-
-def _list_bytes(stored: StoredSessions, name: str, per_item: int) -> DataFrame:
-    """Rows that add up, per session, to the length of its list with one more comma."""
-    parts = [stored.listed.select(*SESSION, (F.octet_length("events") + 1).alias(name))]
-    if stored.overflow is not None:
-        parts.append(stored.overflow.select(*SESSION, (F.octet_length("event") + per_item + 1).alias(name)))
-    return union_all(parts)

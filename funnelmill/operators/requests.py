@@ -1,13 +1,16 @@
 """Whole tables of funnel requests (``schema.REQUEST_SCHEMA``), answered in one pass over the event lists.
 
-The steps of a request stay data and never become part of the plan, so a thousand requests need no more
-planning than one. Totals come from session counts per day. A session meets only the requests that cover
-its run and day, and is judged only by those whose first step it has.
+Only the runs and days that some request covers are read. Totals come from session counts per day. A session meets
+only the requests that cover its run and day, and is judged only by those whose first step it has. The steps stay
+data, so a thousand requests need no more passes than one. Rollups may come in pieces, which are never put together.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from funnelmill.functions.sequence_parts import depth_of_parts, part_summary
 from funnelmill.functions.steps import (
     DEFAULT_WINDOW_MINUTES,
     longest_literal,
@@ -18,13 +21,16 @@ from funnelmill.functions.steps import (
 )
 from funnelmill.functions.times import parse_day
 from funnelmill.operators.parsing import accepted
-from funnelmill.operators.rollups import items_of, tokens_of
+from funnelmill.operators.pieces import events_of, first_pieces, in_piece_order, whole_and_divided
+from funnelmill.operators.rollups import items_of, may_have_token, tokens_of
 from funnelmill.scaling.frames import union_all, use_all_cores
 from funnelmill.scaling.lookups import look_up
 from funnelmill.schema import SESSION
 from funnelmill.sources.scratch import materialize
 
 _RUN_DAY = ["run_id", "event_dt"]
+# The scan is narrowed for up to this many requests. More would cover nearly all days and tokens anyway.
+_MAX_NARROWING_REQUESTS = 2_000
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -37,35 +43,47 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", reason)
 
 
-def answer_sequence_requests(requests: DataFrame, rollups: DataFrame) -> DataFrame:
+def answer_sequence_requests(requests: DataFrame, rollups: DataFrame, latest_run: int | None = None) -> DataFrame:
     """Answer each valid request under the sequence rule, from plain or typed runs.
 
     An answer has ``request_id``, ``steps``, ``total_events`` and the array of sessions that ``passed`` each step.
+    ``latest_run`` serves the requests that name no run, and defaults to the greatest in ``rollups``.
     """
-    covered = _covered_days(requests, rollups)
-    asked = covered.withColumns(
-        {"pieces": step_pieces(F.col("steps")), "needed": longest_literal(F.col("steps")[0])}
-    )
-    sessions = use_all_cores(rollups.select(*_RUN_DAY, *SESSION, tokens_of(rollups).alias("tokens")))
-    entering = look_up(sessions, asked, _RUN_DAY, spread_by=SESSION).where(F.contains("tokens", "needed"))
-    depth = sequence_depth_by_row(F.col("tokens"), F.col("pieces"), F.size("steps"))
-    return _answers(covered, entering.withColumn("depth", depth))
-
-
-def answer_timed_requests(requests: DataFrame, rollups: DataFrame) -> DataFrame:
-    """Answer each valid request under the timed rule, from timed or typed runs.
-
-    The answers have the same columns as those of ``answer_sequence_requests``.
-    """
-    covered = _covered_days(requests, rollups)
-    asked = covered.withColumn("first_step", F.col("steps")[0])
+    covered, rollups, _ = _narrowed(requests, rollups, latest_run)
+    steps, sought, tokens = F.col("steps"), F.col("sought"), F.col("tokens")
+    asked = covered.withColumns({"sought": step_pieces(steps), "needed": longest_literal(steps[0])})
+    whole, divided = whole_and_divided(rollups)
+    sessions = use_all_cores(whole.select(*_RUN_DAY, *SESSION, tokens_of(whole).alias("tokens")))
+    entering = look_up(sessions, asked, _RUN_DAY, spread_by=SESSION).where(F.contains(tokens, "needed"))
+    judged = [entering.withColumn("depth", sequence_depth_by_row(tokens, sought, F.size(steps)))]
+    if divided is not None:
+        parts = look_up(divided.withColumn("tokens", tokens_of(divided)), asked, _RUN_DAY, [*SESSION, "piece"])
+        summaries = in_piece_order(part_summary(tokens, sought)).alias("summaries")
+        summed_up = parts.groupBy("request_id", *SESSION, steps, sought).agg(summaries)
+        judged.append(summed_up.withColumn("depth", depth_of_parts(F.col("summaries"), sought, F.size(steps))))
+    return _answers(covered, union_all([part.select("request_id", "depth") for part in judged]))
+
+
+def answer_timed_requests(requests: DataFrame, rollups: DataFrame, latest_run: int | None = None) -> DataFrame:
+    """Answer each valid request under the timed rule, from timed or typed runs, like ``answer_sequence_requests``."""
+    covered, rollups, step_lists = _narrowed(requests, rollups, latest_run)
+    whole, divided = whole_and_divided(rollups)
+    wanted = None
+    if step_lists:
+        wanted = sorted({step for steps in step_lists for step in steps})
+        whole = whole.where(may_have_token(whole, *sorted({steps[0] for steps in step_lists})))
+    lists = use_all_cores(whole.select(*_RUN_DAY, *SESSION, "events")).withColumn("events", items_of(whole, wanted))
+    if divided is not None:
+        latest = events_of(divided, [*_RUN_DAY, *SESSION], wanted).groupBy(*_RUN_DAY, *SESSION, "event")
+        latest = latest.agg(F.max("epoch_s").alias("epoch_s")).groupBy(*_RUN_DAY, *SESSION)
+        lists = lists.union(latest.agg(F.collect_list(F.struct("epoch_s", "event"))))
     # With the latest items first, a token's first place is that of its step time.
     sessions = (
-        use_all_cores(rollups.select(*_RUN_DAY, *SESSION, "events"))
-        .withColumn("items", F.sort_array(items_of(rollups), asc=False))
+        lists.withColumn("items", F.sort_array("events", asc=False))
         .select(*_RUN_DAY, *SESSION, F.col("items.event").alias("tokens"), F.col("items.epoch_s").alias("seconds"))
         .withColumn("first_step", F.explode_outer(F.array_distinct("tokens")))
     )
+    asked = covered.withColumn("first_step", F.col("steps")[0])
     entering = look_up(sessions, asked, [*_RUN_DAY, "first_step"], spread_by=SESSION)
     times = F.transform("steps", lambda step: F.get("seconds", (F.array_position("tokens", step) - 1).cast("int")))
     return _answers(covered, entering.withColumn("depth", timed_depth_by_row(times, F.col("window_minutes"))))
@@ -82,19 +100,46 @@ def answers_by_step(answers: DataFrame) -> DataFrame:
     )
 
 
-def _covered_days(requests: DataFrame, rollups: DataFrame) -> DataFrame:
-    """One row per valid request and day of its run that has ``sessions``; one with nulls if there is none."""
-    days = rollups.groupBy(*_RUN_DAY).agg(F.count("*").alias("sessions"))
+def _narrowed(
+    requests: DataFrame, rollups: DataFrame, latest_run: int | None
+) -> tuple[DataFrame, DataFrame, list[list[str]] | None]:
+    """The days that the requests cover, the rollups of those days, and the requests' step lists if they are few.
+
+    The first has one row per valid request and day of its run that has ``sessions``; one with nulls if there is none.
+    """
+    latest_run = rollups.agg(F.max("run_id")).first()[0] if latest_run is None else latest_run
     asked = accepted(check_requests(requests)).select(
         "request_id",
         split_steps(F.col("funnel_events")).alias("steps"),
         F.coalesce("window_minutes", F.lit(DEFAULT_WINDOW_MINUTES)).alias("window_minutes"),
-        F.coalesce("run_id", F.lit(rollups.agg(F.max("run_id")).first()[0])).alias("chosen_run"),
+        F.coalesce("run_id", F.lit(latest_run)).alias("chosen_run"),
         parse_day(F.col("start_date")).alias("first_day"),
         parse_day(F.col("end_date")).alias("last_day"),
     )
+    listed, step_lists = asked.take(_MAX_NARROWING_REQUESTS + 1), None
+    if len(listed) <= _MAX_NARROWING_REQUESTS:
+        rollups, step_lists = rollups.where(_is_covered(listed)), [request.steps for request in listed]
+    days = first_pieces(rollups).groupBy(*_RUN_DAY).agg(F.count("*").alias("sessions"))
     covers = F.expr("run_id = chosen_run AND event_dt BETWEEN first_day AND last_day")
-    return materialize(asked.join(days, covers, "left").drop("chosen_run", "first_day", "last_day"))
+    covered = materialize(asked.join(days, covers, "left").drop("chosen_run", "first_day", "last_day"))
+    return covered, rollups, step_lists
+
+
+def _is_covered(requests: list[Row]) -> str:
+    """A condition on run and date that a scan can use, with the overlapping ranges of each run merged."""
+    ranges = defaultdict(list)
+    for request in sorted(requests, key=lambda request: request.first_day):
+        of_run = ranges[request.chosen_run]
+        if of_run and request.first_day <= of_run[-1][1]:
+            of_run[-1][1] = max(of_run[-1][1], request.last_day)
+        elif request.chosen_run is not None:
+            of_run.append([request.first_day, request.last_day])
+    conditions = [
+        f"run_id = {run_id} AND event_dt BETWEEN DATE '{first}' AND DATE '{last}'"
+        for run_id, of_run in ranges.items()
+        for first, last in of_run
+    ]
+    return " OR ".join(conditions) or "false"
 
 
 def _answers(covered: DataFrame, judged: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ There are three forms of the list. *Plain* is ``token,token`` and serves sequenc
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,45 +13,89 @@ from pyspark.sql import functions as F
 from funnelmill.functions.event_lists import decode_timed, encode_plain, encode_timed, item_text, join_item_texts
 from funnelmill.functions.times import DAY, bucket, day_of, time_text
 from funnelmill.scaling.folds import Fold, fold_in_order
-from funnelmill.schema import ROLLUP_COLUMNS, ROLLUP_DETAILS, SESSION
+from funnelmill.scaling.ordering import sorted_pieces
+from funnelmill.schema import (
+    PIECE_COLUMNS,
+    ROLLUP_COLUMNS,
+    ROLLUP_DETAILS,
+    SESSION,
+    TEXT_ROLLUP_SCHEMA,
+    TYPED_ROLLUP_SCHEMA,
+)
+from funnelmill.settings import MAX_LIST_EVENTS
 
 Encoder = Callable[[Column], Column]
 
 
-def _text_fold(encode: Encoder) -> Fold:
-    return Fold(whole=encode, part=encode, combine=lambda parts: F.array_join(parts, ","))
-
-
 def _details(first_s: Column, last_s: Column, events: Column, write_time: Encoder) -> dict[str, Column]:
     return dict(zip(ROLLUP_DETAILS, (day_of(first_s), write_time(first_s), write_time(last_s), events)))
 
 
-def _roll_up(events: DataFrame, item: Column, fold: Fold, write_time: Encoder) -> DataFrame:
-    second = F.col("epoch_s")
-    lists = fold_in_order(events, SESSION, item, fold, "events", first_s=(F.min, second), last_s=(F.max, second))
-    details = _details(F.col("first_s"), F.col("last_s"), F.col("events"), write_time)
-    return lists.withColumns(details).select(*ROLLUP_COLUMNS)
+@dataclass(frozen=True)
+class Form:
+    """One form of rollup.
+
+    Attributes:
+        schema: its columns.
+        item: makes a value of an event's second and token that sorts as those do.
+        encode: makes a list of sorted items.
+        join: makes one list of several.
+        write_time: writes a session's first or last second.
+    """
+
+    schema: str
+    item: Callable[[Column, Column], Column]
+    encode: Encoder
+    join: Encoder
+    write_time: Encoder
+
+    def whole(self, events: DataFrame) -> DataFrame:
+        """One row per session."""
+        second, fold = F.col("epoch_s"), Fold(whole=self.encode, part=self.encode, combine=self.join)
+        item = self.item(second, F.col("event"))
+        lists = fold_in_order(events, SESSION, item, fold, "events", first_s=(F.min, second), last_s=(F.max, second))
+        return self._with_details(lists, F.col("events")).select(*ROLLUP_COLUMNS)
+
+    def in_pieces(self, events: DataFrame) -> DataFrame:
+        """One row for every ``MAX_LIST_EVENTS`` events of a session, as ``pieces`` describes."""
+        item = self.item(F.col("epoch_s"), F.col("event"))
+        pieces = sorted_pieces(events, SESSION, item, MAX_LIST_EVENTS.of(events.sparkSession))
+        return self._with_details(pieces, self.encode(F.col("items"))).select(*ROLLUP_COLUMNS, *PIECE_COLUMNS)
+
+    def _with_details(self, sessions: DataFrame, events: Column) -> DataFrame:
+        return sessions.withColumns(_details(F.col("first_s"), F.col("last_s"), events, self.write_time))
+
+
+def _with_commas(lists: Column) -> Column:
+    return F.array_join(lists, ",")
+
+
+def _midnight_text(second: Column) -> Column:
+    return time_text(bucket(second, DAY) * DAY)
+
+
+def _with_timestamps(items: Column) -> Column:
+    return items.cast("array<struct<ts: timestamp, event: string>>")
+
+
+PLAIN = Form(TEXT_ROLLUP_SCHEMA, F.struct, encode_plain, _with_commas, _midnight_text)
+TIMED = Form(TEXT_ROLLUP_SCHEMA, item_text, join_item_texts, _with_commas, time_text)
+TYPED = Form(TYPED_ROLLUP_SCHEMA, F.struct, _with_timestamps, F.flatten, F.timestamp_seconds)
 
 
 def plain_rollup(events: DataFrame) -> DataFrame:
     """The plain form. Its first and last times are cut to midnight."""
-    item = F.struct("epoch_s", "event")
-    return _roll_up(events, item, _text_fold(encode_plain), lambda second: time_text(bucket(second, DAY) * DAY))
+    return PLAIN.whole(events)
 
 
 def timed_rollup(events: DataFrame) -> DataFrame:
     """The timed form, in whole seconds."""
-    return _roll_up(events, item_text(F.col("epoch_s"), F.col("event")), _text_fold(join_item_texts), time_text)
+    return TIMED.whole(events)
 
 
 def typed_rollup(events: DataFrame) -> DataFrame:
     """The typed form, with timestamps for times."""
-
-    def typed(items: Column) -> Column:
-        return items.cast("array<struct<ts: timestamp, event: string>>")
-
-    fold = Fold(whole=typed, part=typed, combine=F.flatten)
-    return _roll_up(events, F.struct("epoch_s", "event"), fold, F.timestamp_seconds)
+    return TYPED.whole(events)
 
 
 def _is_typed(rollup: DataFrame) -> bool:
@@ -64,9 +109,13 @@ def items_of(rollup: DataFrame, only: Sequence[str] | None = None) -> Column:
     return decode_timed(F.col("events"), only)
 
 
-def may_have_token(rollup: DataFrame, token: str) -> Column:
-    """A cheap test on a timed or typed rollup that holds for every session with the token, and for some others."""
-    return F.lit(True) if _is_typed(rollup) else F.col("events").contains(f",{token}]")
+def may_have_token(rollup: DataFrame, *tokens: str) -> Column:
+    """A cheap test on a timed or typed rollup that holds for every session with one of the tokens, and some others."""
+    if _is_typed(rollup):
+        return F.lit(True)
+    if len(tokens) == 1:
+        return F.col("events").contains(f",{tokens[0]}]")
+    return F.exists(F.lit([f",{token}]" for token in tokens]), lambda ending: F.col("events").contains(ending))
 
 
 def tokens_of(rollup: DataFrame) -> Column:
@@ -86,37 +135,6 @@ def as_timed(rollup: DataFrame) -> DataFrame:
     return with_items.withColumns(timed_details(F.col("items"))).drop("items")
 
 
-def extend_timed(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """Apply new events to a timed rollup. ``status`` tells 'kept', 'updated' and 'inserted' sessions apart.
-
-    A session without new events stays exactly as stored, even if it is damaged.
-    """
-    arrived = typed_rollup(events)
-    both = stored.select(*ROLLUP_COLUMNS, F.lit("updated").alias("status")).join(
-        arrived.select(*SESSION, items_of(arrived).alias("items")), list(SESSION), "full"
-    )
-    items = F.col("items")
-    merged = both.withColumn("items", F.when(items.isNotNull(), F.sort_array(F.concat(items, items_of(stored)))))
-    return merged.select(
-        *SESSION,
-        *(F.coalesce(rebuilt, name).alias(name) for name, rebuilt in timed_details(items).items()),
-        F.when(items.isNull(), "kept").otherwise(F.coalesce("status", F.lit("inserted"))).alias("status"),
-    )
-
-
-def merge_typed(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Unite two typed rollups of different events."""
-    other = right.select(*SESSION, F.struct(*ROLLUP_DETAILS).alias("other"))
-    merged = F.sort_array(F.concat("events", "other.events"))
-    return left.join(other, list(SESSION), "full").select(
-        *SESSION,
-        F.least("event_dt", "other.event_dt").alias("event_dt"),
-        F.least("session_min_ts", "other.session_min_ts").alias("session_min_ts"),
-        F.greatest("session_max_ts", "other.session_max_ts").alias("session_max_ts"),
-        F.coalesce(merged, "events", "other.events").alias("events"),
-    )
-
-
 def latest_run(rollups: DataFrame) -> DataFrame:
     """The rows of the greatest ``run_id``."""
     return rollups.where(F.col("run_id") == rollups.agg(F.max("run_id")).scalar())

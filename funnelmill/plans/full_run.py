@@ -13,8 +13,9 @@ from funnelmill.functions.steps import Steps, step_list
 from funnelmill.functions.times import DateRange
 from funnelmill.operators.parsing import to_fact
 from funnelmill.operators.reconciliation import control_totals
-from funnelmill.plans.loads import screened_events
-from funnelmill.plans.reports import SEQUENCE_FUNNEL, TIMED_FUNNEL, report_sequence_funnel, report_timed_funnel
+from funnelmill.plans.loads import OUT_OF_RANGE, screened_events
+from funnelmill.plans.reports import SEQUENCE_FUNNEL, TIMED_FUNNEL, Report, report_sequence_funnel, report_timed_funnel
+from funnelmill.schema import FACT_SCHEMA
 from funnelmill.sources.dated import replace_dates
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.logs import Patterns, read_log_lines
@@ -32,8 +33,9 @@ class ReconciliationError(RuntimeError):
 class FullRun:
     """One batch over the log files that match ``patterns``. All its outputs are filed under ``run_id``.
 
-    The fact load replaces every date that the files have events for. With ``only_dates``, lines of other
-    dates are set aside, so that a late line cannot wipe an old date. The reports cover all loaded sessions.
+    The fact load replaces every date that the files have events for. With ``only_dates``, it sets the events of other
+    dates aside, so that a late line cannot wipe an old date, and the rollups get the whole sessions that start on
+    those dates. The reports cover all sessions of the rollups.
     """
 
     root: DataRoot
@@ -47,6 +49,14 @@ class FullRun:
         """The fact table has no runs, so the list of dates that a run wrote stands for it."""
         return self.root.reports("fact_dates")
 
+    @property
+    def _unloaded(self) -> Runs:
+        return self.root.quarantine("full_run_dates")
+
+    @property
+    def _dates(self) -> DateRange:
+        return self.only_dates or DateRange(date.min, date.max)
+
     def completed(self) -> list[str]:
         """The stages whose output is complete."""
         root = self.root
@@ -64,12 +74,12 @@ class FullRun:
             @cache
             def events() -> DataFrame:
                 lines, quarantine = read_log_lines(root.folder, self.patterns), root.quarantine("full_run")
-                return stack.enter_context(screened_events(lines, quarantine, run_id, dates=self.only_dates))
+                return stack.enter_context(screened_events(lines, quarantine, run_id))
 
             work: dict[str, Callable[[], object]] = {
                 "fact": lambda: self._load_fact(events()),
-                "plain_rollup": lambda: root.plain.write_events(run_id, events()),
-                "timed_rollup": lambda: root.timed.write_events(run_id, events()),
+                "plain_rollup": lambda: root.plain.write_events(run_id, events(), self.only_dates),
+                "timed_rollup": lambda: root.timed.write_events(run_id, events(), self.only_dates),
                 SEQUENCE_FUNNEL: lambda: report_sequence_funnel(*funnel, report_id=run_id),
                 TIMED_FUNNEL: lambda: report_timed_funnel(*funnel, report_id=run_id),
             }
@@ -78,21 +88,26 @@ class FullRun:
         return missing
 
     def _load_fact(self, events: DataFrame) -> None:
-        fact = to_fact(events)
+        is_wanted = self._dates.covers(F.col("event_dt"))
+        fact, others = to_fact(events).where(is_wanted), to_fact(events).where(~is_wanted)
+        self._unloaded.add(others.withColumn("reason", F.lit(OUT_OF_RANGE)), self.run_id)
         replace_dates(fact, self.root.fact)
         self._loaded_dates.add(fact.select("event_dt").distinct(), self.run_id)
 
-    def finish(self) -> DataFrame:
-        """Run whatever is missing, reconcile the written outputs and return their totals per date."""
+    def finish(self) -> Report:
+        """Run whatever is missing, reconcile the written outputs and store their totals per date."""
         self.advance()
         totals = materialize(self._control_totals())
         disagreeing = totals.agg(F.sum("disagreeing")).first()[0]
         if disagreeing:
             raise ReconciliationError(f"run {self.run_id}: fact table and rollups differ in {disagreeing} sessions")
-        return totals.drop("disagreeing")
+        reports, totals = self.root.reports("control_totals"), totals.drop("disagreeing")
+        reports.add(totals, self.run_id)
+        return Report(reports.location(self.run_id), reports.read_added(totals.schema, [self.run_id]))
 
     def _control_totals(self) -> DataFrame:
         root, run_id = self.root, self.run_id
         one_row_per_date = F.broadcast(self._loaded_dates.read_added("event_dt date", [run_id]))
         fact = root.read_fact().join(one_row_per_date, "event_dt", "left_semi")
-        return control_totals(fact, root.plain.sessions(run_id), root.timed.sessions(run_id), self.steps)
+        unloaded, rollups = self._unloaded.read_added(FACT_SCHEMA, [run_id]), (root.plain, root.timed)
+        return control_totals(fact, unloaded, *(runs.pieces(run_id) for runs in rollups), self.steps, self._dates)

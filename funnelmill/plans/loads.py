@@ -1,6 +1,6 @@
 """Loads: log files into the fact table and into new rollup runs."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.times import DateRange, day_of
 from funnelmill.operators.parsing import accepted, parse_lines, rejected, to_fact
-from funnelmill.schema import EVENT_IDENTITY
+from funnelmill.schema import EVENT_COLUMNS, EVENT_IDENTITY
 from funnelmill.sources.dated import replace_dates
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.logs import Patterns, read_log_lines
 from funnelmill.sources.rollup_runs import RollupRuns
 from funnelmill.sources.runs import Quarantine
+from funnelmill.sources.scratch import materialize, temporary_work_folder
 
 OUT_OF_RANGE = "out_of_range"
 
@@ -34,10 +35,11 @@ def screened_events(
     run_id: int | None = None,
     strict: bool = False,
     dates: DateRange | None = None,
+    columns: Sequence[str] = (*EVENT_IDENTITY, "epoch_s"),
 ) -> Iterator[DataFrame]:
-    """Quarantine the bad lines, and those outside ``dates``, then give the events of the rest.
+    """Quarantine the bad lines, and those outside ``dates``, then give these ``columns`` of the others' events.
 
-    Lines are read and parsed once for the whole ``with`` block. If ``strict``, a bad line raises instead.
+    Lines are parsed once, into shared storage, for the whole ``with`` block. If ``strict``, a bad line raises instead.
     """
     reason = F.col("reason")
     parsed = parse_lines(lines, strict)
@@ -45,16 +47,14 @@ def screened_events(
         outside = F.when(~dates.covers(day_of(F.col("epoch_s"))), OUT_OF_RANGE)
         parsed = parsed.withColumn("reason", F.coalesce(reason, outside))
     refused = F.when(reason.isNotNull(), F.struct(*lines.columns)).alias("refused")
-    parsed = parsed.select(*EVENT_IDENTITY, "epoch_s", "reason", refused).persist()
-    try:
+    with temporary_work_folder(lines.sparkSession) as staging:
+        parsed = materialize(parsed.select(*columns, "reason", refused), staging)
         bad = rejected(parsed).select("refused.*", "reason")
         if not strict:
             quarantine.add(bad, run_id)
         elif first := bad.agg(F.min(F.struct("file_name", "reason"))).first()[0]:
             raise BadLineError(*first)
         yield accepted(parsed).drop("refused")
-    finally:
-        parsed.unpersist()
 
 
 def load_fact_lines(root: DataRoot, lines: DataFrame, strict: bool = False, dates: DateRange | None = None) -> None:
@@ -74,7 +74,8 @@ def load_fact(root: DataRoot, patterns: Patterns, strict: bool = False, dates: D
 def _load_rollup(root: DataRoot, runs: RollupRuns, patterns: Patterns, run_id: int | None, strict: bool) -> int:
     lines = read_log_lines(root.folder, patterns)
     run_id = runs.new_run_id(run_id)
-    with screened_events(lines, root.quarantine(f"rollup_{runs.folder.name}"), run_id, strict) as events:
+    quarantine = root.quarantine(f"rollup_{runs.folder.name}")
+    with screened_events(lines, quarantine, run_id, strict, columns=EVENT_COLUMNS) as events:
         runs.write_events(run_id, events)
     return run_id
 

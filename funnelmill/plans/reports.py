@@ -1,16 +1,16 @@
 """Funnel reports: from a stored rollup run to a CSV in a new report folder."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, step_list
 from funnelmill.functions.times import DateRange
-from funnelmill.operators.event_depths import timed_rule_events
 from funnelmill.operators.funnels import count_funnel
 from funnelmill.operators.parsing import rejected
+from funnelmill.operators.pieces import sequence_depths_of_pieces, timed_depths_of_pieces
 from funnelmill.operators.requests import (
     answer_sequence_requests,
     answer_timed_requests,
@@ -20,8 +20,10 @@ from funnelmill.operators.requests import (
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.reports import write_funnel_csv, write_request_csvs
-from funnelmill.sources.runs import Runs
+from funnelmill.sources.rollup_runs import RollupRuns, read_run
+from funnelmill.sources.runs import RUN_FOLDER, Runs
 from funnelmill.sources.scratch import materialize
+from funnelmill.streaming.rollup import LiveRollup
 
 SEQUENCE_FUNNEL = "sequence_funnel"
 TIMED_FUNNEL = "timed_funnel"
@@ -40,6 +42,17 @@ def _publish(funnel: DataFrame, reports: Runs, report_id: int | None, header: bo
         return Report(folder, write_funnel_csv(funnel, folder, header))
 
 
+def _sessions(usual: RollupRuns, rollup: Location | None, run_id: int | None, dates: DateRange) -> DataFrame:
+    """The pieces in a folder of runs, in the folder of one run, or in the table of a live rollup."""
+    if rollup is None or rollup.children(RUN_FOLDER):
+        return replace(usual, folder=rollup or usual.folder).pieces(run_id, dates)
+    if run_id is None and rollup.is_complete():
+        return read_run(rollup, usual.form.schema, dates)
+    if run_id is None and LiveRollup(rollup).exists():
+        return LiveRollup(rollup).pieces(dates)
+    raise FileNotFoundError(f"no complete {'rollup' if run_id is None else f'run {run_id}'} in {rollup.path}")
+
+
 def report_sequence_funnel(
     root: DataRoot,
     start_date: str | date,
@@ -47,13 +60,18 @@ def report_sequence_funnel(
     steps: Steps,
     run_id: int | None = None,
     *,
+    rollup: Location | None = None,
     report_id: int | None = None,
     header: bool = False,
 ) -> Report:
-    """Report the sequence funnel of the sessions that start on the given days, in the latest or a chosen run."""
+    """Report the sequence funnel of the sessions that start on the given days, in the latest or a chosen run.
+
+    ``rollup`` names a plain or typed rollup to read instead of the root's plain runs: a folder of runs, one run, or the
+    table of a live rollup.
+    """
     dates, steps = DateRange.parse(start_date, end_date), step_list(steps)
-    funnel = count_funnel(root.plain.sessions(run_id, dates).sequence_depths(steps), len(steps))
-    return _publish(funnel, root.reports(SEQUENCE_FUNNEL), report_id, header)
+    depths = sequence_depths_of_pieces(_sessions(root.plain, rollup, run_id, dates), steps)
+    return _publish(count_funnel(depths, len(steps)), root.reports(SEQUENCE_FUNNEL), report_id, header)
 
 
 def report_timed_funnel(
@@ -63,27 +81,32 @@ def report_timed_funnel(
     steps: Steps,
     run_id: int | None = None,
     *,
+    rollup: Location | None = None,
     window_minutes: int = DEFAULT_WINDOW_MINUTES,
     report_id: int | None = None,
     header: bool = False,
 ) -> Report:
-    """Report the timed funnel of the sessions that start on the given days, in the latest or a chosen run."""
+    """Report the timed funnel of the sessions that start on the given days, in the latest or a chosen run.
+
+    ``rollup`` names a timed or typed rollup to read instead of the root's timed runs, as for the sequence funnel.
+    """
     dates, steps = DateRange.parse(start_date, end_date), step_list(steps)
-    funnel = count_funnel(root.timed.sessions(run_id, dates).timed_depths(steps, window_minutes), len(steps))
-    return _publish(funnel, root.reports(TIMED_FUNNEL), report_id, header)
+    depths = timed_depths_of_pieces(_sessions(root.timed, rollup, run_id, dates), steps, window_minutes)
+    return _publish(count_funnel(depths, len(steps)), root.reports(TIMED_FUNNEL), report_id, header)
 
 
 def _report_requests(
     root: DataRoot,
     kind: str,
-    answer: Callable[[DataFrame, DataFrame], DataFrame],
+    answer: Callable[[DataFrame, DataFrame, int | None], DataFrame],
     requests: DataFrame,
-    rollups: DataFrame,
+    rollups: DataFrame | RollupRuns,
 ) -> Report:
+    rollups, latest = (rollups.all_pieces(), rollups.latest()) if isinstance(rollups, RollupRuns) else (rollups, None)
     reports = root.reports(kind)
     report_id = reports.new_run_id()
     root.quarantine(kind).add(rejected(check_requests(requests)), report_id)
-    answers = materialize(answer(requests, rollups))
+    answers = materialize(answer(requests, rollups, latest))
     with reports.writing(report_id) as folder:
         write_request_csvs(answers, folder)
     return Report(folder, answers_by_step(answers))
@@ -91,11 +114,11 @@ def _report_requests(
 
 def report_sequence_requests(root: DataRoot, requests: DataFrame, rollups: DataFrame | None = None) -> Report:
     """Write a CSV for each valid request and quarantine the others. ``rollups`` defaults to all plain runs."""
-    rollups = root.plain.read_all() if rollups is None else rollups
+    rollups = root.plain if rollups is None else rollups
     return _report_requests(root, "sequence_requests", answer_sequence_requests, requests, rollups)
 
 
 def report_timed_requests(root: DataRoot, requests: DataFrame, rollups: DataFrame | None = None) -> Report:
     """Write a CSV for each valid request and quarantine the others. ``rollups`` defaults to all timed runs."""
-    rollups = root.timed.read_all(timed_rule_events) if rollups is None else rollups
+    rollups = root.timed if rollups is None else rollups
     return _report_requests(root, "timed_requests", answer_timed_requests, requests, rollups)

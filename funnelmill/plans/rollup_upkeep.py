@@ -1,20 +1,20 @@
-"""New rollup runs made from stored data: upserts, backfills and imports."""
+"""New rollup runs made from stored data: upserts, backfills and imports, and a look at how runs are laid out."""
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.operators.parsing import events_of_fact, unusable_fact_rows
+from funnelmill.operators.pieces import as_pieces, extended
 from funnelmill.operators.rollup_upkeep import beyond_repair, exchange_ids, repair_legacy
-from funnelmill.operators.stored import StoredSessions, extend_stored
 from funnelmill.plans.loads import screened_events
-from funnelmill.schema import ROLLUP_COLUMNS
+from funnelmill.schema import EVENT_COLUMNS, ROLLUP_COLUMNS
 from funnelmill.sources.dated import no_rows
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.legacy import legacy_runs, read_legacy_runs
-from funnelmill.sources.rollup_runs import RollupRuns
+from funnelmill.sources.rollup_runs import RollupRuns, file_order
 
 
 def upsert_timed_rollup(root: DataRoot, lines: DataFrame, run_id: int, stored: DataFrame | None = None) -> None:
@@ -25,14 +25,11 @@ def upsert_timed_rollup(root: DataRoot, lines: DataFrame, run_id: int, stored: D
     """
     if root.timed.has(run_id):
         return
-    if stored is not None:
-        base = StoredSessions(stored)
-    elif (earlier := root.timed.latest(before=run_id)) is not None:
-        base = root.timed.sessions(earlier)
-    else:
-        base = StoredSessions(no_rows(root.spark, root.timed.schema))
-    with screened_events(lines, root.quarantine("rollup_timed"), run_id) as events:
-        root.timed.write(run_id, *extend_stored(base, events))
+    if stored is None:
+        earlier = root.timed.latest(before=run_id)
+        stored = no_rows(root.spark, root.timed.form.schema) if earlier is None else root.timed.pieces(earlier)
+    with screened_events(lines, root.quarantine("rollup_timed"), run_id, columns=EVENT_COLUMNS) as events:
+        root.timed.write(run_id, extended(stored, events, root.timed.form))
 
 
 def backfill_typed_rollup(root: DataRoot, fact: DataFrame | None = None, run_id: int | None = None) -> int:
@@ -73,3 +70,26 @@ def restore_runs(runs: RollupRuns, archive: DataFrame) -> None:
         by_unused[tuple(column for column, count in zip(added, counts) if not count)].append(run_id)
     for unused, run_ids in by_unused.items():
         runs.write_runs(archive.where(F.col("run_id").isin(run_ids)).drop(*unused))
+
+
+def files_by_start_hour(runs: RollupRuns) -> DataFrame:
+    """For each run, date and hour of ``session_min_ts`` in sorted runs: its sessions, and the files that hold them.
+
+    The files of a date are numbered from 1 in their order.
+    """
+    start, day = F.col("session_min_ts"), ["run_id", "event_dt"]
+    return (
+        as_pieces(runs.all_pieces())
+        .withColumns({"start_hour": F.substring(start, 1, len("yyyy-MM-dd HH")), "file": file_order()})
+        .groupBy(*day, "start_hour", "file")
+        .agg(F.count_if(F.col("piece") == 1).alias("sessions"), F.min(start).alias("first"), F.max(start).alias("last"))
+        .withColumn("file", F.dense_rank().over(Window.partitionBy(day).orderBy("file")))
+        .groupBy(*day, "start_hour")
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            F.min("first").alias("first_start"),
+            F.max("last").alias("last_start"),
+            F.min("file").alias("first_file"),
+            F.max("file").alias("last_file"),
+        )
+    )

@@ -110,7 +110,7 @@ def full_run_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = _root_with_logs(spark, sf_dir)
     run = FullRun(root, ALL_LOGS, root.plain.new_run_id(), steps=(CART_ADD, PAYMENT))
     run.advance(stop_after="plain_rollup")
-    return run.finish()
+    return run.finish().rows
 
 
 def typed_events_funnels(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def stream_hourly_event_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_session_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The timed rollup, kept current as sessions continue or get late events."""
-    return as_timed(LiveRollup(_replayed(spark, sf_dir, start_session_rollup)).read())
+    return as_timed(LiveRollup(_replayed(spark, sf_dir, start_session_rollup).table).read())
 
 
 def stream_sequence_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -59,13 +59,45 @@ def in_order(
         overlap = max((back for _, back in lags.values()), default=0)
         blocks = _blocks(_numbered_runs(large, keys, order, minima), keys, size, overlap)
         own = F.col("position") > F.col("_block") * size
-        return blocks.withColumns(lagged("_block", *keys)).where(own).drop("_block")
+        return blocks.withColumns(lagged("_block", *keys)).where(own).drop("_block", "_total")
 
     return by_group_size(rows, keys, lambda small: then(ordinary(small)), lambda large: then(oversized(large)))
 
 
+def sorted_pieces(events: DataFrame, keys: Sequence[str], item: Column, size: int) -> DataFrame:
+    """Cut each group's events, by time and then token, into pieces of exactly ``size``, and one for the rest.
+
+    A row has the ``keys``, its number ``piece`` from 1, its sorted ``items``, and the group's ``pieces``, ``first_s``
+    and ``last_s``. ``item`` must sort as the events do.
+    """
+    second, items = F.col("epoch_s"), F.sort_array(F.collect_list(item)).alias("items")
+
+    def ordinary(small: DataFrame) -> DataFrame:
+        pieces = F.ceil(F.count("*") / size).cast("int").alias("pieces")
+        own = F.expr(f"if(pieces = 1, items, slice(items, (piece - 1) * {size} + 1, {size}))")
+        return (
+            small.groupBy(*keys)
+            .agg(items, pieces, F.min(second).alias("first_s"), F.max(second).alias("last_s"))
+            .withColumn("piece", F.expr("explode(sequence(1, pieces))"))
+            .withColumn("items", own)
+        )
+
+    def oversized(large: DataFrame) -> DataFrame:
+        runs = _numbered_runs(large, keys, ["epoch_s", "event"], {"first_s": second, "last_s": -second})
+        pieces = F.ceil(F.max("_total") / size).cast("int").alias("pieces")
+        return (
+            _blocks(runs, keys, size, overlap=0)
+            .groupBy(*keys, "_block")
+            .agg(items, pieces, F.min("first_s").alias("first_s"), (-F.min("last_s")).alias("last_s"))
+            .withColumn("piece", (F.col("_block") + 1).cast("int"))
+            .drop("_block")
+        )
+
+    return by_group_size(events, keys, ordinary, oversized)
+
+
 def _numbered_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], minima: Minima) -> DataFrame:
-    """One row per run of equal rows, with the ``_first`` and ``_last`` position that it takes up.
+    """One row per run of equal rows, with the ``_first`` and ``_last`` position that it takes up of ``_total``.
 
     Runs are numbered within their hour. The only window over a whole group has one row per hour.
     """
@@ -78,6 +110,7 @@ def _numbered_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], m
             *keys,
             "_hour",
             (F.sum("_rows").over(group.orderBy("_hour")) - F.col("_rows")).alias("_earlier"),
+            F.sum("_rows").over(group).alias("_total"),
             *(F.min(name).over(group).alias(name) for name in minima),
         )
     )
@@ -100,3 +133,20 @@ def _blocks(runs: DataFrame, keys: Sequence[str], size: int, overlap: int) -> Da
         .withColumn("position", F.explode(positions))
         .drop("_first", "_last")
     )
+
+
+def carried_forward(moments: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Fill the nulls of a column with the group's latest earlier value, however long ago that was.
+
+    ``moments`` has one row per group and ``epoch_s``. The only window over a whole group has one row per hour.
+    """
+    moments, is_set = moments.withColumn("_hour", hour_slice()), F.col(column).isNotNull()
+    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (
+        moments.groupBy(*keys, "_hour")
+        .agg(F.max_by(column, F.when(is_set, F.col("epoch_s"))).alias(column))
+        .select(*keys, "_hour", F.last(column, ignorenulls=True).over(earlier_hours).alias("_carried"))
+    )
+    in_hour = F.last(column, ignorenulls=True).over(Window.partitionBy(*keys, "_hour").orderBy("epoch_s"))
+    filled = moments.join(hours, [*keys, "_hour"]).withColumn(column, F.coalesce(in_hour, "_carried"))
+    return filled.drop("_hour", "_carried")

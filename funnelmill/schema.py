@@ -51,6 +51,8 @@ EVENT_IDENTITY = ("session_id", "user_id", "event_ts", "event")
 # A rollup has one row per session, filed under the date of the session's first event.
 ROLLUP_DETAILS = ("event_dt", "session_min_ts", "session_max_ts", "events")
 ROLLUP_COLUMNS = (*SESSION, *ROLLUP_DETAILS)
+# In storage, a row holds one numbered piece of the session's event list, and tells how many there are.
+PIECE_COLUMNS = ("piece", "pieces")
 TEXT_ROLLUP_SCHEMA = (
     "user_id string, session_id string, event_dt date, session_min_ts string, session_max_ts string, events string"
 )

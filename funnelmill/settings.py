@@ -20,17 +20,17 @@ class Limit:
 
 # A session or user with more rows than this is cut into pieces that separate tasks work on.
 MAX_GROUP_ROWS = Limit("spark.funnelmill.maxGroupRows", 20_000)
-# A rollup run stores a session with more events than this one by one, and not as one list.
-MAX_LIST_EVENTS = Limit("spark.funnelmill.maxListEvents", 1_000_000)
+# A rollup run stores each event list in pieces of this many events.
+MAX_LIST_EVENTS = Limit("spark.funnelmill.maxListEvents", 100_000)
 # A table is broadcast or collected only after it was measured to be no larger than this.
 MAX_LOCAL_BYTES = Limit("spark.funnelmill.maxLocalBytes", 64 * 2**20)
 # The lines of a gzip file above this size are spread over several tasks before they are parsed.
 MAX_GZIP_BYTES = Limit("spark.funnelmill.maxGzipBytes", 256 * 2**20)
-# A log file with more lines than this is written as a folder of pieces.
+# A log file with more lines than this is sorted and compressed by several tasks.
 MAX_LOG_LINES = Limit("spark.funnelmill.maxLogLines", 200_000)
 # A replay of archived lines puts about this many into a streaming batch for each core, at most.
 MAX_BATCH_LINES = Limit("spark.funnelmill.maxBatchLines", 1_000_000)
-# A streaming job folds what its batches stored into a snapshot after this many of them.
+# A streaming job merges what its batches stored after this many of them.
 MAX_LOOSE_BATCHES = Limit("spark.funnelmill.maxLooseBatches", 50)
 
 

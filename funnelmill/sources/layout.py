@@ -2,16 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelmill.operators.rollups import plain_rollup, timed_rollup, typed_rollup
-from funnelmill.schema import FACT_SCHEMA, TYPED_ROLLUP_SCHEMA
+from funnelmill.operators.rollups import PLAIN, TIMED, TYPED
+from funnelmill.schema import FACT_SCHEMA
 from funnelmill.sources.dated import read_by_date
 from funnelmill.sources.files import Location
 from funnelmill.sources.rollup_runs import RollupRuns
 from funnelmill.sources.runs import Quarantine, Runs
 
-# The order of the sessions within each file of a timed rollup.
-TIMED_FILE_ORDER = ("session_min_ts", "events")
-
 
 class DataRoot:
     """The folder that holds a site's log files and everything made from them."""
@@ -22,9 +19,11 @@ class DataRoot:
         self.spark = spark
         self.folder = Location(spark, str(path))
         self.fact = self.folder / "fact_events"
-        self.plain = RollupRuns(self.folder / "rollups/plain", plain_rollup)
-        self.timed = RollupRuns(self.folder / "rollups/timed", timed_rollup, order=TIMED_FILE_ORDER)
-        self.typed = RollupRuns(self.folder / "rollups/typed", typed_rollup, schema=TYPED_ROLLUP_SCHEMA)
+        self.plain = RollupRuns(self.folder / "rollups/plain", PLAIN)
+        self.timed = RollupRuns(self.folder / "rollups/timed", TIMED, sorted=True)
+        self.typed = RollupRuns(self.folder / "rollups/typed", TYPED)
+        self.legacy = self.folder / "rollups/legacy"
+        self.archive = Runs(self.folder / "archive/token_counts")
 
     def read_fact(self) -> DataFrame:
         """The fact table, which is empty before the first load."""

@@ -1,123 +1,120 @@
-"""Session rollups kept run by run: ``run_id=<number>/event_dt=<day>/``, with one row per session.
+"""Session rollups kept run by run: ``run_id=<number>/event_dt=<day>/``.
 
-One row cannot hold a session that never ends, such as that of a monitor: no task should gather its list,
-and no value may exceed 2 GB. A run keeps the events of such a session one per row in ``_overflow/`` instead.
-Funnels are computed from there as they are, and only ``read`` and ``read_all`` put the list together.
+Every run has the same layout, and a plain Parquet read of it shows all sessions and events. Since no value may exceed
+2 GB, event lists are stored in pieces of a fixed number of events (see ``operators.pieces``), all under the date of
+their session. Funnels work on the pieces as they are; only ``read`` and ``read_all`` put them together.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from funnelmill.functions.times import DateRange, day_of
-from funnelmill.operators.stored import StoredSessions
-from funnelmill.scaling.frames import shuffle_partitions, union_all
-from funnelmill.scaling.hot_keys import in_oversized_group
-from funnelmill.scaling.lookups import look_up
-from funnelmill.schema import EVENT_COLUMNS, EVENT_SCHEMA, SESSION, TEXT_ROLLUP_SCHEMA
-from funnelmill.settings import MAX_LIST_EVENTS
+from funnelmill.functions.times import DateRange
+from funnelmill.operators.pieces import as_pieces, whole_sessions
+from funnelmill.operators.rollups import Form
+from funnelmill.scaling.frames import union_all
+from funnelmill.schema import SESSION
+from funnelmill.sources.changeovers import pending
 from funnelmill.sources.dated import DATE_FOLDER, as_struct, date_writer, no_rows
 from funnelmill.sources.files import Location, TemporaryFolder
 from funnelmill.sources.runs import RUN_FOLDER, Runs, run_id_of
-from funnelmill.sources.scratch import materialize
 
-_OVERFLOW = "_overflow/events"
+# The order of the rows of a date in a sorted run.
+START_ORDER = ("session_min_ts", "events")
+# Spark collects a sample of the keys that it cuts ranges by, so of a list only the beginning is one.
+_KEY_LENGTH = 256
 
 
 @dataclass(frozen=True)
 class RollupRuns(Runs):
-    """The runs of one form of rollup.
+    """The runs of one ``form`` of rollup. A run may have more columns than its form.
 
-    Attributes:
-        roll_up: makes that form from events.
-        schema: the columns that every run has. A run may have more.
-        order: the columns that each file is sorted by.
+    If they are ``sorted``, the files of a date are consecutive slices of its rows in ``START_ORDER``.
     """
 
-    roll_up: Callable[[DataFrame], DataFrame]
-    schema: str = TEXT_ROLLUP_SCHEMA
-    order: Sequence[str] = ()
+    form: Form
+    sorted: bool = False
 
-    def write_events(self, run_id: int, events: DataFrame) -> None:
-        """Roll events up and store them as a new run."""
-        too_long = in_oversized_group(events, SESSION, MAX_LIST_EVENTS)
-        if too_long is None:
-            self.write(run_id, self.roll_up(events))
-        else:
-            self.write(run_id, self.roll_up(events.where(~too_long)), events.where(too_long).select(*EVENT_COLUMNS))
+    def write_events(self, run_id: int, events: DataFrame, dates: DateRange | None = None) -> None:
+        """Roll events up, and store all sessions, or the whole sessions that start within ``dates``, as a new run."""
+        pieces = self.form.in_pieces(events)
+        self.write(run_id, pieces.where(dates.covers(F.col("event_dt"))) if dates else pieces)
 
-    def write(self, run_id: int, rollup: DataFrame, overflow: DataFrame | None = None) -> None:
-        """Store sessions as a new run, with the ``overflow`` events of any that are too long for a list."""
+    def write(self, run_id: int, rollup: DataFrame, file_rows: int = 0) -> None:
+        """Store sessions, whole or in pieces, as a new run. If ``file_rows`` is not 0, no file gets more rows."""
         with self.writing(run_id) as run:
-            if overflow is not None:
-                _write_overflow(overflow, run)
-            # The sessions come last, since Spark marks the folder complete when it commits them.
-            date_writer(rollup, self.order).parquet(run.path, mode="append")
+            self._writer(rollup).option("maxRecordsPerFile", file_rows).parquet(run.path)
             if not run.children(DATE_FOLDER):
                 # A run without sessions keeps its columns in an empty file.
-                rollup.limit(0).write.parquet(run.path, mode="append")
+                as_pieces(rollup).limit(0).write.parquet(run.path, mode="append")
 
     def write_runs(self, rollups: DataFrame) -> None:
         """Store sessions with a ``run_id`` column as several new runs, in one job."""
         with TemporaryFolder(self.folder) as staging:
-            date_writer(rollups, self.order, above=["run_id"]).parquet((staging / "rows").path)
+            self._writer(rollups, above=["run_id"]).parquet((staging / "rows").path)
             for written in (staging / "rows").children(RUN_FOLDER):
                 with self.writing(run_id_of(written)) as run:
                     written.move_to(run)
 
-    def sessions(self, run_id: int | None = None, dates: DateRange | None = None) -> StoredSessions:
+    def _writer(self, rollup: DataFrame, above: Sequence[str] = ()) -> DataFrameWriter:
+        if not self.sorted:
+            return date_writer(as_pieces(rollup), above=above)
+        may_part = (F.length("events") < _KEY_LENGTH) | F.col("events").isNull() | (F.col("pieces") > 1)
+        ranges = ["session_min_ts", F.substring("events", 1, _KEY_LENGTH), F.when(may_part, F.hash(*SESSION, "piece"))]
+        return date_writer(as_pieces(rollup), START_ORDER, above, ranges)
+
+    def pieces(self, run_id: int | None = None, dates: DateRange | None = None) -> DataFrame:
         """One run as it is stored, by default the latest. Files of other runs and dates are not read."""
         if run_id is None and self.folder.exists() and not self.folder.children(RUN_FOLDER):
-            return StoredSessions(no_rows(self.folder.spark, self.schema))
+            return no_rows(self.folder.spark, self.form.schema)
         chosen = self.latest() if run_id is None else run_id
         if chosen is None or not self.has(chosen):
             raise FileNotFoundError(f"no complete run {'at all' if run_id is None else run_id} in {self.folder.path}")
-        run = self.location(chosen)
-        days = run.children(DATE_FOLDER)
-        wanted = [day for day in days if not dates or dates.covers_text(day.name.removeprefix(DATE_FOLDER))]
-        return StoredSessions(_merged(run, wanted if days else [run], self.schema), _read_overflow(run, dates))
+        return read_run(self.location(chosen), self.form.schema, dates)
+
+    def all_pieces(self) -> DataFrame:
+        """All complete runs as they are stored, with their ``run_id``."""
+        schema = f"run_id bigint, {self.form.schema}"
+        runs = [self.location(run_id) for run_id in self.run_ids()]
+        changing = [run for run in runs if pending(run)]
+        filled = [run for run in runs if run not in changing and run.children(DATE_FOLDER)]
+        settled = _merged(self.folder, filled, schema)
+        others = [read_run(run, self.form.schema).withColumn("run_id", F.lit(run_id_of(run))) for run in changing]
+        return union_all([settled, *others])
 
     def read(self, run_id: int | None = None, dates: DateRange | None = None) -> DataFrame:
         """One run with one row per session, by default the latest."""
-        stored = self.sessions(run_id, dates)
-        if stored.overflow is None:
-            return stored.listed
-        return union_all([stored.listed, self._as_lists(stored.overflow)])
+        return whole_sessions(self.pieces(run_id, dates), self.form)
 
-    def read_all(self, condense: Callable[[DataFrame], DataFrame] = lambda events: events) -> DataFrame:
-        """All complete runs with their ``run_id``. A session is there once for each run that holds it.
+    def read_started_between(self, first: str, last: str, run_id: int | None = None) -> DataFrame:
+        """The sessions of a run whose ``session_min_ts`` is in a range. In a sorted run, that skips the other files."""
+        return whole_sessions(self.pieces(run_id).where(F.col("session_min_ts").between(first, last)), self.form)
+
+    def read_all(self) -> DataFrame:
+        """All complete runs with their ``run_id``. A session has one row for each run that holds it."""
+        return whole_sessions(self.all_pieces(), self.form)
 
-        ``condense`` may cut the events of overflowed sessions down to those that the caller's rule can see.
-        """
-        runs = [self.location(run_id) for run_id in self.run_ids()]
-        filled = [run for run in runs if run.children(DATE_FOLDER)]
-        parts = [_merged(self.folder, filled, f"run_id bigint, {self.schema}")]
-        for run in runs:
-            if (overflow := _read_overflow(run)) is not None:
-                parts.append(self._as_lists(condense(overflow)).withColumn("run_id", F.lit(run_id_of(run))))
-        return union_all(parts)
 
-    def _as_lists(self, overflow: DataFrame) -> DataFrame:
-        """Roll overflowed sessions up after all. An added column is the same for all events of a session."""
-        added = [column for column in overflow.columns if column not in (*EVENT_COLUMNS, "event_dt")]
-        sessions = self.roll_up(overflow)
-        return sessions.join(overflow.select(*SESSION, *added).distinct(), list(SESSION), "left") if added else sessions
+def read_run(run: Location, schema: str, dates: DateRange | None = None) -> DataFrame:
+    """The rows in one run's folder, or in those of some of its dates. The event lists keep the form that they have."""
 
+    def wanted(days: Sequence[Location]) -> list[Location]:
+        return [day for day in days if not dates or dates.covers_text(day.name.removeprefix(DATE_FOLDER))]
 
-def _write_overflow(events: DataFrame, run: Location) -> None:
-    """File events under the date of their session, dealt out evenly so that many tasks can read one session."""
-    starts = materialize(events.groupBy(*SESSION).agg(day_of(F.min("epoch_s")).alias("event_dt")))
-    dated = look_up(events, starts, SESSION, spread_by=["epoch_s"])
-    dated.repartition(shuffle_partitions(events)).write.partitionBy("event_dt").parquet((run / _OVERFLOW).path)
+    changes = pending(run)
+    outdated = {day.name for change in changes for day in change.outdated()}
+    current = wanted([day for day in run.children(DATE_FOLDER) if day.name not in outdated])
+    groups = {change.new: wanted(change.new.children(DATE_FOLDER)) for change in changes} | {run: current}
+    parts = [_merged(base, days, schema) for base, days in groups.items() if days]
+    return union_all(parts or [_merged(run, run.children("part-"), schema)])
 
 
-def _read_overflow(run: Location, dates: DateRange | None = None) -> DataFrame | None:
-    if not (run / _OVERFLOW).exists():
-        return None
-    events = _merged(run / _OVERFLOW, [run / _OVERFLOW], f"{EVENT_SCHEMA}, event_dt date")
-    return events.where(dates.covers(F.col("event_dt"))) if dates else events
+def file_order() -> Column:
+    """A value that sorts the files of one date of a run in the order in which they were cut."""
+    name = F.substring_index(F.input_file_name(), "/", -1)
+    return F.array(*(F.regexp_extract(name, number, 1).cast("int") for number in (r"^part-(\d+)", r"[.-]c(\d+)\.")))
 
 
 def _merged(base: Location, folders: Sequence[Location], schema: str) -> DataFrame:
@@ -127,5 +124,7 @@ def _merged(base: Location, folders: Sequence[Location], schema: str) -> DataFra
     reader = base.spark.read.options(mergeSchema=True, basePath=base.path)
     stored = reader.parquet(*(folder.path for folder in folders))
     known = as_struct(schema)
-    added = [column for column in stored.columns if column not in known.names]
-    return stored.select(*(F.col(field.name).cast(field.dataType) for field in known), *added)
+    if not set(known.names) <= set(stored.columns):
+        raise FileNotFoundError(f"{base.path} holds no rollup")
+    typed = [F.col(field.name) if field.name == "events" else F.col(field.name).cast(field.dataType) for field in known]
+    return stored.select(*typed, *(column for column in stored.columns if column not in known.names))

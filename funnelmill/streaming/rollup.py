@@ -1,115 +1,92 @@
 """A session rollup that is kept current from the stream, however late an event is.
 
-Each batch writes a typed run with only the dates that it changed, and a manifest that says which run holds
-each date now. Readers follow the manifest of the latest complete run, so they never see half a batch.
-
-A session that never ends must not be carried from batch to batch in an ever longer row. Once its list
-is over the limit, its events are appended to the run's overflow instead, and only ``read`` adds them back.
+A batch reads nothing and writes only what it adds to each session, as a typed run. Such a *layer* lies in
+``since=<first batch>/run_id=<last batch>/``. Readers merge the layers, so a session appears once, under the date of
+its earliest event. Whenever there are enough layers of one size, they are merged into one. An event is thus rewritten,
+and a reader needs layers, only in proportion to the logarithm of the number of batches.
 """
 
-import json
-from dataclasses import asdict, dataclass, field
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from funnelmill.functions.times import DateRange
 from funnelmill.operators.parsing import events_of_lines
-from funnelmill.operators.rollups import items_of, merge_typed, typed_rollup
-from funnelmill.scaling.frames import shuffle_partitions
-from funnelmill.scaling.hot_keys import in_oversized_group
-from funnelmill.schema import EVENT_COLUMNS, EVENT_SCHEMA, ROLLUP_COLUMNS, SESSION, TYPED_ROLLUP_SCHEMA
-from funnelmill.settings import MAX_LIST_EVENTS
-from funnelmill.sources.dated import DATE_FOLDER, date_writer, no_rows
-from funnelmill.sources.files import Location, TemporaryFolder, move_all
-from funnelmill.sources.runs import Runs
-from funnelmill.sources.scratch import materialize
+from funnelmill.operators.pieces import events_of, extended, whole_sessions
+from funnelmill.operators.rollups import TYPED
+from funnelmill.scaling.frames import union_all
+from funnelmill.schema import EVENT_COLUMNS
+from funnelmill.settings import MAX_LOOSE_BATCHES
+from funnelmill.sources.dated import no_rows
+from funnelmill.sources.files import Location
+from funnelmill.sources.rollup_runs import RollupRuns, read_run
+from funnelmill.sources.runs import RUN_FOLDER, run_id_of
 from funnelmill.streaming.landing import StreamFolder
 
-_MANIFEST = "_manifest.json"
-_OVERFLOW = "overflow"
-
+_SINCE = "since="
 
-@dataclass(frozen=True)
-class _Manifest:
-    """The run that holds each date folder, and the runs that have overflow events."""
 
-    run_by_date: dict[str, int] = field(default_factory=dict)
-    overflow_runs: list[int] = field(default_factory=list)
+class LiveRollup:
+    """The stored rollup in the ``table`` folder of a streaming job."""
 
+    def __init__(self, table: Location):
+        self._table = table
 
-class LiveRollup:
-    """The stored rollup of a streaming job."""
+    def exists(self) -> bool:
+        """Whether a batch or a compaction has been completed."""
+        return self._since(0).latest() is not None
 
-    def __init__(self, target: StreamFolder):
-        self._runs = Runs(target.table)
-        self._spark = target.folder.spark
+    def pieces(self, dates: DateRange | None = None) -> DataFrame:
+        """The typed rollup in pieces, as of the last complete batch. Once compacted, other dates are not read."""
+        return self._merged(self._layers(), dates)
 
     def read(self) -> DataFrame:
-        """The typed rollup as of the last complete batch, with one row per session."""
-        manifest = self._manifest()
-        listed = self._listed(manifest.run_by_date)
-        if not manifest.overflow_runs:
-            return listed
-        paths = [(self._runs.location(run_id) / _OVERFLOW).path for run_id in manifest.overflow_runs]
-        return merge_typed(listed, typed_rollup(self._spark.read.schema(EVENT_SCHEMA).parquet(*paths)))
-
-    def superseded(self) -> list[Location]:
-        """The date folders that later batches have replaced, for a retention job to clear."""
-        run_ids = self._runs.run_ids()
-        current = self._manifest().run_by_date
-        return [
-            day
-            for run_id in run_ids
-            for day in self._runs.location(run_id).children(DATE_FOLDER)
-            if current.get(day.name) != run_id
-        ]
+        """The typed rollup with one row per session."""
+        return whole_sessions(self.pieces(), TYPED)
 
     def upsert(self, events: DataFrame, batch_id: int) -> None:
-        """Merge a batch of events into their sessions, unless that batch has been applied already."""
-        if self._runs.has(batch_id):
-            return
-        before = self._manifest()
-        too_many = in_oversized_group(events, SESSION, MAX_LIST_EVENTS)
-        too_long = F.size("events") > MAX_LIST_EVENTS.of(self._spark)
-        with TemporaryFolder(self._runs.folder) as staging, self._runs.writing(batch_id) as run:
-            arrived = materialize(typed_rollup(events if too_many is None else events.where(~too_many)), staging)
-            continued = self._listed(before.run_by_date).join(arrived, list(SESSION), "left_semi")
-            days = continued.select("event_dt").union(arrived.select("event_dt")).distinct()
-            changed = {f"{DATE_FOLDER}{day}" for (day,) in days.collect()}
-            stored = self._listed({day: run_id for day, run_id in before.run_by_date.items() if day in changed})
-
-            overflow_runs = before.overflow_runs
-            if too_many is not None or stored.where(too_long).count():
-                overflow = stored.where(too_long).select(*SESSION, F.inline(items_of(stored)))
-                if too_many is not None:
-                    overflow = overflow.unionByName(events.where(too_many))
-                overflow.repartition(shuffle_partitions(overflow)).write.parquet((run / _OVERFLOW).path)
-                overflow_runs = [*overflow_runs, batch_id]
-
-            # The dates are staged, since Spark would mark the run complete before it has its manifest.
-            date_writer(merge_typed(stored.where(~too_long), arrived)).parquet((staging / "dates").path)
-            written = (staging / "dates").children(DATE_FOLDER)
-            move_all((day, run / day.name) for day in written)
-            kept = {day: run_id for day, run_id in before.run_by_date.items() if day not in changed}
-            after = _Manifest(kept | {day.name: batch_id for day in written}, overflow_runs)
-            (run / _MANIFEST).write_text(json.dumps(asdict(after)))
-
-    def _manifest(self) -> _Manifest:
-        latest = self._runs.latest()
-        if latest is None:
-            return _Manifest()
-        return _Manifest(**json.loads((self._runs.location(latest) / _MANIFEST).read_text()))
-
-    def _listed(self, run_by_date: dict[str, int]) -> DataFrame:
-        if not run_by_date:
-            return no_rows(self._spark, TYPED_ROLLUP_SCHEMA)
-        paths = [(self._runs.location(run_id) / day).path for day, run_id in run_by_date.items()]
-        reader = self._spark.read.schema(TYPED_ROLLUP_SCHEMA).option("basePath", self._runs.folder.path)
-        return reader.parquet(*paths).select(*ROLLUP_COLUMNS)
+        """Add a batch of events to their sessions, unless that batch has been applied already."""
+        if not self._since(batch_id).has(batch_id):
+            self._since(batch_id).write_events(batch_id, events)
+        batches, per_merge = 1, max(MAX_LOOSE_BATCHES.of(self._table.spark), 2)
+        while (batch_id + 1) % (batches * per_merge) == 0:
+            batches *= per_merge
+        self.compact(first_batch=batch_id + 1 - batches)
+
+    def compact(self, first_batch: int = 0) -> None:
+        """Merge all layers, or those from a batch on, into one."""
+        layers = self._layers(first_batch)
+        last_batch = run_id_of(layers[-1]) if layers else first_batch - 1
+        if not self._since(first_batch).has(last_batch):
+            self._since(first_batch).write(last_batch, self._merged(layers))
+
+    def superseded(self) -> list[Location]:
+        """The layers that have been merged into others, for a retention job to clear."""
+        current = self._layers()
+        stored = [run for since in self._table.children(_SINCE) for run in since.children(RUN_FOLDER)]
+        return [run for run in stored if run not in current]
+
+    def _since(self, first_batch: int) -> RollupRuns:
+        return RollupRuns(self._table / f"{_SINCE}{first_batch}", TYPED)
+
+    def _layers(self, first_batch: int = 0) -> list[Location]:
+        """The fewest layers that hold each batch from this one on, oldest first."""
+        layers = []
+        while (last_batch := self._since(first_batch).latest()) is not None and last_batch >= first_batch:
+            layers.append(self._since(first_batch).location(last_batch))
+            first_batch = last_batch + 1
+        return layers
+
+    def _merged(self, layers: list[Location], dates: DateRange | None = None) -> DataFrame:
+        """The oldest layer is the largest. Of its sessions, only those that the others continue are rebuilt."""
+        if len(layers) < 2:
+            return read_run(layers[0], TYPED.schema, dates) if layers else no_rows(self._table.spark, TYPED.schema)
+        oldest, *later = (read_run(layer, TYPED.schema) for layer in layers)
+        merged = extended(oldest, events_of(union_all(later)), TYPED).drop("status")
+        return merged.where(dates.covers(F.col("event_dt"))) if dates else merged
 
 
 def start_session_rollup(lines: DataFrame, target: StreamFolder) -> list[StreamingQuery]:
-    """Upsert the sessions of every batch into the target's ``LiveRollup``."""
+    """Upsert the sessions of every batch into the ``LiveRollup`` in the target's table."""
     events = events_of_lines(lines).select(*EVENT_COLUMNS)
-    return [target.writer(events).foreachBatch(LiveRollup(target).upsert).start()]
+    return [target.writer(events).foreachBatch(LiveRollup(target.table).upsert).start()]
