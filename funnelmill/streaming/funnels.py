@@ -1,15 +1,15 @@
 """Daily funnels that are kept current from the stream, however late an event is.
 
-Any session may change at any time, so what is known about it cannot expire. It is kept as *evidence* in
-Parquet, not in Spark's state store: the little of each batch that the funnel's rule can ever need. A
-batch judges only the sessions that it touches, before and after, and publishes the earlier counts
-corrected by the difference. That takes back a pass, or moves a session to another date, where needed.
+Any session may change at any time, so the little that the funnel's rule can ever need of it stays in keyed state (see
+``memory``). A batch judges only the sessions that it touches, before and after, and publishes the earlier counts
+corrected by the difference. That takes back a pass, or moves a session to another date, where needed. The work of a
+batch does not grow with the number of sessions seen before.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,10 +23,14 @@ from funnelmill.operators.event_depths import (
 )
 from funnelmill.operators.funnels import step_names
 from funnelmill.operators.parsing import events_of_lines
-from funnelmill.schema import EVENT_COLUMNS, EVENT_SCHEMA, SESSION
+from funnelmill.scaling.lookups import look_up
+from funnelmill.schema import SESSION
+from funnelmill.sources.files import TemporaryFolder
 from funnelmill.sources.runs import Runs
+from funnelmill.sources.scratch import materialize
 from funnelmill.streaming.batches import FoldedBatches
 from funnelmill.streaming.landing import StreamFolder
+from funnelmill.streaming.memory import TALLY_SCHEMA, merge_tallies, recall_sessions
 
 
 class LiveFunnel(ABC):
@@ -37,8 +41,16 @@ class LiveFunnel(ABC):
         self._counts = ["total_events", *step_names(len(self.steps))]
 
     @abstractmethod
-    def _evidence(self, events: DataFrame) -> DataFrame:
-        """Fewer events that give every session the same depth and start, whatever is added to them."""
+    def _matters(self) -> Column:
+        """Whether an event can affect a depth. All others share one tally, which keeps the session's start."""
+
+    @abstractmethod
+    def _slot(self) -> Column:
+        """A number in which events with the same token must agree to share a tally."""
+
+    @abstractmethod
+    def _telling_copies(self) -> int:
+        """The number of a tally's events beyond which more change nothing."""
 
     @abstractmethod
     def _depths(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,9 +58,10 @@ class LiveFunnel(ABC):
 
     def start(self, lines: DataFrame, target: StreamFolder) -> list[StreamingQuery]:
         """Start, or continue, publishing the counts of a stream of lines in ``target``."""
-        events = events_of_lines(lines).select(*EVENT_COLUMNS)
-        writer = target.writer(events).foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id, target))
-        return [writer.start()]
+        matters = self._matters()
+        token, slot = F.when(matters, F.col("event")).otherwise(""), F.when(matters, self._slot()).otherwise(0)
+        touched = recall_sessions(events_of_lines(lines).withColumns({"event": token, "slot": slot.cast("bigint")}))
+        return [target.on_change(touched, lambda tallies, batch_id: self._publish(tallies, batch_id, target))]
 
     def read(self, target: StreamFolder) -> DataFrame:
         """The counts as of the last complete batch."""
@@ -57,24 +70,40 @@ class LiveFunnel(ABC):
         schema = ", ".join(["event_dt date", *(f"{name} bigint" for name in self._counts)])
         return published.read_added(schema, [] if latest is None else [latest])
 
-    def apply(self, events: DataFrame, batch_id: int, target: StreamFolder) -> None:
-        """Take in one batch of events, unless its counts have been published already."""
+    def _publish(self, recalled: DataFrame, batch_id: int, target: StreamFolder) -> None:
+        """A batch that is repeated after a stop is computed for its state alone."""
         published = Runs(target.table)
-        if published.has(batch_id):
-            return
-        evidence = FoldedBatches(target.folder / "evidence", EVENT_SCHEMA, self._evidence)
-        evidence.batches.add(self._evidence(events), batch_id)
-        evidence.snapshot_if_due(batch_id)
-        new = evidence.batches.read_added(EVENT_SCHEMA, [batch_id])
-        touched = evidence.read(before=batch_id).join(new.select(*SESSION).distinct(), list(SESSION), "left_semi")
-
-        # Each touched session is there twice: as it was, to be subtracted, and as it is now, to be added.
-        versions = touched.withColumn("sign", F.explode(F.lit([-1, 1]))).union(new.withColumn("sign", F.lit(1)))
+        with TemporaryFolder(target.folder) as staging:
+            recalled = materialize(recalled, staging)
+            if not published.has(batch_id):
+                totals = [F.sum(name).alias(name) for name in self._counts]
+                changes = self._changes(_with_spilled(recalled, batch_id, target))
+                counts = self.read(target).union(changes).groupBy("event_dt").agg(*totals)
+                published.add(counts.where(F.col("total_events") > 0), batch_id)
+
+    def _changes(self, tallies: DataFrame) -> DataFrame:
+        """Each touched session twice: as it was, to be subtracted, and as it is now, to be added."""
+        later = F.array_repeat("last_s", (F.least("rows", F.lit(self._telling_copies())) - 1).cast("int"))
+        events = (
+            tallies.withColumn("sign", F.explode(F.when(F.col("is_new"), F.lit([1])).otherwise(F.lit([-1, 1]))))
+            .withColumn("epoch_s", F.explode(F.array_append(later, F.col("first_s"))))
+            .select(*SESSION, "sign", "epoch_s", F.nullif("event", F.lit("")).alias("event"))
+        )
         signs = [F.when(F.col("depth") >= k, F.col("sign")).otherwise(0) for k in range(len(self._counts))]
-        changes = self._depths(versions, [*SESSION, "sign"]).select(day_of(F.col("first_s")), *signs)
-        totals = [F.sum(name).alias(name) for name in self._counts]
-        counts = self.read(target).union(changes).groupBy("event_dt").agg(*totals)
-        published.add(counts.where(F.col("total_events") > 0), batch_id)
+        return self._depths(events, [*SESSION, "sign"]).select(day_of(F.col("first_s")), *signs)
+
+
+def _with_spilled(recalled: DataFrame, batch_id: int, target: StreamFolder) -> DataFrame:
+    """Store the tallies that the state has no room for, and add those stored earlier for the same sessions."""
+    store = FoldedBatches(target.folder / "spilled", TALLY_SCHEMA, merge_tallies)
+    spilled, tallies = recalled.where("is_spilled").drop("is_new", "is_spilled"), recalled.drop("is_spilled")
+    if spilled.count():
+        store.batches.add(spilled, batch_id)
+        sessions = spilled.select(*SESSION).distinct()
+        earlier = look_up(store.read(before=batch_id), sessions, SESSION, spread_by=["slot"], how="left_semi")
+        tallies = tallies.unionByName(earlier.withColumn("is_new", F.lit(False)))
+    store.snapshot_if_due(batch_id)
+    return tallies
 
 
 class LiveTimedFunnel(LiveFunnel):
@@ -84,12 +113,14 @@ class LiveTimedFunnel(LiveFunnel):
         super().__init__(steps)
         self.window_minutes = window_minutes
 
-    def _evidence(self, events: DataFrame) -> DataFrame:
-        second, token = F.col("epoch_s"), F.col("event")
-        times = [F.min(second), *(F.max(F.when(token == step, second)) for step in self.steps)]
-        kept = F.arrays_zip(F.array(*times).alias("epoch_s"), F.lit([None, *self.steps]).alias("event"))
-        sessions = events.groupBy(*SESSION).agg(kept.alias("kept"))
-        return sessions.select(*SESSION, F.inline("kept")).dropna(subset="epoch_s")
+    def _matters(self) -> Column:
+        return F.col("event").isin(self.steps)
+
+    def _slot(self) -> Column:
+        return F.lit(0)
+
+    def _telling_copies(self) -> int:
+        return 2
 
     def _depths(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
         first = F.min("epoch_s").alias("first_s")
@@ -102,19 +133,14 @@ class LiveSequenceFunnel(LiveFunnel):
     It needs all its events if a step has the wildcard ``_``, which can match the comma between two tokens.
     """
 
-    def _evidence(self, events: DataFrame) -> DataFrame:
-        if token_joints(self.steps):
-            return events
-        # The events that do not matter fall into one group without a token, which keeps their first time.
-        matters = may_take_a_step(self.steps)
-        telling_copies = len(pieces_of(self.steps))
-        copies = F.when(F.col("token").isNull(), 1).otherwise(F.least("rows", F.lit(telling_copies))).cast("int")
-        return (
-            events.groupBy(*SESSION, F.when(matters, F.col("epoch_s")), F.when(matters, F.col("event")).alias("token"))
-            .agg(F.min("epoch_s").alias("first_s"), F.count("*").alias("rows"))
-            .select(*SESSION, F.explode(F.array_repeat("first_s", copies)), "token")
-            .toDF(*EVENT_COLUMNS)
-        )
+    def _matters(self) -> Column:
+        return F.lit(True) if token_joints(self.steps) else may_take_a_step(self.steps)
+
+    def _slot(self) -> Column:
+        return F.col("epoch_s")
+
+    def _telling_copies(self) -> int:
+        return len(pieces_of(self.steps)) + len(token_joints(self.steps))
 
     def _depths(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
         return sequence_depths_of_events(events, self.steps, keys, first_s=(F.min, F.col("epoch_s")))

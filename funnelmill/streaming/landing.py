@@ -42,7 +42,10 @@ def stream_landed_table(inbox: Location) -> DataFrame:
 
 
 def stream_log_files(folder: Location, pattern: str, files_per_batch: int = 1000) -> DataFrame:
-    """The lines of log files as they appear, oldest file first. A file landed when it was last modified."""
+    """The lines of the matching log files, and of those in matching folders, as they appear, oldest file first.
+
+    A file landed when it was last modified. A name that starts with ``_`` or ``.`` marks one that has not landed yet.
+    """
     reader = folder.spark.readStream.options(**_SOURCE_OPTIONS, maxFilesPerTrigger=files_per_batch)
     return reader.text(*pattern_paths(folder, pattern)).select(
         source_file_name(folder).alias("file_name"),
@@ -86,13 +89,11 @@ class StreamFolder:
     A job started on the same folder continues where it stopped. With an ``interval`` such as
     '5 minutes' it keeps running; without, it takes what has landed and ends.
 
-    Two days of events do not fit on the executors' heaps, so state is kept in RocksDB, unless the stream
-    is known to be ``small``.
+    Two days of events do not fit on the executors' heaps, so state is kept in RocksDB.
     """
 
     folder: Location
     interval: str | None = None
-    small: bool = False
 
     @property
     def table(self) -> Location:
@@ -102,10 +103,6 @@ class StreamFolder:
     def quarantine(self) -> Location:
         return self.folder / "quarantine"
 
-    @property
-    def _state_settings(self) -> dict[str, str]:
-        return {} if self.small else _STATE_ON_DISK
-
     def writer(self, rows: DataFrame, output: str = "table") -> DataStreamWriter:
         """A writer with this job's trigger, and with saved progress of its own for each ``output``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -114,12 +111,12 @@ class StreamFolder:
 
     def append(self, rows: DataFrame, *partition_by: str) -> StreamingQuery:
         """Append each row to the table exactly once. Spark's own log in the folder says which files count."""
-        with overridden(self.folder.spark, self._state_settings):
+        with overridden(self.folder.spark, _STATE_ON_DISK):
             return self.writer(rows).partitionBy(*partition_by).start(self.table.path, format="parquet")
 
     def on_change(self, aggregate: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """After each batch, call ``store`` with the rows of an aggregation that it changed, and with its id."""
-        with overridden(self.folder.spark, self._state_settings | _NO_IDLE_BATCHES):
+        """After each batch, call ``store`` with the rows that a stateful step gave for it, and with its id."""
+        with overridden(self.folder.spark, _STATE_ON_DISK | _NO_IDLE_BATCHES):
             return self.writer(aggregate).outputMode("update").foreachBatch(store).start()
 
     def set_aside(self, parsed: DataFrame) -> StreamingQuery:

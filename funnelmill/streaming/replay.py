@@ -15,10 +15,9 @@ from funnelmill.streaming.landing import StreamFolder, stream_landed_table
 
 Job = Callable[[DataFrame, StreamFolder], Iterable[StreamingQuery]]
 
-# On an ordinary disk a plain rename is atomic and Hadoop keeps checksums already. Spark's default way of
-# saving progress would start several processes there for every small file.
+# On an ordinary disk a plain rename is atomic. Spark's default way of saving progress would start several processes
+# there for every small file.
 _PROGRESS_ON_DISK = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -52,7 +51,7 @@ def replay(lines: DataFrame, job: Job, folder: Location, min_deliveries: int = 3
     spark, inbox, landed = folder.spark, folder / "inbox", F.col("landed_at")
     count, first, last = lines.agg(F.count("*"), epoch_seconds(F.min(landed)), epoch_seconds(F.max(landed))).first()
     full_batches = math.ceil(count / (MAX_BATCH_LINES.of(spark) * spark.sparkContext.defaultParallelism))
-    target = StreamFolder(folder, small=full_batches <= 1)
+    target = StreamFolder(folder)
     if not count:
         return target
 
