@@ -16,7 +16,7 @@ from funnelmill.sources.scratch import materialize
 
 Centres = dict[int, list[float]]
 
-_MAX_PASSES = 100
+_MAX_PASSES = 1_000
 # Fitting ends when a pass moves no more than this share of the sessions to another cluster.
 _SETTLED_SHARE = 0.005
 
@@ -63,6 +63,8 @@ def fit_clusters(profiles: DataFrame, area_count: int, model: Location) -> None:
         if sum(cluster.moved - _SETTLED_SHARE * cluster.sessions for cluster in clusters) <= 0:
             break
         previous, assigned = assigned, _nearest(centres)
+    else:
+        raise ArithmeticError(f"the clusters did not settle in {_MAX_PASSES} passes")
     saved = {
         "cluster_id": pa.array(list(centres), pa.int32()),
         "centre": pa.array(list(centres.values()), pa.list_(pa.float64())),

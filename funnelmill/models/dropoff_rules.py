@@ -2,13 +2,14 @@
 
 This is subgroup discovery by exhaustive counting: one grouping-sets aggregation scores every rule. A
 rule is kept only if each of its conditions matters, that is, if its sessions drop out significantly more
-often than those that meet all its other conditions but not this one.
+often than those that meet all its other conditions but not this one. The sessions that were held out
+must then confirm that it stands out from its hop.
 """
 
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.steps import Steps, step_list
@@ -21,6 +22,8 @@ EVERY_SESSION = "all sessions"
 
 _EARLY_EVENTS = ("first_event", "second_event")
 _HOLD_OUT_ONE_IN = 4
+# A rule without any effect passes the test on the held-out sessions one time in twenty.
+_CONFIRMING_Z = 1.645
 
 
 def hop_examples(events: DataFrame, steps: Steps, traits: Sequence[str]) -> DataFrame:
@@ -57,11 +60,13 @@ def hop_examples(events: DataFrame, steps: Steps, traits: Sequence[str]) -> Data
     )
 
 
-def learn_rules(examples: DataFrame, max_conditions: int = 3, min_sessions: int = 20, min_z: float = 3.0) -> DataFrame:
+def learn_rules(
+    examples: DataFrame, max_conditions: int = 3, min_sessions: int = 20, min_z: float = 3.0, min_lift: float = 1.05
+) -> DataFrame:
     """The rules for each hop, with their drop rates in the sessions learned from and in those held out.
 
     Each hop also gets the rule ``EVERY_SESSION``, against which ``lift`` is measured. ``z_score`` is that
-    of the rule's weakest condition.
+    of the rule's weakest condition. A rule needs ``min_lift`` in both sets of sessions.
     """
     traits = [column for column in examples.columns if column not in ("step_no", "dropped", "held_out")]
     held_out, dropped = F.col("held_out"), F.col("dropped")
@@ -82,29 +87,42 @@ def learn_rules(examples: DataFrame, max_conditions: int = 3, min_sessions: int
         .where(F.size("conditions") + F.col("unused") == len(traits))
         .where((F.col("sessions") >= min_sessions) | (F.size("conditions") == 0))
         .select("step_no", "conditions", *counts, F.try_divide("dropped", "sessions").alias("drop_rate"))
+        .withColumn("held_out_drop_rate", F.try_divide("held_out_dropped", "held_out_sessions"))
     )
 
     wider = candidates.selectExpr("step_no", "conditions AS others", "sessions AS pool", "drop_rate AS pool_rate")
-    rate, sessions, pool_rate = F.col("drop_rate"), F.col("sessions"), F.col("pool_rate")
-    z_score = F.try_divide(rate - pool_rate, F.sqrt(pool_rate * (1 - pool_rate) * (1 / sessions - 1 / F.col("pool"))))
-    overall = candidates.where(F.size("conditions") == 0).select("step_no", rate.alias("overall_rate"))
+    z_score = _z_score("drop_rate", "sessions", "pool_rate", "pool")
+    overall = candidates.where(F.size("conditions") == 0).selectExpr(
+        "step_no", "drop_rate AS overall_rate", "held_out_drop_rate AS held_out_rate", "held_out_sessions AS held_out"
+    )
+    lift, held_out_lift = F.try_divide("drop_rate", "overall_rate"), F.try_divide("held_out_drop_rate", "held_out_rate")
+    is_confirmed = _z_score("held_out_drop_rate", "held_out_sessions", "held_out_rate", "held_out") >= _CONFIRMING_Z
+    holds = (F.col("z_score") >= min_z) & is_confirmed & (lift >= min_lift) & (held_out_lift >= min_lift)
     return (
         candidates.withColumn("tested", F.explode_outer("conditions"))
         .withColumn("others", F.array_remove("conditions", F.col("tested")))
         .join(wider, ["step_no", "others"], "left")
         .groupBy(*candidates.columns)
         .agg(F.min(F.zeroifnull(z_score)).alias("z_score"))
-        .where((F.col("z_score") >= min_z) | (F.size("conditions") == 0))
         .join(overall, "step_no")
+        .where(holds | (F.size("conditions") == 0))
         .select(
             "step_no",
             F.coalesce(F.nullif(F.array_join("conditions", " and "), F.lit("")), F.lit(EVERY_SESSION)).alias("rule"),
             "sessions",
             "dropped",
             "drop_rate",
-            F.try_divide(rate, "overall_rate").alias("lift"),
+            lift.alias("lift"),
             "z_score",
             "held_out_sessions",
-            F.try_divide("held_out_dropped", "held_out_sessions").alias("held_out_drop_rate"),
+            "held_out_drop_rate",
+            held_out_lift.alias("held_out_lift"),
         )
     )
+
+
+def _z_score(rate: str, sessions: str, pool_rate: str, pool: str) -> Column:
+    """How far a rate lies above what as many sessions, drawn at random from a pool, would have."""
+    scarcity = F.try_divide(F.lit(1), sessions) - F.try_divide(F.lit(1), pool)
+    variance = F.col(pool_rate) * (1 - F.col(pool_rate)) * scarcity
+    return F.try_divide(F.col(rate) - F.col(pool_rate), F.sqrt(variance))

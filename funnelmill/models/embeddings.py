@@ -1,107 +1,87 @@
 """Vectors for tokens, learned from the tokens around them, and each token's nearest neighbours.
 
-Tokens that stand in for one another have the same tokens before and after them. A token's vector is the
-square root of that distribution, reduced to its principal components (Lebret and Collobert, 2014).
-Events are only ever counted, so the result does not depend on their order or partitioning.
+Tokens that stand in for one another have the same tokens before and after them. A token's vector has a weight for each
+such context: by how much the square root of its share exceeds that of its share among all tokens. Contexts that are
+merely common so count for nothing, and a token that turns up anywhere resembles no other. Vectors are sparse and exact
+at any size of vocabulary. Events are only ever counted, so their order and partitioning do not matter.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import Broadcast
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelmill.scaling.frames import union_all
-from funnelmill.scaling.lookups import broadcast_blocks
+from funnelmill.scaling.lookups import look_up
 from funnelmill.scaling.ordering import in_order
 from funnelmill.schema import SESSION
-from funnelmill.sources.dated import no_rows
 from funnelmill.sources.files import Location
 from funnelmill.sources.scratch import materialize
 
-_NEIGHBOUR_SCHEMA = "event string, neighbour string, similarity double"
-# Contexts are hashed into this many slots, so that vectors do not grow with the vocabulary.
-_CONTEXT_SLOTS = 512
-# How many similarities a task computes at a time.
-_CELLS_PER_STEP = 2**22
+# Sums over tasks are added in no fixed order. Rounding hides that, so that equal input gives equal rankings.
+_DIGITS = 9
 
 
-def fit_embeddings(events: DataFrame, model: Location, dimensions: int = 32, reach: int = 2) -> DataFrame:
-    """Save and return ``event``, ``contexts`` and a unit ``vector`` for each token that has a neighbour.
+def fit_embeddings(events: DataFrame, model: Location, reach: int = 2) -> DataFrame:
+    """Save and return the unit vectors as rows of ``event``, ``context`` and ``weight``.
 
-    A context is a token up to ``reach`` places before or after, together with that distance.
+    A context is a token up to ``reach`` places before or after, together with that distance. ``support`` is the
+    number of contexts that were counted for the event.
     """
     lags = {f"before_{back}": ("event", back) for back in range(1, reach + 1)}
-    pairs = (
+    both_ways = "stack(2, event, xxhash64(-1 - back, other), other, xxhash64(1 + back, event)) AS (event, context)"
+    counts = materialize(
         in_order(events, SESSION, lags=lags)
         .select("event", F.posexplode(F.array(*lags)).alias("back", "other"))
         .where(F.col("other").isNotNull())
         .groupBy("event", "back", "other")
         .count()
+        .selectExpr(both_ways, "count")
     )
-    both_ways = "stack(2, event, hash(-1 - back, other), other, hash(1 + back, event)) AS (event, context)"
-    roots = F.transform(
-        F.sequence(F.lit(0), F.lit(_CONTEXT_SLOTS - 1)),
-        lambda slot: F.sqrt(F.zeroifnull(F.try_element_at("counts", slot)) / F.col("contexts")),
-    )
-    profiles = materialize(
-        pairs.selectExpr(both_ways, "count")
-        .groupBy("event", F.pmod("context", F.lit(_CONTEXT_SLOTS)).alias("slot"))
-        .agg(F.sum("count").alias("count"))
-        .groupBy("event")
-        .agg(
-            F.sum("count").alias("contexts"),
-            F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("counts"),
-        )
-        .select("event", "contexts", roots.alias("vector"))
-    )
-    if profiles.count() > dimensions:
-        wide = profiles.withColumn("wide", array_to_vector(F.col("vector")))
-        reduced = PCA(k=dimensions, inputCol="wide", outputCol="narrow").fit(wide).transform(wide)
-        profiles = reduced.withColumn("vector", vector_to_array(F.col("narrow")))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    unit = F.transform("vector", lambda value: F.zeroifnull(F.try_divide(value, "length")))
-    profiles.withColumn("length", length).select("event", "contexts", unit.alias("vector")).write.parquet(model.path)
+    counted = _with_total(_with_total(counts, "event", F.col("count"), "support"), "context", F.col("count"), "overall")
+    usual_share = F.col("overall") / counts.agg(F.sum("count")).scalar()
+    excess = F.greatest(F.sqrt(F.col("count") / F.col("support")) - F.sqrt(usual_share), F.lit(0.0))
+    weights = materialize(counted.select("event", "support", "context", excess.alias("weight")))
+    unit = F.round(F.zeroifnull(F.try_divide("weight", F.sqrt("squares"))), _DIGITS + 3)
+    vectors = _with_total(weights, "event", F.col("weight") ** 2, "squares").withColumn("weight", unit)
+    vectors.drop("squares").write.parquet(model.path)
     return model.spark.read.parquet(model.path)
 
 
-def nearest_tokens(embeddings: DataFrame, count: int = 5) -> DataFrame:
-    """Each token's ``count`` nearest others by cosine similarity, exactly, ranked from 1.
+def nearest_tokens(embeddings: DataFrame, count: int = 5, probes: int = 12, bucket_size: int = 24) -> DataFrame:
+    """Each token's ``count`` nearest others by cosine similarity, ranked from 1, with the support of both.
 
-    The vocabulary is broadcast in blocks of a checked size, usually one. Each task keeps only the best of
-    a block for each of its tokens.
+    Every context is a bucket of the ``bucket_size`` tokens that weigh it most. A token is compared, exactly, with the
+    buckets of its ``probes`` heaviest contexts and with the commonest tokens, so the pairs grow with the vocabulary
+    and not with its square. A similarity between tokens of little support is mostly chance.
     """
-    vectors = embeddings.select("event", "vector")
-    best = [_best_in_block(vectors, block, count) for block in broadcast_blocks(vectors)]
+    tokens = materialize(embeddings.select("event", "support").distinct())
+    weights = embeddings.where("weight > 0").drop("support")
+    # One more bucket, which every token probes, holds the commonest tokens.
+    common = tokens.select("event", F.lit(0).alias("context"), F.col("support").alias("weight"))
+    members = _heaviest(weights, "context", "event", bucket_size)
+    members = members.union(_heaviest(common, "context", "event", count + 1))
+    asking = _heaviest(weights, "event", "context", probes).union(common)
+    buckets = materialize(members.select("context", F.col("event").alias("neighbour")))
+    pairs = look_up(asking, buckets, ["context"], ["event"]).where("event != neighbour").select("event", "neighbour")
+
+    own = look_up(pairs.distinct(), embeddings, ["event"], spread_by=["neighbour"])
+    others = weights.select(F.col("event").alias("neighbour"), "context", F.col("weight").alias("other_weight"))
+    cosine = F.round(F.zeroifnull(F.sum(F.col("weight") * F.col("other_weight"))), _DIGITS)
     place = F.row_number().over(Window.partitionBy("event").orderBy(F.desc("similarity"), "neighbour"))
-    return (
-        union_all([no_rows(vectors.sparkSession, _NEIGHBOUR_SCHEMA), *best])
-        .select("event", place.alias("neighbour_rank"), "neighbour", "similarity")
+    nearest = (
+        look_up(own, others, ["neighbour", "context"], spread_by=["event"], how="left")
+        .groupBy("event", "support", "neighbour")
+        .agg(cosine.alias("similarity"))
+        .withColumn("neighbour_rank", place)
         .where(F.col("neighbour_rank") <= count)
     )
+    supports = tokens.toDF("neighbour", "neighbour_support")
+    with_support = look_up(materialize(nearest), supports, ["neighbour"], spread_by=["event"])
+    return with_support.select("event", "neighbour_rank", "neighbour", "similarity", "support", "neighbour_support")
+
 
+def _with_total(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    return look_up(rows, rows.groupBy(key).agg(F.sum(value).alias(name)), [key], spread_by=["event", "context"])
 
-def _best_in_block(vectors: DataFrame, block: Broadcast, count: int) -> DataFrame:
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        others = block.value.sort_by("event").to_pandas()
-        names, matrix = others["event"].to_numpy(), np.stack(others["vector"]).T
-        step = max(1, _CELLS_PER_STEP // len(names))
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                tokens = batch.iloc[start : start + step]
-                similarity = (np.stack(tokens["vector"].to_numpy()) @ matrix).round(9)
-                top = np.argsort(-similarity, axis=1, kind="stable")[:, : count + 1]
-                found = pd.DataFrame(
-                    {
-                        "event": tokens["event"].to_numpy().repeat(top.shape[1]),
-                        "neighbour": names[top].ravel(),
-                        "similarity": np.take_along_axis(similarity, top, axis=1).ravel(),
-                    }
-                )
-                yield found[found["event"] != found["neighbour"]]
 
-    return vectors.mapInPandas(search, _NEIGHBOUR_SCHEMA)
+def _heaviest(weights: DataFrame, per: str, then_by: str, most: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(per).orderBy(F.desc("weight"), then_by))
+    return weights.withColumn("place", place).where(F.col("place") <= most).drop("place")

@@ -14,21 +14,27 @@ from funnelmill.sources.scratch import materialize
 _SCORE_DIGITS = 6
 
 
-def fit(examples: DataFrame, to_vector: Transformer, model: Location, prior_strength: float) -> None:
+def fit(
+    examples: DataFrame, to_vector: Transformer, model: Location, prior_strength: float, max_steps: int = 2_000
+) -> None:
     """Learn the boolean column ``label`` from the other columns, and save the model to a new folder.
 
     ``to_vector`` turns those columns into ``features``. Each coefficient has a normal prior of variance
-    1 / ``prior_strength``, which holds back rare features and fades as the data grows.
+    1 / ``prior_strength``, which holds back rare features and fades as the data grows. A fit that has not
+    converged after ``max_steps`` raises.
     """
     counted = examples.groupBy(*examples.columns).agg(F.count("*").cast("double").alias("weight"))
     # Half an example of each outcome keeps the fit defined when the data has only one, or none.
     neutral = examples.sparkSession.range(0, 2, 1, 1).selectExpr("id = 1 AS label", "0.5D AS weight")
     training = materialize(union_all([counted, neutral]).fillna(0).withColumn("label", F.col("label").cast("double")))
     total_weight = training.agg(F.sum("weight")).first()[0]
-    learner = LogisticRegression(
-        weightCol="weight", regParam=prior_strength / total_weight, standardization=False, maxIter=20, tol=1e-5
-    )
-    learner.fit(to_vector.transform(training)).save(model.path)
+    penalty = prior_strength / total_weight
+    limits = {"maxIter": max_steps, "tol": 1e-5}
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, **limits)
+    fitted = learner.fit(to_vector.transform(training))
+    if fitted.summary.totalIterations >= max_steps:
+        raise ArithmeticError(f"the fit did not converge in {max_steps} steps")
+    fitted.save(model.path)
 
 
 def score(rows: DataFrame, to_vector: Transformer, model: Location) -> DataFrame:
