@@ -87,14 +87,20 @@ def as_persons(events: DataFrame, groups: DataFrame) -> DataFrame:
     """The events with a person in place of ``user_id``, given their ``device_groups``.
 
     A group is one person, and also gets the signed-out events on its devices. A device on which nobody
-    ever signs in is a person of its own. Events with neither user nor device are left out.
+    ever signs in is a person of its own. Events with neither user nor device are left out. ``user_ids`` is the number
+    of ids behind the person, which shows where a public terminal has merged a crowd.
     """
 
     def tagged(kind: str, column: str) -> Column:
         return F.concat(F.lit(f"{kind} "), F.nullif(column, F.lit("")))
 
     user, device = tagged("user", "user_id"), tagged("device", "device_id")
-    names = groups.select(F.explode(F.array(user, device)).alias("name"), tagged("user", "group_id").alias("person"))
+    groups = materialize(groups)
+    sizes = groups.groupBy("group_id").agg(F.count_distinct("user_id").alias("user_ids"))
+    names = look_up(groups, sizes, ["group_id"], spread_by=["user_id", "device_id"]).select(
+        F.explode(F.array(user, device)).alias("name"), tagged("user", "group_id").alias("person"), "user_ids"
+    )
     named = events.withColumn("name", F.coalesce(user, device)).dropna(subset="name")
     found = look_up(named, materialize(names.dropna().distinct()), ["name"], spread_by=["epoch_s"], how="left")
-    return found.withColumn("user_id", F.coalesce("person", "name")).select(*EVENT_COLUMNS)
+    person = {"user_id": F.coalesce("person", "name"), "user_ids": F.zeroifnull("user_ids")}
+    return found.withColumns(person).select(*EVENT_COLUMNS, "user_ids")

@@ -6,14 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, step_list
-from funnelmill.functions.times import DAY, DateRange, bucket, day_of, midnight
+from funnelmill.functions.times import DAY, bucket, day_of
 from funnelmill.operators.event_depths import timed_depths_of_events
 from funnelmill.operators.funnel_variants import user_step_times
 from funnelmill.operators.funnels import sequence_depths
+from funnelmill.operators.parsing import signed_in
+from funnelmill.scaling.lookups import look_up
 from funnelmill.sources.scratch import materialize
 
 NORMAL_95 = 1.96
 
+# Days beyond a silence of this length are the work of wrong clocks, and so are last days with so little traffic.
+_MAX_SILENT_DAYS = 28
+_LEAST_SHARE_OF_USUAL_USERS = 0.05
+
 
 def hop_margins(rollup: DataFrame, steps: Steps) -> DataFrame:
     """Per hop of the sequence funnel that some session faces: its ``rate`` with a 95% ``margin``.
@@ -57,69 +63,91 @@ def hop_margins(rollup: DataFrame, steps: Steps) -> DataFrame:
 
 
 def conversion_change(
-    events: DataFrame,
-    steps: Steps,
-    segments: Sequence[str],
-    before: DateRange,
-    after: DateRange,
-    window_minutes: int = DEFAULT_WINDOW_MINUTES,
+    events: DataFrame, steps: Steps, segments: Sequence[str], window_minutes: int = DEFAULT_WINDOW_MINUTES
 ) -> DataFrame:
-    """Split the change in the timed funnel's conversion between two periods among the segments.
+    """For every week, split the change in the timed funnel's conversion since the week before among the segments.
 
     A segment's ``rate_effect`` is due to its sessions converting differently, and its ``mix_effect`` to its
-    share of the sessions changing. All effects add up to the overall change (Kitagawa, 1955). They are null if
-    no session enters the funnel in one of the periods. A session has the date and segment of its earliest event.
+    share of the sessions changing. A week's effects add up to its overall change (Kitagawa, 1955). They are null if
+    no session entered the funnel the week before. A session has the date and segment of its earliest event.
     """
-    depth, step_count = F.col("depth"), len(step_list(steps))
+    depth, step_count, is_after = F.col("depth"), len(step_list(steps)), F.col("days_ahead") == 0
     earliest = F.min(F.struct("epoch_s", *segments)).alias("earliest")
-    in_before, in_after = (period.covers(day_of(F.col("epoch_s"))) for period in (before, after))
     cells = materialize(
         timed_depths_of_events(events, steps, window_minutes, further=[earliest])
-        .select("earliest.*", "depth")
-        .where((depth > 0) & (in_before | in_after))
-        .groupBy(*segments)
+        .where(depth > 0)
+        .select("earliest.*", "depth", F.explode(F.lit([0, 7])).alias("days_ahead"))
+        .groupBy(F.date_add(F.trunc(day_of(F.col("epoch_s")), "week"), "days_ahead").alias("week_start"), *segments)
         .agg(
-            F.count_if(in_before).alias("entered_before"),
-            F.count_if(in_before & (depth == step_count)).alias("converted_before"),
-            F.count_if(in_after).alias("entered_after"),
-            F.count_if(in_after & (depth == step_count)).alias("converted_after"),
+            F.count_if(~is_after).alias("entered_before"),
+            F.count_if(~is_after & (depth == step_count)).alias("converted_before"),
+            F.count_if(is_after).alias("entered_after"),
+            F.count_if(is_after & (depth == step_count)).alias("converted_after"),
         )
     )
-
-    def share(period: str) -> Column:
-        return F.try_divide(f"entered_{period}", cells.agg(F.sum(f"entered_{period}")).scalar())
+    totals = [F.sum(f"entered_{period}").alias(f"all_{period}") for period in ("before", "after")]
+    weeks = cells.groupBy("week_start").agg(*totals).where("all_after > 0")
 
     def rate(*periods: str) -> Column:
         """The rate in the first of the periods in which the segment has sessions."""
         return F.coalesce(*(F.try_divide(f"converted_{period}", f"entered_{period}") for period in periods))
 
-    old_share, new_share = share("before"), share("after")
+    old_share, new_share = (F.try_divide(f"entered_{period}", f"all_{period}") for period in ("before", "after"))
     old_rate, new_rate = rate("before", "after"), rate("after", "before")
-    return cells.select(
-        "*",
+    return look_up(cells, weeks, ["week_start"], spread_by=segments).select(
+        *cells.columns,
         ((new_rate - old_rate) * (old_share + new_share) / 2).alias("rate_effect"),
         ((new_share - old_share) * (old_rate + new_rate) / 2).alias("mix_effect"),
     )
 
 
-def days_to_convert(events: DataFrame, entry: str, goal: str, observed: DateRange) -> DataFrame:
+def observed_seconds(events: DataFrame) -> tuple[int, int]:
+    """The first and last second of the time that the events really cover, which wrong clocks cannot move.
+
+    That is the stretch of days without a long silence that has the most users, up to its last day of real traffic.
+    """
+    second, day = F.col("epoch_s"), bucket(F.col("epoch_s"), DAY).alias("day")
+    totals = [F.count_distinct("user_id").alias("users"), F.min(second).alias("first_s"), F.max(second).alias("last_s")]
+    stretches = []
+    for today in sorted(events.groupBy(day).agg(*totals).collect()):
+        if not stretches or today.day - stretches[-1][-1].day > _MAX_SILENT_DAYS:
+            stretches.append([])
+        stretches[-1].append(today)
+    if not stretches:
+        return 0, 0
+    days = max(stretches, key=lambda stretch: sum(today.users for today in stretch))
+    least_users = _LEAST_SHARE_OF_USUAL_USERS * sum(today.users for today in days) / len(days)
+    return days[0].first_s, max(today.last_s for today in days if today.users >= least_users)
+
+
+def days_to_convert(events: DataFrame, entry: str, goal: str) -> DataFrame:
     """Per week of a user's first ``entry`` and whole days since: the share who have reached ``goal`` by then.
 
     Users who enter late are watched for less time. Counting them as lost would understate conversion, so the
-    Kaplan-Meier estimate has them ``waiting`` only until the ``observed`` days end, and then ``censored``.
+    Kaplan-Meier estimate has them ``waiting`` only until the ``observed_seconds`` end, and then ``censored``.
     There is a row for each day on which a user converts or is censored; the windows see only these rows.
+
+    Entries and goals that are dated outside the observed time cannot be placed. For each week that they claim, a row
+    without ``day_no`` counts them as ``set_aside``.
     """
+    first_s, last_s = observed_seconds(events)
+    is_observed = F.col("epoch_s").between(first_s, last_s)
     entered, converted = F.get("times", 0), F.get("times", 1)
-    last_second = F.lit(midnight(observed.last) + DAY - 1)
     by_day = Window.partitionBy("entry_week").orderBy("day_no")
     from_here_on = Window.partitionBy("entry_week").orderBy(F.desc("day_no"))
+    set_aside = (
+        signed_in(events.where(F.col("event").isin(entry, goal) & ~is_observed))
+        .groupBy(F.trunc(day_of(F.col("epoch_s")), "week").alias("entry_week"))
+        .agg(F.count("*").alias("set_aside"))
+    )
     return (
-        user_step_times(events.where(observed.covers(day_of(F.col("epoch_s")))), [entry, goal])
+        user_step_times(events.where(is_observed), [entry, goal])
         .groupBy(
             F.trunc(day_of(entered), "week").alias("entry_week"),
-            bucket(F.coalesce(converted, last_second) - entered, DAY).cast("int").alias("day_no"),
+            bucket(F.coalesce(converted, F.lit(last_s)) - entered, DAY).cast("int").alias("day_no"),
         )
         .agg(F.count(converted).alias("converted"), F.count_if(converted.isNull()).alias("censored"))
         .withColumn("waiting", F.sum(F.col("converted") + F.col("censored")).over(from_here_on))
         .withColumn("converted_share", 1 - F.product(1 - F.col("converted") / F.col("waiting")).over(by_day))
+        .unionByName(set_aside, allowMissingColumns=True)
     )

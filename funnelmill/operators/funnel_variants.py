@@ -223,11 +223,14 @@ def user_step_times(events: DataFrame, steps: Steps) -> DataFrame:
     return with_computed(users, "times", F.col("times")).where(F.size("times") > 0)
 
 
-def user_funnel(events: DataFrame, steps: Steps, limit_seconds: int = WEEK) -> DataFrame:
-    """Per date of entering: the users who reach each step, as in ``user_step_times``, within ``limit_seconds``."""
-    entry = F.get("times", 0)
-    depths = user_step_times(events, steps).select(
-        day_of(entry).alias("entry_dt"),
-        F.size(F.filter("times", lambda time: time - entry <= limit_seconds)).alias("depth"),
-    )
-    return count_funnel(depths, len(step_list(steps)), by=["entry_dt"]).drop("total_events")
+def user_funnel(events: DataFrame, steps: Steps, limit_seconds: int = WEEK, by: Sequence[str] = ()) -> DataFrame:
+    """Per date of entering: the users who reach each step, as in ``user_step_times``, within ``limit_seconds``.
+
+    ``by`` names further columns to break the counts down by. They must be the same in all events of a user.
+    """
+    entry, users = F.get("times", 0), user_step_times(events, steps)
+    if by:
+        users = users.join(events.select("user_id", *by).distinct(), "user_id")
+    depth = F.size(F.filter("times", lambda time: time - entry <= limit_seconds))
+    depths = users.withColumns({"entry_dt": day_of(entry), "depth": depth})
+    return count_funnel(depths, len(step_list(steps)), by=["entry_dt", *by]).drop("total_events")

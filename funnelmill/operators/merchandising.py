@@ -4,57 +4,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, Steps, step_list, timed_depth
-from funnelmill.functions.times import MINUTE, day_of
+from funnelmill.functions.times import day_of
 from funnelmill.operators.event_depths import step_time_aggregates, time_columns
-from funnelmill.scaling.sliding import trailing
+from funnelmill.scaling.ordering import carried_forward
 from funnelmill.schema import SESSION
+from funnelmill.sources.scratch import materialize
 
 _PRICE_SHAPE = r"^\d{1,9}(\.\d\d?)?\z"
 
 
-def cart_value_by_depth(events: DataFrame, steps: Steps, window_minutes: int = DEFAULT_WINDOW_MINUTES) -> DataFrame:
+def cart_value_by_depth(
+    events: DataFrame, steps: Steps, removal: str, window_minutes: int = DEFAULT_WINDOW_MINUTES
+) -> DataFrame:
     """Per date and depth in a timed funnel that begins with adding to the cart: the carts and what they are worth.
 
     A cart is dated by its last addition. It holds each added ``item`` once, at its highest ``amount``, so
     that resent lines add nothing. Items whose amount is missing or not a price count as ``unpriced_items``.
+    An item with a ``removal`` in or after the second of its last addition counts only among the ``removed_items``.
     """
     steps = step_list(steps)
     is_addition = F.col("event") == steps[0]
     cents = F.when(F.col("amount").rlike(_PRICE_SHAPE), F.col("amount").try_cast("decimal(11, 2)") * 100)
     item_times = time_columns(len(steps))
     times = [F.max(time) for time in item_times]
+    is_kept = (item_times[0] > F.col("removed_s")) | (item_times[0].isNotNull() & F.col("removed_s").isNull())
     return (
-        events.where(F.col("event").isin(steps))
+        events.where(F.col("event").isin(*steps, removal))
         .groupBy(*SESSION, "item")
-        .agg(*step_time_aggregates(steps), F.max(F.when(is_addition, cents.cast("bigint"))).alias("cents"))
+        .agg(
+            *step_time_aggregates(steps),
+            F.max(F.when(is_addition, cents.cast("bigint"))).alias("cents"),
+            F.max(F.when(F.col("event") == removal, F.col("epoch_s"))).alias("removed_s"),
+        )
         .groupBy(*SESSION)
         .agg(
             day_of(times[0]).alias("event_dt"),
             timed_depth(times, window_minutes).alias("depth"),
-            F.count(item_times[0]).alias("items"),
-            F.count("cents").alias("priced_items"),
-            F.sum("cents").alias("cents"),
+            F.count(item_times[0]).alias("added_items"),
+            F.count_if(is_kept).alias("items"),
+            F.count(F.when(is_kept, F.col("cents"))).alias("priced_items"),
+            F.sum(F.when(is_kept, F.col("cents"))).alias("cents"),
         )
-        .where(F.col("items") > 0)
+        .where(F.col("added_items") > 0)
         .groupBy("event_dt", "depth")
         .agg(
             F.count("*").alias("carts"),
             F.sum("items").alias("items"),
+            F.sum(F.col("added_items") - F.col("items")).alias("removed_items"),
             F.sum(F.col("items") - F.col("priced_items")).alias("unpriced_items"),
             F.zeroifnull(F.sum("cents")).alias("value_cents"),
         )
     )
 
 
-def search_outcomes(events: DataFrame, search: str, within_seconds: int = 30 * MINUTE, **outcomes: str) -> DataFrame:
+def search_outcomes(events: DataFrame, search: str, **outcomes: str) -> DataFrame:
     """Per non-empty ``search_text``: the sessions that ``searched`` for it, and those it led to each outcome.
 
     ``outcomes`` name a column for each token of interest. Such an event is credited to its session's latest
-    search in the ``within_seconds`` up to it. Of several searches in one second only the smallest text counts.
+    search up to it, however long ago. Of several searches in one second only the smallest text counts.
     """
-    token, second, text = F.col("event"), F.col("epoch_s"), F.col("search_text")
+    token, text = F.col("event"), F.col("search_text")
     is_search = (token == search) & (text != "")
-    moments = (
+    moments = materialize(
         events.where(is_search | token.isin(*outcomes.values()))
         .groupBy(*SESSION, "epoch_s")
         .agg(
@@ -62,11 +73,10 @@ def search_outcomes(events: DataFrame, search: str, within_seconds: int = 30 * M
             *(F.bool_or(token == outcome).alias(name) for name, outcome in outcomes.items()),
         )
     )
-    latest_search = {"latest": F.when(text.isNotNull(), F.struct(-second, text))}
     return (
-        trailing(moments, SESSION, second, within_seconds, minima=latest_search)
-        .where(F.col("latest").isNotNull())
-        .groupBy(F.col("latest.search_text").alias("search_text"), *SESSION)
+        carried_forward(moments, SESSION, "search_text")
+        .where(text.isNotNull())
+        .groupBy("search_text", *SESSION)
         .agg(*(F.bool_or(name).alias(name) for name in outcomes))
         .groupBy("search_text")
         .agg(F.count("*").alias("searched"), *(F.count_if(name).alias(name) for name in outcomes))

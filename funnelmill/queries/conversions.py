@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelmill.functions.times import DateRange
 from funnelmill.operators import conversion, funnel_statistics, merchandising
 from funnelmill.queries.shop import (
     CART_ADD,
+    CART_REMOVE,
     CHECKOUT,
     ITEM_VIEW,
     PAYMENT,
@@ -47,21 +47,18 @@ def funnel_rate_margins(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def conversion_change_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Why conversion moved from one week to the next: other traffic, or the same traffic doing better or worse."""
-    weeks = DateRange.parse("2024-02-26", "2024-03-03"), DateRange.parse("2024-03-04", "2024-03-10")
-    events = logged_events(spark, sf_dir)
-    return funnel_statistics.conversion_change(events, PURCHASE_STEPS, ["platform", "channel"], *weeks)
+    """Why conversion moved from each week to the next: other traffic, or the same traffic doing better or worse."""
+    return funnel_statistics.conversion_change(logged_events(spark, sf_dir), PURCHASE_STEPS, ["platform", "channel"])
 
 
 def days_to_first_payment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many days users take from their first cart to paying, to choose a funnel's window and time reminders."""
-    observed = DateRange.parse("2024-01-01", "2024-02-25")
-    return funnel_statistics.days_to_convert(stored_events(spark, sf_dir), CART_ADD, PAYMENT, observed)
+    return funnel_statistics.days_to_convert(stored_events(spark, sf_dir), CART_ADD, PAYMENT)
 
 
 def cart_value_by_exit_step(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the carts that stop at each step are worth per day, to rank the funnel's leaks by money."""
-    return merchandising.cart_value_by_depth(logged_events(spark, sf_dir), (CART_ADD, CHECKOUT, PAYMENT))
+    return merchandising.cart_value_by_depth(logged_events(spark, sf_dir), (CART_ADD, CHECKOUT, PAYMENT), CART_REMOVE)
 
 
 def search_term_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:

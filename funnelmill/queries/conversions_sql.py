@@ -79,16 +79,19 @@ CONVERSION_CHANGE_BY_SEGMENT = f"""
 WITH {LOGGED},
 depths AS (
     SELECT first(f[14] ORDER BY ts, f[14], f[12]) AS platform, first(f[12] ORDER BY ts, f[14], f[12]) AS channel,
-           {timed_depth()} AS depth, min(ts) >= '2024-03-04' AS later
-    FROM ev GROUP BY user_id, session_id HAVING min(ts)::DATE BETWEEN '2024-02-26' AND '2024-03-10'),
+           {timed_depth()} AS depth, date_trunc('week', min(ts))::DATE AS own_week
+    FROM ev GROUP BY user_id, session_id HAVING depth > 0),
+compared AS (
+    SELECT *, own_week = week_start AS later
+    FROM depths JOIN (SELECT DISTINCT own_week AS week_start FROM depths) ON week_start - own_week IN (0, 7)),
 cells AS (
-    SELECT platform, channel,
+    SELECT week_start, platform, channel,
            count(*) FILTER (NOT later) AS entered_before, count(*) FILTER (NOT later AND depth = 4) AS converted_before,
            count(*) FILTER (later) AS entered_after, count(*) FILTER (later AND depth = 4) AS converted_after
-    FROM depths WHERE depth > 0 GROUP BY 1, 2),
+    FROM compared GROUP BY 1, 2, 3),
 weighed AS (
-    SELECT *, entered_before / nullif(sum(entered_before) OVER (), 0) AS w0,
-           entered_after / nullif(sum(entered_after) OVER (), 0) AS w1,
+    SELECT *, entered_before / nullif(sum(entered_before) OVER (PARTITION BY week_start), 0) AS w0,
+           entered_after / sum(entered_after) OVER (PARTITION BY week_start) AS w1,
            converted_before / nullif(entered_before, 0) AS r0, converted_after / nullif(entered_after, 0) AS r1
     FROM cells)
 SELECT * EXCLUDE (w0, w1, r0, r1), coalesce(r1 - r0, 0) * (w0 + w1) / 2 AS rate_effect,
@@ -97,19 +100,33 @@ FROM weighed"""
 
 DAYS_TO_FIRST_PAYMENT = f"""
 WITH {STORED},
-seen AS (SELECT * FROM ev WHERE user_id <> '' AND ts::DATE BETWEEN '2024-01-01' AND '2024-02-25'),
+days AS (
+    SELECT ts::DATE AS day, count(DISTINCT user_id) AS users, min(ts) AS opens, max(ts) AS closes,
+           day - lag(day, 1, day) OVER (ORDER BY day) > 28 AS follows_silence
+    FROM ev GROUP BY 1),
+stretches AS (SELECT *, count_if(follows_silence) OVER (ORDER BY day) AS stretch FROM days),
+main AS (
+    SELECT *, users >= 0.05 * avg(users) OVER () AS has_traffic FROM stretches
+    WHERE stretch = (SELECT stretch FROM stretches GROUP BY 1 ORDER BY sum(users) DESC, 1 LIMIT 1)),
+observed AS (SELECT min(opens) AS data_start, max(closes) FILTER (has_traffic) AS data_end FROM main),
+placed AS (
+    SELECT *, ts BETWEEN data_start AND data_end AS is_observed
+    FROM ev, observed WHERE user_id <> '' AND event IN ('cart:add:item', 'order:pay:done')),
+seen AS (SELECT * FROM placed WHERE is_observed),
 carts AS (SELECT user_id, min(ts) AS entry FROM seen WHERE event = 'cart:add:item' GROUP BY 1),
 waits AS (
     SELECT date_trunc('week', entry)::DATE AS entry_week,
            min(ts) FILTER (event = 'order:pay:done' AND ts >= entry) AS paid,
-           (date_diff('second', entry, coalesce(paid, '2024-02-25 23:59:59')) // 86400)::INT AS waited
+           (date_diff('second', entry, coalesce(paid, max(data_end))) // 86400)::INT AS waited
     FROM carts JOIN seen USING (user_id) GROUP BY user_id, entry),
 exits AS (
     SELECT entry_week, day_no, count(paid) FILTER (waited = day_no) AS converted,
            count(*) FILTER (waited = day_no AND paid IS NULL) AS censored, count(*) FILTER (waited >= day_no) AS waiting
     FROM (SELECT DISTINCT entry_week, waited AS day_no FROM waits) JOIN waits USING (entry_week) GROUP BY 1, 2)
 SELECT *, 1 - product(1 - converted / waiting) OVER (PARTITION BY entry_week ORDER BY day_no) AS converted_share
-FROM exits"""
+FROM exits
+UNION ALL BY NAME
+SELECT date_trunc('week', ts)::DATE AS entry_week, count(*) AS set_aside FROM placed WHERE NOT is_observed GROUP BY 1"""
 
 CART_VALUE_BY_EXIT_STEP = f"""
 WITH {LOGGED},
@@ -118,11 +135,14 @@ carts AS (
            {timed_depth(STEPS[1:])} AS depth
     FROM ev GROUP BY 1, 2),
 added AS (
-    SELECT user_id, session_id,
-           max(round(100 * try_cast(f[8] AS DOUBLE))) FILTER (f[8] SIMILAR TO '[0-9]{{1,9}}([.][0-9][0-9]?)?') AS cents
-    FROM ev WHERE event = 'cart:add:item' GROUP BY user_id, session_id, f[7])
-SELECT event_dt, depth, count(DISTINCT (user_id, session_id)) AS carts, count(*) AS items,
-       count(*) - count(cents) AS unpriced_items, coalesce(sum(cents), 0)::BIGINT AS value_cents
+    SELECT user_id, session_id, last(event ORDER BY ts, event) = 'cart:add:item' AS kept,
+           max(round(100 * try_cast(f[8] AS DOUBLE)))
+               FILTER (event = 'cart:add:item' AND f[8] SIMILAR TO '[0-9]{{1,9}}([.][0-9][0-9]?)?') AS cents
+    FROM ev WHERE event IN ('cart:add:item', 'cart:remove:item')
+    GROUP BY user_id, session_id, f[7] HAVING bool_or(event = 'cart:add:item'))
+SELECT event_dt, depth, count(DISTINCT (user_id, session_id)) AS carts, count(*) FILTER (kept) AS items,
+       count(*) FILTER (NOT kept) AS removed_items, count(*) FILTER (kept AND cents IS NULL) AS unpriced_items,
+       coalesce(sum(cents) FILTER (kept), 0)::BIGINT AS value_cents
 FROM carts JOIN added USING (user_id, session_id) GROUP BY 1, 2"""
 
 SEARCH_TERM_OUTCOMES = f"""
@@ -132,8 +152,7 @@ searches AS (
     FROM ev WHERE event = 'search:submit:query' AND f[26] <> '' GROUP BY 1, 2, 3),
 credited AS (
     SELECT (ev.user_id, ev.session_id) AS visit, event, search_text
-    FROM ev ASOF JOIN searches s ON ev.user_id = s.user_id AND ev.session_id = s.session_id AND ev.ts >= s.ts
-    WHERE date_diff('second', s.ts, ev.ts) <= 1800)
+    FROM ev ASOF JOIN searches s ON ev.user_id = s.user_id AND ev.session_id = s.session_id AND ev.ts >= s.ts)
 SELECT search_text, count(DISTINCT visit) AS searched,
        count(DISTINCT visit) FILTER (event = 'item:view:page') AS viewed,
        count(DISTINCT visit) FILTER (event = 'cart:add:item') AS added,

@@ -8,7 +8,9 @@ from funnelmill.operators import audience, funnel_breakdowns, funnel_variants
 from funnelmill.operators.funnels import timed_flags
 from funnelmill.operators.step_lint import lint_steps
 from funnelmill.plans import reports
+from funnelmill.plans.rollup_upkeep import backfill_typed_rollup
 from funnelmill.queries.shop import (
+    CART_REMOVE,
     CHECKOUT,
     PAYMENT,
     PURCHASE_STEPS,
@@ -19,11 +21,15 @@ from funnelmill.queries.shop import (
     stored_events,
     table,
 )
+from funnelmill.scaling.frames import union_all
 from funnelmill.sources.scratch import materialize
+from funnelmill.streaming.replay import replay
+from funnelmill.streaming.rollup import LiveRollup, start_session_rollup
 
 REPORT_DAYS = ("2024-01-10", "2024-02-22")
+NAMED_REPORT_DAYS = ("2024-02-12", "2024-03-10")
 CHECKOUT_STEPS = (CHECKOUT, "checkout:enter:address", "checkout:choose:shipping", PAYMENT)
-SETBACKS = ("cart:remove:item", "order:pay:error")
+SETBACKS = (CART_REMOVE, "order:pay:error")
 FLAGS_VIEW = "timed_funnel_flags"
 
 _WEEKLY_CONVERSION = """
@@ -49,6 +55,26 @@ def timed_funnel_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.report_timed_funnel(root, *REPORT_DAYS, PURCHASE_STEPS).rows
 
 
+def named_rollup_funnels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both CSV reports of the purchase funnel, from the folder of a backfilled rollup and from that of a live one."""
+    root = new_root(spark)
+    backfill_typed_rollup(root, table(spark, sf_dir, "fact_events"))
+    live = replay(table(spark, sf_dir, "raw_lines"), start_session_rollup, root.folder / "streams/live").table
+    LiveRollup(live).compact()
+    kinds = {"sequence": reports.report_sequence_funnel, "timed": reports.report_timed_funnel}
+    written = {
+        (name, kind): report(root, *NAMED_REPORT_DAYS, ",".join(PURCHASE_STEPS), rollup=folder).rows
+        for name, folder in {"backfill": root.typed.folder, "live": live}.items()
+        for kind, report in kinds.items()
+    }
+    return union_all(
+        [
+            rows.select(F.lit(name).alias("rollup_name"), F.lit(kind).alias("funnel"), "*")
+            for (name, kind), rows in written.items()
+        ]
+    )
+
+
 def sequence_funnel_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer every analyst's request under the sequence rule."""
     requests, rollups = table(spark, sf_dir, "funnel_requests"), table(spark, sf_dir, "rollup_plain")
@@ -148,8 +174,11 @@ def user_funnel_across_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def person_funnel_across_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """People followed through the steps for seven days, over all their ids and devices and while signed out."""
+    """People followed through the steps for seven days, over all their ids and devices and while signed out.
+
+    The counts are broken down by a person's number of ``user_ids``, so that crowds merged by shared devices stand out.
+    """
     events = logged_events(spark, sf_dir)
     step_events = events.where(F.col("event").isin(*PURCHASE_STEPS))
     by_person = materialize(audience.as_persons(step_events, audience.device_groups(events)))
-    return funnel_variants.user_funnel(by_person, PURCHASE_STEPS)
+    return funnel_variants.user_funnel(by_person, PURCHASE_STEPS, by=["user_ids"])

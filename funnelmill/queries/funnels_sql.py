@@ -215,22 +215,39 @@ _LATER_STEPS = ", ".join(
     for k in (2, 3, 4)
 )
 
-# Follows each ``who`` of the table ``acts`` through the steps.
-_SEVEN_DAY_FUNNEL = f"""
-s1 AS (SELECT who, min(ts) AS entry, min(ts) AS t1 FROM acts WHERE event = '{STEPS[0]}' GROUP BY 1),
-{_LATER_STEPS}
-SELECT entry::DATE AS entry_dt, count(t1) AS funnel_step1, count(t2) AS funnel_step2,
-       count(t3) AS funnel_step3, count(t4) AS funnel_step4
-FROM s4 GROUP BY 1"""
+
+def _seven_day_funnel(by: str = "") -> str:
+    """Follows each ``who`` of the table ``acts`` through the steps. ``by`` is a further column and its comma."""
+    return f"""
+    s1 AS (SELECT who, {by} min(ts) AS entry, min(ts) AS t1 FROM acts WHERE event = '{STEPS[0]}' GROUP BY ALL),
+    {_LATER_STEPS}
+    SELECT entry::DATE AS entry_dt, {by} count(t1) AS funnel_step1, count(t2) AS funnel_step2,
+           count(t3) AS funnel_step3, count(t4) AS funnel_step4
+    FROM s4 GROUP BY ALL"""
+
 
 USER_FUNNEL_ACROSS_SESSIONS = f"""
-WITH {STORED}, acts AS (SELECT user_id AS who, ts, event FROM ev WHERE user_id <> ''), {_SEVEN_DAY_FUNNEL}"""
+WITH {STORED}, acts AS (SELECT user_id AS who, ts, event FROM ev WHERE user_id <> ''), {_seven_day_funnel()}"""
 
 PERSON_FUNNEL_ACROSS_DEVICES = f"""
 WITH RECURSIVE {LOGGED},
 named AS (SELECT 'u' || nullif(user_id, '') AS account, 'd' || nullif(f[24], '') AS device, ts, event FROM ev),
 links AS MATERIALIZED (SELECT account AS a, device AS b FROM named UNION SELECT device, account FROM named),
 reached AS (SELECT a AS origin, a FROM links UNION SELECT origin, b FROM reached JOIN links USING (a)),
-persons AS (SELECT origin, min(a) AS who FROM reached GROUP BY 1),
-acts AS (SELECT who, ts, event FROM named JOIN persons ON origin = coalesce(account, device)),
-{_SEVEN_DAY_FUNNEL}"""
+persons AS (SELECT origin, min(a) AS who, count(*) FILTER (a LIKE 'u%') AS user_ids FROM reached GROUP BY 1),
+acts AS (SELECT who, user_ids, ts, event FROM named JOIN persons ON origin = coalesce(account, device)),
+{_seven_day_funnel("user_ids,")}"""
+
+
+def _both_funnels(rollup_name: str, events: str) -> str:
+    def counted(kind: str, depth: str) -> str:
+        return f"""
+        SELECT '{rollup_name}' AS rollup_name, '{kind}' AS funnel, {funnel()} FROM (
+            SELECT {depth} AS depth FROM ev
+            GROUP BY user_id, session_id HAVING min(ts)::DATE BETWEEN '2024-02-12' AND '2024-03-10')"""
+
+    sequence, timed = counted("sequence", sequence_depth(TOKEN_LIST)), counted("timed", timed_depth())
+    return f"(WITH {events} {sequence} UNION ALL {timed})"
+
+
+NAMED_ROLLUP_FUNNELS = f"{_both_funnels('backfill', STORED)} UNION ALL {_both_funnels('live', LOGGED)}"

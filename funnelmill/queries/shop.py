@@ -11,6 +11,7 @@ from funnelmill.sources.scratch import work_folder
 SEARCH = "search:submit:query"
 ITEM_VIEW = "item:view:page"
 CART_ADD = "cart:add:item"
+CART_REMOVE = "cart:remove:item"
 CHECKOUT = "checkout:start:form"
 PAYMENT = "order:pay:done"
 PURCHASE_STEPS = (ITEM_VIEW, CART_ADD, CHECKOUT, PAYMENT)
@@ -23,6 +24,7 @@ SCHEMAS = {
     "rollup_timed": _RUNS_SCHEMA,
     "rollup_legacy": _RUNS_SCHEMA,
     "funnel_requests": REQUEST_SCHEMA,
+    "erasure_requests": "request_id bigint, user_id string, requested_at timestamp_ntz",
 }
 
 
