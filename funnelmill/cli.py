@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.functions.steps import DEFAULT_WINDOW_MINUTES, step_list
 from funnelmill.functions.times import DateRange, real_day
-from funnelmill.plans import fact_upkeep, loads, reports, rollup_upkeep
+from funnelmill.plans import fact_upkeep, loads, reports, retention, rollup_upkeep
 from funnelmill.plans.full_run import FullRun, ReconciliationError
+from funnelmill.sources.changeovers import RowCountError
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.logs import read_log_lines
 from funnelmill.streaming.events import start_fact_ingest
-from funnelmill.streaming.funnels import LiveSequenceFunnel, LiveTimedFunnel
+from funnelmill.streaming.funnels import LiveFunnel, LiveSequenceFunnel, LiveTimedFunnel
 from funnelmill.streaming.landing import StreamFolder, stream_log_files
 from funnelmill.streaming.replay import Job, await_all
-from funnelmill.streaming.rollup import start_session_rollup
+from funnelmill.streaming.rollup import LiveRollup, start_session_rollup
 
 Arguments = argparse.Namespace
 Command = Callable[[DataRoot, Arguments], object]
 
 # Failures that their message explains, so that they need no traceback.
-_REFUSALS = (FileNotFoundError, FileExistsError, loads.BadLineError, fact_upkeep.RowCountError, ReconciliationError)
+_REFUSALS = (FileNotFoundError, FileExistsError, loads.BadLineError, RowCountError, ReconciliationError)
 
 
 def _explained(check: Callable[[str], object]) -> Callable[[str], object]:
@@ -48,6 +49,9 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of quarantining it"},
     "--only-dates": {"nargs": 2, "type": _DAY, "metavar": ("FIRST", "LAST"), "help": "load no other dates"},
     "--run-id": {"type": int, "help": "the run to write (default: the time) or to read (default: the latest)"},
+    "--rollup": {"metavar": "FOLDER", "help": "the rollup to read below the data root, such as rollups/typed"},
+    "--first-kept": {"required": True, "type": _DAY, "help": "the earliest date that stays, yyyy-MM-dd"},
+    "--retire-to": {"required": True, "metavar": "FOLDER", "help": "where to move the files for you to delete"},
     "--start-date": {"required": True, "type": _DAY, "help": "first session date, yyyy-MM-dd"},
     "--end-date": {"required": True, "type": _DAY, "help": "last session date, included"},
     "--steps": {"required": True, "type": _STEPS, "help": "the steps in order, separated by commas"},
@@ -62,6 +66,19 @@ def _only_dates(args: Arguments) -> DateRange | None:
     return DateRange(*args.only_dates) if args.only_dates else None
 
 
+def _report_options(root: DataRoot, args: Arguments) -> dict[str, object]:
+    chosen = {name: getattr(args, name) for name in ("start_date", "end_date", "steps", "run_id", "header")}
+    return chosen | {"rollup": root.folder / args.rollup if args.rollup else None}
+
+
+def _stored(root: DataRoot, kind: str, rows: DataFrame) -> reports.Report:
+    """Keep a job's account of its work, which may be too long to print."""
+    runs = root.reports(kind)
+    run_id = runs.new_run_id()
+    runs.add(rows, run_id)
+    return reports.Report(runs.location(run_id), rows)
+
+
 def _load_fact(root: DataRoot, args: Arguments) -> None:
     """Load log files into the fact table, replacing the dates that they hold."""
     loads.load_fact(root, args.patterns, args.strict, _only_dates(args))
@@ -79,15 +96,12 @@ def _rollup_timed(root: DataRoot, args: Arguments) -> int:
 
 def _sequence_funnel(root: DataRoot, args: Arguments) -> reports.Report:
     """Count the sessions that go through the steps in order."""
-    return reports.report_sequence_funnel(
-        root, args.start_date, args.end_date, args.steps, args.run_id, header=args.header
-    )
+    return reports.report_sequence_funnel(root, **_report_options(root, args))
 
 
 def _timed_funnel(root: DataRoot, args: Arguments) -> reports.Report:
     """Count the sessions that take each step in time after the one before."""
-    funnel = (args.start_date, args.end_date, args.steps, args.run_id)
-    return reports.report_timed_funnel(root, *funnel, window_minutes=args.window_minutes, header=args.header)
+    return reports.report_timed_funnel(root, **_report_options(root, args), window_minutes=args.window_minutes)
 
 
 def _sequence_requests(root: DataRoot, args: Arguments) -> reports.Report:
@@ -100,8 +114,8 @@ def _timed_requests(root: DataRoot, args: Arguments) -> reports.Report:
     return reports.report_timed_requests(root, root.spark.read.parquet(args.folder))
 
 
-def _full_run(root: DataRoot, args: Arguments) -> DataFrame:
-    """Run or resume the fact load, both rollups and both funnels, and show the control totals."""
+def _full_run(root: DataRoot, args: Arguments) -> reports.Report:
+    """Run or resume the fact load, both rollups and both funnels, and store the control totals."""
     return FullRun(root, args.patterns, args.new_run_id, args.steps, _only_dates(args)).finish()
 
 
@@ -110,9 +124,25 @@ def _merge_fact(root: DataRoot, args: Arguments) -> None:
     fact_upkeep.merge_into_fact(root, read_log_lines(root.folder, args.patterns))
 
 
-def _compact_fact(root: DataRoot, _: Arguments) -> DataFrame:
+def _compact_fact(root: DataRoot, _: Arguments) -> reports.Report:
     """Rewrite the fact table's small files."""
-    return fact_upkeep.compact_fact(root)
+    return _stored(root, "compaction", fact_upkeep.compact_fact(root))
+
+
+def _replay_quarantine(root: DataRoot, _: Arguments) -> DataFrame:
+    """Add the quarantined lines whose time is only misformatted to the fact table."""
+    return fact_upkeep.replay_quarantine(root).groupBy("status").count()
+
+
+def _expire_fact(root: DataRoot, args: Arguments) -> None:
+    """Take old dates out of the fact table, keeping their daily token counts."""
+    retention.expire_dates(root, args.first_kept, Location(root.spark, args.retire_to))
+
+
+def _erase_users(root: DataRoot, args: Arguments) -> reports.Report:
+    """Take the users in a Parquet table of requests out of the fact table and all rollup runs."""
+    requests = root.spark.read.parquet(args.folder)
+    return _stored(root, "erasure", retention.erase_users(root, requests, Location(root.spark, args.retire_to)))
 
 
 def _upsert_rollup(root: DataRoot, args: Arguments) -> None:
@@ -147,19 +177,30 @@ def _stream_rollup(root: DataRoot, args: Arguments) -> str:
     return _run_stream(root, args, start_session_rollup).table.path
 
 
-def _stream_sequence_funnel(root: DataRoot, args: Arguments) -> DataFrame:
+def _compact_rollup(root: DataRoot, args: Arguments) -> None:
+    """Merge the layers of a live rollup, so that reports read only their dates."""
+    live = LiveRollup(StreamFolder(root.folder / "streams" / args.name).table)
+    if not live.exists():
+        raise FileNotFoundError(f"no live rollup named {args.name}")
+    live.compact()
+
+
+def _live_report(root: DataRoot, args: Arguments, funnel: LiveFunnel) -> reports.Report:
+    target = _run_stream(root, args, funnel.start)
+    return reports.Report(target.table, funnel.read(target))
+
+
+def _stream_sequence_funnel(root: DataRoot, args: Arguments) -> reports.Report:
     """Keep a daily sequence funnel current as log files land."""
-    funnel = LiveSequenceFunnel(args.steps)
-    return funnel.read(_run_stream(root, args, funnel.start))
+    return _live_report(root, args, LiveSequenceFunnel(args.steps))
 
 
-def _stream_timed_funnel(root: DataRoot, args: Arguments) -> DataFrame:
+def _stream_timed_funnel(root: DataRoot, args: Arguments) -> reports.Report:
     """Keep a daily timed funnel current as log files land."""
-    funnel = LiveTimedFunnel(args.steps, args.window_minutes)
-    return funnel.read(_run_stream(root, args, funnel.start))
+    return _live_report(root, args, LiveTimedFunnel(args.steps, args.window_minutes))
 
 
-_FUNNEL_OPTIONS = ("--start-date", "--end-date", "--steps", "--run-id", "--header")
+_FUNNEL_OPTIONS = ("--start-date", "--end-date", "--steps", "--rollup", "--run-id", "--header")
 _STREAM_OPTIONS = ("name", "pattern", "--every")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "load-fact": (_load_fact, ("patterns", "--strict", "--only-dates")),
@@ -172,11 +213,15 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "full-run": (_full_run, ("new_run_id", "patterns", "--steps", "--only-dates")),
     "merge-fact": (_merge_fact, ("patterns",)),
     "compact-fact": (_compact_fact, ()),
+    "replay-quarantine": (_replay_quarantine, ()),
+    "expire-fact": (_expire_fact, ("--first-kept", "--retire-to")),
+    "erase-users": (_erase_users, ("folder", "--retire-to")),
     "upsert-rollup": (_upsert_rollup, ("new_run_id", "patterns")),
     "backfill-rollup": (_backfill_rollup, ("--run-id",)),
     "import-legacy": (_import_legacy, ("folder", "--plain")),
     "stream-fact": (_stream_fact, _STREAM_OPTIONS),
     "stream-rollup": (_stream_rollup, _STREAM_OPTIONS),
+    "compact-rollup": (_compact_rollup, ("name",)),
     "stream-sequence-funnel": (_stream_sequence_funnel, (*_STREAM_OPTIONS, "--steps")),
     "stream-timed-funnel": (_stream_timed_funnel, (*_STREAM_OPTIONS, "--steps", "--window-minutes")),
 }
@@ -195,7 +240,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and print what it made: a run id, a folder, or the first rows of a report."""
+    """Run one command, and print what it made: a run id, a folder, or the folder and first rows of a report."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName("funnelmill").getOrCreate()
     try:

@@ -6,31 +6,27 @@ from datetime import date
 from functools import reduce
 from itertools import accumulate
 from operator import or_
-from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.operators.parsing import to_fact
+from funnelmill.operators.parsing import REPLAYED, retry_with_repaired_times, to_fact
 from funnelmill.plans.loads import screened_events
 from funnelmill.schema import EVENT_IDENTITY, FACT_SCHEMA
-from funnelmill.sources.dated import DATE_FOLDER, append_by_date, read_by_date
+from funnelmill.sources.changeovers import Changeover, RowCountError, settle
+from funnelmill.sources.dated import DATE_FOLDER, append_by_date, file_moves, read_by_date, small_table, write_by_date
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
+from funnelmill.sources.scratch import materialize
 
 _MAX_TIME_RANGES = 32
-_COMPACTION = "_compaction-"
 # Neighbouring rows stay together in stretches of this length, as they compress better that way.
 _ROWS_KEPT_TOGETHER = 1024
 
 
-class RowCountError(RuntimeError):
-    """Rewritten files do not hold as many rows as those that they were to replace."""
-
-
 def merge_into_fact(root: DataRoot, lines: DataFrame) -> None:
     """Add each event of ``lines`` that the fact table lacks, once. No stored file is changed."""
+    settle(root.fact)
     identity = list(EVENT_IDENTITY)
     with screened_events(lines, root.quarantine("fact")) as events:
         arrived = to_fact(events)
@@ -52,6 +48,28 @@ def _time_is_near(days: Sequence[date]) -> Column:
     return reduce(or_, (F.col("event_ts").between(f"{days[i]} 00", f"{days[j - 1]} 24") for i, j in ranges))
 
 
+def replay_quarantine(root: DataRoot) -> DataFrame:
+    """Add the quarantined lines whose time is only misformatted to the fact table, and keep the others in quarantine.
+
+    Lines leave the one and enter the other in a single step, so none is ever lost or added twice. Returns all lines
+    that were in quarantine, as ``retry_with_repaired_times`` judged them.
+    """
+    change, quarantine = Changeover.begin(root.fact), root.quarantine("fact")
+    old_runs, held = [quarantine.location(run_id) for run_id in quarantine.run_ids()], quarantine.read_lines()
+    judged = materialize(retry_with_repaired_times(held))
+    is_replayed = F.col("status") == REPLAYED
+    if not judged.where(is_replayed).isEmpty():
+        added = write_by_date(judged.where(is_replayed).select("event_dt", *EVENT_IDENTITY), change.new)
+        rest = change.folder / "quarantine"
+        judged.where(~is_replayed).select(*held.columns).hint("rebalance").write.parquet(rest.path)
+        rest.mark_complete()
+        if added.count() + root.spark.read.parquet(rest.path).count() != held.count():
+            raise RowCountError(f"the files in {change.folder.path} do not hold every quarantined line once")
+        new_run = quarantine.location(quarantine.new_run_id())
+        change.commit(old_runs, [*file_moves(change.new, root.fact), (rest, new_run)])
+    return judged
+
+
 def file_statistics(table: Location) -> DataFrame:
     """Per date of a fact table: its ``files``, ``bytes`` and ``rows``."""
     return (
@@ -66,41 +84,31 @@ def file_statistics(table: Location) -> DataFrame:
 def compact_fact(root: DataRoot, file_bytes: int = 128 * 2**20) -> DataFrame:
     """Rewrite each date that has more files than its size needs into files of about ``file_bytes``.
 
-    The new files are counted before they replace the old, and the old ones are kept for a rollback in a
-    ``_compaction-*`` folder of the table. Returns ``files_before`` and ``files_after`` per date.
+    The new files are counted before they replace the old, which happens for all dates in one step (see
+    ``sources.changeovers``). Returns ``files_before`` and ``files_after`` per date.
     """
-    _undo_half_swaps(root.fact)
+    change = Changeover.begin(root.fact)
     before = file_statistics(root.fact).collect() if root.fact.exists() else []
     wanted = {day.event_dt: needed for day in before if (needed := math.ceil(day.bytes / file_bytes)) < day.files}
     after = {day.event_dt: day for day in before}
     if wanted:
-        work = root.fact / f"{_COMPACTION}{uuid4().hex}"
-        _rewrite(root.read_fact(), wanted, work / "new")
-        rewritten = {day.event_dt: day for day in file_statistics(work / "new").collect()}
+        _rewrite(root.read_fact(), wanted, change.new)
+        rewritten = {day.event_dt: day for day in file_statistics(change.new).collect()}
         if {day: counts.rows for day, counts in rewritten.items()} != {day: after[day].rows for day in wanted}:
-            raise RowCountError(f"the files in {work.path} differ from the table, which was left as it is")
-        for day in (work / "new").children(DATE_FOLDER):
-            (root.fact / day.name).move_to(work / "old" / day.name)
-            day.move_to(root.fact / day.name)
+            raise RowCountError(f"the files in {change.new.path} differ from the table, which was left as it is")
+        moves = [(day, root.fact / day.name) for day in change.new.children(DATE_FOLDER)]
+        change.commit([target for _, target in moves], moves)
         after |= rewritten
-    report = {
-        "event_dt": pa.array([day.event_dt for day in before], pa.date32()),
-        "files_before": pa.array([day.files for day in before], pa.int64()),
-        "files_after": pa.array([after[day.event_dt].files for day in before], pa.int64()),
-    }
-    return root.spark.createDataFrame(pa.table(report))
+    report = [(day.event_dt, day.files, after[day.event_dt].files) for day in before]
+    return small_table(root.spark, report, "event_dt date, files_before bigint, files_after bigint")
 
 
 def _rewrite(fact: DataFrame, files_by_day: dict[date | None, int], target: Location) -> None:
     """Give every new file a task of its own. Rows are dealt out by their place, so equal rows spread too."""
     counts = list(files_by_day.values())
-    plan = {
-        "day": pa.array(list(files_by_day), pa.date32()),
-        "files": counts,
-        "first_task": list(accumulate(counts[:-1], initial=0)),
-    }
+    plan = list(zip(files_by_day, counts, accumulate(counts, initial=0)))
     place = F.xxhash64("_metadata.file_path") % 2**31 + F.expr(f"_metadata.row_index div {_ROWS_KEPT_TOGETHER}")
-    one_row_per_date = F.broadcast(fact.sparkSession.createDataFrame(pa.table(plan)))
+    one_row_per_date = F.broadcast(small_table(fact.sparkSession, plan, "day date, files bigint, first_task bigint"))
     (
         fact.withColumn("place", place)
         .join(one_row_per_date, F.col("event_dt").eqNullSafe(F.col("day")))
@@ -111,11 +119,3 @@ def _rewrite(fact: DataFrame, files_by_day: dict[date | None, int], target: Loca
         .write.partitionBy("event_dt")
         .parquet(target.path)
     )
-
-
-def _undo_half_swaps(table: Location) -> None:
-    """Put back a date whose old files a stopped compaction had moved out before it moved the new ones in."""
-    for work in table.children(_COMPACTION):
-        for day in (work / "new").children(DATE_FOLDER):
-            for file in (work / "old" / day.name).children():
-                file.move_to(table / day.name / file.name)

@@ -6,18 +6,30 @@ from pyspark.sql import functions as F
 from funnelmill.functions.times import DAY_LENGTH, DateRange
 from funnelmill.operators import rollup_upkeep
 from funnelmill.operators.rollups import explode_events, step_index
-from funnelmill.plans.fact_upkeep import compact_fact, merge_into_fact
+from funnelmill.plans.fact_upkeep import compact_fact, merge_into_fact, replay_quarantine
 from funnelmill.plans.loads import load_fact_lines
-from funnelmill.plans.rollup_upkeep import backfill_typed_rollup, import_legacy_runs, restore_runs, upsert_timed_rollup
+from funnelmill.plans.retention import erase_users, expire_dates, token_history
+from funnelmill.plans.rollup_upkeep import (
+    backfill_typed_rollup,
+    files_by_start_hour,
+    import_legacy_runs,
+    restore_runs,
+    upsert_timed_rollup,
+)
 from funnelmill.queries.shop import latest_timed, new_root, table
 from funnelmill.scaling.frames import union_all
 from funnelmill.scaling.numbering import with_global_position
-from funnelmill.schema import ROLLUP_COLUMNS, SESSION
+from funnelmill.schema import EVENT_IDENTITY, ROLLUP_COLUMNS, SESSION
+from funnelmill.sources.changeovers import RowCountError
 from funnelmill.sources.dated import append_by_date, write_by_date
-from funnelmill.sources.layout import TIMED_FILE_ORDER, DataRoot
+from funnelmill.sources.files import TemporaryFolder
+from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.legacy import write_legacy_runs
+from funnelmill.sources.rollup_runs import START_ORDER
 from funnelmill.sources.scratch import work_folder
 
+FIRST_KEPT_DAY = "2024-01-22"
+
 
 def _root_with_fact(spark: SparkSession, sf_dir: str) -> DataRoot:
     """A new data root with the archived fact table restored in it."""
@@ -61,6 +73,42 @@ def fact_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def fact_expiry(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Expire the old dates of a copy of the fact table, and give the daily token counts of its whole history."""
+    root = _root_with_fact(spark, sf_dir)
+    with TemporaryFolder(root.folder) as retired:
+        expire_dates(root, FIRST_KEPT_DAY, retired)
+    return token_history(root)
+
+
+def quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the log lines, replay those refused only for the format of their time, and tell what became of each."""
+    root, lines = new_root(spark), table(spark, sf_dir, "raw_lines")
+    load_fact_lines(root, lines)
+    judged = replay_quarantine(root)
+    if root.read_fact().count() + root.quarantine("fact").read_lines().count() != lines.count():
+        raise RowCountError("the fact table and its quarantine do not hold every line once")
+    return judged.select("file_name", "line_no", "status", "event_dt", *EVENT_IDENTITY)
+
+
+def user_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Erase the users who asked for it from copies of the fact table and all rollups, and account for every date."""
+    root = _root_with_fact(spark, sf_dir)
+    root.plain.write_runs(table(spark, sf_dir, "rollup_plain"))
+    root.timed.write_runs(table(spark, sf_dir, "rollup_timed"))
+    write_legacy_runs(table(spark, sf_dir, "rollup_legacy"), root.legacy)
+    with TemporaryFolder(root.folder) as retired:
+        return erase_users(root, table(spark, sf_dir, "erasure_requests"), retired)
+
+
+def rollup_range_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store each timed run in files of 1% of its rows, or 100 at least, and list the files for each hour of start."""
+    runs, archive = new_root(spark).timed, table(spark, sf_dir, "rollup_timed")
+    for run_id, rows in archive.groupBy("run_id").count().collect():
+        runs.write(run_id, archive.where(F.col("run_id") == run_id).drop("run_id"), file_rows=max(100, rows // 100))
+    return files_by_start_hour(runs)
+
+
 def rollup_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring the latest timed run up to date with the log lines, as a new run, and read that back."""
     root = new_root(spark)
@@ -85,7 +133,7 @@ def rollup_runs_merged_read(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rollup_runs_consolidate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the overlapping timed runs into one sorted table that holds each session once."""
     sessions = rollup_upkeep.consolidate_runs(table(spark, sf_dir, "rollup_timed"))
-    return write_by_date(sessions, work_folder(spark) / "consolidated", TIMED_FILE_ORDER)
+    return write_by_date(sessions, work_folder(spark) / "consolidated", START_ORDER)
 
 
 def rollup_run_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,8 +152,8 @@ def rollup_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rollup_legacy_import(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Migrate the rollups that the old jobs left into the current layout, and read them back."""
     root = new_root(spark)
-    write_legacy_runs(table(spark, sf_dir, "rollup_legacy"), root.folder / "legacy")
-    import_legacy_runs(root, root.folder / "legacy")
+    write_legacy_runs(table(spark, sf_dir, "rollup_legacy"), root.legacy)
+    import_legacy_runs(root, root.legacy)
     return root.timed.read_all()
 
 
@@ -122,5 +170,5 @@ def session_step_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rollup_sorted_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the latest timed run with each session's position in one order across all dates."""
     sessions = latest_timed(spark, sf_dir).select(*ROLLUP_COLUMNS)
-    numbered = with_global_position(sessions, [*TIMED_FILE_ORDER, *SESSION], "sort_position")
+    numbered = with_global_position(sessions, [*START_ORDER, *SESSION], "sort_position")
     return write_by_date(numbered, work_folder(spark) / "export", ["sort_position"])

@@ -1,6 +1,6 @@
 """The results of ``upkeep`` in DuckDB SQL."""
 
-from funnelmill.queries.shop_sql import LOGGED, STORED, TIME_FORMAT, TIMED_DETAILS, decoded, latest
+from funnelmill.queries.shop_sql import LOGGED, STORED, TIME_FORMAT, TIMED_DETAILS, decoded, latest, real_time
 
 _ARRIVED = "arrived AS (SELECT ts::DATE AS event_dt, session_id, user_id, event_ts, event FROM ev)"
 
@@ -96,3 +96,43 @@ WITH {latest("rollup_timed")}
 SELECT user_id, session_id, event_dt, session_min_ts, session_max_ts, events,
        row_number() OVER (ORDER BY session_min_ts NULLS FIRST, events NULLS FIRST, user_id, session_id) AS sort_position
 FROM latest"""
+
+FACT_EXPIRY = """
+SELECT event_dt, event, count(*) AS row_count,
+       count(DISTINCT (user_id, session_id)) FILTER (user_id IS NOT NULL AND session_id <> '') AS sessions,
+       count(DISTINCT nullif(user_id, '')) AS users, (event_dt < '2024-01-22') IS TRUE AS archived
+FROM fact_events GROUP BY 1, 2"""
+
+QUARANTINE_REPLAY = f"""
+WITH {LOGGED},
+refused AS (
+    SELECT *,
+           regexp_extract(event_ts, '^ *([0-9]{{4}})-([0-9][0-9]?)-([0-9][0-9]?)[ T](.*)', ['y', 'm', 'd', 'rest']) AS p
+    FROM checked WHERE reason IS NOT NULL),
+repaired AS (
+    SELECT *, p.y || '-' || lpad(p.m, 2, '0') || '-' || lpad(p.d, 2, '0') || ' ' || p.rest AS repaired_ts
+    FROM refused WHERE reason = 'bad_timestamp'),
+replayed AS (
+    SELECT file_name, line_no, 'replayed' AS status, ({real_time("repaired_ts")})::DATE AS event_dt,
+           session_id, user_id, repaired_ts AS event_ts, event
+    FROM repaired WHERE event_dt IS NOT NULL)
+SELECT * FROM replayed UNION ALL BY NAME
+SELECT file_name, line_no, reason AS status FROM refused ANTI JOIN replayed USING (file_name, line_no)"""
+
+USER_ERASURE = """
+WITH stored AS (
+    SELECT 'fact_events' AS table_name, NULL::BIGINT AS run_id, event_dt, user_id FROM fact_events
+    UNION ALL SELECT 'rollup_plain', run_id, event_dt, user_id FROM rollup_plain
+    UNION ALL SELECT 'rollup_timed', run_id, event_dt, user_id FROM rollup_timed
+    UNION ALL SELECT 'rollup_legacy', run_id, event_dt, session_id FROM rollup_legacy),
+marked AS (SELECT *, (nullif(user_id, '') IN (SELECT user_id FROM erasure_requests)) IS TRUE AS erased FROM stored)
+SELECT table_name, run_id, event_dt,
+       count(*) FILTER (erased) AS rows_erased, count(DISTINCT user_id) FILTER (erased) AS users_erased,
+       count(*) FILTER (NOT erased) AS rows_left, count(DISTINCT nullif(user_id, '')) FILTER (NOT erased) AS users_left,
+       bool_or(erased) AS rewritten
+FROM marked GROUP BY 1, 2, 3"""
+
+SESSIONS_BY_START_HOUR = """
+SELECT run_id, event_dt, left(session_min_ts, 13) AS start_hour, count(*) AS sessions,
+       min(session_min_ts) AS first_start, max(session_min_ts) AS last_start
+FROM rollup_timed GROUP BY 1, 2, 3"""
