@@ -1,6 +1,4 @@
-import os
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
@@ -9,6 +7,7 @@ from funnelmill.settings import overridden
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
 from tests import odd_tables
+from tests.helpers import folder_named_by
 from tests.scenarios import AS_IF_HUGE, run_query
 
 QUERIES_AT_ONCE = 4
@@ -39,12 +38,12 @@ def root(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def shop_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(folder_named_by("TEST_DATA_DIR") / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_shop_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(folder_named_by("TEST_DATA_DIR") / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -3,16 +3,55 @@
 import gzip
 import io
 import math
-from contextlib import redirect_stdout
+import os
+import re
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from funnelmill.schema import LOG_FIELDS
+from funnelmill.sources.files import Location
+
+
+def folder_named_by(variable):
+    if variable not in os.environ:
+        pytest.skip(f"{variable} is not set")
+    return Path(os.environ[variable])
+
+
+class Stopped(Exception):
+    pass
+
+
+@contextmanager
+def stopped_at_move(number):
+    """Expect the job in the ``with`` block to get as far as its n-th rename, and make it die there."""
+    move_to, moves = Location.move_to, count(1)
+
+    def move_or_stop(source, target):
+        if next(moves) >= number:
+            raise Stopped
+        move_to(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "move_to", move_or_stop)
+        yield
+
+
+def csv_text(folder):
+    return "".join(path.read_text() for path in sorted(Path(folder.path).glob("*.csv")))
+
+
+def column_types(table):
+    """The types of an Arrow table, without what differs between engines: time zones and the names within lists."""
+    return [re.sub(r", tz=[^\]]*| not null|(?<=list<)\w*: ", "", str(field.type)) for field in table.schema]
 
 
 def log_line(user="u", session="s", time="2024-03-01 10:00:00", token="a:b:c", **fields):

@@ -177,6 +177,11 @@ def _typed_events(chance):
     return dict(zip(("ts", "user_id", "event_type"), zip(*rows)))
 
 
+def _erasure_requests(sessions):
+    users = [user for user, *_ in sessions[::25]] * 2 + [None, "", " ", "%", "nobody", sessions[1][1]]
+    return {"request_id": range(len(users)), "user_id": users, "requested_at": [datetime(2024, 3, 1)] * len(users)}
+
+
 def write(folder, empty=False, seed=1):
     chance = random.Random(seed)
     earlier = list(_sessions(chance, 200, datetime(2024, 2, 1, 23, 30)))
@@ -191,6 +196,7 @@ def write(folder, empty=False, seed=1):
         "rollup_legacy": _rollup(chance, earlier[:60], timed=True),
         "funnel_requests": _requests(),
         "events": _typed_events(chance),
+        "erasure_requests": _erasure_requests(earlier),
     }
     for name, columns in tables.items():
         table = pa.table(columns)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill import settings
-from tests.helpers import rows_of
+from tests.helpers import column_types, ordered
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -51,14 +51,15 @@ class Outcome:
 
     tables: str
     columns: list[str]
+    types: list[str]
     rows: list[tuple]
 
 
 def run_query(spark: SparkSession, query: Query, scenario: Scenario, tables: str) -> Outcome:
     session = spark.newSession()
     with settings.overridden(session, scenario.settings):
-        result = query(session, tables)
-        return Outcome(tables, result.columns, rows_of(result))
+        result = query(session, tables).toArrow()
+        return Outcome(tables, result.column_names, column_types(result), ordered(result.to_pylist()))
 
 
 def runs(query: Query, *scenarios: Scenario):

@@ -1,10 +1,10 @@
 """Small worked examples of the analyses, at the edges of their rules. All sessions are made up."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from funnelmill.functions.times import DAY, DateRange
+from funnelmill.functions.times import DAY, HOUR, WEEK
 from funnelmill.operators import audience, funnel_statistics, funnel_variants, merchandising, paths
 from funnelmill.schema import EVENT_SCHEMA
 from tests.helpers import assert_same_rows, frame, rows_of
@@ -47,29 +47,46 @@ def test_a_person_gets_the_signed_out_events_of_their_devices(spark):
     uses = [("", "phone"), ("ann", "phone"), ("ann", "laptop"), ("work", "laptop"), ("", "ann"), ("", "")]
     events = frame(spark, [(user, "s", 0, "e", device) for user, device in uses], f"{EVENT_SCHEMA}, device_id string")
     persons = audience.as_persons(events, audience.device_groups(events))
-    assert rows_of(persons.groupBy("user_id").count()) == [("device ann", 1), ("user ann", 4)]
+    assert rows_of(persons.groupBy("user_id", "user_ids").count()) == [("device ann", 0, 1), ("user ann", 2, 4)]
+    assert [row[1:] for row in rows_of(funnel_variants.user_funnel(persons, "e", by=["user_ids"]))] == [(0, 1), (2, 1)]
 
 
-def test_users_who_are_still_waiting_do_not_count_as_lost(spark):
-    waits = {"quick": (0, 1), "slow": (0, 2 * DAY), "never": (0,), "newcomer": (2 * DAY,)}
-    rows = [(user, "s", *event) for user, times in waits.items() for event in zip(times, ("cart", "pay"))]
-    three_days = DateRange.parse("1970-01-01", "1970-01-03")
-    curve = funnel_statistics.days_to_convert(frame(spark, rows, EVENT_SCHEMA), "cart", "pay", three_days)
-    monday = date(1969, 12, 29)
-    assert rows_of(curve) == [(monday, 0, 1, 1, 4, 1 / 4), (monday, 2, 1, 1, 2, 1 - 3 / 4 * 1 / 2)]
+@pytest.mark.parametrize("weeks_later", [0, 52])
+def test_users_who_are_still_waiting_when_the_data_ends_do_not_count_as_lost(spark, weeks_later):
+    waits = {"quick": (0, 1), "slow": (0, 2 * DAY), "never": (0,), "newcomer": (2 * DAY,), "wrong clock": (300 * WEEK,)}
+    rows = [
+        (user, "s", second + weeks_later * WEEK, token)
+        for user, times in waits.items()
+        for second, token in zip(times, ("cart", "pay"))
+    ]
+    monday = date(1969, 12, 29) + timedelta(weeks=weeks_later)
+    assert rows_of(funnel_statistics.days_to_convert(frame(spark, rows, EVENT_SCHEMA), "cart", "pay")) == [
+        (monday, 0, 1, 1, 4, 1 / 4, None),
+        (monday, 2, 1, 1, 2, 1 - 3 / 4 * 1 / 2, None),
+        (monday + timedelta(weeks=300), None, None, None, None, None, 1),
+    ]
 
 
-def test_a_shift_in_traffic_alone_has_no_rate_effect(spark):
-    visits = [(0, "good"), (0, "bad"), (DAY, "good"), (DAY, "bad"), (DAY, "bad"), (DAY, "bad")]
+def test_every_week_is_compared_with_the_one_before_and_a_shift_in_traffic_has_no_rate_effect(spark):
+    weeks = [["good", "bad"], ["good", "bad", "bad", "bad"], ["good"]]
     rows = [
-        ("u", str(n), second, token, channel)
-        for n, (second, channel) in enumerate(visits)
+        ("u", f"{week}-{number}", week * WEEK, token, channel)
+        for week, channels in enumerate(weeks)
+        for number, channel in enumerate(channels)
         for token in ("ab" if channel == "good" else "a")
     ]
-    days = [DateRange.parse(day, day) for day in ("1970-01-01", "1970-01-02")]
     events = frame(spark, rows, f"{EVENT_SCHEMA}, channel string")
-    change = funnel_statistics.conversion_change(events, "a,b", ["channel"], *days)
-    assert rows_of(change.selectExpr("sum(rate_effect)", "sum(mix_effect)")) == [(0, 1 / 4 - 1 / 2)]
+    change = funnel_statistics.conversion_change(events, "a,b", ["channel"])
+    effects = [row[1:] for row in rows_of(change.groupBy("week_start").sum("rate_effect", "mix_effect"))]
+    assert effects == [(None, None), (0, 1 / 4 - 1 / 2), (0, 1 - 1 / 4)]
+
+
+def test_a_cart_holds_only_the_items_that_were_not_removed_after_their_last_addition(spark):
+    histories = {"1": ["add"], "20": ["add", "remove"], "300": ["add", "remove", "add"], "4000": ["remove"]}
+    rows = [("u", "s", *event, price, price) for price, tokens in histories.items() for event in enumerate(tokens)]
+    events = frame(spark, rows, f"{EVENT_SCHEMA}, item string, amount string")
+    carts = merchandising.cart_value_by_depth(events, "add,pay", "remove")
+    assert rows_of(carts.select("carts", "items", "removed_items", "value_cents")) == [(1, 2, 1, 30_100)]
 
 
 def test_many_sessions_of_two_users_give_a_wide_margin(spark):
@@ -79,8 +96,8 @@ def test_many_sessions_of_two_users_give_a_wide_margin(spark):
     assert_same_rows(rows_of(margins), [(2, 2, 100, 50, 0.5, 1.96 * 0.5, 1.96 * 0.05)])
 
 
-def test_an_outcome_is_credited_to_the_latest_recent_search(spark):
-    events = [(0, "search", "lamp"), (10, "search", "desk"), (1810, "view", ""), (1811, "buy", "")]
+def test_an_outcome_is_credited_to_the_latest_search_however_long_ago(spark):
+    events = [(0, "buy", ""), (5, "search", "lamp"), (9, "search", "desk"), (HOUR, "view", ""), (3 * HOUR, "buy", "")]
     session = frame(spark, [("u", "s", *event) for event in events], f"{EVENT_SCHEMA}, search_text string")
     outcomes = merchandising.search_outcomes(session, "search", viewed="view", bought="buy")
-    assert rows_of(outcomes) == [("desk", 1, 1, 0), ("lamp", 1, 0, 0)]
+    assert rows_of(outcomes) == [("desk", 1, 1, 1), ("lamp", 1, 0, 0)]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelmill.functions.event_lists import decode_timed
+from funnelmill.functions.sequence_parts import depth_of_parts, part_summary
 from funnelmill.functions.sql import register_sql_functions
 from funnelmill.functions.steps import sequence_depth, sequence_depth_by_row, split_steps, step_list, step_pieces
 from funnelmill.functions.times import DateRange
@@ -162,3 +163,18 @@ def test_a_typed_rollup_serves_both_funnels(spark, odd_dir):
     typed = typed_rollup(events)
     for funnel, text_form in ((sequence_funnel, plain_rollup), (timed_funnel, timed_rollup)):
         assert rows_of(funnel(typed, PURCHASE_STEPS)) == rows_of(funnel(text_form(events), PURCHASE_STEPS))
+
+
+def test_a_list_in_parts_has_the_depth_of_the_whole_also_where_a_step_spans_the_cuts(spark):
+    chance = random.Random(4)
+
+    def texts(alphabet, longest, most):
+        return ["".join(chance.choices(alphabet, k=chance.randint(0, longest))) for _ in range(chance.randint(1, most))]
+
+    rows = [(texts("aaé,", 9, 5), texts("aé__,%", 4, 4)) for _ in range(4000)]
+    sought, step_count = F.col("sought"), F.size("steps")
+    cases = frame(spark, rows, "parts array<string>, steps array<string>")
+    cases = cases.withColumn("sought", step_pieces(F.col("steps")))
+    in_parts = depth_of_parts(F.transform("parts", lambda part: part_summary(part, sought)), sought, step_count)
+    whole = sequence_depth_by_row(F.array_join("parts", ","), sought, step_count)
+    assert rows_of(cases.select(whole.alias("whole"), in_parts.alias("parts")).distinct()) == [(n, n) for n in range(5)]

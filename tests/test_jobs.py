@@ -1,17 +1,20 @@
 """What the batch jobs leave on disk, also when they are repeated or stopped. All log lines are made up."""
 
+import gzip
 from datetime import date
+from itertools import groupby, pairwise, product
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from funnelmill import cli
 from funnelmill.functions.times import DateRange
+from funnelmill.operators.parsing import events_of_lines, to_fact
 from funnelmill.operators.rollups import as_timed
 from funnelmill.plans import fact_upkeep
-from funnelmill.plans.fact_upkeep import RowCountError, compact_fact, merge_into_fact
+from funnelmill.plans.fact_upkeep import compact_fact, merge_into_fact
 from funnelmill.plans.full_run import STAGES, FullRun, ReconciliationError
 from funnelmill.plans.loads import BadLineError, load_fact, load_plain_rollup, load_timed_rollup
 from funnelmill.plans.reports import (
@@ -24,11 +27,12 @@ from funnelmill.plans.rollup_upkeep import import_legacy_runs, restore_runs, ups
 from funnelmill.queries import upkeep, upkeep_sql
 from funnelmill.queries.shop import SCHEMAS, table
 from funnelmill.settings import MAX_LIST_EVENTS, overridden
+from funnelmill.sources.changeovers import RowCountError
 from funnelmill.sources.dated import append_by_date
 from funnelmill.sources.files import Location
 from funnelmill.sources.legacy import write_legacy_runs
 from funnelmill.sources.logs import read_log_lines, write_log_files, write_log_parts
-from tests.helpers import assert_matches_sql, data_files, frame, log_line, rows_of, write_log
+from tests.helpers import assert_matches_sql, csv_text, data_files, frame, log_line, rows_of, stopped_at_move, write_log
 
 MARCH_1 = [log_line(time="2024-03-01 23:59:00", token="a:a:a"), log_line("v", time="2024-03-01 08:00:00"), "cut|short"]
 MARCH_2 = [log_line(time="2024-03-02 00:01:00", token="b:b:b")]
@@ -41,26 +45,6 @@ def site(root):
     return root
 
 
-class Stopped(Exception):
-    pass
-
-
-def stop_at_move(monkeypatch, number):
-    """Make the job die just before its n-th rename."""
-    move_to, moves = Location.move_to, iter(range(1, 10**6))
-
-    def move_or_stop(source, target):
-        if next(moves) == number:
-            raise Stopped
-        move_to(source, target)
-
-    monkeypatch.setattr(Location, "move_to", move_or_stop)
-
-
-def csv_text(folder):
-    return "".join(path.read_text() for path in sorted(Path(folder.path).glob("*.csv")))
-
-
 def test_log_files_round_trip_under_their_names(spark, folder, odd_dir, either_route):
     lines = table(spark, odd_dir, "raw_lines")
     write_log_files(lines, folder / "a folder")
@@ -75,12 +59,32 @@ def test_a_restored_log_file_has_its_lines_in_order(spark, folder):
         write_log_files(frame(spark, [("../y.log", 1, "")], schema), folder / "inner")
 
 
+def test_a_pattern_takes_exactly_the_files_whose_whole_name_matches(spark, folder, as_if_huge):
+    matching = {"d/_b.log.gz": ["hidden"], "d/.c.gz": ["dot"], "d/long.gz": ["\ufeffmarked", *map(str, range(200))]}
+    files = matching | {"d/x.gz/inner.log": ["below"], "d/x.gz/inner.gz": ["below"], "d/plain.log": ["\ufeff"]}
+    rows = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines)]
+    write_log_files(frame(spark, rows, "file_name string, line_no bigint, line string"), folder)
+    expected = sorted((name, line) for name, _, line in rows if name in matching)
+    assert rows_of(read_log_lines(folder, "*/*.gz")) == expected
+    assert rows_of(read_log_lines(folder, "d/*.log")) == [("d/plain.log", "\ufeff")]
+    long_file = gzip.decompress(Path(folder.path, "d/long.gz").read_bytes())
+    assert long_file.decode("utf-8-sig").split() == files["d/long.gz"]
+    with pytest.raises(FileNotFoundError):
+        read_log_lines(folder, "d/x.*")
+
+
+def test_exported_lines_keep_a_leading_byte_order_mark(spark, folder, as_if_huge):
+    lines = spark.range(0, 900, 1, 1).selectExpr("if(id % 2 = 0, 'a.gz', 'a') AS file_name", "'\ufeff' || id AS line")
+    write_log_parts(lines, folder)
+    assert rows_of(read_log_lines(folder, ["gzip", "uncompressed"]).select("line")) == rows_of(lines.select("line"))
+
+
 @pytest.mark.parametrize("load", [load_fact, load_plain_rollup, load_timed_rollup])
 def test_loads_refuse_a_missing_pattern(site, load):
     for pattern in (None, "", " ", []):
         with pytest.raises(ValueError):
             load(site, pattern)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         load(site, "logs/*.misspelt")
 
 
@@ -125,12 +129,39 @@ def test_runs_are_kept_apart_and_a_half_written_one_is_never_the_latest(site):
     assert site.plain.read().count() == 2 and data_files(site.plain.location(9)) == earlier
 
 
-def test_each_file_of_a_timed_run_is_sorted(spark, root, shop_dir):
+def test_the_files_of_a_timed_date_are_consecutive_slices_of_one_order(spark, root, shop_dir):
     write_log_parts(table(spark, shop_dir, "raw_lines"), root.folder / "logs")
-    run = root.timed.location(load_timed_rollup(root, "logs"))
-    files = [pq.ParquetFile(path).read(["session_min_ts", "events"]) for path in Path(run.path).rglob("*.parquet")]
-    assert len(files) > 20
-    assert all(file == file.sort_by([("session_min_ts", "ascending"), ("events", "ascending")]) for file in files)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run = root.timed.location(load_timed_rollup(root, "logs/*/*"))
+    days = [sorted(day.glob("*.parquet")) for day in Path(run.path).glob("event_dt=*")]
+    assert len(days) > 20 and max(map(len, days)) > 1
+    for files in days:
+        rows = pa.concat_tables(pq.ParquetFile(file).read(["session_min_ts", "events"]) for file in files)
+        assert rows == rows.sort_by([("session_min_ts", "ascending"), ("events", "ascending")])
+
+
+def test_each_start_hour_begins_in_the_file_where_the_last_one_ended_or_in_the_next(spark, larger_shop_dir):
+    layout = upkeep.rollup_range_layout(spark, larger_shop_dir)
+    assert_matches_sql(layout.drop("first_file", "last_file"), upkeep_sql.SESSIONS_BY_START_HOUR, larger_shop_dir)
+    hours = rows_of(layout)
+    assert max(hour[-1] for hour in hours) > 1
+    for _, of_day in groupby(hours, key=lambda hour: hour[:2]):
+        files = [hour[-2:] for hour in of_day]
+        assert files[0][0] == 1 and all(later[0] - earlier[1] in (0, 1) for earlier, later in pairwise(files))
+
+
+def test_a_plain_read_of_a_run_shows_a_session_of_over_a_million_events(spark, root):
+    events = spark.range(1_500_010).selectExpr(
+        "'u' AS user_id",
+        "string(greatest(id - 1499999, 0)) AS session_id",
+        "id AS epoch_s",
+        "CASE id WHEN 99999 THEN 'a' WHEN 100000 THEN 'b' WHEN 1499999 THEN 'c' ELSE 'x' END AS event",
+    )
+    root.plain.write_events(1, events)
+    stored = spark.read.parquet(root.plain.location(1).path)
+    sizes = stored.selectExpr("count(DISTINCT session_id, event_dt)", "sum(len(events) + 1) / 2", "max(len(events))")
+    assert rows_of(sizes) == [(11, 1_500_010, 199_999)] and root.plain.read().count() == 11
+    assert csv_text(report_sequence_funnel(root, date.min, date.max, "a_b,c,x").folder) == "11,1,1,0\n"
 
 
 def test_each_file_of_the_sorted_export_is_in_order(spark, odd_dir):
@@ -159,14 +190,14 @@ def test_reports_are_csv_lines_in_new_folders(site, load, report):
     ("form", "load", "report"),
     [("plain", load_plain_rollup, report_sequence_funnel), ("timed", load_timed_rollup, report_timed_funnel)],
 )
-def test_a_session_too_long_for_a_list_is_stored_by_event_and_still_counts(site, form, load, report):
+def test_a_session_too_long_for_one_row_is_stored_in_pieces_and_still_counts(site, form, load, report):
     write_log(site.folder, "logs/monitor.log", MARCH_2 * 30)
     runs = getattr(site, form)
     load(site, "logs/*", run_id=1)
     with overridden(site.spark, {MAX_LIST_EVENTS.key: 20}):
         load(site, "logs/*", run_id=2)
-    assert runs.sessions(1).overflow is None
-    assert (runs.sessions(2).listed.count(), runs.sessions(2).overflow.count()) == (1, 32)
+    assert rows_of(runs.pieces(2).select("user_id", "piece", "pieces")) == [("u", 1, 2), ("u", 2, 2), ("v", 1, 1)]
+    assert runs.pieces(1).dtypes == runs.pieces(2).dtypes
     assert rows_of(runs.read(2)) == rows_of(runs.read(1)) == rows_of(runs.read_all().where("run_id = 2").drop("run_id"))
     assert csv_text(report(site, "2024-03-01", "2024-03-01", "a:a:a,b:b:b").folder) == "2,1,1\n"
     assert csv_text(report(site, "2024-03-02", "2024-03-02", "a:a:a,b:b:b").folder) == "0,,\n"
@@ -194,7 +225,7 @@ def test_each_request_gets_a_csv_line_or_a_reason(spark, site):
 @pytest.mark.parametrize(
     ("load", "report"), [(load_plain_rollup, report_sequence_requests), (load_timed_rollup, report_timed_requests)]
 )
-def test_requests_count_a_session_that_is_stored_by_event(spark, site, load, report):
+def test_requests_count_a_session_that_is_stored_in_pieces(spark, site, load, report):
     write_log(site.folder, "logs/monitor.log", [log_line(time="2024-03-02 00:00:30", token="a:a:a")] * 30)
     with overridden(spark, {MAX_LIST_EVENTS.key: 20}):
         load(site, "logs/*")
@@ -202,13 +233,12 @@ def test_requests_count_a_session_that_is_stored_by_event(spark, site, load, rep
     assert csv_text(report(site, request).folder / "request_id=1") == "2,1,1\n"
 
 
-def test_a_stopped_merge_can_be_run_again_and_only_adds_files(site, monkeypatch):
+def test_a_stopped_merge_can_be_run_again_and_only_adds_files(site):
     load_fact(site, "logs/1.log.gz")
     stored = data_files(site.fact)
     write_log(site.folder, "logs/3.log", [log_line(time="2024-03-05 00:00:00")] * 2)
     lines = read_log_lines(site.folder, "logs/*")
-    stop_at_move(monkeypatch, 2)
-    with pytest.raises(Stopped):
+    with stopped_at_move(2):
         merge_into_fact(site, lines)
     merge_into_fact(site, lines)
     merged = data_files(site.fact)
@@ -251,14 +281,26 @@ def test_compaction_replaces_nothing_if_rows_went_missing(fragmented, monkeypatc
     assert data_files(fragmented.fact) == files
 
 
-def test_a_compaction_that_stopped_midway_is_put_right_by_the_next(fragmented, monkeypatch):
-    rows = rows_of(fragmented.read_fact())
-    stop_at_move(monkeypatch, 2)
-    with pytest.raises(Stopped):
-        compact_fact(fragmented)
-    assert [files for _, *files in rows_of(compact_fact(fragmented))] == [[4, 1], [4, 1]]
-    assert [files for _, *files in rows_of(compact_fact(fragmented))] == [[1, 1], [1, 1]]
-    assert rows_of(fragmented.read_fact()) == rows
+WRITERS = {
+    "load": lambda root: load_fact(root, "logs/*"),
+    "merge": lambda root: merge_into_fact(root, read_log_lines(root.folder, "logs/*")),
+    "compaction": compact_fact,
+}
+
+
+@pytest.mark.parametrize(("rename", "writer"), [(1, "load"), *product(range(2, 6), WRITERS), (6, "merge")])
+def test_no_row_is_lost_or_doubled_wherever_a_compaction_stops(site, rename, writer):
+    write_log(site.folder, "logs/3.log", [log_line("w", time=f"2024-03-0{day} 12:00:00") for day in (1, 2)])
+    for pattern in ("logs/[12]*", "logs/3*"):
+        append_by_date(to_fact(events_of_lines(read_log_lines(site.folder, pattern))), site.fact)
+    rows = rows_of(site.read_fact())
+    with stopped_at_move(rename):
+        compact_fact(site)
+    assert rows_of(site.read_fact()) == rows
+    WRITERS[writer](site)
+    assert rows_of(site.read_fact()) == rows
+    assert [after for *_, after in rows_of(compact_fact(site))] == [1, 1]
+    assert rows_of(site.read_fact()) == rows
 
 
 def test_an_upsert_moves_a_session_to_its_new_date_once(site):
@@ -271,14 +313,13 @@ def test_an_upsert_moves_a_session_to_its_new_date_once(site):
     ]
 
 
-def test_a_session_that_outgrows_its_list_over_several_upserts_moves_to_the_overflow(spark, root):
+def test_a_session_that_outgrows_its_row_over_several_upserts_is_cut_into_pieces(spark, root):
     deliveries = [MARCH_2 * 6, MARCH_1 * 6, [log_line("w")]]
     for run_id, lines in enumerate(deliveries, 1):
         write_log(root.folder, f"logs/{run_id}.log", lines)
         with overridden(spark, {MAX_LIST_EVENTS.key: 10}):
             upsert_timed_rollup(root, read_log_lines(root.folder, f"logs/{run_id}.log"), run_id)
-    assert root.timed.sessions(1).overflow is None
-    assert root.timed.sessions(3).overflow.count() == 12
+    assert [root.timed.pieces(run_id).where("user_id = 'u'").count() for run_id in (1, 2, 3)] == [1, 2, 2]
     statuses = root.timed.read_all().where("user_id = 'u'").select("run_id", "status")
     assert rows_of(statuses) == [(1, "inserted"), (2, "updated"), (3, "kept")]
     assert rows_of(root.timed.read(3).drop("status")) == rows_of(root.timed.read(load_timed_rollup(root, "logs/*")))
@@ -312,17 +353,19 @@ def test_a_resumed_run_redoes_nothing(site):
     written = data_files(site.folder)
     resumed = FullRun(site, "logs/*", 7, "a:a:a,b:b:b")
     assert resumed.completed() == list(STAGES[:2]) and resumed.advance() == list(STAGES[2:])
-    assert rows_of(resumed.finish()) == [(date(2024, 3, 1), 2, 2, 3, 1, 1), (date(2024, 3, 2), 1, 0, 0, 0, 0)]
-    assert written.items() <= data_files(site.folder).items()
+    assert rows_of(resumed.finish().rows) == [(date(2024, 3, 1), 2, 2, 3, 1, 1), (date(2024, 3, 2), 1, 0, 0, 0, 0)]
+    assert written.items() <= data_files(site.folder).items() and site.reports("control_totals").has(7)
     assert csv_text(site.reports("timed_funnel").location(7)) == "2,1,1\n"
 
 
-def test_a_run_for_one_date_leaves_the_others_alone(site):
+def test_a_run_for_one_date_keeps_overnight_sessions_whole_and_leaves_other_dates_alone(site):
     load_fact(site, "logs/1.log.gz")
-    write_log(site.folder, "today.log", [*MARCH_2, log_line(time="2024-03-01 01:00:00")])
-    run = FullRun(site, "today.log", 7, "b:b:b", only_dates=DateRange.parse("2024-03-02", "2024-03-02"))
-    assert rows_of(run.finish()) == [(date(2024, 3, 2), 1, 1, 1, 1, 1)]
-    assert site.read_fact().count() == 3
+    into_the_night = [log_line("w", "s", "2024-03-02 23:59:00", "a:a:a"), log_line("w", "s", "2024-03-03 00:01:00")]
+    write_log(site.folder, "today.log", [*MARCH_2, log_line(time="2024-03-01 01:00:00"), *into_the_night])
+    run = FullRun(site, "today.log", 7, "a:a:a,a:b:c", only_dates=DateRange.parse("2024-03-02", "2024-03-02"))
+    assert rows_of(run.finish().rows) == [(date(2024, 3, 2), 2, 1, 2, 1, 1)]
+    assert rows_of(site.plain.read().select("user_id", "events")) == [("w", "a:a:a,a:b:c")]
+    assert rows_of(site.read_fact().groupBy("event_dt").count()) == [(date(2024, 3, 1), 2), (date(2024, 3, 2), 2)]
 
 
 def test_a_run_fails_if_its_outputs_disagree(site):
@@ -361,3 +404,19 @@ def test_the_command_line_keeps_the_tables_in_order(site):
         cli.main([*command.split(), "--data-root", site.folder.path])
     assert site.read_fact().count() == 3
     assert rows_of(as_timed(site.typed.read())) == rows_of(site.timed.read().drop("status"))
+
+
+def test_reports_read_the_rollup_folder_that_they_are_given(site, capsys):
+    def run(command):
+        cli.main([*command.split(), "--data-root", site.folder.path])
+        return Location(site.spark, capsys.readouterr().out.partition("\n")[0])
+
+    for command in ("load-fact logs", "backfill-rollup --run-id 1", "stream-rollup live logs/*", "compact-rollup live"):
+        run(command)
+    options = "--start-date 2024-03-01 --end-date 2024-03-01 --steps a:a:a,b:b:b --rollup"
+    rollups = ("rollups/typed", "rollups/typed/run_id=1", "streams/live/table")
+    for kind, rollup in product(("sequence", "timed"), rollups):
+        assert csv_text(run(f"{kind}-funnel {options} {rollup}")) == "2,1,1\n"
+    for no_rollup in ("logs", "fact_events", "nowhere", "quarantine/fact"):
+        with pytest.raises(SystemExit, match="no complete|no rollup"):
+            run(f"timed-funnel {options} {no_rollup}")

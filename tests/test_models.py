@@ -10,12 +10,13 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import DAY, midnight
-from funnelmill.models import dropoff_rules, embeddings, next_event, returning
+from funnelmill.models import dropoff_rules, embeddings, logistic, next_event, returning
 from funnelmill.queries import behaviour_sql, predictions
-from funnelmill.queries.shop import PAYMENT, stored_events
+from funnelmill.queries.shop import CART_ADD, PAYMENT, stored_events
 from funnelmill.schema import EVENT_SCHEMA
 from tests.helpers import frame, rows_of, sql_rows
 from tests.scenarios import LARGER_SHOP, SHOP, runs
@@ -183,6 +184,18 @@ def test_every_rule_drops_more_sessions_than_its_hop_does(outcome):
     assert {step_no for step_no, *_ in rules} == {n for n, rule, _ in rules if rule == dropoff_rules.EVERY_SESSION}
 
 
+@runs(predictions.dropoff_rules_by_trait, LARGER_SHOP)
+def test_the_shop_has_rules_and_each_holds_on_the_held_out_sessions(outcome):
+    lifts = [row[-1] for row in outcome.rows if row[1] != dropoff_rules.EVERY_SESSION]
+    assert lifts and min(lifts) >= 1.05
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, folder):
+    examples = spark.range(50).selectExpr("double(id) AS x", "id % 7 < id / 10 AS label")
+    with pytest.raises(ArithmeticError):
+        logistic.fit(examples, VectorAssembler(inputCols=["x"], outputCol="features"), folder / "model", 1, max_steps=1)
+
+
 def test_a_token_that_stands_in_for_another_is_its_nearest_neighbour(spark, folder):
     chance = random.Random(7)
     followers = {page: chance.sample(range(20), 3) for page in range(20)}
@@ -199,15 +212,19 @@ def test_a_token_that_stands_in_for_another_is_its_nearest_neighbour(spark, fold
     assert all(token != other and token.split(":")[0] == other.split(":")[0] for token, other in nearest)
 
 
-def test_nearest_neighbours_are_exact(spark, either_route):
-    vectors = np.random.default_rng(1).normal(size=(60, 4))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    names = [f"token{number:02}" for number in range(60)]
-    found = embeddings.nearest_tokens(frame(spark, zip(names, vectors.tolist()), "event string, vector array<double>"))
-    by_similarity = np.argsort(-vectors @ vectors.T, axis=1)
-    assert rows_of(found.select("event", "neighbour_rank", "neighbour")) == [
-        (name, rank, names[others[rank]]) for name, others in zip(names, by_similarity) for rank in range(1, 6)
-    ]
+def test_a_planted_variant_outranks_the_shops_junk_and_buckets_find_most_neighbours(spark, folder, larger_shop_dir):
+    is_variant = (F.col("event") == CART_ADD) & (F.pmod(F.hash("session_id", "epoch_s"), F.lit(20)) == 0)
+    events = stored_events(spark, larger_shop_dir)
+    events = events.withColumn("event", F.when(is_variant, "variant").otherwise(F.col("event")))
+    vectors = embeddings.fit_embeddings(events, folder / "model")
+    found = embeddings.nearest_tokens(vectors).toPandas()
+    assert found.query("event == @CART_ADD and neighbour_rank == 1")["neighbour"].tolist() == ["variant"]
+
+    dense = vectors.toPandas().pivot(index="event", columns="context", values="weight").fillna(0)
+    cosines = dense @ dense.T
+    assert np.allclose(found["similarity"], [cosines.at[pair] for pair in zip(found["event"], found["neighbour"])])
+    fifth_best = pd.Series(np.sort(cosines.to_numpy(), axis=1)[:, -6], cosines.index)
+    assert np.mean(found["similarity"].to_numpy() >= fifth_best[found["event"]].to_numpy() - 1e-8) >= 0.9
 
 
 @runs(predictions.similar_event_embeddings)

@@ -1,13 +1,18 @@
 """What the core plans read and shuffle, since a result alone would not show a plan that no longer scales."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from funnelmill.functions.times import DateRange
+from funnelmill.operators import requests
 from funnelmill.operators.funnels import sequence_funnel, timed_funnel
 from funnelmill.operators.rollups import plain_rollup, timed_rollup, typed_rollup
 from funnelmill.queries import behaviour, funnels, loading, upkeep
 from funnelmill.queries.shop import PURCHASE_STEPS, logged_events, table
-from tests.helpers import physical_plan
+from funnelmill.schema import REQUEST_SCHEMA
+from tests.helpers import frame, physical_plan
 
 
 @pytest.mark.parametrize(("form", "funnel"), [("plain", sequence_funnel), ("timed", timed_funnel)])
@@ -41,3 +46,30 @@ def test_transitions_shuffle_the_events_once(spark, odd_dir):
 
 def test_the_steps_of_a_user_funnel_reach_the_scan(spark, odd_dir):
     assert "In(event, [" in physical_plan(funnels.user_funnel_across_sessions(spark, odd_dir))
+
+
+@pytest.mark.parametrize(
+    ("form", "answer"), [("plain", requests.answer_sequence_requests), ("timed", requests.answer_timed_requests)]
+)
+def test_a_request_for_one_day_opens_only_that_date_of_its_run(spark, root, odd_dir, form, answer):
+    runs = getattr(root, form)
+    runs.write_runs(table(spark, odd_dir, f"rollup_{form}"))
+    rollups = runs.all_pieces()
+    for file in Path(runs.folder.path).rglob("*.parquet"):
+        if "run_id=1000/event_dt=2024-02-10/" not in str(file):
+            file.write_text("made unreadable for the test")
+    request = frame(spark, [(1, "2024-02-10", "2024-02-10", "item:view:page,order:pay:done", 1000)], REQUEST_SCHEMA)
+    assert answer(request, rollups, runs.latest()).first().total_events > 0
+
+
+def test_timed_requests_decode_only_their_tokens_in_lists_that_have_a_first_step(spark, odd_dir):
+    request = frame(spark, [(1, "2024-02-10", "2024-02-10", "first,second", 1000)], REQUEST_SCHEMA)
+    plan = physical_plan(requests.answer_timed_requests(request, table(spark, odd_dir, "rollup_timed")))
+    assert re.search(r"PushedFilters: .*EqualTo\(run_id,1000\).*StringContains\(events,,first\]\)", plan)
+    assert "IN (first,second)" in plan
+
+
+def test_a_range_of_session_starts_reaches_the_scan(spark, root, odd_dir):
+    root.timed.write_runs(table(spark, odd_dir, "rollup_timed"))
+    plan = physical_plan(root.timed.read_started_between("2024-02-10 08", "2024-02-10 09"))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(session_min_ts.*LessThanOrEqual\(session_min_ts", plan)

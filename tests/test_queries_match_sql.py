@@ -18,7 +18,7 @@ from funnelmill.queries import (
     upkeep,
     upkeep_sql,
 )
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, column_types, run_sql
 from tests.scenarios import USUAL_SCENARIOS
 
 SQL_BY_MODULE = {
@@ -45,4 +45,5 @@ SQL_BY_MODULE = {
 def test_query_matches_its_sql(outcome, sql):
     expected = run_sql(sql, outcome.tables)
     assert outcome.columns == expected.column_names
+    assert outcome.types == column_types(expected)
     assert_same_rows(outcome.rows, expected.to_pylist())

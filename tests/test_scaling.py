@@ -6,14 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from funnelmill.scaling import hot_keys
 from funnelmill.scaling.components import smallest_connected
 from funnelmill.scaling.folds import Fold, fold_in_order
 from funnelmill.scaling.hot_keys import in_oversized_group
-from funnelmill.scaling.linear import solve
+from funnelmill.scaling.linear import solve, spread_links
 from funnelmill.scaling.lookups import broadcast_blocks, look_up
 from funnelmill.scaling.numbering import with_global_position
-from funnelmill.scaling.ordering import in_order
+from funnelmill.scaling.ordering import in_order, sorted_pieces
 from funnelmill.scaling.sliding import trailing
 from funnelmill.settings import MAX_GROUP_ROWS, MAX_LOCAL_BYTES, overridden
 from funnelmill.sources.scratch import materialize, work_folder
@@ -42,12 +41,25 @@ def test_the_sample_finds_the_hot_key_and_no_other(skewed):
         assert in_oversized_group(rows.where("key != 'hot'"), ["key"]) is None
 
 
-def test_with_too_many_large_groups_to_list_none_far_over_the_limit_is_missed(spark, skewed, monkeypatch):
-    monkeypatch.setattr(hot_keys, "_MAX_LISTED_GROUPS", 1)
-    for limit, oversized_rows in {30: ROWS // 3, 3: ROWS}.items():
-        with overridden(spark, {MAX_GROUP_ROWS.key: limit}):
-            assert skewed.where(in_oversized_group(skewed, ["key"])).count() == oversized_rows
-            assert in_order(skewed, ["key"]).agg(F.count("*"), F.max("position")).first() == (ROWS, ROWS // 3)
+def test_every_large_group_is_found_however_many_there_are(spark):
+    rows = spark.range(100_000).selectExpr("if(id < 60000, id % 15000, id) AS key")
+    with overridden(spark, {MAX_GROUP_ROWS.key: 3}):
+        found = rows.where(in_oversized_group(rows, ["key"]))
+    assert found.where("key < 15000").count() == 60_000 and found.count() < 61_000
+
+
+@pytest.mark.parametrize("second", ["epoch_s", "0L"], ids=["over many hours", "with a stuck clock"])
+def test_a_hot_key_is_cut_into_exact_pieces_by_many_tasks(skewed, second):
+    pieces = sorted_pieces(skewed.withColumn("epoch_s", F.expr(second)), ["key"], F.col("epoch_s"), 300)
+    hot = pieces.where("key = 'hot'")
+    full = [(piece, 267, 300) for piece in range(1, 267)]
+    assert rows_of(hot.selectExpr("piece", "pieces", "size(items)")) == [*full, (267, 267, 200)]
+    assert busiest_share(hot) < 0.25
+
+
+def test_the_links_of_a_hub_are_spread_over_all_tasks(skewed):
+    spread, _ = spread_links(skewed.selectExpr("epoch_s AS node", "key AS neighbour"))
+    assert busiest_share(spread) < 0.2
 
 
 @pytest.mark.parametrize("second", ["epoch_s", "0L"], ids=["over many hours", "all copies of one row"])

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from funnelmill import cli
-from funnelmill.functions.times import midnight
+from funnelmill.functions.times import DateRange, midnight
 from funnelmill.operators.rollups import as_timed
 from funnelmill.schema import LANDED_SCHEMA
 from funnelmill.settings import MAX_LIST_EVENTS, overridden
@@ -17,7 +17,7 @@ from funnelmill.streaming.funnels import LiveSequenceFunnel, LiveTimedFunnel
 from funnelmill.streaming.landing import MAX_DELAY, StreamFolder, stream_landed_table
 from funnelmill.streaming.replay import await_all, send_heartbeat
 from funnelmill.streaming.rollup import LiveRollup, start_session_rollup
-from tests.helpers import frame, log_line, rows_of, write_log
+from tests.helpers import data_files, frame, log_line, rows_of, write_log
 
 MARCH_1, MARCH_2 = date(2024, 3, 1), date(2024, 3, 2)
 
@@ -86,14 +86,39 @@ def test_open_hours_show_and_a_wrong_clock_closes_none(folder):
 
 def test_a_late_line_moves_its_session_to_an_earlier_date(folder):
     feed = Feed(folder, start_session_rollup)
-    rollup = LiveRollup(feed.target)
+    rollup = LiveRollup(feed.target.table)
     feed.land(10, line(5, "b:b:b"))
     feed.land(10**7, line(-5))
     feed.repeat_batch(1)
     assert rows_of(as_timed(rollup.read()).select("event_dt", "events")) == [
         (MARCH_1, "[2024-03-01 23:59:55,a:a:a],[2024-03-02 00:00:05,b:b:b]")
     ]
-    assert [day.name for day in rollup.superseded()] == ["event_dt=2024-03-02"]
+    merged = rows_of(rollup.read())
+    rollup.compact()
+    assert rows_of(rollup.read()) == merged and len(rollup.superseded()) == 2
+    assert rollup.pieces(DateRange(MARCH_2, MARCH_2)).inputFiles() == []
+
+
+def test_a_batch_of_the_live_rollup_needs_nothing_that_was_stored_before(folder):
+    feed = Feed(folder, start_session_rollup)
+    feed.land(10, *(line(0, session=str(number)) for number in range(500)))
+    history = data_files(feed.target.table)
+    for name in history:
+        Path(feed.target.table.path, name).write_text("made unreadable for the test")
+    feed.land(20, line(1, session="7"))
+    written = data_files(feed.target.table).keys() - history.keys()
+    assert sum(pq.ParquetFile(Path(feed.target.table.path, name)).metadata.num_rows for name in written) == 1
+
+
+@pytest.mark.parametrize("kind", [LiveSequenceFunnel, LiveTimedFunnel])
+def test_a_batch_of_a_live_funnel_touches_only_the_state_of_its_own_sessions(folder, kind):
+    funnel, started = kind("a:a:a,b:b:b"), []
+    feed = Feed(folder, lambda lines, target: started.extend(funnel.start(lines, target)) or started[-1:])
+    feed.land(10, *(line(0, session=str(number)) for number in range(500)))
+    feed.land(20, line(1, "b:b:b", session="7"))
+    assert rows_of(funnel.read(feed.target)) == [(MARCH_2, 500, 500, 1)]
+    assert started[-1].recentProgress[0]["stateOperators"][0]["numRowsUpdated"] == 1
+    assert all(name.startswith("table/") for name in data_files(feed.target.folder))
 
 
 def test_the_row_of_an_endless_session_stays_short_and_nothing_is_lost(spark, folder):
@@ -104,11 +129,11 @@ def test_the_row_of_an_endless_session_stays_short_and_nothing_is_lost(spark, fo
         feed.repeat_batch(3)
     stored_lists = [
         stored
-        for file in Path(feed.target.table.path).glob("*/event_dt=*/*.parquet")
+        for file in Path(feed.target.table.path).glob("*/*/event_dt=*/*.parquet")
         for stored in pq.ParquetFile(file).read()["events"]
     ]
-    assert max(map(len, stored_lists)) == 8
-    assert rows_of(LiveRollup(feed.target).read().select("event_dt", "events.ts")) == [
+    assert max(map(len, stored_lists)) == 5
+    assert rows_of(LiveRollup(feed.target.table).read().select("event_dt", "events.ts")) == [
         (MARCH_1, tuple(map(at, range(-4, 30))))
     ]
 
