@@ -2,7 +2,8 @@
 
 The entries lie in cell order and are cut into blocks of equal size, so a crowded cell spans several. A query walks
 the cells until they hold enough entries, and is sent to just the blocks with those cells. Each block reranks the
-entries of the cells asked for on the original vectors. Neither entries nor queries are broadcast.
+entries of the cells asked for on the original vectors. A block that very many queries ask for is copied, and they are
+dealt to its copies. So the work of a task is bounded, and neither entries nor queries are broadcast.
 
 How many entries are enough is measured: a few probe queries are answered by brute force, and the walk is made as
 long as it takes to find the wanted share of their true neighbours. That is short for clustered vectors and long for
@@ -24,6 +25,7 @@ from funnelmill.llm.arrays import list_array, offsets_of, ranges, runs
 from funnelmill.llm.frames import stored
 from funnelmill.llm.multi_index import Codebooks
 from funnelmill.scaling.frames import shuffle_partitions
+from funnelmill.scaling.lookups import salted_join
 
 _ENTRIES_PER_CELL = 16
 _MAX_CENTROIDS = 1024
@@ -111,8 +113,8 @@ def search(index: Index, queries: DataFrame, k: int, recall: float = 0.97, probe
     enough = _entries_needed(index, _drawn(queries, probes), k, recall)
     partitions = shuffle_partitions(queries)
     walking = queries.repartition(partitions, "vec_id")
-    requests = walking.mapInArrow(partial(_requests, index.directory, enough), _REQUEST_SCHEMA)
-    together = index.entries.unionByName(requests, allowMissingColumns=True)
+    requests = stored(walking.mapInArrow(partial(_requests, index.directory, enough), _REQUEST_SCHEMA))
+    together = _with_copied_blocks(index.entries, requests, most_requests=index.directory.block_size)
     by_block = together.repartition(partitions, "block").sortWithinPartitions("block", F.asc_nulls_last("cell"))
     hits = by_block.mapInArrow(partial(_rerank, index.directory.codebooks.dimensions, k), _HIT_SCHEMA)
     return _best(hits, k).select("query_id", "rank", "vec_id", "score")
@@ -149,7 +151,7 @@ def _in_blocks(directory: Directory, batches: Iterable[pa.RecordBatch]) -> Itera
 def _requests(directory: Directory, enough: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each query and block, with the cells to look at there."""
     cell_starts = offsets_of(directory.cell_sizes)
-    for batch in (all_[at : at + _QUERIES_AT_ONCE] for all_ in batches for at in range(0, len(all_), _QUERIES_AT_ONCE)):
+    for batch in (some for many in batches for some in pa.table(many).to_batches(_QUERIES_AT_ONCE)):
         walks = [directory.walk(query, enough) for query in _matrix(batch["vector"], directory.codebooks.dimensions)]
         cells = np.concatenate([np.sort(walk) for walk in walks])
         first_block = cell_starts[cells] // directory.block_size
@@ -161,6 +163,15 @@ def _requests(directory: Directory, enough: int, batches: Iterable[pa.RecordBatc
         yield pa.record_batch(columns | {"block": blocks[starts], "cells": list_array(cells.repeat(spanned), sizes)})
 
 
+def _with_copied_blocks(entries: DataFrame, requests: DataFrame, most_requests: int) -> DataFrame:
+    """Entries and requests in one table, in which ``block`` names one copy of a block that is asked for."""
+    copies = requests.groupBy("block").agg(F.ceil(F.count("*") / most_requests).alias("copies"))
+    rows = salted_join(entries.unionByName(requests, allowMissingColumns=True), copies, ["block"], ["vec_id"])
+    every_copy, one_copy = F.sequence(F.lit(0), F.col("copies") - 1), F.array(F.pmod(F.xxhash64("vec_id"), "copies"))
+    copied = rows.withColumn("copy", F.explode(F.when(F.col("cell").isNull(), one_copy).otherwise(every_copy)))
+    return copied.withColumn("block", F.shiftleft("copy", 32) + F.col("block")).drop("copy", "copies")
+
+
 class _Entries:
     """Some entries in memory."""
 
