@@ -19,6 +19,8 @@ _STOP_WORDS = """
     le la les de et un une du en que qui pour dans est pas par sur au
     el los las y del se por con para una su al lo es no
 """.split()
+# Words in other scripts, which sort from this character on, are not held to that list.
+_AFTER_LATIN = "\u0250"
 # ASCII marks that running text seldom needs.
 _IS_SYMBOL = np.isin(np.arange(256), list(b"!#$%&*+<=>@[\\]^_`{|}~"))
 # In the shape of a word, all capitals look alike, as do all digits and all other letters.
@@ -101,10 +103,11 @@ def _measures(words: Words) -> dict[str, np.ndarray]:
     symbols, sizes = np.diff(offsets_of(_IS_SYMBOL[data])[offsets]), np.diff(offsets)
     in_capitals = np.asarray(pc.utf8_is_upper(words.distinct)) & (sizes > 2)
     is_stop_word = np.asarray(pc.is_in(pc.ascii_rtrim(pc.ascii_lower(words.distinct), ".,"), pa.array(_STOP_WORDS)))
+    is_latin = np.asarray(pc.less(words.distinct, _AFTER_LATIN))
     counts = {
         "words_with_symbols": words.total((symbols > 0)[words.codes]),
         "words_in_capitals": words.total(in_capitals[words.codes]),
-        "words_that_are_no_stop_words": words.total(~is_stop_word[words.codes]),
+        "words_that_are_no_stop_words": words.total((is_latin & ~is_stop_word)[words.codes]),
         "words_said_twice": words.total(_is_said_twice(words)),
         "repeated_word_pairs": _repeated_pairs(words),
         "commonest_word": _commonest(words),

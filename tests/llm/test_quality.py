@@ -34,7 +34,8 @@ def test_every_document_gets_a_score_and_one_without_words_is_rejected(spark, co
 
 
 def test_a_corpus_without_junk_loses_nothing(spark):
-    texts = [prose(number, 1 + number % 150) for number in range(300)]
+    texts = [prose(number, 1 + number % 150) for number in range(299)]
+    texts.append(prose("in Cyrillic letters", 200).translate({code: code + 0x3CF for code in range(0x61, 0x7B)}))
     docs = with_clashing_columns(documents(spark, texts, ids=[None, 1, 1] * 100))
     kept = drop_low_quality(docs, fit_quality_model(docs))
     assert kept.count() == 300 and own_columns_survive(kept)
