@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept and ``sf_dir`` is the
 folder of the tables. All but the last return the columns that they were given.
+
+As a script, it takes the folder of the tables and a new folder for the shards.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.llm.decontamination import decontaminate
@@ -11,7 +15,7 @@ from funnelmill.llm.frames import stored
 from funnelmill.llm.mixing import document_sizes, mix
 from funnelmill.llm.quality import drop_low_quality, fit_quality_model
 from funnelmill.llm.queries import SHARDS, SIMHASH_DISTANCE, SIMHASH_WIDTH, standard_mixture, table
-from funnelmill.llm.sharding import assign_shards
+from funnelmill.llm.sharding import assign_shards, write_shards
 from funnelmill.llm.simhash import drop_near_duplicates
 
 
@@ -55,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled training shards.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="a new folder for the result")
+    args = parser.parse_args()
+    write_shards(run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.tables), args.shards)
+
+
+if __name__ == "__main__":
+    main()
