@@ -7,7 +7,7 @@ from tests.helpers import rows_of
 from tests.llm.corpora import prose, write_tables
 
 
-def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, monkeypatch):
     clean = [prose(number, 100) for number in range(150)] + [prose("story", 3000)]
     # Deliberately corrupted text, made up for the test.
     junk = [prose(f"junk{number}", 100).replace(" ", "### ") for number in range(20)]
@@ -21,7 +21,10 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     good, unique, uncontaminated, mixed, sharded = texts
     assert [good, unique, uncontaminated] == [Counter(clean + copies + leaks), Counter(clean + leaks), Counter(clean)]
     assert set(mixed) <= set(clean) and set(mixed.values()) == {1, 2} and sharded == mixed
-    assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(docs)
+
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, f"{folder}/shards"])
+    corpus_pipeline.main()
+    assert rows_of(spark.read.parquet(f"{folder}/shards").select(docs.columns)) == rows_of(docs)
 
 
 def test_the_shards_have_no_gaps(spark, corpus):
