@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.operators import log_quality
-from funnelmill.operators.funnels import sequence_funnel, timed_funnel
+from funnelmill.operators.funnels import count_funnel
 from funnelmill.operators.parsing import events_of_lines, parse_lines, rejected, typed_events_to_lines
-from funnelmill.operators.rollups import plain_rollup, timed_rollup
+from funnelmill.operators.pieces import sequence_depths_of_pieces, timed_depths_of_pieces
+from funnelmill.operators.rollups import PLAIN, TIMED
 from funnelmill.plans.full_run import FullRun
 from funnelmill.plans.loads import load_fact, load_fact_lines, load_plain_rollup, load_timed_rollup
 from funnelmill.plans.reports import report_sequence_funnel, report_timed_funnel
@@ -117,11 +118,12 @@ def typed_events_funnels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both kinds of funnel for a typed event table, which is passed through the log format and the rollups."""
     events = events_of_lines(typed_events_to_lines(table(spark, sf_dir, "events"), "web", "evt"))
     events = materialize(events.select(*EVENT_COLUMNS))
-    steps = "web:evt:view,web:evt:click,web:evt:purchase"
-    timed = timed_rollup(events)
-    funnels = {
-        "sequence": sequence_funnel(plain_rollup(events), steps),
-        "timed_30": timed_funnel(timed, steps, window_minutes=30),
-        "timed_720": timed_funnel(timed, steps, window_minutes=720),
+    steps = ("web:evt:view", "web:evt:click", "web:evt:purchase")
+    plain, timed = (materialize(form.in_pieces(events)) for form in (PLAIN, TIMED))
+    depths = {
+        "sequence": sequence_depths_of_pieces(plain, steps),
+        "timed_30": timed_depths_of_pieces(timed, steps, window_minutes=30),
+        "timed_720": timed_depths_of_pieces(timed, steps, window_minutes=720),
     }
+    funnels = {name: count_funnel(sessions, len(steps)) for name, sessions in depths.items()}
     return union_all([funnel.select(F.lit(name).alias("funnel"), "*") for name, funnel in funnels.items()])
