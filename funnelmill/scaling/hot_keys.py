@@ -20,7 +20,7 @@ from funnelmill.settings import MAX_GROUP_ROWS
 # A group at the size limit is expected to have this many rows in the sample.
 _SAMPLED_ROWS = 50
 # Groups are told apart by a hash with this many values, which bounds the list of oversized ones.
-_SLOTS = 2**20
+_SLOTS = 2**24
 # Join keys are counted in this many slots for each task, in a sample that is this much denser.
 _SLOTS_PER_TASK = 16
 _JOIN_SAMPLE_DENSITY = 20
