@@ -80,8 +80,12 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the ``standard_mixture`` takes from every document, beside its source's size and target."""
     sizes = document_sizes(table(spark, sf_dir, "documents"))
     plan = standard_mixture(sizes)
-    copies = mix(sizes, plan).select(*sizes.columns, F.col("size").alias("taken"))
-    taken = copies.union(sizes.withColumn("taken", F.lit(0))).groupBy(*sizes.columns).agg(F.sum("taken").alias("taken"))
+    before_and_after = sizes.withColumn("is_taken", F.lit(False)).union(mix(sizes, plan).select("*", F.lit(True)))
+    taken = (
+        before_and_after.groupBy(*sizes.columns)
+        .agg(F.count_if(~F.col("is_taken")).alias("equal_rows"), F.count_if("is_taken").alias("copies"))
+        .selectExpr(*sizes.columns, "size * copies div equal_rows AS taken", "explode(sequence(1, equal_rows))")
+    )
     return with_source_columns(taken, plan).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 

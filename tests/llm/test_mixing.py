@@ -62,3 +62,9 @@ def test_sources_without_weight_or_words_get_nothing_and_none_exceeds_its_limit(
     mixed = mix(docs, plan_mixture(document_sizes(docs), weights, total_share=1.5, max_rate=2))
     assert rows_of(mixed.groupBy("doc_id").count()) == [(None, 2), (1, 4)]
     assert mixed.columns == docs.columns and own_columns_survive(mixed)
+
+
+def test_repeated_rows_are_accounted_for_one_by_one(spark, tmp_path):
+    rows = [(1, "a b", "small")] * 2 + [(2, "c " * 40, "vast")]
+    frame(spark, rows, "doc_id bigint, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.source_mixture(spark, str(tmp_path)))[:2] == [(1, 2, 4, 8, 4, "small")] * 2
