@@ -102,8 +102,11 @@ def drop_near_duplicates(
     That is the one with the smallest id, null last. Among rows with the same id, a hash of the text decides.
     """
     rooted = _components(_fingerprinted(docs, width), max_distance, max_cell_size)
-    chosen = rooted.groupBy("root").agg(F.min("name").alias("name"))
-    return unpacked(packed(docs, name=_name()).dropDuplicates(["name"]).join(chosen.hint("merge"), "name", "left_semi"))
+    # Plain columns without nulls let the join use the shuffle that merges repeated rows.
+    key = {"has_no_id": F.col("name.has_no_id"), "id": F.zeroifnull("name.doc_id"), "content": F.col("name.content")}
+    chosen = rooted.groupBy("root").agg(F.min("name").alias("name")).withColumns(key).select(*key)
+    rows = packed(docs, name=_name()).withColumns(key).dropDuplicates(list(key))
+    return unpacked(rows.join(chosen.hint("merge"), list(key), "left_semi"))
 
 
 def _name() -> Column:
