@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelmill.sources.dated import no_rows
@@ -99,8 +100,14 @@ class Quarantine(Runs):
         super().add(rows.hint("rebalance"), run_id)
 
     def read_lines(self) -> DataFrame:
-        """All log lines that were set aside, with whatever columns they came with."""
+        """All log lines that were set aside, with whatever columns they came with.
+
+        If a file was loaded again, its lines are here as often as in one of the loads.
+        """
         spark, paths = self.folder.spark, [self.location(run_id).path for run_id in self.run_ids()]
         if not paths:
             return no_rows(spark, "file_name string, line string, reason string")
-        return spark.read.option("mergeSchema", True).parquet(*paths)
+        refused = spark.read.options(mergeSchema=True, basePath=self.folder.path).parquet(*paths)
+        columns = refused.drop("run_id").columns
+        copies = refused.groupBy("run_id", *columns).count().groupBy(columns).agg(F.max("count").alias("copies"))
+        return copies.select(*columns, F.explode(F.sequence(F.lit(1), "copies"))).select(columns)

@@ -67,6 +67,12 @@ def test_every_line_is_in_the_table_or_the_quarantine_wherever_a_replay_stops(si
     assert files.items() <= data_files(site.fact).items()
 
 
+def test_the_lines_of_a_file_that_was_loaded_twice_are_replayed_once(site):
+    load_fact(site, "logs")
+    replay_quarantine(site)
+    assert site.read_fact().count() == 8 and site.quarantine("fact").read_lines().count() == 2
+
+
 @pytest.mark.parametrize("rename", range(1, 7))
 def test_other_rows_survive_wherever_an_erasure_stops(spark, site, retired, rename):
     requests, others = frame(spark, [("ann",)], "user_id string"), rows_of(site.read_fact().where("user_id = 'bob'"))
