@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from funnelmill.operators.requests import (
     answers_by_step,
     check_requests,
 )
+from funnelmill.scaling.frames import side_by_side
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.reports import write_funnel_csv, write_request_csvs
@@ -105,8 +107,8 @@ def _report_requests(
     rollups, latest = (rollups.all_pieces(), rollups.latest()) if isinstance(rollups, RollupRuns) else (rollups, None)
     reports = root.reports(kind)
     report_id = reports.new_run_id()
-    root.quarantine(kind).add(rejected(check_requests(requests)), report_id)
-    answers = materialize(answer(requests, rollups, latest))
+    set_aside = partial(root.quarantine(kind).add, rejected(check_requests(requests)), report_id)
+    _, answers = side_by_side([set_aside, lambda: materialize(answer(requests, rollups, latest))])
     with reports.writing(report_id) as folder:
         write_request_csvs(answers, folder)
     return Report(folder, answers_by_step(answers))

@@ -6,23 +6,23 @@ owner of that folder has deleted it. Each job expects to be the only writer, and
 """
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import real_day
-from funnelmill.scaling.frames import union_all
+from funnelmill.scaling.frames import side_by_side, union_all
 from funnelmill.scaling.lookups import look_up
 from funnelmill.schema import FACT_SCHEMA, SESSION, TEXT_ROLLUP_SCHEMA
 from funnelmill.sources.changeovers import Changeover, RowCountError, hand_over_leftovers, pending
-from funnelmill.sources.dated import DATE_FOLDER, date_folder, read_by_date, rows_per_date, small_table, write_by_date
+from funnelmill.sources.dated import DATE_FOLDER, date_folder, date_writer, read_by_date, rows_per_date, small_table
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.legacy import legacy_runs
-from funnelmill.sources.rollup_runs import START_ORDER, read_run
+from funnelmill.sources.rollup_runs import read_run, sorted_writer
 from funnelmill.sources.scratch import materialize
 
 _COUNTS = "counts"
@@ -31,7 +31,6 @@ _ERASURE_SCHEMA = (
     "table_name string, run_id bigint, event_dt date, rows_erased bigint, users_erased bigint, "
     "rows_left bigint, users_left bigint, rewritten boolean"
 )
-_TABLES_AT_ONCE = 4
 
 
 def expire_dates(root: DataRoot, first_kept: str | date | None, retired: Location) -> None:
@@ -112,8 +111,7 @@ def erase_users(root: DataRoot, requests: DataFrame, retired: Location) -> DataF
         name = f"rollup_{runs.folder.name}"
         tables += [_DatedTable(name, run_id, runs.location(run_id), sorted=runs.sorted) for run_id in runs.run_ids()]
     tables += [_DatedTable("rollup_legacy", *run, "session_id") for run in legacy_runs(root.legacy).items()]
-    with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
-        report = [row for rows in pool.map(lambda table: _erase(table, users, retired), tables) for row in rows]
+    report = [row for rows in side_by_side(partial(_erase, table, users, retired) for table in tables) for row in rows]
     for runs in (root.plain, root.timed, root.typed):
         runs.set_unfinished_aside()
         hand_over_leftovers(runs.folder, retired)
@@ -127,8 +125,8 @@ def _erase(table: _DatedTable, users: DataFrame, retired: Location) -> list[tupl
     if affected := {day: counts.rows_left for day, counts in before.items() if counts.rows_erased}:
         marked = _marked(table, users, date_folder().isin(*affected))
         others = marked.where("NOT _erased").drop("_user", "_erased", "_file")
-        order = START_ORDER if table.sorted else ()
-        written = rows_per_date(write_by_date(others, change.new, order, ranges=order[:1]))
+        (sorted_writer if table.sorted else date_writer)(others).parquet(change.new.path)
+        written = rows_per_date(read_by_date(change.new, others.schema))
         if written != {day: rows for day, rows in affected.items() if rows}:
             raise RowCountError(f"the files in {change.new.path} differ from the table, which was left as it is")
         moves = [(day, table.folder / day.name) for day in change.new.children(DATE_FOLDER)]

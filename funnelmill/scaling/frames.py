@@ -1,6 +1,7 @@
 """Helpers that control how often, and on how many cores, something is computed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def side_by_side(jobs: Iterable[Callable[[], object]], at_once: int = 4) -> list:
+    """The results of independent jobs, run together so that one uses the cores that another leaves idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return [running.result() for running in [pool.submit(job) for job in jobs]]
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one lacks is null there."""
     whole = parts[0]

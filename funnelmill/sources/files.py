@@ -1,14 +1,15 @@
 """Paths on whichever file system the cluster uses: HDFS, an object store or a shared disk."""
 
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from funnelmill.scaling.frames import side_by_side
+
 _COMPLETE = "_SUCCESS"
 _MOVES_AT_ONCE = 16
 
@@ -112,9 +113,7 @@ class Location:
 
 def move_all(moves: Iterable[tuple[Location, Location]]) -> None:
     """Rename many (source, target) pairs, several at a time, since each waits for a remote file system."""
-    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-        for move in [pool.submit(source.move_to, target) for source, target in moves]:
-            move.result()
+    side_by_side((partial(source.move_to, target) for source, target in moves), _MOVES_AT_ONCE)
 
 
 class TemporaryFolder:

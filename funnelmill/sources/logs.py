@@ -4,13 +4,14 @@ import gzip
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import bucket
-from funnelmill.scaling.frames import shuffle_partitions, union_all, use_all_cores
+from funnelmill.scaling.frames import shuffle_partitions, side_by_side, union_all, use_all_cores
 from funnelmill.settings import MAX_GZIP_BYTES, MAX_LOG_LINES
 from funnelmill.sources.dated import no_rows
 from funnelmill.sources.files import Location, TemporaryFolder, move_all
@@ -106,10 +107,13 @@ def write_log_parts(lines: DataFrame, folder: Location) -> None:
     file_lines, line = MAX_LOG_LINES.of(folder.spark), F.col("line")
     opens_file = F.monotonically_increasing_id() % 2**33 % file_lines == 0
     guarded = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
-    for compression, chosen in _by_compression(lines).items():
+
+    def write(compression: str, chosen: DataFrame) -> None:
         writer = _text_writer(use_all_cores(chosen.select("line")).select(guarded.otherwise(line)), compression)
         writer.option("maxRecordsPerFile", file_lines).text((folder / compression).path)
 
+    side_by_side(partial(write, *kind) for kind in _by_compression(lines).items())
+
 
 def write_log_files(lines: DataFrame, folder: Location) -> None:
     """Restore archived lines (``file_name``, ``line_no``, ``line``) as the log files they came from.

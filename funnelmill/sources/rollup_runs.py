@@ -59,11 +59,7 @@ class RollupRuns(Runs):
                     written.move_to(run)
 
     def _writer(self, rollup: DataFrame, above: Sequence[str] = ()) -> DataFrameWriter:
-        if not self.sorted:
-            return date_writer(as_pieces(rollup), above=above)
-        may_part = (F.length("events") < _KEY_LENGTH) | F.col("events").isNull() | (F.col("pieces") > 1)
-        ranges = ["session_min_ts", F.substring("events", 1, _KEY_LENGTH), F.when(may_part, F.hash(*SESSION, "piece"))]
-        return date_writer(as_pieces(rollup), START_ORDER, above, ranges)
+        return sorted_writer(rollup, above) if self.sorted else date_writer(as_pieces(rollup), above=above)
 
     def pieces(self, run_id: int | None = None, dates: DateRange | None = None) -> DataFrame:
         """One run as it is stored, by default the latest. Files of other runs and dates are not read."""
@@ -97,6 +93,13 @@ class RollupRuns(Runs):
         return whole_sessions(self.all_pieces(), self.form)
 
 
+def sorted_writer(rollup: DataFrame, above: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that cuts each date into ranges of ``START_ORDER``. Equal rows and a session's pieces may be parted."""
+    may_part = (F.length("events") < _KEY_LENGTH) | F.col("events").isNull() | (F.col("pieces") > 1)
+    ranges = ["session_min_ts", F.substring("events", 1, _KEY_LENGTH), F.when(may_part, F.hash(*SESSION, "piece"))]
+    return date_writer(as_pieces(rollup), START_ORDER, above, ranges)
+
+
 def read_run(run: Location, schema: str, dates: DateRange | None = None) -> DataFrame:
     """The rows in one run's folder, or in those of some of its dates. The event lists keep the form that they have."""
 
