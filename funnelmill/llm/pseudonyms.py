@@ -1,4 +1,4 @@
-"""Replace personal numbers, dates and mail addresses by keyed pseudonyms of the same format.
+"""Replace personal numbers, dates, mail addresses and credentials by keyed pseudonyms of the same format.
 
 Each value is read as a row of digits with their radices, and a Feistel network permutes those rows. The
 permutation depends on the key and the kind of value alone. So equal values get equal pseudonyms in all documents,
@@ -29,6 +29,14 @@ _SYMBOL = f"[{''.join(_ALPHABETS)}{''.join(_ALPHABETS[1:]).upper()}]"
 
 # The 73,049 days of the years 1900 to 2099 are 17 x 4,297, so two digits name each of them and no other.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
+# Three days in five are past the 12th of their month. The chance of meeting none in this many is below 1e-25.
+_LONGEST_WALK = 64
+
+# A credential is assigned to a telling name and mixes letters with digits, or starts with its issuer's mark.
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+_ASSIGNED_VALUE = r"(?=[\w+/-]{0,255}\d)(?=[\w+/-]{0,255}[A-Za-z])[\w+/-]{8,256}+(?![\w.%+-]{0,64}@)"
+_MARKED_KEY = r"(?:AKIA|ASIA)[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{36}"
+_MARK_LENGTH, _SHORTEST_MARKED_KEY = 4, 20
 
 
 def _feistel(secret: str, undo: bool, digits: Column, radices: Column) -> Column:
@@ -141,13 +149,27 @@ def _social_security_number(value: Column, permute: Permutation) -> Column:
     return F.when(is_valid, evaluated_once(permute(digits, F.lit([898, 99, 9999])), written))
 
 
-def _date(layout: str, value: Column, permute: Permutation) -> Column:
+def _date(layout: str, value: Column, permute: Permutation, least_day: int = 1) -> Column:
+    """A date is permuted again until it falls on ``least_day`` of a month or later (cycle walking)."""
     first_day, (high, low) = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES
+
+    def walked(date: Column, turn: Column) -> Column:
+        day = F.datediff(date, first_day)
+        digits = permute(F.array(F.floor(day / low), day % low), F.lit([high, low]))
+        following = F.date_add(first_day, evaluated_once(digits, lambda pair: pair[0] * low + pair[1]))
+        return F.when((turn == 1) | (F.dayofmonth(date) < least_day), following).otherwise(date)
+
     parts = (F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
-    day = F.datediff(F.concat_ws("-", *parts).try_cast("date"), first_day)
-    digits = permute(F.array(F.floor(day / low), day % low), F.lit([high, low]))
-    new_day = F.date_add(first_day, evaluated_once(digits, lambda pair: pair[0] * low + pair[1]))
-    return F.when(day.between(0, high * low - 1), F.date_format(new_day, layout))
+    old = F.concat_ws("-", *parts).try_cast("date")
+    new = F.aggregate(F.sequence(F.lit(1), F.lit(_LONGEST_WALK if least_day > 1 else 1)), old, walked)
+    return F.when(F.datediff(old, first_day).between(0, high * low - 1), F.date_format(new, layout))
+
+
+def _credential(match: Column, permute: Permutation) -> Column:
+    """The name stays, and so does the start of a key that is long enough to carry its issuer's mark."""
+    name_length = F.length(F.regexp_extract(match, f"^{_ASSIGNMENT}", 0))
+    kept = name_length + F.when(F.length(match) - name_length >= _SHORTEST_MARKED_KEY, _MARK_LENGTH).otherwise(0)
+    return F.concat(F.left(match, kept), _permuted_symbols(F.substr(match, kept + 1), permute))
 
 
 @dataclass(frozen=True)
@@ -162,6 +184,7 @@ class Format:
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 FORMATS = (
     Format("mail", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}", _mail_address),
+    Format("credential", f"{_ASSIGNMENT}{_ASSIGNED_VALUE}|{_MARKED_KEY}", _credential),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){2,6}(?: \d{1,3})?)", _iban),
     Format("card", r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d{1,15}(?:[ -]\d{2,8}){0,4}", _phone),
@@ -169,6 +192,9 @@ FORMATS = (
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("date", r"\d{4}-\d\d-\d\d", partial(_date, "yyyy-MM-dd")),
     Format("date", r"\d\d\.\d\d\.\d{4}", partial(_date, "dd.MM.yyyy")),
+    Format("date", r"\d{4}/\d\d/\d\d", partial(_date, "yyyy/MM/dd")),
+    # Between slashes, the day comes first only where it cannot be a month. Its pseudonym must read the same way.
+    Format("date", r"(?:1[3-9]|[23]\d)/\d\d/\d{4}", partial(_date, "dd/MM/yyyy", least_day=13)),
     Format("date", r"\d\d/\d\d/\d{4}", partial(_date, "MM/dd/yyyy")),
 )
 # A value is never part of a longer word or number, but a time of day may follow it.
@@ -205,8 +231,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     Replaced are card numbers that pass the Luhn check or have 16 digits (a mistyped card still points to its
     owner), IBANs with right check digits, phone numbers, IPv4 addresses, US social security numbers, real dates
-    from 1900 to 2099, and the mailbox of a mail address. Whatever fails its check stays as it is, like all other
-    text. Rows are independent of each other; a null text stays null and has no kinds.
+    from 1900 to 2099, the mailbox of a mail address, and passwords and access keys. Whatever fails its check stays
+    as it is, like all other text. Rows are independent of each other; a null text stays null and has no kinds.
 
     Secrets derived from ``key`` are part of the query plan, so guard event logs like the key itself.
     """
