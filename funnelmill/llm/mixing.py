@@ -1,8 +1,8 @@
 """Mix sources to target weights by repeating or thinning their documents.
 
 Words are summed per source, which gives each source a target and a repetition rate. A document is then emitted
-``floor(rate)`` times, and once more if a hash of its id falls below the rate's fraction. Texts are never sorted or
-grouped, and a retried task makes the same choices.
+``floor(rate)`` times, and once more if a hash of its id and text falls below the rate's fraction. Texts are never
+sorted or grouped, and a retried task makes the same choices.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,8 @@ _CLOSE_ENOUGH = 0.01
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size`` in words (0 for a null text) of every row, counted once and stored."""
-    return materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    """``doc_id``, ``source``, ``size`` in words (0 for a null text) and the ``lot`` that draws for each row, stored."""
+    return materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _lot().alias("lot")))
 
 
 def plan_mixture(
@@ -52,25 +52,30 @@ def plan_mixture(
     return materialize(with_source_columns(sizes, rates).groupBy(*rates.columns).agg(nearest.alias("seed")))
 
 
-def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def mix(docs: DataFrame, plan: DataFrame, lot: Column | None = None) -> DataFrame:
     """Each document, unchanged, as often as the plan takes it.
 
-    Rows that share an id, or have none, share their draw. Sources that the plan lacks are left out.
+    Ids may be null or repeat: only rows that are equal in both id and text share their draw. Sources that the plan
+    lacks are left out. Rows without their text, such as ``document_sizes``, are mixed by naming their ``lot``.
     """
-    rows = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"))
+    rows = packed(docs, lot=_lot() if lot is None else lot, source=F.col("source"))
     planned = with_source_columns(rows, plan).withColumn("copies", _copies(F.col("seed"))).where("copies > 0")
     return unpacked(planned.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
 def with_source_columns(rows: DataFrame, per_source: DataFrame) -> DataFrame:
-    """Add the columns of a table with one row per ``source``, matching null with null."""
+    """Add the columns of a table with one row per ``source``, matching null with null. ``rows`` have a ``lot``."""
     # Unlike null itself, structs that hold it are equal.
     rows, per_source = (table.withColumn("key", F.struct("source")) for table in (rows, per_source))
-    return look_up(rows, per_source.drop("source"), ["key"], spread_by=["doc_id"]).drop("key")
+    return look_up(rows, per_source.drop("source"), ["key"], spread_by=["lot"]).drop("key")
+
+
+def _lot() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("bigint"), "text")
 
 
 def _copies(seed: Column) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64(seed, F.col("doc_id").cast("bigint")), 11) / float(2**53)
+    draw = F.shiftrightunsigned(F.xxhash64(seed, "lot"), 11) / float(2**53)
     whole = F.floor("rate")
     return (whole + (draw < F.col("rate") - whole).cast("int")).cast("int")
 

@@ -80,7 +80,8 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the ``standard_mixture`` takes from every document, beside its source's size and target."""
     sizes = document_sizes(table(spark, sf_dir, "documents"))
     plan = standard_mixture(sizes)
-    before_and_after = sizes.withColumn("is_taken", F.lit(False)).union(mix(sizes, plan).select("*", F.lit(True)))
+    mixed = mix(sizes, plan, lot=F.col("lot"))
+    before_and_after = sizes.withColumn("is_taken", F.lit(False)).union(mixed.select("*", F.lit(True)))
     taken = (
         before_and_after.groupBy(*sizes.columns)
         .agg(F.count_if(~F.col("is_taken")).alias("equal_rows"), F.count_if("is_taken").alias("copies"))

@@ -55,6 +55,14 @@ def test_the_extra_copy_has_the_chance_of_the_fraction_and_reruns_agree(spark, e
     assert rows_of(mix(docs.repartition(3), plan)) == rows_of(mix(docs, plan))
 
 
+@pytest.mark.parametrize("doc_id", ["bigint(NULL)", "7L"])
+def test_a_source_meets_its_target_even_if_its_ids_tell_nothing_apart(spark, doc_id):
+    docs = spark.range(10_000).selectExpr(f"{doc_id} AS doc_id", "concat('word', id) AS text", "'web' AS source")
+    weights = frame(spark, [("web", 1.0)], "source string, weight double")
+    plan = plan_mixture(document_sizes(docs), weights, total_share=1.5, max_rate=2)
+    assert mix(docs, plan).count() == pytest.approx(15_000, rel=0.01)
+
+
 def test_sources_without_weight_or_words_get_nothing_and_none_exceeds_its_limit(spark):
     rows = [(1, "a b", "full"), (1, "a b", "full"), (None, "c", "full"), (2, None, "empty"), (3, "d " * 99, "other")]
     docs = with_clashing_columns(frame(spark, rows, "doc_id bigint, text string, source string"))
