@@ -5,6 +5,8 @@ import io
 import math
 import os
 import re
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from itertools import count
@@ -45,6 +47,29 @@ def stopped_at_move(number):
         yield
 
 
+@contextmanager
+def losing_shuffle_output(spark):
+    """Whenever a job starts, tell Spark that the machine with all shuffle output so far is gone."""
+    context, finished = spark.sparkContext._jsc.sc(), threading.Event()
+    scheduler, host = context.dagScheduler(), context.env().blockManager().blockManagerId().host()
+
+    def lose_once_per_job():
+        jobs, losses = scheduler.numTotalJobs(), 0
+        while not finished.wait(0.002):
+            if (started := scheduler.numTotalJobs()) > jobs:
+                scheduler.workerRemoved("worker", host, "lost on purpose")
+                jobs, losses = started, losses + 1
+        return losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose_once_per_job)
+        try:
+            yield
+        finally:
+            finished.set()
+    assert losing.result() > 0
+
+
 def csv_text(folder):
     return "".join(path.read_text() for path in sorted(Path(folder.path).glob("*.csv")))
 
