@@ -3,11 +3,14 @@
 # Only a sentence that holds one of these, in any case, can be a known one.
 LEGAL_WORDS = (
     "licen", "copyright", "©", "rights", "warrant", "permission", "redistribut", "liable", "public domain",
-    "creative commons", "cc by", "cc-by", "cc0", "gpl", "acknowledgement",
+    "creative commons", "cc by", "cc-by", "cc0", "gpl", "acknowledgement", "vorbehalten", "droits", "derechos",
 )
 
 # A line that starts with one of these starts a sentence, even if the line before has no stop.
-OPENING_WORDS = ("Copyright", "All rights", "All Rights", "Licensed", "Released", "Permission", "SPDX", "This ")
+OPENING_WORDS = (
+    "Copyright", "All rights", "All Rights", "Licensed", "License:", "Licence:", "license:", "Released", "Permission",
+    "SPDX", "This ",
+)
 
 # Variant spellings in lower-case text, and the one that the sentence patterns use.
 SPELLINGS = {
@@ -34,25 +37,27 @@ def _number(version: str) -> str:
 
 
 def _creative_commons(*kinds: str) -> dict[str, str]:
-    return {
-        f"CC-{kind}-{version}": f"cc {kind.lower().replace('-', ' ')} {_number(version)}"
-        for kind in kinds
-        for version in _CC_VERSIONS
-    }
+    names = {}
+    for kind in kinds:
+        words = f"cc {kind.lower().replace('-', ' ')}(?: licenses?)?+"
+        names |= {f"CC-{kind}-{version}": f"{words} {_number(version)}" for version in _CC_VERSIONS}
+        names[f"CC-{kind}"] = rf"{words}(?! (?:nc|sa|nd|\d)\b)"
+    return names
 
 
 def _gnu() -> dict[str, str]:
-    publisher = "(?:as published by the free software foundation )?(?:either )?"
-    later = " (?:of the license )?or (?:at your option )?(?:any )?later"
-    return {
-        f"{family}-{version}-{reach}": f"{family.lower()} {publisher}{_number(version)}{ending}"
-        for family, versions in _GNU.items()
-        for version in versions
-        for reach, ending in (("or-later", later), ("only", ""))
-    }
+    later, names = " (?:of the license )?or (?:at your option )?(?:any )?later", {}
+    for family, versions in _GNU.items():
+        words = f"{family.lower()}(?: licenses?)?+(?: as published by the free software foundation)?+(?: either)?+"
+        for version in versions:
+            names[f"{family}-{version}-or-later"] = f"{words} {_number(version)}{later}"
+            names[f"{family}-{version}-only"] = f"{words} {_number(version)}(?!{later})"
+        names[family] = rf"{words}(?! \d\b)"
+    return names
 
 
 # For each kind of terms, strictest first: SPDX identifiers, and how a normalised sentence names each licence.
+# A licence that is named without a version goes by its family.
 _NAMES = {
     "restricted": _creative_commons("BY-NC", "BY-NC-SA", "BY-NC-ND", "BY-ND"),
     "copyleft": _gnu() | _creative_commons("BY-SA") | {"MPL-2.0": "(?:mozilla public license|mpl) 2(?: 0)?"},
@@ -67,18 +72,26 @@ _NAMES = {
     },
     "public_domain": {"CC0-1.0": "cc0", "Unlicense": "unlicense"},
 }
-_GRANT = (
-    "(?:spdx license identifier|(?:licensed|released|distributed|published|available|modify it) under"
-    "|subject to) (?:the terms of )?(?:the |an? )?"
+
+# A notice is a sentence in which one of these phrases leads straight to the name of a licence.
+GRANT = (
+    "(?:spdx license identifier|^license|(?:licensed|released|distributed|published|available|modify it|file to you)"
+    " under|subject to) (?:the terms of )?(?:either (?:of )?|both )?(?:the |an? )?"
 )
-_NOTICES = {name: f"{_GRANT}(?:{pattern})" for names in _NAMES.values() for name, pattern in names.items()}
+# A notice gets one of these identifiers for each licence that it names from there on.
+NOTICES = {f"notice:{name}": pattern for names in _NAMES.values() for name, pattern in names.items()}
+# "mit" is also a German word, so it counts only as the first name or beside an English word.
+LISTED_NOTICES = NOTICES | {"notice:MIT": "(?:^|and |or |the )mit|mit (?:licenses?|and|or)"}
 
 # The licences of each kind of terms, strictest first.
 TERMS = {"proprietary": ("All-Rights-Reserved",)} | {kind: tuple(names) for kind, names in _NAMES.items()}
+TERMS["public_domain"] += ("Public-Domain",)
 
+_DEDICATION = "(?:released|placed|dedicated) (?:in|into|to) the public domain"
 # Sentence identifiers, and the words that a normalised sentence must hold. The first that fits names it.
 SENTENCES = {
     "denial": "(?:not|never|no longer) (?:be |been )?(?:licensed|released|distributed|published|available) under",
+    "no_dedication": f"(?:not|never) (?:be |been )?{_DEDICATION}",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_condition": "the above copyright notice and this permission notice shall be included in all copies",
     "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
@@ -94,10 +107,13 @@ SENTENCES = {
     "gnu_no_warranty": "is distributed in the hope that it will be useful but without any warranty",
     "gnu_see": "see the [al]?gpl for more details",
     "gnu_copy": "you should have received a copy of the [al]?gpl",
-    **{f"notice:{name}": pattern for name, pattern in _NOTICES.items()},
+}
+# These are tried last, since a notice may hold them in passing.
+ASIDES = {
+    "dedication": _DEDICATION,
     "as_is": "software is provided (?:by .{1,200} )?as is",
     "no_liability": "in no event shall .{1,200} be liable",
-    "rights_reserved": "all rights reserved",
+    "rights_reserved": "all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
     "copyright": r"copyright +(?:c )?\d{4}",
 }
 
@@ -111,6 +127,7 @@ RULES = (
     ("MIT", f"{_HOLDER} mit_grant mit_condition as_is?"),
     ("ISC", f"{_HOLDER} isc_grant as_is"),
     ("Unlicense", "unlicense_grant"),
-    *((name, f"{_HOLDER} notice:{name}") for name in _NOTICES),
+    *((notice.removeprefix("notice:"), f"{_HOLDER} {notice}") for notice in NOTICES),
+    ("Public-Domain", "dedication"),
     ("All-Rights-Reserved", "rights_reserved"),
 )

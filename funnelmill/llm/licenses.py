@@ -11,7 +11,18 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.arrays import evaluated_once
 from funnelmill.llm.frames import packed, unpacked
-from funnelmill.llm.license_rules import LEGAL_WORDS, OPENING_WORDS, RULES, SENTENCES, SPELLINGS, TERMS
+from funnelmill.llm.license_rules import (
+    ASIDES,
+    GRANT,
+    LEGAL_WORDS,
+    LISTED_NOTICES,
+    NOTICES,
+    OPENING_WORDS,
+    RULES,
+    SENTENCES,
+    SPELLINGS,
+    TERMS,
+)
 from funnelmill.scaling.frames import with_computed
 
 # The names of a sentence with a legal word that is not a known one, and of one without any.
@@ -19,6 +30,8 @@ UNKNOWN, _PROSE = "unknown", "prose"
 
 # A sentence ends at a stop, at a line without words, or before a line that starts like a notice.
 _SENTENCE_END = rf"""[.!?]["')]?\s|\n[^\p{{L}}\p{{N}}\n]*+(?:\n|(?={"|".join(OPENING_WORDS)}))"""
+# What a notice grants runs from the first name of a licence to a negation, or to the end of the sentence.
+_GRANTED = rf"\b{GRANT}(?=(?:{'|'.join(NOTICES.values())})\b)(.*?)(?: not |$)"
 
 
 def _has_legal_word(text: Column) -> Column:
@@ -28,22 +41,31 @@ def _has_legal_word(text: Column) -> Column:
 
 def _normalised(sentence: Column) -> Column:
     """Lower-case words and numbers with single spaces between them, each in one spelling."""
-    plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}©]+", " "))
+    spelt_out = F.regexp_replace(F.lower(sentence), r"(?<=\d)\+", " or later ")
+    plain = F.trim(F.regexp_replace(spelt_out, r"[^\p{L}\p{N}©]+", " "))
     return reduce(lambda text, spelling: F.regexp_replace(text, *spelling), SPELLINGS.items(), plain)
 
 
-def _sentence_id(sentence: Column) -> Column:
+def _names(sentence: Column) -> Column:
+    """The one name of a sentence, or for a notice one for each licence that it grants."""
+
+    def held(text: Column, patterns: dict[str, str]) -> list[Column]:
+        return [F.when(text.rlike(rf"\b(?:{pattern})\b"), name) for name, pattern in patterns.items()]
+
+    def notices(granted: Column) -> Column:
+        return F.when(granted != "", F.concat_ws(" ", *held(granted, LISTED_NOTICES)))
+
     def known(text: Column) -> Column:
-        names = (F.when(text.rlike(rf"\b(?:{pattern})\b"), name) for name, pattern in SENTENCES.items())
-        return F.coalesce(*names, F.lit(UNKNOWN))
+        as_notice = evaluated_once(F.regexp_extract(text, _GRANTED, 1), notices)
+        return F.split(F.coalesce(*held(text, SENTENCES), as_notice, *held(text, ASIDES), F.lit(UNKNOWN)), " ")
 
-    return F.when(_has_legal_word(sentence), evaluated_once(_normalised(sentence), known)).otherwise(_PROSE)
+    return F.when(_has_legal_word(sentence), evaluated_once(_normalised(sentence), known)).otherwise(F.lit([_PROSE]))
 
 
 def _sentence_ids(text: Column) -> Column:
-    """The name of each sentence. Pieces without letters, such as the numbers of clauses, are no sentences."""
+    """The names of all sentences. Pieces without letters, such as the numbers of clauses, are no sentences."""
     pieces = F.split(F.when(_has_legal_word(text), text).otherwise(""), _SENTENCE_END)
-    return F.transform(F.filter(pieces, lambda piece: piece.rlike(r"\p{L}")), _sentence_id)
+    return F.flatten(F.transform(F.filter(pieces, lambda piece: piece.rlike(r"\p{L}")), _names))
 
 
 def _rule_pattern(sequence: str) -> str:
@@ -73,6 +95,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``sentence_ids`` names the legal sentences in text order, and ``licenses`` lists what the rules make of them,
     in rule order. ``terms`` is the strictest kind among those licences, ``unknown`` if there are only legal sentences
     that fit no rule, or ``none``. Null and empty texts have empty lists and ``none``. Rows are independent.
+
+    A notice that names several licences gives all of them, also where it offers a choice.
     """
     rows = with_computed(packed(docs), "sentence_ids", _sentence_ids(F.col("row.text")))
     rows = with_computed(rows, "licenses", _licenses(F.col("sentence_ids")))

@@ -3,7 +3,7 @@
 import re
 
 from funnelmill.llm import queries
-from funnelmill.llm.license_rules import RULES, SENTENCES, TERMS
+from funnelmill.llm.license_rules import ASIDES, NOTICES, RULES, SENTENCES, TERMS
 from funnelmill.llm.licenses import scan_licenses
 from tests.helpers import physical_plan, rows_of
 from tests.llm.corpora import documents, own_columns_survive, prose, read, with_clashing_columns
@@ -36,6 +36,19 @@ CASES = {
     "Licensed under a Creative Commons Attribution-ShareAlike 3.0 License.": ("copyleft", ("CC-BY-SA-3.0",)),
     "RELEASED UNDER THE MIT LICENSE\nLicensed under CC BY-NC 4.0": ("restricted", ("CC-BY-NC-4.0", "MIT")),
     f"{prose(1, 50_000)}\nLicensed under the Apache License, Version 2.0.": ("permissive", ("Apache-2.0",)),
+    "SPDX-License-Identifier: MIT AND CC-BY-NC-4.0": ("restricted", ("CC-BY-NC-4.0", "MIT")),
+    "Licensed under the MIT License and the GNU General Public License v3.": ("copyleft", ("GPL-3.0-only", "MIT")),
+    "Licensed under either of Apache-2.0, MIT or MPL 2.0.": ("copyleft", ("MPL-2.0", "MIT", "Apache-2.0")),
+    "Dual licensed under the MIT and GPL licenses.": ("copyleft", ("GPL", "MIT")),
+    "Released under the MIT License, not the GPL.": ("permissive", ("MIT",)),
+    "Licensed under CC BY-NC 4.0\nMit Dank und mit Gruß": ("restricted", ("CC-BY-NC-4.0",)),
+    "SPDX-License-Identifier: GPL-2.0+": ("copyleft", ("GPL-2.0-or-later",)),
+    "title: Notes\nlicense: cc-by-nc-sa": ("restricted", ("CC-BY-NC-SA",)),
+    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0": ("copyleft", ("CC-BY-SA-4.0",)),
+    "Example Ltd licenses this file to you under the Apache License, Version 2.0": ("permissive", ("Apache-2.0",)),
+    "This work has been released into the public domain.": ("public_domain", ("Public-Domain",)),
+    "This work has not been released into the public domain.": ("unknown", ()),
+    "© 2019 Exemple. Tous droits réservés.": ("proprietary", ("All-Rights-Reserved",)),
     "This is not licensed under the MIT License.": ("unknown", ()),
     "They studied at MIT.": ("none", ()),
     "": ("none", ()),
@@ -55,8 +68,14 @@ def test_the_sentences_are_named_in_text_order_for_each_of_repeated_rows(spark):
     assert rows_of(scanned.select("sentence_ids")) == [(names,)] * 2
 
 
+def test_every_identifier_is_read_as_itself_and_no_other(spark):
+    names = [notice.removeprefix("notice:") for notice in NOTICES]
+    scanned = scan_licenses(documents(spark, [f"SPDX-License-Identifier: {name}" for name in names]))
+    assert rows_of(scanned.select("doc_id", "licenses")) == [(number, (name,)) for number, name in enumerate(names)]
+
+
 def test_every_rule_uses_known_sentences_and_has_terms():
-    assert {name.rstrip("?") for _, sequence in RULES for name in sequence.split()} <= set(SENTENCES)
+    assert {name.rstrip("?") for _, sequence in RULES for name in sequence.split()} <= {*SENTENCES, *NOTICES, *ASIDES}
     assert {name for name, _ in RULES} == {name for names in TERMS.values() for name in names}
 
 
