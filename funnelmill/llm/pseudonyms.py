@@ -7,9 +7,10 @@ different values never collide, and the key's holder can undo it. There is no ma
 
 import hashlib
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +26,37 @@ _FEISTEL_STEPS = 10
 
 # A symbol is replaced by one of its own alphabet, in its own case.
 _ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+_HEX_ALPHABETS = (string.digits, "abcdef")
 _SYMBOL = f"[{''.join(_ALPHABETS)}{''.join(_ALPHABETS[1:]).upper()}]"
 
 # The 73,049 days of the years 1900 to 2099 are 17 x 4,297, so two digits name each of them and no other.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
-# Three days in five are past the 12th of their month. The chance of meeting none in this many is below 1e-25.
-_LONGEST_WALK = 64
+# Every layout fits over a quarter of all days. The chance of meeting none in this many is below 1e-16.
+_LONGEST_WALK = 128
+
+_MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_NAMED_MONTH = {"MMMM": "|".join(_MONTHS), "MMM": "|".join(name for name in _SHORT_MONTHS if name not in _MONTHS)}
+_DAY = {"d": r"[1-9]\d?", "dd": r"0\d"}
+_NO_MONTH = r"(?:1[3-9]|[23]\d)"
+# A date is read in the first layout whose pattern it fits. Between slashes and dashes, the day comes first only
+# where it cannot be a month.
+_DATE_LAYOUTS = {
+    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
+    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+    "d.M.yyyy": r"(?<!\d\.)(?:\d\.\d\d?|\d\d\.\d)\.\d{4}(?!\.\d)",
+    "dd-MM-yyyy": rf"{_NO_MONTH}-\d\d-\d{{4}}",
+    "MM-dd-yyyy": r"\d\d-\d\d-\d{4}",
+    "dd/MM/yyyy": rf"{_NO_MONTH}/\d\d/\d{{4}}",
+    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
+    "d/M/yyyy": rf"{_NO_MONTH}/\d/\d{{4}}",
+    "M/d/yyyy": r"(?:\d/\d\d?|\d\d/\d)/\d{4}",
+    **{
+        order.format(day, month, "yyyy"): order.format(_DAY[day], f"(?:{_NAMED_MONTH[month]})", r"\d{4}")
+        for order, day, month in product(("{0} {1} {2}", "{1} {0}, {2}"), _DAY, _NAMED_MONTH)
+    },
+}
 
 # A credential is assigned to a telling name and mixes letters with digits, or starts with its issuer's mark.
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
@@ -67,20 +93,19 @@ def _symbols(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit(_SYMBOL), 0)
 
 
-def _alphabet_of(symbol: Column) -> Column:
-    return F.filter(F.lit(list(_ALPHABETS)), lambda alphabet: alphabet.contains(F.lower(symbol)))[0]
-
-
-def _permuted_symbols(value: Column, permute: Permutation) -> Column:
+def _permuted_symbols(value: Column, permute: Permutation, alphabets: Sequence[str] = _ALPHABETS) -> Column:
     """The value with other digits and letters. Separators and case stay, and have no effect on the choice."""
 
+    def alphabet_of(symbol: Column) -> Column:
+        return F.filter(F.lit(list(alphabets)), lambda alphabet: alphabet.contains(F.lower(symbol)))[0]
+
     def like(old: Column, digit: Column) -> Column:
-        new = F.substr(_alphabet_of(old), digit + 1, F.lit(1))
+        new = F.substr(alphabet_of(old), digit + 1, F.lit(1))
         return F.when(old == F.lower(old), new).otherwise(F.upper(new))
 
     def replaced(symbols: Column) -> Column:
-        digits = F.transform(symbols, lambda symbol: F.position(F.lower(symbol), _alphabet_of(symbol)) - 1)
-        radices = F.transform(symbols, lambda symbol: F.length(_alphabet_of(symbol)))
+        digits = F.transform(symbols, lambda symbol: F.position(F.lower(symbol), alphabet_of(symbol)) - 1)
+        radices = F.transform(symbols, lambda symbol: F.length(alphabet_of(symbol)))
         return F.zip_with(symbols, permute(digits, radices), like)
 
     return _interleaved(F.split(value, _SYMBOL), evaluated_once(_symbols(value), replaced))
@@ -136,6 +161,13 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
     return F.when(F.array_max(octets) < 256, F.array_join(permute(octets, F.lit([256] * 4)).cast("array<string>"), "."))
 
 
+def _hex_address(value: Column, permute: Permutation) -> Column:
+    """An IPv6 or MAC address. The first group stays, since it tells what kind of address it is."""
+    first = F.substring_index(value, ":", 1)
+    rest = _permuted_symbols(F.substr(value, F.length(first) + 1), permute, _HEX_ALPHABETS)
+    return F.when(value.rlike(r"\d") & (F.regexp_count(value, F.lit(":")) < 8), F.concat(first, rest))
+
+
 def _social_security_number(value: Column, permute: Permutation) -> Column:
     """No part is zero, and the areas run up to 899 without 666."""
 
@@ -149,20 +181,49 @@ def _social_security_number(value: Column, permute: Permutation) -> Column:
     return F.when(is_valid, evaluated_once(permute(digits, F.lit([898, 99, 9999])), written))
 
 
-def _date(layout: str, value: Column, permute: Permutation, least_day: int = 1) -> Column:
-    """A date is permuted again until it falls on ``least_day`` of a month or later (cycle walking)."""
+def _date_written(value: Column, layout: Column) -> Column:
+    """The date that a value in this layout names, or null."""
+    fields = F.regexp_extract_all(layout, F.lit(r"(\w)\w*"), 1)
+    parts = F.map_from_arrays(fields, F.regexp_extract_all(value, F.lit(r"\w+"), 0))
+
+    def of_parts(part: Column) -> Column:
+        by_name = F.array_position(F.lit(_SHORT_MONTHS), F.substring(part["M"], 1, 3))
+        month = F.when(by_name > 0, by_name.cast("string")).otherwise(part["M"])
+        return F.concat_ws("-", part["y"], month, part["d"]).try_cast("date")
+
+    return evaluated_once(parts, of_parts)
+
+
+def _date(value: Column, permute: Permutation) -> Column:
+    """A date is permuted again until it is read in the same layout (cycle walking), so that it can be undone."""
     first_day, (high, low) = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES
 
-    def walked(date: Column, turn: Column) -> Column:
-        day = F.datediff(date, first_day)
-        digits = permute(F.array(F.floor(day / low), day % low), F.lit([high, low]))
-        following = F.date_add(first_day, evaluated_once(digits, lambda pair: pair[0] * low + pair[1]))
-        return F.when((turn == 1) | (F.dayofmonth(date) < least_day), following).otherwise(date)
+    def in_form(form: Column) -> Column:
+        layout, pattern = form[0], form[1]
+
+        def written(day: Column) -> Column:
+            return F.call_function("date_format", F.date_add(first_day, day), layout)
+
+        def state(day: Column, fits: Column) -> Column:
+            return F.struct(day.alias("day"), fits.alias("fits"))
+
+        def reached(digits: Column) -> Column:
+            day = digits[0] * low + digits[1]
+            return state(day, F.regexp_like(written(day), pattern))
 
-    parts = (F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
-    old = F.concat_ws("-", *parts).try_cast("date")
-    new = F.aggregate(F.sequence(F.lit(1), F.lit(_LONGEST_WALK if least_day > 1 else 1)), old, walked)
-    return F.when(F.datediff(old, first_day).between(0, high * low - 1), F.date_format(new, layout))
+        def step(before: Column, _: Column) -> Column:
+            digits = permute(F.array(F.floor(before["day"] / low), before["day"] % low), F.lit([high, low]))
+            return F.when(before["fits"], before).otherwise(evaluated_once(digits, reached))
+
+        def walked(day: Column) -> Column:
+            last = F.aggregate(F.sequence(F.lit(1), F.lit(_LONGEST_WALK)), state(day, F.lit(False)), step)
+            return F.when(day.between(0, high * low - 1) & (written(day) == value), written(last["day"]))
+
+        return evaluated_once(F.datediff(_date_written(value, layout), first_day), walked)
+
+    whole = {layout: f"^(?:{pattern})$" for layout, pattern in _DATE_LAYOUTS.items()}
+    forms = (F.when(value.rlike(pattern), F.lit([layout, pattern])) for layout, pattern in whole.items())
+    return evaluated_once(F.coalesce(*forms), in_form)
 
 
 def _credential(match: Column, permute: Permutation) -> Column:
@@ -182,20 +243,24 @@ class Format:
 
 
 _OCTET = r"(?:0|[1-9]\d{0,2})"
+_HEXTET = r"\p{XDigit}{1,4}"
+# Shortened addresses must be global or local ones, which keeps slices such as 1000::2 out.
+_IPV6 = rf"{_HEXTET}(?::{_HEXTET}){{7}}|[23fF]\p{{XDigit}}{{3}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"
+# The later groups of an account hold a digit, so that a word in capitals is not taken for one.
+_GROUPED_ACCOUNT = r" [A-Z\d]{4}(?: (?![A-Z]{4})[A-Z\d]{4}){2,6}(?: (?=[A-Z]{0,2}\d)[A-Z\d]{1,3})?"
+_NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+_SPACED_PHONE = r"(?<!\d )\d{3} \d{3} \d{4}(?! \d)"
 FORMATS = (
     Format("mail", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}", _mail_address),
     Format("credential", f"{_ASSIGNMENT}{_ASSIGNED_VALUE}|{_MARKED_KEY}", _credential),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){2,6}(?: \d{1,3})?)", _iban),
+    Format("iban", rf"[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|{_GROUPED_ACCOUNT})", _iban),
     Format("card", r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
-    Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d{1,15}(?:[ -]\d{2,8}){0,4}", _phone),
+    Format("phone", rf"{_NORTH_AMERICAN_PHONE}|{_SPACED_PHONE}|\+\d{{1,15}}(?:[ -]\d{{2,8}}){{0,4}}", _phone),
     Format("ip", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
+    Format("ip", rf"(?:{_IPV6})(?!:\w)", _hex_address),
+    Format("mac", r"(?<!\b\p{XDigit}{2}:)\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?!:\w)", _hex_address),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
-    Format("date", r"\d{4}-\d\d-\d\d", partial(_date, "yyyy-MM-dd")),
-    Format("date", r"\d\d\.\d\d\.\d{4}", partial(_date, "dd.MM.yyyy")),
-    Format("date", r"\d{4}/\d\d/\d\d", partial(_date, "yyyy/MM/dd")),
-    # Between slashes, the day comes first only where it cannot be a month. Its pseudonym must read the same way.
-    Format("date", r"(?:1[3-9]|[23]\d)/\d\d/\d{4}", partial(_date, "dd/MM/yyyy", least_day=13)),
-    Format("date", r"\d\d/\d\d/\d{4}", partial(_date, "MM/dd/yyyy")),
+    Format("date", "|".join(_DATE_LAYOUTS.values()), _date),
 )
 # A value is never part of a longer word or number, but a time of day may follow it.
 _ANY_VALUE = r"(?<![\p{L}\p{N}])(?:" + "|".join(form.pattern for form in FORMATS) + r")(?:(?![\p{L}\p{N}])|(?=T\d\d:))"
@@ -230,10 +295,13 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """The documents with pseudonyms in ``text``, and the kind of each replaced value in ``replaced_kinds``.
 
     Replaced are card numbers that pass the Luhn check or have 16 digits (a mistyped card still points to its
-    owner), IBANs with right check digits, phone numbers, IPv4 addresses, US social security numbers, real dates
+    owner), IBANs with right check digits, phone numbers, IP and MAC addresses, US social security numbers, real dates
     from 1900 to 2099, the mailbox of a mail address, and passwords and access keys. Whatever fails its check stays
     as it is, like all other text. Rows are independent of each other; a null text stays null and has no kinds.
 
+    A day has one pseudonym in all layouts that fit every day. Layouts that only some days show, such as 5.3.1984, may
+    give it another, and so may two spellings of one IPv6 address.
+
     Secrets derived from ``key`` are part of the query plan, so guard event logs like the key itself.
     """
     return unpacked(_rewritten(docs, key, undo=False), "replaced_kinds")
