@@ -13,7 +13,8 @@ from funnelmill.sources.scratch import materialize
 
 def _link_weights(moves: DataFrame, states: DataFrame) -> DataFrame:
     """The chance of each move (``node``, ``neighbour``, ``count``), given the ``visits`` of every node."""
-    return moves.join(states, "node").select("node", "neighbour", (F.col("count") / F.col("visits")).alias("weight"))
+    counted = look_up(moves, states, ["node"], spread_by=["neighbour"])
+    return counted.select("node", "neighbour", (F.col("count") / F.col("visits")).alias("weight"))
 
 
 def goal_probabilities(events: DataFrame, goal: str) -> DataFrame:
@@ -47,12 +48,13 @@ def goal_probabilities(events: DataFrame, goal: str) -> DataFrame:
     return solved.withColumnsRenamed({"node": "event", "visits": "moves"})
 
 
-def channel_removal_effects(events: DataFrame, goal: str) -> DataFrame:
+def channel_removal_effects(events: DataFrame, goal: str, hubs: int = 32) -> DataFrame:
     """Per channel: the share of conversions that the chain of user journeys would lose without it.
 
     That is the chance that a converting walk visits the channel. With G[i, c] the expected visits to c
     on a walk from i, a journey reaches c with chance (touches of c / journeys) / G[c, c], and converts
-    from there with the sum over d of G[c, d] times the conversion rate of d.
+    from there with the sum over d of G[c, d] times the conversion rate of d. ``hubs`` is passed on to
+    ``returns_and_rewards`` and has no effect on the result.
     """
     place = F.struct("epoch_s", "session_id")
     journeys = in_order(
@@ -72,16 +74,9 @@ def channel_removal_effects(events: DataFrame, goal: str) -> DataFrame:
             F.sum("count").alias("visits"), F.sum("conversions").alias("conversions")
         )
     )
-    visits = solve(_link_weights(arrivals, channels), channels.selectExpr("node", "node AS system", "1D AS value"))
-    onward = (
-        visits.join(channels.selectExpr("node AS system", "conversions / visits AS rate"), "system")
-        .groupBy("node")
-        .agg(
-            F.sum(F.col("value") * F.col("rate")).alias("converts"),
-            F.sum(F.when(F.col("node") == F.col("system"), F.col("value"))).alias("returns"),
-        )
-    )
-    through = F.col("visits") / F.col("returns") * F.col("converts")
+    rates = channels.selectExpr("node", "visits", "conversions / visits AS reward")
+    onward = returns_and_rewards(materialize(_link_weights(arrivals, channels)), rates, hubs)
+    through = F.col("visits") / F.col("returns") * F.col("rewards")
     return channels.join(onward, "node").select(
         F.col("node").alias("channel"),
         F.col("visits").alias("touches"),
@@ -89,6 +84,30 @@ def channel_removal_effects(events: DataFrame, goal: str) -> DataFrame:
     )
 
 
+def returns_and_rewards(links: DataFrame, nodes: DataFrame, hubs: int) -> DataFrame:
+    """Per ``node``: how often a walk from it is expected to be there (``returns``), and the ``rewards`` it gathers.
+
+    ``nodes`` has ``node``, ``visits`` and the ``reward`` of one visit. Since nearly every node reaches every other
+    through the busiest ones, walks are cut at the first of these ``hubs``. Only the hubs are followed to all nodes,
+    and any other node just to those that it reaches without one, so a long tail of rare nodes is never paired up.
+    """
+
+    def one_system_each(some: DataFrame) -> DataFrame:
+        return some.selectExpr("node", "node AS system", "1D AS value")
+
+    busiest = F.broadcast(nodes.orderBy(F.desc("visits"), "node").limit(hubs).select("node"))
+    until_hub = solve(links.join(busiest, "node", "left_anti"), one_system_each(nodes))
+    backwards = links.selectExpr("neighbour AS node", "node AS neighbour", "weight")
+    # A stop at a hub stands for the whole rest of the walk, and any other stop for itself alone.
+    stands_for = solve(backwards, one_system_each(busiest)).unionByName(
+        one_system_each(nodes.join(busiest, "node", "left_anti"))
+    )
+    worth = stands_for.join(nodes, "node").groupBy("system").agg(F.expr("sum(value * reward) AS worth"))
+    back_again = until_hub.join(stands_for.withColumnRenamed("value", "back"), ["node", "system"], "left")
+    stops = look_up(back_again, worth, ["system"], spread_by=["node"])
+    return stops.groupBy("node").agg(F.expr("sum(value * back) AS returns"), F.expr("sum(value * worth) AS rewards"))
+
+
 def page_ranks(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """Per ``page``: the moves into and out of it, and its PageRank under those moves.
 

@@ -8,6 +8,7 @@ from funnelmill.functions.times import HOUR, MINUTE, bucket, day_of, parse_time
 from funnelmill.operators.parsing import signed_in
 from funnelmill.scaling.frames import union_all, with_computed
 from funnelmill.scaling.hot_keys import by_group_size, within_groups
+from funnelmill.scaling.numbering import with_running_total
 from funnelmill.scaling.sliding import trailing
 from funnelmill.schema import SESSION
 from funnelmill.sources.scratch import materialize
@@ -156,8 +157,8 @@ def hourly_concurrency(rollup: DataFrame) -> DataFrame:
             F.max_by(second, F.struct("rise", -second)).alias("peak_s"),
         )
     )
-    open_before = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
-    return hours.select(
+    open_before = F.col("open_after") - F.col("change")
+    return with_running_total(materialize(hours), ["hour"], "change", "open_after").select(
         F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
         "started",
         (open_before + F.col("rise")).alias("peak_open"),

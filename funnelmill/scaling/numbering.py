@@ -1,9 +1,9 @@
-"""Global row numbers without sending all rows through one task."""
+"""Global row numbers and running totals without sending all rows through one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.sources.scratch import materialize
@@ -20,7 +20,19 @@ def with_global_position(rows: DataFrame, order: Sequence[str], name: str) -> Da
     """
     ranked = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(ranked.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), partition)
+    start = _sum_of_earlier(ranked, partition, F.lit(1)) + 1
     return ranked.withColumn(name, start + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
+
+
+def with_running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add up the whole numbers in ``value`` in ascending ``order``, through each row and those that tie with it."""
+    ranged = materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+    within = F.zeroifnull(F.sum(value).over(Window.partitionBy(name).orderBy(*order)))
+    return ranged.withColumn(name, _sum_of_earlier(ranged, F.col(name), F.col(value)) + within)
+
+
+def _sum_of_earlier(rows: DataFrame, partition: Column, value: Column) -> Column:
+    """The sum of ``value`` over all partitions before a row's own."""
+    sums = dict(rows.groupBy(partition).agg(F.sum(value)).collect())
+    starts = accumulate((sums.get(index) or 0 for index in range(max(sums, default=0))), initial=0)
+    return F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), partition)

@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from funnelmill.operators import chains
 from funnelmill.scaling.components import smallest_connected
 from funnelmill.scaling.folds import Fold, fold_in_order
 from funnelmill.scaling.hot_keys import in_oversized_group
 from funnelmill.scaling.linear import solve, spread_links
 from funnelmill.scaling.lookups import broadcast_blocks, look_up
-from funnelmill.scaling.numbering import with_global_position
+from funnelmill.scaling.numbering import with_global_position, with_running_total
 from funnelmill.scaling.ordering import in_order, sorted_pieces
 from funnelmill.scaling.sliding import trailing
 from funnelmill.settings import MAX_GROUP_ROWS, MAX_LOCAL_BYTES, overridden
@@ -148,3 +149,34 @@ def test_linear_systems_with_very_long_walks(spark, nodes):
 
 def test_work_folders_lie_in_the_sessions_checkpoint_folder(spark, checkpoint_dir):
     assert work_folder(spark).path.startswith(f"{checkpoint_dir}/")
+
+
+def test_running_totals_cross_ranges_without_a_single_task(spark):
+    values = [None if number < 300 else number % 7 - 4 for number in range(1000)]
+    rows = frame(spark, [(number // 2, value) for number, value in enumerate(values)], "at int, value int")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = with_running_total(rows, ["at"], "value", "total")
+    expected = [(at, sum(filter(None, values[: 2 * at + 2]))) for at in range(500)]
+    assert rows_of(totals.select("at", "total")) == sorted(expected * 2)
+    assert "SinglePartition" not in physical_plan(totals)
+
+
+@pytest.mark.parametrize("hubs", [3, 20])
+def test_a_long_tail_of_rare_nodes_is_solved_exactly_without_pairing_them(spark, monkeypatch, hubs):
+    size, chance, solved = 600, np.random.default_rng(0), []
+    moves, rewards = np.zeros((size, size)), chance.random(size)
+    moves[:3], moves[:, :3] = chance.random((3, size)), chance.random((size, 3))
+    moves[tuple(chance.integers(size, size=(2, 200)))] = moves[[7, 8, 9], [8, 7, 9]] = 1
+    moves *= 0.8 / moves.sum(axis=1, keepdims=True)
+    links = frame(spark, zip(*moves.nonzero(), moves[moves > 0]), "node bigint, neighbour bigint, weight double")
+    nodes = frame(spark, zip(range(size), moves.sum(axis=0), rewards), "node bigint, visits double, reward double")
+
+    def recorded(*system):
+        solved.append(solve(*system))
+        return solved[-1]
+
+    monkeypatch.setattr(chains, "solve", recorded)
+    visits = np.linalg.inv(np.eye(size) - moves)
+    expected = np.column_stack([range(size), visits.diagonal(), visits @ rewards])
+    assert np.allclose(rows_of(chains.returns_and_rewards(links, nodes, hubs)), expected, rtol=1e-10, atol=0)
+    assert sum(values.count() for values in solved) < (hubs + 6) * size
