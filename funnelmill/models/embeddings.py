@@ -9,6 +9,7 @@ at any size of vocabulary. Events are only ever counted, so their order and part
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelmill.scaling.frames import shuffle_partitions
 from funnelmill.scaling.lookups import look_up
 from funnelmill.scaling.ordering import in_order
 from funnelmill.schema import SESSION
@@ -45,36 +46,30 @@ def fit_embeddings(events: DataFrame, model: Location, reach: int = 2) -> DataFr
     return model.spark.read.parquet(model.path)
 
 
-def nearest_tokens(embeddings: DataFrame, count: int = 5, probes: int = 12, bucket_size: int = 24) -> DataFrame:
+def nearest_tokens(embeddings: DataFrame, count: int = 5, block_size: int = 128) -> DataFrame:
     """Each token's ``count`` nearest others by cosine similarity, ranked from 1, with the support of both.
 
-    Every context is a bucket of the ``bucket_size`` tokens that weigh it most. A token is compared, exactly, with the
-    buckets of its ``probes`` heaviest contexts and with the commonest tokens, so the pairs grow with the vocabulary
-    and not with its square. A similarity between tokens of little support is mostly chance.
+    The search is exact, and ties go by name. No weight is negative, so tokens without a common context have a
+    similarity of 0 and need not be paired. All others are, so the work grows with the square of the tokens that share
+    a context. It is dealt out in blocks of about ``block_size`` tokens, which has no effect on the result.
+    A similarity between tokens of little support is mostly chance.
     """
     tokens = materialize(embeddings.select("event", "support").distinct())
-    weights = embeddings.where("weight > 0").drop("support")
-    # One more bucket, which every token probes, holds the commonest tokens.
-    common = tokens.select("event", F.lit(0).alias("context"), F.col("support").alias("weight"))
-    members = _heaviest(weights, "context", "event", bucket_size)
-    members = members.union(_heaviest(common, "context", "event", count + 1))
-    asking = _heaviest(weights, "event", "context", probes).union(common)
-    buckets = materialize(members.select("context", F.col("event").alias("neighbour")))
-    pairs = look_up(asking, buckets, ["context"], ["event"]).where("event != neighbour").select("event", "neighbour")
-
-    own = look_up(pairs.distinct(), embeddings, ["event"], spread_by=["neighbour"])
-    others = weights.select(F.col("event").alias("neighbour"), "context", F.col("weight").alias("other_weight"))
-    cosine = F.round(F.zeroifnull(F.sum(F.col("weight") * F.col("other_weight"))), _DIGITS)
+    # The first tokens by name fill the list of a token that resembles too few others.
+    first = tokens.orderBy("event").limit(count + 1).select(F.col("event").alias("neighbour"))
+    fillers = tokens.crossJoin(F.broadcast(first)).select("event", "neighbour", F.lit(0.0).alias("product"))
     place = F.row_number().over(Window.partitionBy("event").orderBy(F.desc("similarity"), "neighbour"))
     nearest = (
-        look_up(own, others, ["neighbour", "context"], spread_by=["event"], how="left")
-        .groupBy("event", "support", "neighbour")
-        .agg(cosine.alias("similarity"))
+        _products(embeddings.where("weight > 0").drop("support"), block_size)
+        .union(fillers)
+        .where("event != neighbour")
+        .groupBy("event", "neighbour")
+        .agg(F.round(F.sum("product"), _DIGITS).alias("similarity"))
         .withColumn("neighbour_rank", place)
         .where(F.col("neighbour_rank") <= count)
     )
-    supports = tokens.toDF("neighbour", "neighbour_support")
-    with_support = look_up(materialize(nearest), supports, ["neighbour"], spread_by=["event"])
+    own = look_up(materialize(nearest), tokens, ["event"], spread_by=["neighbour"])
+    with_support = look_up(own, tokens.toDF("neighbour", "neighbour_support"), ["neighbour"], spread_by=["event"])
     return with_support.select("event", "neighbour_rank", "neighbour", "similarity", "support", "neighbour_support")
 
 
@@ -82,6 +77,18 @@ def _with_total(rows: DataFrame, key: str, value: Column, name: str) -> DataFram
     return look_up(rows, rows.groupBy(key).agg(F.sum(value).alias(name)), [key], spread_by=["event", "context"])
 
 
-def _heaviest(weights: DataFrame, per: str, then_by: str, most: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(per).orderBy(F.desc("weight"), then_by))
-    return weights.withColumn("place", place).where(F.col("place") <= most).drop("place")
+def _products(weights: DataFrame, block_size: int) -> DataFrame:
+    """The product of the weights of any two tokens in each context. Every pair of blocks is a join key of its own."""
+    blocks = F.ceil(F.col("members") / block_size)
+    members = _with_total(weights, "context", F.lit(1), "members").select(
+        "context",
+        "event",
+        "weight",
+        F.pmod(F.xxhash64("event"), blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
+    )
+    others = members.toDF("context", "neighbour", "other_weight", "other_block", "block")
+    # Spark would size the tasks by the join's input, which is far smaller than its output.
+    keys, tasks = ["context", "block", "other_block"], shuffle_partitions(weights)
+    pairs = members.repartition(tasks, *keys).join(others.repartition(tasks, *keys).hint("merge"), keys)
+    return pairs.select("event", "neighbour", (F.col("weight") * F.col("other_weight")).alias("product"))

@@ -227,6 +227,20 @@ def test_a_planted_variant_outranks_the_shops_junk_and_buckets_find_most_neighbo
     assert np.mean(found["similarity"].to_numpy() >= fifth_best[found["event"]].to_numpy() - 1e-8) >= 0.9
 
 
+def test_the_neighbours_are_those_of_brute_force_however_many_tokens_share_a_context(spark, either_route):
+    chance = np.random.default_rng(7)
+    weights = chance.random((300, 30)) * (chance.random((300, 30)) < 0.6)
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    weights[[2, 200]] = 0
+    rows = [(f"{token:03}", token + 1, context, weight) for (token, context), weight in np.ndenumerate(weights)]
+    found = embeddings.nearest_tokens(frame(spark, rows, "event string, support bigint, context bigint, weight double"))
+    cosines = (weights @ weights.T).round(9)
+    np.fill_diagonal(cosines, -1)
+    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :5]
+    expected = [(f"{token:03}", place + 1, f"{other:03}") for (token, place), other in np.ndenumerate(nearest)]
+    assert rows_of(found.select("event", "neighbour_rank", "neighbour")) == expected
+
+
 @runs(predictions.similar_event_embeddings)
 def test_every_token_with_a_context_gets_five_neighbours(outcome):
     sessions = [tokens for *_, tokens in sql_rows(behaviour_sql.SESSION_TOKENS, outcome.tables) if len(tokens) > 1]
