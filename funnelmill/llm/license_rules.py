@@ -1,6 +1,6 @@
 """What the licence scanner knows: sentences of common public licences, and the sequences that they form."""
 
-# Only a sentence that holds one of these, in any case, can be a known one.
+# A sentence that holds one of these, in any case, is a legal one even if it is not a known one.
 LEGAL_WORDS = (
     "licen", "copyright", "©", "rights", "warrant", "permission", "redistribut", "liable", "public domain",
     "creative commons", "cc by", "cc-by", "cc0", "gpl", "acknowledgement", "vorbehalten", "droits", "derechos",
@@ -73,11 +73,9 @@ _NAMES = {
     "public_domain": {"CC0-1.0": "cc0", "Unlicense": "unlicense"},
 }
 
+_GRANTING = "(?:licensed|released|distributed|published|available|modify it|file to you) under|subject to"
 # A notice is a sentence in which one of these phrases leads straight to the name of a licence.
-GRANT = (
-    "(?:spdx license identifier|^license|(?:licensed|released|distributed|published|available|modify it|file to you)"
-    " under|subject to) (?:the terms of )?(?:either (?:of )?|both )?(?:the |an? )?"
-)
+GRANT = f"(?:spdx license identifier|^license|{_GRANTING}) (?:the terms of )?(?:either (?:of )?|both )?(?:the |an? )?"
 # A notice gets one of these identifiers for each licence that it names from there on.
 NOTICES = {f"notice:{name}": pattern for names in _NAMES.values() for name, pattern in names.items()}
 # "mit" is also a German word, so it counts only as the first name or beside an English word.
@@ -116,6 +114,8 @@ ASIDES = {
     "rights_reserved": "all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
     "copyright": r"copyright +(?:c )?\d{4}",
 }
+# Every notice or known sentence that can do without a legal word holds one of these. So does some plain prose.
+KEY_PHRASES = f"{_GRANTING}|public domain|software is provided|advertising materials|endorse or promote"
 
 # A licence, and the sentences that must follow one another for it; "?" marks an optional one. Earlier rules go
 # first, so whole licence texts come before notices, and a reservation of rights counts only if no grant follows it.

@@ -14,6 +14,7 @@ from funnelmill.llm.frames import packed, unpacked
 from funnelmill.llm.license_rules import (
     ASIDES,
     GRANT,
+    KEY_PHRASES,
     LEGAL_WORDS,
     LISTED_NOTICES,
     NOTICES,
@@ -32,6 +33,8 @@ UNKNOWN, _PROSE = "unknown", "prose"
 _SENTENCE_END = rf"""[.!?]["')]?\s|\n[^\p{{L}}\p{{N}}\n]*+(?:\n|(?={"|".join(OPENING_WORDS)}))"""
 # What a notice grants runs from the first name of a licence to a negation, or to the end of the sentence.
 _GRANTED = rf"\b{GRANT}(?=(?:{'|'.join(NOTICES.values())})\b)(.*?)(?: not |$)"
+# Before a text is normalised, line breaks and comment signs may stand between the words of a phrase.
+_KEY_PHRASE = KEY_PHRASES.replace(" ", r"[^\p{L}\p{N}]++")
 
 
 def _has_legal_word(text: Column) -> Column:
@@ -39,6 +42,10 @@ def _has_legal_word(text: Column) -> Column:
     return evaluated_once(F.lower(text), lambda lower: F.exists(words, lambda word: lower.contains(word)))
 
 
+def _may_be_legal(text: Column) -> Column:
+    return _has_legal_word(text) | F.lower(text).rlike(_KEY_PHRASE)
+
+
 def _normalised(sentence: Column) -> Column:
     """Lower-case words and numbers with single spaces between them, each in one spelling."""
     spelt_out = F.regexp_replace(F.lower(sentence), r"(?<=\d)\+", " or later ")
@@ -56,15 +63,21 @@ def _names(sentence: Column) -> Column:
         return F.when(granted != "", F.concat_ws(" ", *held(granted, LISTED_NOTICES)))
 
     def known(text: Column) -> Column:
+        def unless_prose(name: Column) -> Column:
+            """Neither "subject to change" nor "not available under load" speaks of a licence."""
+            is_prose = name.isin(UNKNOWN, "denial") & ~_has_legal_word(sentence) & ~text.rlike(_GRANTED)
+            return F.when(is_prose, _PROSE).otherwise(name)
+
         as_notice = evaluated_once(F.regexp_extract(text, _GRANTED, 1), notices)
-        return F.split(F.coalesce(*held(text, SENTENCES), as_notice, *held(text, ASIDES), F.lit(UNKNOWN)), " ")
+        first = F.coalesce(*held(text, SENTENCES), as_notice, *held(text, ASIDES), F.lit(UNKNOWN))
+        return F.split(evaluated_once(first, unless_prose), " ")
 
-    return F.when(_has_legal_word(sentence), evaluated_once(_normalised(sentence), known)).otherwise(F.lit([_PROSE]))
+    return F.when(_may_be_legal(sentence), evaluated_once(_normalised(sentence), known)).otherwise(F.lit([_PROSE]))
 
 
 def _sentence_ids(text: Column) -> Column:
     """The names of all sentences. Pieces without letters, such as the numbers of clauses, are no sentences."""
-    pieces = F.split(F.when(_has_legal_word(text), text).otherwise(""), _SENTENCE_END)
+    pieces = F.split(F.when(_may_be_legal(text), text).otherwise(""), _SENTENCE_END)
     return F.flatten(F.transform(F.filter(pieces, lambda piece: piece.rlike(r"\p{L}")), _names))
 
 

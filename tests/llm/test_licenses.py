@@ -74,6 +74,32 @@ def test_every_identifier_is_read_as_itself_and_no_other(spark):
     assert rows_of(scanned.select("doc_id", "licenses")) == [(number, (name,)) for number, name in enumerate(names)]
 
 
+def test_every_licence_is_found_after_every_grant_without_the_word_license(spark):
+    grants = (
+        "Released under", "Distributed under", "Published under", "Available under the", "Subject to",
+        "You may modify it under", "We give this file to you under", "DISTRIBUTED\n * UNDER",
+    )
+    notices = [(grant, notice.removeprefix("notice:")) for grant in grants for notice in NOTICES]
+    scanned = scan_licenses(documents(spark, [f"Fine weather. {grant} {name}." for grant, name in notices]))
+    assert rows_of(scanned.select("doc_id", "licenses")) == [(n, (name,)) for n, (_, name) in enumerate(notices)]
+
+
+def test_a_known_sentence_needs_no_legal_word_and_prose_with_its_phrases_stays_prose(spark):
+    cases = {
+        "Distributed under MPL 2.0.": ("copyleft", ("notice:MPL-2.0",)),
+        "Copyright 2019 Example Ltd. Available under Apache 2.0.": ("permissive", ("copyright", "notice:Apache-2.0")),
+        "# Placed in the public\n# domain.": ("public_domain", ("dedication",)),
+        'The software is provided "as is".': ("unknown", ("as_is",)),
+        SENTENCES["bsd_advertising"]: ("unknown", ("bsd_advertising",)),
+        SENTENCES["bsd_endorsement"]: ("unknown", ("bsd_endorsement",)),
+        "This is not released under MIT.": ("unknown", ("denial",)),
+        "Prices are subject to change. It was published under a pen name.": ("none", ()),
+        "The site is not available under load.": ("none", ()),
+    }
+    scanned = scan_licenses(documents(spark, list(cases)))
+    assert [row[1:] for row in rows_of(scanned.select("doc_id", "terms", "sentence_ids"))] == list(cases.values())
+
+
 def test_every_rule_uses_known_sentences_and_has_terms():
     assert {name.rstrip("?") for _, sequence in RULES for name in sequence.split()} <= {*SENTENCES, *NOTICES, *ASIDES}
     assert {name for name, _ in RULES} == {name for names in TERMS.values() for name in names}
