@@ -60,7 +60,8 @@ _DATE_LAYOUTS = {
 
 # A credential is assigned to a telling name and mixes letters with digits, or starts with its issuer's mark.
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
-_ASSIGNED_VALUE = r"(?=[\w+/-]{0,255}\d)(?=[\w+/-]{0,255}[A-Za-z])[\w+/-]{8,256}+(?![\w.%+-]{0,64}@)"
+# Before an "@", a value that is short enough for a mailbox is left to the mail addresses.
+_ASSIGNED_VALUE = r"(?=[\w+/-]*\d)(?=[\w+/-]*[A-Za-z])(?:[\w+/-]{65,}+|[\w+/-]{8,}+(?![\w.%+-]{0,64}@))"
 _MARKED_KEY = r"(?:AKIA|ASIA)[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{36}"
 _MARK_LENGTH, _SHORTEST_MARKED_KEY = 4, 20
 
@@ -280,7 +281,7 @@ def _rewritten(docs: DataFrame, key: str, undo: bool) -> DataFrame:
         return reduce(unless_it_is, reversed(FORMATS), F.lit(None))
 
     text, found = F.col("row.text"), F.col("found")
-    searched = F.when(text.rlike(r"[\d@]"), text).otherwise("")
+    searched = F.when(text.rlike(rf"[\d@]|{_MARKED_KEY}"), text).otherwise("")
     values = F.regexp_extract_all(searched, F.lit(_ANY_VALUE), 0)
     rows = with_computed(packed(docs), "found", F.transform(values, replacement))
     fillings = F.transform(found, lambda match: F.coalesce(match["new"], match["old"]))
@@ -299,6 +300,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     from 1900 to 2099, the mailbox of a mail address, and passwords and access keys. Whatever fails its check stays
     as it is, like all other text. Rows are independent of each other; a null text stays null and has no kinds.
 
+    An assigned credential is a run of eight or more ASCII letters, digits and ``_+/-``, with a letter and a digit among
+    them. It is permuted in one piece, however long it is. A key with its issuer's mark needs no digit.
+
     A day has one pseudonym in all layouts that fit every day. Layouts that only some days show, such as 5.3.1984, may
     give it another, and so may two spellings of one IPv6 address.
 
