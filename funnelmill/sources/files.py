@@ -45,6 +45,11 @@ class Location:
         """The path from the top of the file system, without scheme and host."""
         return self._system.makeQualified(self._hadoop).toUri().getPath()
 
+    @property
+    def uri(self) -> str:
+        """The full address, with scheme and host, and with special characters escaped."""
+        return self._system.makeQualified(self._hadoop).toUri().toString()
+
     @property
     def is_on_disk(self) -> bool:
         """Whether this is an ordinary, perhaps shared, directory tree, and not HDFS or an object store."""
@@ -87,15 +92,8 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_text(self, text: str = "") -> None:
-        self.write_joined([], start=text.encode())
-
-    def write_joined(self, files: Iterable["Location"], start: bytes = b"") -> None:
-        """Write a new file with some bytes and then those of other files."""
         with closing(self._system.create(self._hadoop, False)) as target:
-            target.write(start)
-            for file in files:
-                with closing(file._system.open(file._hadoop)) as source:
-                    source.transferTo(target)
+            target.write(text.encode())
 
     def read_text(self) -> str:
         with closing(self._system.open(self._hadoop)) as stream:

@@ -3,10 +3,13 @@
 import gzip
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import groupby
 from urllib.parse import unquote
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -15,7 +18,6 @@ from funnelmill.scaling.frames import shuffle_partitions, side_by_side, union_al
 from funnelmill.settings import MAX_GZIP_BYTES, MAX_LOG_LINES
 from funnelmill.sources.dated import no_rows
 from funnelmill.sources.files import Location, TemporaryFolder, move_all
-from funnelmill.sources.scratch import work_folder
 
 Patterns = str | Sequence[str]
 
@@ -23,6 +25,9 @@ Patterns = str | Sequence[str]
 _HIDDEN_NAME = re.compile(r"^[_.]|\._COPYING_$")
 # Readers drop this character at the start of a file. A first line that starts with it needs one more.
 _BYTE_ORDER_MARK = "\ufeff"
+# A gzip stream ends with the highest byte of its unpacked size, which is zero below 16 MiB.
+_GZIP_BLOCK_BYTES = 4 * 2**20
+_LAST_BYTE = {"gzip": "\0", "uncompressed": "\n"}
 
 
 def pattern_paths(folder: Location, patterns: Patterns | None) -> list[str]:
@@ -81,13 +86,14 @@ def _lines(text: DataFrame, file_name: Column) -> DataFrame:
 
 
 def _lines_of_hidden(files: Sequence[Location], folder: Location) -> DataFrame:
-    """Read numbered copies of the files that Spark will not open, under their real names."""
-    copies = work_folder(folder.spark)
-    for number, file in enumerate(files):
-        (copies / f"{number}.{'gz' if file.name.endswith('.gz') else 'log'}").write_joined([file])
+    """Read the files that Spark will not open where they lie, through numbered links in a Hadoop mount table."""
+    mounts = f"logs-{uuid4().hex}"
+    links = {f"/{number}.{'gz' if file.name.endswith('.gz') else 'log'}": file.uri for number, file in enumerate(files)}
+    options = {f"fs.viewfs.mounttable.{mounts}.link.{link}": target for link, target in links.items()}
+    text = folder.spark.read.options(**options).text([f"viewfs://{mounts}{link}" for link in links])
     names = [file.absolute_path.removeprefix(folder.absolute_path).lstrip("/") for file in files]
     number = F.substring_index("_metadata.file_name", ".", 1).cast("int")
-    return _lines(folder.spark.read.text(copies.path), F.lit(names)[number])
+    return _lines(text, F.lit(names)[number])
 
 
 def _by_compression(lines: DataFrame) -> dict[str, DataFrame]:
@@ -118,18 +124,47 @@ def write_log_parts(lines: DataFrame, folder: Location) -> None:
 def write_log_files(lines: DataFrame, folder: Location) -> None:
     """Restore archived lines (``file_name``, ``line_no``, ``line``) as the log files they came from.
 
-    Several tasks sort and compress the stretches of a long file, whose bytes are then put end to end.
+    Several tasks sort and compress the stretches of a long file, and one more puts their bytes end to end.
     """
     starts_with_mark = F.min_by(F.col("line").startswith(_BYTE_ORDER_MARK), "line_no").alias("marked")
-    marked = {name for name, _ in lines.groupBy("file_name").agg(starts_with_mark).where("marked").collect()}
-    stretch = bucket(F.col("line_no"), MAX_LOG_LINES.of(folder.spark))
+    first_lines = lines.groupBy("file_name").agg(F.min("line_no"), starts_with_mark)
+    marked = {name: line_no for name, line_no, _ in first_lines.where("marked").collect()}
+    stretch, tasks = bucket(F.col("line_no"), MAX_LOG_LINES.of(folder.spark)), shuffle_partitions(lines)
     with TemporaryFolder(folder) as staging:
         for compression, chosen in _by_compression(lines).items():
-            in_ranges = chosen.repartitionByRange(shuffle_partitions(lines), "file_name", stretch)
-            in_order = in_ranges.sortWithinPartitions("file_name", "line_no").select("file_name", "line")
-            _text_writer(in_order, compression).partitionBy("file_name").text((staging / compression).path)
+            in_ranges = chosen.repartitionByRange(tasks, "file_name", stretch)
+            blocks = _blocks(in_ranges.sortWithinPartitions("file_name", "line_no"), marked)
+            in_order = blocks.repartition(tasks, "file_name").sortWithinPartitions("file_name", "line_no", "block_no")
+            writer = _text_writer(in_order.select("file_name", F.col("bytes").cast("string")), "uncompressed")
+            writer = writer.options(lineSep=_LAST_BYTE[compression], maxRecordsPerFile=0).partitionBy("file_name")
+            writer.text((staging / compression).path)
             written = {_file_name(partition): partition for partition in (staging / compression).children("file_name=")}
-            move_all((_one_file(partition, name in marked), folder / name) for name, partition in written.items())
+            move_all((_only_part(partition), folder / name) for name, partition in written.items())
+
+
+def _blocks(sorted_lines: DataFrame, marked: Mapping[str, int]) -> DataFrame:
+    """The bytes of the files in blocks, ordered by ``line_no`` and ``block_no``. Gzip streams join as plain ones do.
+
+    Each block lacks its last byte, which the text writer puts back as the separator that it must end a row with.
+    ``marked`` has the number of the first line of each file that needs a byte order mark.
+    """
+
+    def packed(text: bytes) -> list[bytes]:
+        starts = range(0, len(text), _GZIP_BLOCK_BYTES)
+        return [gzip.compress(text[start : start + _GZIP_BLOCK_BYTES], compresslevel=1, mtime=0) for start in starts]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, rows in groupby(zip(*batch.to_pydict().values()), key=lambda row: row[0]):
+                _, numbers, lines = zip(*rows)
+                mark = _BYTE_ORDER_MARK.encode() if (name, numbers[0]) in marked.items() else b""
+                text = mark + b"\n".join(lines) + b"\n"
+                for block_no, block in enumerate(packed(text) if name.endswith(".gz") else [text]):
+                    row = {"file_name": name, "line_no": numbers[0], "block_no": block_no, "bytes": block[:-1]}
+                    yield pa.RecordBatch.from_pylist([row])
+
+    raw = sorted_lines.selectExpr("file_name", "bigint(line_no) AS line_no", "binary(coalesce(line, '')) AS line")
+    return raw.mapInArrow(encode, "file_name string, line_no bigint, block_no bigint, bytes binary")
 
 
 def _file_name(partition: Location) -> str:
@@ -139,11 +174,6 @@ def _file_name(partition: Location) -> str:
     return file_name
 
 
-def _one_file(partition: Location, needs_mark: bool) -> Location:
-    """The parts of a ``file_name=`` partition as one file. Gzip streams can be joined just as plain ones."""
-    parts = sorted(partition.children("part-"), key=lambda part: int(part.name.split("-")[1]))
-    if len(parts) == 1 and not needs_mark:
-        return parts[0]
-    mark = gzip.compress(_BYTE_ORDER_MARK.encode()) if partition.name.endswith(".gz") else _BYTE_ORDER_MARK.encode()
-    (partition / "joined").write_joined(parts, start=mark if needs_mark else b"")
-    return partition / "joined"
+def _only_part(partition: Location) -> Location:
+    (part,) = partition.children("part-")
+    return part

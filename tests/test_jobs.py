@@ -73,6 +73,36 @@ def test_a_pattern_takes_exactly_the_files_whose_whole_name_matches(spark, folde
         read_log_lines(folder, "d/x.*")
 
 
+@pytest.fixture
+def only_tasks_open_files(monkeypatch):
+    system_of = Location._system.func
+
+    class NamesOnly:
+        def __init__(self, location):
+            self.system = system_of(location)
+
+        def __getattr__(self, method):
+            assert method not in ("open", "create")
+            return getattr(self.system, method)
+
+    monkeypatch.setattr(Location, "_system", property(NamesOnly))
+
+
+def test_tasks_join_the_stretches_of_a_long_log_file(spark, folder, as_if_huge, only_tasks_open_files):
+    lines = ["\ufeffmarked", *map(str, range(300)), "é" * 9 * 2**20, "\ufeff\0", ""]
+    rows = [(name, number, line) for name in ("a.log", "a.log.gz") for number, line in enumerate(lines)]
+    write_log_files(frame(spark, rows[::-1], "file_name string, line_no bigint, line string"), folder)
+    plain, zipped = (Path(folder.path, name).read_bytes() for name in ("a.log", "a.log.gz"))
+    assert plain == gzip.decompress(zipped) == "".join(f"{line}\n" for line in lines).encode("utf-8-sig")
+
+
+def test_tasks_read_files_with_hidden_names_where_they_lie(folder, only_tasks_open_files):
+    names = ["d/_a.log.gz", "d/.b.log", "d/_C 100%+é#[1],${x}.log", "d/e.log._COPYING_", "d/f.log"]
+    for name in names:
+        write_log(folder, name, [name])
+    assert rows_of(read_log_lines(folder, "d/*")) == sorted(zip(names, names))
+
+
 def test_exported_lines_keep_a_leading_byte_order_mark(spark, folder, as_if_huge):
     lines = spark.range(0, 900, 1, 1).selectExpr("if(id % 2 = 0, 'a.gz', 'a') AS file_name", "'\ufeff' || id AS line")
     write_log_parts(lines, folder)
