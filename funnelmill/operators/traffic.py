@@ -34,7 +34,8 @@ def session_spans(events: DataFrame) -> DataFrame:
 def token_catalog(events: DataFrame) -> DataFrame:
     """Per token: its reach, its lifetime, and the sessions that begin with, end on or consist of it.
 
-    The windows see one row per session and token, however many events the session has.
+    The windows see one row per session and token, however many events the session has. An ordinary user's sessions
+    stay together, so that counting users takes no second shuffle. Those of a shared account are spread out.
     """
     session = Window.partitionBy(*SESSION)
     first, last = F.struct("first_s", "event"), F.struct("last_s", "event")
@@ -44,10 +45,19 @@ def token_catalog(events: DataFrame) -> DataFrame:
         "exits": last == F.max(last).over(session),
         "bounces": F.sum("event_count").over(session) == 1,
     }
+
+    def per_session(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SESSION, "event").agg(*_span()).withColumns(roles)
+
+    def per_user(sessions: DataFrame) -> DataFrame:
+        counts = [F.count_if(name).alias(name) for name in roles]
+        return sessions.groupBy("event", "user_id").agg(*_merged_span(), *counts)
+
+    def of_shared_accounts(rows: DataFrame) -> DataFrame:
+        return per_user(within_groups(rows, SESSION, per_session))
+
     return (
-        within_groups(events, SESSION, lambda rows: rows.groupBy(*SESSION, "event").agg(*_span()).withColumns(roles))
-        .groupBy("event", "user_id")
-        .agg(*_merged_span(), *(F.count_if(name).alias(name) for name in roles))
+        by_group_size(events, ["user_id"], lambda rows: per_user(per_session(rows)), of_shared_accounts, gather=True)
         .groupBy("event")
         .agg(
             F.sum("event_count").alias("occurrences"),

@@ -2,7 +2,8 @@
 
 Nearly all groups are small and are best handled whole, in one shuffle. A sample finds the oversized
 ones (monitors, crawlers, shared accounts), and only those take a longer route on which no task sees
-more than a slice of a group. The sample picks the route and nothing else: both routes are exact.
+more than a slice of a group. The sample picks the route and the number of tasks, and nothing else:
+both routes are exact.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.times import HOUR, bucket
 from funnelmill.scaling.frames import shuffle_partitions
-from funnelmill.settings import MAX_GROUP_ROWS
+from funnelmill.settings import MAX_GROUP_ROWS, MAX_TASK_ROWS
 
 # A group at the size limit is expected to have this many rows in the sample.
 _SAMPLED_ROWS = 50
@@ -35,13 +36,7 @@ def in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     It also holds for the few small groups that share their hash. This runs a job right away to draw the sample.
     """
-    most_rows = MAX_GROUP_ROWS.of(rows.sparkSession)
-    one_in = max(1, most_rows // _SAMPLED_ROWS)
-    group = _hash_of(keys)
-    sizes = _sample(rows, one_in).groupBy(F.expr(group).alias("group")).count()
-    slots = sizes.where(F.col("count") * one_in > most_rows).agg(F.collect_set(F.pmod("group", F.lit(_SLOTS))))
-    listed = sorted(slots.first()[0])
-    return F.expr(f"pmod({group}, {_SLOTS}) IN ({', '.join(map(str, listed))})") if listed else None
+    return _sampled_groups(rows, keys)[0]
 
 
 def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -63,12 +58,18 @@ def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"CASE {cases} ELSE 1 END") if cases else None
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Route, oversized: Route) -> DataFrame:
-    """Send each group down one of two routes that give the same columns, and unite the results."""
-    is_oversized = in_oversized_group(rows, keys)
-    if is_oversized is None:
-        return ordinary(rows)
-    return ordinary(rows.where(~is_oversized)).unionByName(oversized(rows.where(is_oversized)))
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], ordinary: Route, oversized: Route, gather: bool = False
+) -> DataFrame:
+    """Send each group down one of two routes that give the same columns, and unite the results.
+
+    With ``gather``, the ordinary route gets its rows already shuffled by ``keys``. The number of tasks then grows
+    with the rows, so that the memory which one needs to sort and group its share does not.
+    """
+    is_oversized, ordinary_rows = _sampled_groups(rows, keys)
+    small = rows if is_oversized is None else rows.where(~is_oversized)
+    result = ordinary(_gathered(small, keys, ordinary_rows) if gather else small)
+    return result if is_oversized is None else result.unionByName(oversized(rows.where(is_oversized)))
 
 
 def within_groups(rows: DataFrame, keys: Sequence[str], work: Route) -> DataFrame:
@@ -77,7 +78,7 @@ def within_groups(rows: DataFrame, keys: Sequence[str], work: Route) -> DataFram
     Ordinary groups are shuffled once for the whole chain. For oversized ones, each link still merges rows
     before it shuffles them by its own, finer key.
     """
-    return by_group_size(rows, keys, lambda small: work(small.repartition(*keys)), work)
+    return by_group_size(rows, keys, work, work, gather=True)
 
 
 def hour_slice() -> Column:
@@ -96,6 +97,33 @@ def at_most_copies(rows: DataFrame, copies: int) -> DataFrame:
     return counted_copies(rows, copies).withColumn("_copies", each_copy).drop("_copies")
 
 
+def _sampled_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
+    """From one sample: the test of ``in_oversized_group``, and about how many rows all other groups have together."""
+    most_rows = MAX_GROUP_ROWS.of(rows.sparkSession)
+    one_in = max(1, most_rows // _SAMPLED_ROWS)
+    group, size = _hash_of(keys), F.col("count") * one_in
+    sizes = _sample(rows, one_in).groupBy(F.expr(group).alias("group")).count()
+    slots, ordinary_rows = sizes.agg(
+        F.collect_set(F.when(size > most_rows, F.pmod("group", F.lit(_SLOTS)))),
+        F.zeroifnull(F.sum(F.when(size <= most_rows, size))),
+    ).first()
+    listed = ", ".join(map(str, sorted(slots)))
+    return F.expr(f"pmod({group}, {_SLOTS}) IN ({listed})") if slots else None, ordinary_rows
+
+
+def _gathered(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle by ``keys`` into tasks of about ``MAX_TASK_ROWS`` rows at most.
+
+    Left to itself, Spark merges partitions by their compressed size, which is a small part of what they take in
+    memory. It may do so only if the rows are too few to fill one task for each core.
+    """
+    spark, usual = rows.sparkSession, shuffle_partitions(rows)
+    tasks = math.ceil(row_count / MAX_TASK_ROWS.of(spark))
+    if tasks < min(usual, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, usual), *keys)
+
+
 def _hash_of(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
