@@ -48,7 +48,6 @@ def in_order(
         least = {name: F.min(value).over(whole) for name, value in minima.items()}
         return (
             small.select(*keys, *order)
-            .repartition(*keys)
             .withColumn("_group", F.xxhash64(*keys))
             .withColumns({"position": F.row_number().over(window).cast("bigint"), **lagged(*partition), **least})
             .drop("_group")
@@ -61,7 +60,9 @@ def in_order(
         own = F.col("position") > F.col("_block") * size
         return blocks.withColumns(lagged("_block", *keys)).where(own).drop("_block", "_total")
 
-    return by_group_size(rows, keys, lambda small: then(ordinary(small)), lambda large: then(oversized(large)))
+    return by_group_size(
+        rows, keys, lambda small: then(ordinary(small)), lambda large: then(oversized(large)), gather=True
+    )
 
 
 def sorted_pieces(events: DataFrame, keys: Sequence[str], item: Column, size: int) -> DataFrame:

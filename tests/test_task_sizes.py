@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from funnelmill.operators.paths import transitions
 from funnelmill.operators.traffic import token_catalog
 from funnelmill.schema import SESSION
 from funnelmill.settings import MAX_GROUP_ROWS, MAX_TASK_ROWS, overridden
@@ -49,3 +50,9 @@ def test_the_catalog_spreads_the_sessions_of_a_shared_account_and_counts_it_once
     catalog = token_catalog(events.withColumn("user_id", F.regexp_replace("user_id", ".+", "kiosk")))
     assert tasks_by(catalog, ["session_id"]) == [4 * sessions // TASK_ROWS]
     assert rows_of(catalog.select("event", "sessions", "users")) == [(token, sessions, 1) for token in "abcd"]
+
+
+def test_transitions_are_sorted_in_bounded_tasks(events, sessions):
+    found = transitions(events)
+    assert tasks_by(found, SESSION) == [4 * sessions // TASK_ROWS]
+    assert rows_of(found) == [(*pair, sessions, sessions, 1.0, 1.0) for pair in ("ab", "bc", "cd")]
