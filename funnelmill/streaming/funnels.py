@@ -30,7 +30,7 @@ from funnelmill.sources.runs import Runs
 from funnelmill.sources.scratch import materialize
 from funnelmill.streaming.batches import FoldedBatches
 from funnelmill.streaming.landing import StreamFolder
-from funnelmill.streaming.memory import TALLY_SCHEMA, merge_tallies, recall_sessions
+from funnelmill.streaming.memory import TALLY_SCHEMA, merge_tallies, recall_few_tallies, recall_sessions
 
 
 class LiveFunnel(ABC):
@@ -48,6 +48,10 @@ class LiveFunnel(ABC):
     def _slot(self) -> Column:
         """A number in which events with the same token must agree to share a tally."""
 
+    @abstractmethod
+    def _recall(self, events: DataFrame) -> DataFrame:
+        """The earlier and the new tallies of the sessions that a batch touches."""
+
     @abstractmethod
     def _telling_copies(self) -> int:
         """The number of a tally's events beyond which more change nothing."""
@@ -60,7 +64,7 @@ class LiveFunnel(ABC):
         """Start, or continue, publishing the counts of a stream of lines in ``target``."""
         matters = self._matters()
         token, slot = F.when(matters, F.col("event")).otherwise(""), F.when(matters, self._slot()).otherwise(0)
-        touched = recall_sessions(events_of_lines(lines).withColumns({"event": token, "slot": slot.cast("bigint")}))
+        touched = self._recall(events_of_lines(lines).withColumns({"event": token, "slot": slot.cast("bigint")}))
         return [target.on_change(touched, lambda tallies, batch_id: self._publish(tallies, batch_id, target))]
 
     def read(self, target: StreamFolder) -> DataFrame:
@@ -119,6 +123,9 @@ class LiveTimedFunnel(LiveFunnel):
     def _slot(self) -> Column:
         return F.lit(0)
 
+    def _recall(self, events: DataFrame) -> DataFrame:
+        return recall_few_tallies(events)
+
     def _telling_copies(self) -> int:
         return 2
 
@@ -139,6 +146,9 @@ class LiveSequenceFunnel(LiveFunnel):
     def _slot(self) -> Column:
         return F.col("epoch_s")
 
+    def _recall(self, events: DataFrame) -> DataFrame:
+        return recall_sessions(events)
+
     def _telling_copies(self) -> int:
         return len(pieces_of(self.steps)) + len(token_joints(self.steps))
 

@@ -6,23 +6,28 @@ of a monitor, is *spilled*: its tallies are handed to the caller to keep, and th
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from funnelmill.scaling.frames import with_computed
 from funnelmill.schema import SESSION
-from funnelmill.settings import MAX_GROUP_ROWS
+from funnelmill.settings import MAX_GROUP_ROWS, MAX_TASK_ROWS
 
-TALLY_SCHEMA = (
-    "user_id string, session_id string, event string, slot bigint, first_s bigint, last_s bigint, rows bigint"
+_TALLY_FIELDS = "event string, slot bigint, first_s bigint, last_s bigint, rows bigint"
+TALLY_SCHEMA = f"user_id string, session_id string, {_TALLY_FIELDS}"
+_ANSWER_SCHEMA = (
+    f"user_id string, session_id string, tallies array<struct<{_TALLY_FIELDS}, is_new boolean, is_spilled boolean>>"
 )
 _TALLY = [*SESSION, "event", "slot"]
 _VALUES = ["first_s", "last_s", "rows"]
+_WITHIN_SESSION = ["event", "slot", *_VALUES]
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
@@ -30,6 +35,24 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(_TALLY).agg(F.min("first_s"), F.max("last_s"), F.sum("rows")).toDF(*_TALLY, *_VALUES)
 
 
+def recall_few_tallies(events: DataFrame) -> DataFrame:
+    """``recall_sessions`` for events with a handful of values of ``event`` and ``slot``, and no call per session.
+
+    The state is that of a plain aggregation, and nothing is spilled. It keeps the tallies of each batch apart, so a
+    session takes that handful for every batch in which it has events, however many those are.
+    """
+    # A stream has one current time for each batch, and keeps it when the batch is repeated after a stop.
+    batch = F.current_timestamp()
+    return (
+        _merged_in_tasks(_tallies_of(events).repartition(*SESSION))
+        .withColumn("batch", batch)
+        .groupBy(*SESSION)
+        .agg(F.collect_list(F.struct(*_WITHIN_SESSION, "batch")).alias("tallies"))
+        .select(*SESSION, F.inline("tallies"))
+        .select(*_TALLY, *_VALUES, (F.col("batch") == batch).alias("is_new"), F.lit(False).alias("is_spilled"))
+    )
+
+
 def recall_sessions(events: DataFrame) -> DataFrame:
     """For each session that a batch of events with a ``slot`` touches: its earlier tallies, and those that are new.
 
@@ -37,33 +60,65 @@ def recall_sessions(events: DataFrame) -> DataFrame:
     batch that spills it.
     """
     most_tallies = MAX_GROUP_ROWS.of(events.sparkSession)
+    fields = [*_WITHIN_SESSION, "is_new", "is_spilled"]
+    one_row, one_column = pd.RangeIndex(1), pd.Index(["answer"])
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aggregates = [("epoch_s", "min"), ("epoch_s", "max"), ("epoch_s", "count")]
-        for batch in batches:
-            merged = pa.table(batch).group_by(_TALLY, use_threads=False).aggregate(aggregates)
-            yield from merged.rename_columns([*_TALLY, *_VALUES]).to_batches()
-
-    def merged(tallies: Iterable[list]) -> list[list]:
+    def merged(tallies: Iterable[Iterable]) -> list[list]:
         values = {}
         for event, slot, first_s, last_s, rows in tallies:
             earliest, latest, before = values.get((event, slot), (first_s, last_s, 0))
             values[event, slot] = min(earliest, first_s), max(latest, last_s), before + rows
         return [[*key, *value] for key, value in values.items()]
 
-    def recall(session: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def recall(session: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         earlier, was_spilled = json.loads(state.get[0]) if state.exists else ([], False)
-        new = merged(row[len(session) :] for frame in frames for row in frame.to_numpy().tolist())
+        new = merged(json.loads(text).values() for frame in frames for _, text in frame.to_numpy().tolist())
         known = merged(chain(earlier, new))
         is_spilled = was_spilled or len(known) > most_tallies
         state.update((json.dumps([[] if is_spilled else known, is_spilled]),))
         versions = ((False, earlier), (True, new))
-        marked = [[*session, *row, is_new, is_spilled] for is_new, rows in versions for row in rows]
-        yield pd.DataFrame(marked, columns=[*_TALLY, *_VALUES, "is_new", "is_spilled"])
-
-    # Tallying ahead of the shuffle keeps a busy session from flooding the one task that holds its state.
-    tallies = events.select(*_TALLY, "epoch_s").mapInArrow(tally, TALLY_SCHEMA)
-    recalled = f"{TALLY_SCHEMA}, is_new boolean, is_spilled boolean"
-    return tallies.groupBy(*SESSION).applyInPandasWithState(
-        recall, recalled, "tallies string", "update", GroupStateTimeout.NoTimeout
+        marked = [dict(zip(fields, [*row, is_new, is_spilled])) for is_new, rows in versions for row in rows]
+        answer = json.dumps({**json.loads(session[0]), "tallies": marked})
+        yield pd.DataFrame(np.array([[answer]], dtype=object), one_row, one_column, dtype=object)
+
+    # Spark converts every column to and from pandas once per session, so the fields travel packed as JSON.
+    answers = (
+        _tallies_of(events)
+        .select(_as_json(SESSION).alias("session"), _as_json(_WITHIN_SESSION).alias("tally"))
+        .groupBy("session")
+        .applyInPandasWithState(recall, "answer string", "tallies string", "update", GroupStateTimeout.NoTimeout)
     )
+    unpacked = with_computed(answers, "answer", F.from_json("answer", _ANSWER_SCHEMA, {"mode": "FAILFAST"}))
+    return unpacked.select("answer.*").select(*SESSION, F.inline("tallies"))
+
+
+def _tallies_of(events: DataFrame) -> DataFrame:
+    """Tallying ahead of the shuffle keeps a busy session from flooding the one task that holds its state."""
+    each_event = events.select(*_TALLY, "epoch_s", "epoch_s", F.lit(1).cast("bigint"))
+    return _merged_in_tasks(each_event.toDF(*_TALLY, *_VALUES))
+
+
+def _merged_in_tasks(tallies: DataFrame) -> DataFrame:
+    """``merge_tallies`` within each task, for ``MAX_TASK_ROWS`` at a time. A stream needs no state for that."""
+    most_rows = MAX_TASK_ROWS.of(tallies.sparkSession)
+    aggregates = list(zip(_VALUES, ("min", "max", "sum")))
+
+    def merged(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(batches).group_by(_TALLY, use_threads=False).aggregate(aggregates)
+        return groups.rename_columns([*_TALLY, *_VALUES]).to_batches(max(map(len, batches)))
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= most_rows:
+                yield from merged(held)
+                held = []
+        if held:
+            yield from merged(held)
+
+    return tallies.mapInArrow(merge, TALLY_SCHEMA)
+
+
+def _as_json(columns: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

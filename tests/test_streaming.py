@@ -14,7 +14,7 @@ from funnelmill.schema import LANDED_SCHEMA
 from funnelmill.settings import MAX_LIST_EVENTS, overridden
 from funnelmill.streaming import events, visits
 from funnelmill.streaming.funnels import LiveSequenceFunnel, LiveTimedFunnel
-from funnelmill.streaming.landing import MAX_DELAY, StreamFolder, stream_landed_table
+from funnelmill.streaming.landing import MAX_DELAY, StreamFolder, stream_landed_table, stream_log_files
 from funnelmill.streaming.replay import await_all, send_heartbeat
 from funnelmill.streaming.rollup import LiveRollup, start_session_rollup
 from tests.helpers import data_files, frame, log_line, rows_of, write_log
@@ -148,6 +148,32 @@ def test_the_timed_funnel_takes_a_pass_back(folder):
     assert rows_of(funnel.read(feed.target)) == [(MARCH_2, 1, 1, 0)]
 
 
+def test_the_timed_funnel_corrects_itself_over_many_batches_without_python_per_session(folder):
+    funnel, started = LiveTimedFunnel("a:a:a,b:b:b"), []
+    feed = Feed(folder, lambda lines, target: started.extend(funnel.start(lines, target)) or started[-1:])
+    deliveries = [
+        ([line(0), line(60, "b:b:b")], (MARCH_2, 1, 1, 1)),
+        ([line(120)], (MARCH_2, 1, 1, 0)),
+        ([line(130, "b:b:b"), line(5)], (MARCH_2, 1, 1, 1)),
+        ([line(-5, "x:x:x")], (MARCH_1, 1, 1, 1)),
+    ]
+    for batch_id, (lines, counts) in enumerate(deliveries):
+        feed.land(200, *lines)
+        feed.repeat_batch(batch_id)
+        assert rows_of(funnel.read(feed.target)) == [counts]
+    assert [state["operatorName"] for state in started[0].recentProgress[0]["stateOperators"]] == ["stateStoreSave"]
+
+
+@pytest.mark.parametrize("kind", [LiveSequenceFunnel, LiveTimedFunnel])
+def test_a_live_funnel_tells_odd_ids_and_the_batches_of_one_run_apart(folder, kind):
+    users = ["", " ", "null", '"', "\\", "\\u00e9", "\u00e9", "e\u0301", "\U0001f600", "\x00"]
+    for number, token in enumerate(["a:a:a", "b:b:b"]):
+        write_log(folder, f"logs/{number}.log", [line(number, token, user=user) for user in users])
+    funnel, target = kind("a:a:a,b:b:b"), StreamFolder(folder / "job")
+    await_all(funnel.start(stream_log_files(folder, "logs/*", files_per_batch=1), target))
+    assert rows_of(funnel.read(target)) == [(MARCH_2, 10, 10, 10)]
+
+
 @pytest.mark.parametrize("steps", ["a:a:a,b:%:b", "a:a:,a_b"])
 def test_a_late_line_completes_and_redates_a_sequence(folder, steps):
     funnel = LiveSequenceFunnel(steps)
