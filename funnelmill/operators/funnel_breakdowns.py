@@ -158,10 +158,12 @@ def next_events_at_dropoff(events: DataFrame, steps: Steps, window_minutes: int
         ends_on_it = F.max(F.when(F.col("event") == step, position)) == F.max(position)
         return F.when(~ends_on_it, F.max_by("event", F.when(F.col("previous") == step, position)))
 
-    ordered = in_order(events, SESSION, lags={"previous": ("event", 1)})
-    followers = F.array(*map(follower, step_list(steps)[:-1])).alias("followers")
+    def per_session(ordered: DataFrame) -> DataFrame:
+        followers = F.array(*map(follower, step_list(steps)[:-1])).alias("followers")
+        return timed_depths_of_events(ordered, steps, window_minutes, further=[followers])
+
     return (
-        timed_depths_of_events(ordered, steps, window_minutes, further=[followers])
+        in_order(events, SESSION, lags={"previous": ("event", 1)}, then=per_session)
         .where(F.col("depth").between(1, step_count - 1))
         .groupBy("depth", F.get("followers", F.col("depth") - 1).alias("next_event"))
         .agg(F.count("*").alias("sessions"))

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from funnelmill.operators.funnel_breakdowns import next_events_at_dropoff
 from funnelmill.operators.paths import transitions
 from funnelmill.operators.traffic import token_catalog
 from funnelmill.schema import SESSION
@@ -56,3 +57,9 @@ def test_transitions_are_sorted_in_bounded_tasks(events, sessions):
     found = transitions(events)
     assert tasks_by(found, SESSION) == [4 * sessions // TASK_ROWS]
     assert rows_of(found) == [(*pair, sessions, sessions, 1.0, 1.0) for pair in ("ab", "bc", "cd")]
+
+
+def test_dropoffs_shuffle_sessions_once_into_bounded_tasks(events, sessions):
+    found = next_events_at_dropoff(events, "a,b,x")
+    assert tasks_by(found, SESSION) == [4 * sessions // TASK_ROWS]
+    assert rows_of(found) == [(2, "c", sessions, 1.0)]
