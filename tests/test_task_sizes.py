@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from funnelmill.operators.conversion import correlated_events
 from funnelmill.operators.funnel_breakdowns import next_events_at_dropoff
 from funnelmill.operators.paths import transitions
 from funnelmill.operators.traffic import token_catalog
@@ -63,3 +64,11 @@ def test_dropoffs_shuffle_sessions_once_into_bounded_tasks(events, sessions):
     found = next_events_at_dropoff(events, "a,b,x")
     assert tasks_by(found, SESSION) == [4 * sessions // TASK_ROWS]
     assert rows_of(found) == [(2, "c", sessions, 1.0)]
+
+
+def test_histories_are_correlated_in_bounded_tasks(events, sessions, monkeypatch):
+    stored = []
+    monkeypatch.setattr("funnelmill.operators.conversion.materialize", lambda rows: stored.append(rows) or rows)
+    found = correlated_events(events, entry="b", goal="d")
+    assert tasks_by(stored[0], SESSION) == [4 * sessions // TASK_ROWS]
+    assert rows_of(found) == [(token, sessions, 0, 0, 0, 2 * sessions + 1.0) for token in "ac"]
