@@ -27,6 +27,8 @@ _SLOTS_PER_TASK = 16
 _JOIN_SAMPLE_DENSITY = 20
 # Fewer sampled rows than this are no sign of a busy key.
 _LEAST_BUSY_ROWS = 8
+# A row takes up to about this many times more memory while it is sorted and grouped than while it waits to be sent.
+_WORKING_ROW_WEIGHT = 4
 
 Route = Callable[[DataFrame], DataFrame]
 
@@ -64,11 +66,11 @@ def by_group_size(
     """Send each group down one of two routes that give the same columns, and unite the results.
 
     With ``gather``, the ordinary route gets its rows already shuffled by ``keys``. The number of tasks then grows
-    with the rows, so that the memory which one needs to sort and group its share does not.
+    with the rows, which bounds the memory that one needs to sort and group its share.
     """
-    is_oversized, ordinary_rows = _sampled_groups(rows, keys)
+    is_oversized, ordinary_rows, splits = _sampled_groups(rows, keys)
     small = rows if is_oversized is None else rows.where(~is_oversized)
-    result = ordinary(_gathered(small, keys, ordinary_rows) if gather else small)
+    result = ordinary(_gathered(small, keys, ordinary_rows, splits) if gather else small)
     return result if is_oversized is None else result.unionByName(oversized(rows.where(is_oversized)))
 
 
@@ -97,31 +99,40 @@ def at_most_copies(rows: DataFrame, copies: int) -> DataFrame:
     return counted_copies(rows, copies).withColumn("_copies", each_copy).drop("_copies")
 
 
-def _sampled_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
-    """From one sample: the test of ``in_oversized_group``, and about how many rows all other groups have together."""
+def _sampled_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int, int]:
+    """From one sample: the test of ``in_oversized_group``, the rows of all other groups, and the input's splits."""
     most_rows = MAX_GROUP_ROWS.of(rows.sparkSession)
     one_in = max(1, most_rows // _SAMPLED_ROWS)
     group, size = _hash_of(keys), F.col("count") * one_in
-    sizes = _sample(rows, one_in).groupBy(F.expr(group).alias("group")).count()
-    slots, ordinary_rows = sizes.agg(
+    sample = _sample(rows, one_in).select(F.expr(group).alias("group"), F.spark_partition_id().alias("split"))
+    sizes = sample.groupBy("group").agg(F.count("*").alias("count"), F.max("split").alias("split"))
+    slots, ordinary_rows, splits = sizes.agg(
         F.collect_set(F.when(size > most_rows, F.pmod("group", F.lit(_SLOTS)))),
         F.zeroifnull(F.sum(F.when(size <= most_rows, size))),
+        F.zeroifnull(F.max("split")) + 1,
     ).first()
     listed = ", ".join(map(str, sorted(slots)))
-    return F.expr(f"pmod({group}, {_SLOTS}) IN ({listed})") if slots else None, ordinary_rows
+    return F.expr(f"pmod({group}, {_SLOTS}) IN ({listed})") if slots else None, ordinary_rows, splits
 
 
-def _gathered(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
-    """Shuffle by ``keys`` into tasks of about ``MAX_TASK_ROWS`` rows at most.
+def _gathered(rows: DataFrame, keys: Sequence[str], row_count: int, splits: int) -> DataFrame:
+    """Shuffle by ``keys`` into tasks of about ``MAX_TASK_ROWS`` rows, unless sending them would take more memory.
 
     Left to itself, Spark merges partitions by their compressed size, which is a small part of what they take in
     memory. It may do so only if the rows are too few to fill one task for each core.
+
+    Spark streams rows to a limited number of tasks. For more, each sender holds all the rows of its split in memory.
+    So the shuffle goes past that number only once a split weighs less than the share of a receiving task would.
     """
     spark, usual = rows.sparkSession, shuffle_partitions(rows)
     tasks = math.ceil(row_count / MAX_TASK_ROWS.of(spark))
     if tasks < min(usual, spark.sparkContext.defaultParallelism):
         return rows.repartition(*keys)
-    return rows.repartition(max(tasks, usual), *keys)
+    tasks = max(tasks, usual)
+    streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if splits * _WORKING_ROW_WEIGHT < streamed:
+        tasks = min(tasks, streamed)
+    return rows.repartition(tasks, *keys)
 
 
 def _hash_of(keys: Sequence[str]) -> str:

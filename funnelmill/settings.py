@@ -21,6 +21,7 @@ class Limit:
 # A session or user with more rows than this is cut into pieces that separate tasks work on.
 MAX_GROUP_ROWS = Limit("spark.funnelmill.maxGroupRows", 20_000)
 # Sessions or users that are worked on whole go to as many tasks as it takes to give each about this many rows.
+# They go to fewer if sending them to so many would take more memory than it saves.
 MAX_TASK_ROWS = Limit("spark.funnelmill.maxTaskRows", 500_000)
 # A rollup run stores each event list in pieces of this many events.
 MAX_LIST_EVENTS = Limit("spark.funnelmill.maxListEvents", 100_000)

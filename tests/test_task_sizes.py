@@ -9,11 +9,14 @@ from funnelmill.operators.conversion import correlated_events
 from funnelmill.operators.funnel_breakdowns import next_events_at_dropoff
 from funnelmill.operators.paths import transitions
 from funnelmill.operators.traffic import token_catalog
+from funnelmill.scaling.frames import union_all
 from funnelmill.schema import SESSION
 from funnelmill.settings import MAX_GROUP_ROWS, MAX_TASK_ROWS, overridden
 from tests.helpers import physical_plan, rows_of
 
 TASK_ROWS = 100
+# For a shuffle to more tasks than this, Spark holds each sending task's rows in memory.
+STREAMED_TASKS = 200
 
 pytestmark = pytest.mark.parametrize("sessions", [500, 1000])
 
@@ -72,3 +75,21 @@ def test_histories_are_correlated_in_bounded_tasks(events, sessions, monkeypatch
     found = correlated_events(events, entry="b", goal="d")
     assert tasks_by(stored[0], SESSION) == [4 * sessions // TASK_ROWS]
     assert rows_of(found) == [(token, sessions, 0, 0, 0, 2 * sessions + 1.0) for token in "ac"]
+
+
+@pytest.mark.parametrize("setting", [{MAX_TASK_ROWS.key: 5}, {"spark.sql.shuffle.partitions": 600}])
+def test_few_large_splits_go_to_no_more_tasks_than_spark_streams_to(spark, events, sessions, setting, monkeypatch):
+    stored = []
+    monkeypatch.setattr("funnelmill.operators.conversion.materialize", lambda rows: stored.append(rows) or rows)
+    with overridden(spark, setting):
+        found = correlated_events(events, entry="b", goal="d")
+        assert tasks_by(stored[0], SESSION) == [STREAMED_TASKS]
+        assert tasks_by(transitions(events), SESSION) == [STREAMED_TASKS]
+        assert tasks_by(token_catalog(events), ["user_id"]) == [STREAMED_TASKS]
+    assert rows_of(found) == [(token, sessions, 0, 0, 0, 2 * sessions + 1.0) for token in "ac"]
+
+
+def test_many_splits_go_to_as_many_tasks_as_their_rows_fill(spark, events, sessions):
+    with overridden(spark, {MAX_TASK_ROWS.key: 40}):
+        found = transitions(union_all([events] * 10))
+    assert tasks_by(found, SESSION) == [sessions]
