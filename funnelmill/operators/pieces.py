full_run_resume: stop rereading rows that the run already has

Symptom: A resumed run parsed every log line a second time, and the control totals scanned the fact table and each rollup twice.
Evidence: 880,176 log lines led to 12,891,131 rows read; the two parses were the largest stages, at 8 task seconds each.
Fix: A resumed run takes its events from its own fact load while the log files and loaded dates are unchanged, the totals scan each table once, and a run for all dates skips the scan for out-of-range rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 826 -> 744 s, shuffle 1.32 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.75 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2705 -> 2101 s, shuffle 7.88 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 22.30 -> 16.88 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 777 -> 708 s, shuffle 1.32 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.63 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -62,8 +62,8 @@ def events_of(rollup: DataFrame, keys: Sequence[str] = SESSION, only: Sequence[s
     return rollup.select(*keys, F.inline(items_of(rollup, only)))
 
 
-def sequence_depths_of_pieces(rollup: DataFrame, steps: Steps) -> DataFrame:
-    """Each session's ids, ``event_dt`` and ``depth`` under the sequence rule."""
+def sequence_depths_of_pieces(rollup: DataFrame, steps: Steps, summed: Sequence[str] = ()) -> DataFrame:
+    """Each session's ids, ``event_dt`` and ``depth`` under the sequence rule, and its total of each of ``summed``."""
     steps = step_list(steps)
     whole, divided = whole_and_divided(rollup)
     parts = [sequence_depths(whole, steps)]
@@ -71,18 +71,23 @@ def sequence_depths_of_pieces(rollup: DataFrame, steps: Steps) -> DataFrame:
         sought = step_pieces(F.lit(steps))
         summaries = in_piece_order(part_summary(F.col("tokens"), sought))
         sessions = with_computed(divided, "tokens", tokens_of(divided)).groupBy(*_DATED_SESSION)
-        parts.append(sessions.agg(depth_of_parts(summaries, sought, F.lit(len(steps))).alias("depth")))
-    return union_all([part.select(*_DATED_SESSION, "depth") for part in parts])
+        depth = depth_of_parts(summaries, sought, F.lit(len(steps))).alias("depth")
+        parts.append(sessions.agg(depth, *(F.sum(name).alias(name) for name in summed)))
+    return union_all([part.select(*_DATED_SESSION, "depth", *summed) for part in parts])
 
 
-def timed_depths_of_pieces(rollup: DataFrame, steps: Steps, window_minutes: int = DEFAULT_WINDOW_MINUTES) -> DataFrame:
-    """Each session's ids, ``event_dt`` and ``depth`` under the timed rule."""
+def timed_depths_of_pieces(
+    rollup: DataFrame, steps: Steps, window_minutes: int = DEFAULT_WINDOW_MINUTES, summed: Sequence[str] = ()
+) -> DataFrame:
+    """Each session's ids, ``event_dt`` and ``depth`` under the timed rule, and its total of each of ``summed``."""
     whole, divided = whole_and_divided(rollup)
     parts = [timed_depths(whole, steps, window_minutes)]
     if divided is not None:
-        events = divided.select(*_DATED_SESSION, F.inline_outer(items_of(divided, step_list(steps))))
-        parts.append(timed_depths_of_events(events, steps, window_minutes, _DATED_SESSION))
-    return union_all([part.select(*_DATED_SESSION, "depth") for part in parts])
+        items = F.posexplode_outer(items_of(divided, step_list(steps))).alias("index", "item")
+        events = divided.select(*_DATED_SESSION, *summed, items).select("*", "item.*")
+        once_per_piece = [F.sum(F.when(F.zeroifnull("index") == 0, F.col(name))).alias(name) for name in summed]
+        parts.append(timed_depths_of_events(events, steps, window_minutes, _DATED_SESSION, once_per_piece))
+    return union_all([part.select(*_DATED_SESSION, "depth", *summed) for part in parts])
 
 
 def extended(stored: DataFrame, events: DataFrame, form: Form) -> DataFrame:

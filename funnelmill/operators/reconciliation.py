@@ -27,34 +27,38 @@ def control_totals(
     day = F.col("event_dt")
     # The rows of a session add up to the length of its list with one more comma.
     logged_bytes, listed_bytes = F.octet_length("event") + 1, F.octet_length("events") + 1
+    logged = fact.withColumn("is_loaded", F.lit(True)).unionByName(unloaded.withColumn("is_loaded", F.lit(False)))
+    plain = sequence_depths_of_pieces(plain.withColumn("plain_bytes", listed_bytes), steps, summed=["plain_bytes"])
+    timed = timed_depths_of_pieces(timed.withColumn("timed_bytes", listed_bytes), steps, summed=["timed_bytes"])
     claims = [
-        fact.unionByName(unloaded).select(*SESSION, day.alias("fact_dt"), logged_bytes.alias("fact_bytes")),
-        sequence_depths_of_pieces(plain, steps).select(
-            *SESSION, day.alias("plain_dt"), passed.alias("sequence_passed")
-        ),
-        timed_depths_of_pieces(timed, steps).select(*SESSION, day.alias("timed_dt"), passed.alias("timed_passed")),
-        plain.select(*SESSION, listed_bytes.alias("plain_bytes")),
-        timed.select(*SESSION, listed_bytes.alias("timed_bytes")),
+        logged.select(*SESSION, day.alias("fact_dt"), logged_bytes.alias("fact_bytes"), "is_loaded"),
+        plain.select(*SESSION, day.alias("plain_dt"), "plain_bytes", passed.alias("sequence_passed")),
+        timed.select(*SESSION, day.alias("timed_dt"), "timed_bytes", passed.alias("timed_passed")),
     ]
     is_wanted = dates.covers(F.min("fact_dt")) | (F.count("plain_dt") + F.count("timed_dt") > 0)
     listed_events = (F.sum("timed_bytes") - F.sum("plain_bytes")) / ITEM_OVERHEAD
     agrees = (listed_events == F.count("fact_dt")) & F.expr(
         "sum(plain_bytes) = sum(fact_bytes) AND min(plain_dt) = min(fact_dt) AND min(timed_dt) = min(fact_dt)"
     )
-    sessions = (
+    of_session = {
+        "sessions": F.count("timed_dt"),
+        "session_events": listed_events.cast("bigint"),
+        "sequence_passed": F.count_if("sequence_passed"),
+        "timed_passed": F.count_if("timed_passed"),
+        "disagreeing": (~agrees.eqNullSafe(True)).cast("int"),
+    }
+    # A group is either a session or a date of the fact table, so that one scan of it serves both.
+    is_session, fact_rows = F.grouping("fact_dt") == 1, F.count_if("is_loaded")
+    counts = (
         union_all(claims)
-        .groupBy(*SESSION)
+        .groupingSets([list(SESSION), ["fact_dt"]], *SESSION, "fact_dt")
         .agg(
-            F.min("timed_dt").alias("event_dt"),
-            F.count("timed_dt").alias("sessions"),
-            listed_events.cast("bigint").alias("session_events"),
-            F.count_if("sequence_passed").alias("sequence_passed"),
-            F.count_if("timed_passed").alias("timed_passed"),
-            (~agrees.eqNullSafe(True)).cast("int").alias("disagreeing"),
-            is_wanted.alias("is_wanted"),
+            F.when(is_session, F.min("timed_dt")).otherwise(F.min("fact_dt")).alias("event_dt"),
+            F.when(~is_session, fact_rows).alias("fact_rows"),
+            *(F.when(is_session, count).alias(name) for name, count in of_session.items()),
+            F.when(is_session, is_wanted).otherwise(fact_rows > 0).alias("is_wanted"),
         )
         .where("is_wanted")
-        .drop(*SESSION, "is_wanted")
     )
-    counts = union_all([fact.select("event_dt", F.lit(1).alias("fact_rows")), sessions])
-    return counts.groupBy("event_dt").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]))
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("fact_rows", *of_session)]
+    return counts.groupBy("event_dt").agg(*totals)

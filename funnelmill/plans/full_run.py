@@ -1,24 +1,27 @@
 """The whole nightly batch: fact load, both rollups and both funnels, resumable and reconciled."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.steps import Steps, step_list
 from funnelmill.functions.times import DateRange
-from funnelmill.operators.parsing import to_fact
+from funnelmill.operators.parsing import events_of_fact, to_fact
 from funnelmill.operators.reconciliation import control_totals
 from funnelmill.plans.loads import OUT_OF_RANGE, screened_events
 from funnelmill.plans.reports import SEQUENCE_FUNNEL, TIMED_FUNNEL, Report, report_sequence_funnel, report_timed_funnel
 from funnelmill.schema import FACT_SCHEMA
-from funnelmill.sources.dated import replace_dates
+from funnelmill.sources.changeovers import pending
+from funnelmill.sources.dated import DATE_FOLDER, date_folder, replace_dates, small_table
+from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
-from funnelmill.sources.logs import Patterns, read_log_lines
+from funnelmill.sources.logs import Patterns, log_versions, read_log_lines
 from funnelmill.sources.runs import Runs
 from funnelmill.sources.scratch import materialize
 
@@ -36,6 +39,9 @@ class FullRun:
     The fact load replaces every date that the files have events for. With ``only_dates``, it sets the events of other
     dates aside, so that a late line cannot wipe an old date, and the rollups get the whole sessions that start on
     those dates. The reports cover all sessions of the rollups.
+
+    A run that resumes after its fact load takes the events from there, unless the log files or the loaded dates have
+    changed in the meantime.
     """
 
     root: DataRoot
@@ -49,6 +55,11 @@ class FullRun:
         """The fact table has no runs, so the list of dates that a run wrote stands for it."""
         return self.root.reports("fact_dates")
 
+    @property
+    def _receipt(self) -> Location:
+        """A text file with the ``_fingerprint`` of the fact load, followed by the date folders that it wrote."""
+        return self._loaded_dates.location(self.run_id) / "_receipt"
+
     @property
     def _unloaded(self) -> Runs:
         return self.root.quarantine("full_run_dates")
@@ -73,11 +84,13 @@ class FullRun:
 
             @cache
             def events() -> DataFrame:
+                if "fact" in done and (stored := self._stored_events()) is not None:
+                    return stored
                 lines, quarantine = read_log_lines(root.folder, self.patterns), root.quarantine("full_run")
                 return stack.enter_context(screened_events(lines, quarantine, run_id))
 
             work: dict[str, Callable[[], object]] = {
-                "fact": lambda: self._load_fact(events()),
+                "fact": lambda: self._load_fact(log_versions(root.folder, self.patterns), events()),
                 "plain_rollup": lambda: root.plain.write_events(run_id, events(), self.only_dates),
                 "timed_rollup": lambda: root.timed.write_events(run_id, events(), self.only_dates),
                 SEQUENCE_FUNNEL: lambda: report_sequence_funnel(*funnel, report_id=run_id),
@@ -87,12 +100,36 @@ class FullRun:
                 work[stage]()
         return missing
 
-    def _load_fact(self, events: DataFrame) -> None:
-        is_wanted = self._dates.covers(F.col("event_dt"))
+    def _load_fact(self, logs: Sequence[tuple], events: DataFrame) -> None:
+        """``logs`` must be listed before the ``events`` are read, so that a file that lands between is noticed."""
+        is_wanted = self.only_dates.covers(F.col("event_dt")) if self.only_dates else F.lit(True)
         fact, others = to_fact(events).where(is_wanted), to_fact(events).where(~is_wanted)
+        # What an earlier attempt has set aside is kept, and may come from other files.
+        is_first_attempt = not self._unloaded.has(self.run_id)
         self._unloaded.add(others.withColumn("reason", F.lit(OUT_OF_RANGE)), self.run_id)
         replace_dates(fact, self.root.fact)
-        self._loaded_dates.add(fact.select("event_dt").distinct(), self.run_id)
+        days = fact.select("event_dt").distinct().collect()
+        self._loaded_dates.add(small_table(self.root.spark, days, "event_dt date").coalesce(1), self.run_id)
+        if is_first_attempt or not self.only_dates:
+            folders = [f"{DATE_FOLDER}{day}" for (day,) in days]
+            self._receipt.write_text("\n".join([self._fingerprint(logs, folders), *folders]))
+
+    def _fingerprint(self, logs: Sequence[tuple], folders: Sequence[str]) -> str:
+        """Every write gives its files new names, so the names tell whether a date is still as it was loaded."""
+        files = {folder: [file.name for file in (self.root.fact / folder).children()] for folder in folders}
+        return sha256(repr((logs, self.only_dates, files)).encode()).hexdigest()
+
+    def _stored_events(self) -> DataFrame | None:
+        """The events of the log files as the fact load stored them, or None if the two may differ by now."""
+        if not self._receipt.exists() or pending(self.root.fact):
+            return None
+        fingerprint, *folders = self._receipt.read_text().split("\n")
+        if fingerprint != self._fingerprint(log_versions(self.root.folder, self.patterns), folders):
+            return None
+        fact = self.root.read_fact().where(date_folder().isin(folders))
+        if self.only_dates:
+            fact = fact.unionByName(self._unloaded.read_added(FACT_SCHEMA, [self.run_id]))
+        return events_of_fact(fact)
 
     def finish(self) -> Report:
         """Run whatever is missing, reconcile the written outputs and store their totals per date."""

@@ -70,6 +70,11 @@ class Location:
         """The files and folders that the path matches, taken as a glob pattern."""
         return [Location(self.spark, path) for path in self._paths(self._system.globStatus(self._hadoop))]
 
+    def versions(self) -> list[tuple[str, int, int]]:
+        """The path, size and time of change of each file that the path matches, taken as a glob pattern."""
+        files = [status for status in self._system.globStatus(self._hadoop) or [] if status.isFile()]
+        return sorted((file.getPath().toString(), file.getLen(), file.getModificationTime()) for file in files)
+
     def children(self, prefix: str = "") -> list["Location"]:
         """What the folder holds, by name; nothing if it does not exist."""
         if not self.exists():

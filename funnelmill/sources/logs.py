@@ -73,6 +73,12 @@ def read_log_lines(folder: Location, patterns: Patterns, must_match: bool = True
     return union_all(scans or [no_rows(folder.spark, "file_name string, line string")])
 
 
+def log_versions(folder: Location, patterns: Patterns) -> list[tuple]:
+    """A listing of the files that ``read_log_lines`` reads, which changes if one lands, goes or is rewritten."""
+    paths = [Location(folder.spark, path) for path in pattern_paths(folder, patterns)]
+    return [file for path in paths for file in (path / "*" if path.is_folder() else path).versions()]
+
+
 def _lines(text: DataFrame, file_name: Column) -> DataFrame:
     """Spark fills tasks by file size, and a byte of gzip is several times the work of a byte of text, so the two
     kinds are scanned apart. Only one task can unpack a gzip file; the lines of a large one are handed on to several.
