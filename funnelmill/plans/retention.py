@@ -10,11 +10,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import real_day
-from funnelmill.scaling.frames import side_by_side, union_all
+from funnelmill.scaling.frames import shuffle_partitions, side_by_side, union_all
+from funnelmill.scaling.hot_keys import by_group_size
 from funnelmill.scaling.lookups import look_up
 from funnelmill.schema import FACT_SCHEMA, SESSION, TEXT_ROLLUP_SCHEMA
 from funnelmill.sources.changeovers import Changeover, RowCountError, hand_over_leftovers, pending
@@ -58,25 +59,42 @@ def token_history(root: DataRoot) -> DataFrame:
     """
     arriving = [change.folder / _COUNTS for change in pending(root.fact) if (change.folder / _COUNTS).exists()]
     parts = [root.archive.read_added(_COUNT_SCHEMA), *(root.spark.read.parquet(counts.path) for counts in arriving)]
-    totals = [F.sum(name).alias(name) for name in ("row_count", "sessions", "users")]
-    archived = union_all(parts).groupBy("event_dt", "event").agg(*totals).withColumn("archived", F.lit(True))
+    archived = _added_up(union_all(parts)).withColumn("archived", F.lit(True))
     return archived.unionByName(_token_counts(root.read_fact()).withColumn("archived", F.lit(False)))
 
 
 def _token_counts(fact: DataFrame) -> DataFrame:
-    is_session = F.col("user_id").isNotNull() & (F.col("session_id") != "")
-    return (
-        fact.groupBy("event_dt", "event", *SESSION)
-        .count()
-        .groupBy("event_dt", "event", "user_id")
-        .agg(F.sum("count").alias("row_count"), F.count_if(is_session).alias("sessions"))
-        .groupBy("event_dt", "event")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum("sessions").alias("sessions"),
-            F.count_if(F.col("user_id") != "").alias("users"),
+    """One shuffle by date and user serves both distinct counts. The rows of a shared account are merged in steps."""
+    keys, session = ("event_dt", "event", "user_id"), F.col("session_id")
+    is_session, is_user = F.col("user_id").isNotNull() & (session != ""), F.col("user_id") != ""
+
+    def ordinary(small: DataFrame) -> DataFrame:
+        # One sort takes less memory than a chain of aggregations in one task, and is fastest on a leading number.
+        window = Window.partitionBy("_group", *keys).orderBy(session)
+        opens_session, opens_user = ~session.eqNullSafe(F.lag(session).over(window)), F.row_number().over(window) == 1
+        return small.withColumn("_group", F.xxhash64(*keys)).select(
+            *keys,
+            F.lit(1).alias("row_count"),
+            F.when(is_session & opens_session, 1).otherwise(0).alias("sessions"),
+            F.when(is_user & opens_user, 1).otherwise(0).alias("users"),
         )
-    )
+
+    def oversized(large: DataFrame) -> DataFrame:
+        return (
+            large.groupBy(*keys, session)
+            .count()
+            .groupBy(*keys)
+            .agg(F.sum("count").alias("row_count"), F.count_if(is_session).alias("sessions"))
+            .withColumn("users", F.when(is_user, 1).otherwise(0))
+        )
+
+    rows, tasks = fact.select(*keys, session), shuffle_partitions(fact)
+    return _added_up(by_group_size(rows, ["event_dt", "user_id"], ordinary, oversized, gather=True, min_tasks=tasks))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("row_count", "sessions", "users")]
+    return counts.groupBy("event_dt", "event").agg(*totals)
 
 
 @dataclass(frozen=True)

@@ -61,16 +61,16 @@ def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], ordinary: Route, oversized: Route, gather: bool = False
+    rows: DataFrame, keys: Sequence[str], ordinary: Route, oversized: Route, gather: bool = False, min_tasks: int = 0
 ) -> DataFrame:
     """Send each group down one of two routes that give the same columns, and unite the results.
 
     With ``gather``, the ordinary route gets its rows already shuffled by ``keys``. The number of tasks then grows
-    with the rows, which bounds the memory that one needs to sort and group its share.
+    with the rows, from ``min_tasks`` on, which bounds the memory that one needs to sort and group its share.
     """
     is_oversized, ordinary_rows, splits = _sampled_groups(rows, keys)
     small = rows if is_oversized is None else rows.where(~is_oversized)
-    result = ordinary(_gathered(small, keys, ordinary_rows, splits) if gather else small)
+    result = ordinary(_gathered(small, keys, ordinary_rows, splits, min_tasks) if gather else small)
     return result if is_oversized is None else result.unionByName(oversized(rows.where(is_oversized)))
 
 
@@ -115,7 +115,7 @@ def _sampled_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None
     return F.expr(f"pmod({group}, {_SLOTS}) IN ({listed})") if slots else None, ordinary_rows, splits
 
 
-def _gathered(rows: DataFrame, keys: Sequence[str], row_count: int, splits: int) -> DataFrame:
+def _gathered(rows: DataFrame, keys: Sequence[str], row_count: int, splits: int, min_tasks: int) -> DataFrame:
     """Shuffle by ``keys`` into tasks of about ``MAX_TASK_ROWS`` rows, unless sending them would take more memory.
 
     Left to itself, Spark merges partitions by their compressed size, which is a small part of what they take in
@@ -125,7 +125,7 @@ def _gathered(rows: DataFrame, keys: Sequence[str], row_count: int, splits: int)
     So the shuffle goes past that number only once a split weighs less than the share of a receiving task would.
     """
     spark, usual = rows.sparkSession, shuffle_partitions(rows)
-    tasks = math.ceil(row_count / MAX_TASK_ROWS.of(spark))
+    tasks = max(math.ceil(row_count / MAX_TASK_ROWS.of(spark)), min_tasks)
     if tasks < min(usual, spark.sparkContext.defaultParallelism):
         return rows.repartition(*keys)
     tasks = max(tasks, usual)

@@ -1,5 +1,6 @@
 """Expiry, erasure and the replay of the quarantine, also when they are stopped. All log lines are made up."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -10,8 +11,10 @@ from funnelmill import cli
 from funnelmill.plans.fact_upkeep import compact_fact, replay_quarantine
 from funnelmill.plans.loads import load_fact, load_timed_rollup
 from funnelmill.plans.retention import erase_users, expire_dates, token_history
+from funnelmill.schema import FACT_SCHEMA
+from funnelmill.settings import MAX_GROUP_ROWS, MAX_TASK_ROWS, overridden
 from funnelmill.sources.dated import append_by_date
-from tests.helpers import data_files, frame, log_line, rows_of, stopped_at_move, write_log
+from tests.helpers import data_files, frame, log_line, physical_plan, rows_of, stopped_at_move, write_log
 
 VISITS = [("ann", 1), ("bob", 1), ("ann", 2), ("bob", 3)]
 BAD_TIMES = ["2024-3-3 10:00:00", " 2024-03-04T10:00:00.5", "2024-02-30 10:00:00"]
@@ -47,6 +50,50 @@ def test_no_count_is_lost_or_doubled_wherever_an_expiry_stops(site, retired, ren
     assert users_in_any_file(site.fact) == {"bob"} and data_files(site.fact).items() <= files.items()
 
 
+def store(root, rows):
+    """Made-up fact rows, each given as (date, user, session, token)."""
+    fact = [(day, session, user, "", token) for day, user, session, token in rows]
+    append_by_date(frame(root.spark, fact, FACT_SCHEMA), root.fact)
+
+
+def shuffles_of_ids(result):
+    """The key and the number of tasks of each shuffle by user."""
+    shuffles = re.findall(r"hashpartitioning\((.*?), (\d+)\)", re.sub(r"#\d+", "", physical_plan(result)))
+    return [(key, int(tasks)) for key, tasks in shuffles if "user_id" in key]
+
+
+@pytest.mark.parametrize("rows", [1000, 2000])
+def test_token_counts_shuffle_ids_once_into_bounded_tasks(spark, root, rows):
+    day = date(2024, 3, 1)
+    store(root, [(day, str(number // 4), str(number // 2), "a") for number in range(rows)])
+    with overridden(spark, {MAX_GROUP_ROWS.key: 50, MAX_TASK_ROWS.key: 100}):
+        history = token_history(root)
+    assert shuffles_of_ids(history) == [("event_dt, user_id", rows // 100)]
+    assert rows_of(history) == [(day, "a", rows, rows // 2, rows // 4, False)]
+
+
+def test_the_tasks_that_sort_for_token_counts_are_never_merged(site):
+    assert "REPARTITION_BY_NUM" in physical_plan(token_history(site))
+
+
+def test_token_counts_spread_the_sessions_of_a_shared_account(root, as_if_huge):
+    day = date(2024, 3, 1)
+    store(root, [(day, "kiosk", str(number // 2), "a") for number in range(100)] + [(day, "ann", "0", "a")])
+    history = token_history(root)
+    assert any("session_id" in key for key, _ in shuffles_of_ids(history))
+    assert rows_of(history) == [(day, "a", 101, 51, 2, False)]
+
+
+def test_an_expiry_counts_null_empty_and_repeated_ids(root, retired, either_route):
+    days, tokens = (None, date(2024, 3, 1), date(2024, 3, 2)), (None, "", "a")
+    ids = [(user, session) for user in (None, "", "ann", "Ann") for session in (None, "", "s", "s", "t")]
+    store(root, [(day, *pair, token) for day in days for token in tokens for pair in [*ids, ("bob", None)]])
+    store(root, [(day, None, None, "b") for day in days])
+    expire_dates(root, days[2], retired)
+    counts = [*((token, 21, 6, 3) for token in tokens), ("b", 1, 0, 0)]
+    assert rows_of(token_history(root)) == [(day, *row, day == days[1]) for day in days for row in counts]
+
+
 @pytest.mark.parametrize("first_kept", [None, "", "2024-02-30"])
 def test_an_expiry_needs_a_real_date(root, retired, first_kept):
     with pytest.raises(ValueError):
