@@ -82,14 +82,15 @@ def events_of_fact(fact: DataFrame) -> DataFrame:
     return timed.where(F.col("epoch_s").isNotNull()).select(*EVENT_COLUMNS)
 
 
-def unusable_fact_rows(fact: DataFrame) -> DataFrame:
-    """The rows that ``events_of_fact`` leaves out, with the ``reason``."""
+def unusable_fact_rows(fact: DataFrame, also: Column | None = None) -> DataFrame:
+    """The rows that ``events_of_fact`` leaves out, with the ``reason``, and any others for which ``also`` holds."""
     reason = (
         F.when(F.col("session_id") == "", EMPTY_SESSION_ID)
         .when(~_usable_columns(), "null_column")
         .when(parse_time(F.col("event_ts")).isNull(), BAD_TIMESTAMP)
     )
-    return rejected(fact.withColumn("reason", reason))
+    checked = fact.withColumn("reason", reason)
+    return rejected(checked) if also is None else checked.where(F.col("reason").isNotNull() | also)
 
 
 def signed_in(rows: DataFrame) -> DataFrame:

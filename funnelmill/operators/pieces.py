@@ -90,15 +90,17 @@ def timed_depths_of_pieces(
     return union_all([part.select(*_DATED_SESSION, "depth", *summed) for part in parts])
 
 
-def extended(stored: DataFrame, events: DataFrame, form: Form) -> DataFrame:
+def extended(stored: DataFrame, events: DataFrame, form: Form, with_status: bool = True) -> DataFrame:
     """Apply new events to a timed or typed rollup. ``status`` tells 'kept', 'updated' and 'inserted' sessions apart.
 
-    A session without new events stays exactly as stored, even if it is damaged.
+    A session without new events stays exactly as stored, even if it is damaged. Leaving the status out saves a join.
     """
     stored, place = as_pieces(stored).select(*ROLLUP_COLUMNS, *PIECE_COLUMNS), [*SESSION, "piece"]
     continued = materialize(stored.select(place).join(events.select(*SESSION).distinct(), list(SESSION), "left_semi"))
     kept, reopened = (stored.join(continued, place, how) for how in ("left_anti", "left_semi"))
     rebuilt = form.in_pieces(events.select(*EVENT_COLUMNS).union(events_of(reopened)))
+    if not with_status:
+        return rebuilt.unionByName(kept)
     updated = continued.where("piece = 1").select(*SESSION, F.lit("updated").alias("status"))
     rebuilt = look_up(rebuilt, updated, SESSION, spread_by=["piece"], how="left").fillna({"status": "inserted"})
     return rebuilt.unionByName(kept.withColumn("status", F.lit("kept")))

@@ -56,10 +56,10 @@ class Form:
         lists = fold_in_order(events, SESSION, item, fold, "events", first_s=(F.min, second), last_s=(F.max, second))
         return self._with_details(lists, F.col("events")).select(*ROLLUP_COLUMNS)
 
-    def in_pieces(self, events: DataFrame) -> DataFrame:
+    def in_pieces(self, events: DataFrame, sample: DataFrame | None = None) -> DataFrame:
         """One row for every ``MAX_LIST_EVENTS`` events of a session, as ``pieces`` describes."""
         item = self.item(F.col("epoch_s"), F.col("event"))
-        pieces = sorted_pieces(events, SESSION, item, MAX_LIST_EVENTS.of(events.sparkSession))
+        pieces = sorted_pieces(events, SESSION, item, MAX_LIST_EVENTS.of(events.sparkSession), sample)
         return self._with_details(pieces, self.encode(F.col("items"))).select(*ROLLUP_COLUMNS, *PIECE_COLUMNS)
 
     def _with_details(self, sessions: DataFrame, events: Column) -> DataFrame:

@@ -5,16 +5,18 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelmill.operators.parsing import events_of_fact, unusable_fact_rows
+from funnelmill.operators.parsing import events_of_fact, rejected, unusable_fact_rows
 from funnelmill.operators.pieces import as_pieces, extended
 from funnelmill.operators.rollup_upkeep import beyond_repair, exchange_ids, repair_legacy
 from funnelmill.plans.loads import screened_events
+from funnelmill.scaling.hot_keys import in_group_sample
 from funnelmill.schema import EVENT_COLUMNS, ROLLUP_COLUMNS
 from funnelmill.sources.dated import no_rows
 from funnelmill.sources.files import Location
 from funnelmill.sources.layout import DataRoot
 from funnelmill.sources.legacy import legacy_runs, read_legacy_runs
 from funnelmill.sources.rollup_runs import RollupRuns, file_order
+from funnelmill.sources.scratch import materialize, temporary_work_folder
 
 
 def upsert_timed_rollup(root: DataRoot, lines: DataFrame, run_id: int, stored: DataFrame | None = None) -> None:
@@ -36,8 +38,12 @@ def backfill_typed_rollup(root: DataRoot, fact: DataFrame | None = None, run_id:
     """Rebuild all sessions of a fact table, by default the root's own, as a new typed run. Returns its id."""
     fact = root.read_fact() if fact is None else fact
     run_id = root.typed.new_run_id(run_id)
-    root.quarantine("rollup_typed").add(unusable_fact_rows(fact), run_id)
-    root.typed.write_events(run_id, events_of_fact(fact))
+    marked, is_sampled = fact.withColumn("_sampled", in_group_sample(fact)), F.col("_sampled")
+    with temporary_work_folder(root.spark) as staging:
+        # One scan finds the rows for the quarantine and draws the sample that shows the oversized sessions.
+        picked = materialize(unusable_fact_rows(marked, also=is_sampled), staging)
+        root.quarantine("rollup_typed").add(rejected(picked).drop("_sampled"), run_id)
+        root.typed.write_events(run_id, events_of_fact(fact), sample=events_of_fact(picked.where(is_sampled)))
     return run_id
 
 

@@ -41,6 +41,11 @@ def in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return _sampled_groups(rows, keys)[0]
 
 
+def in_group_sample(rows: DataFrame) -> Column:
+    """A test that picks a ``sample`` for ``by_group_size``, for a job to apply in a scan that it needs anyway."""
+    return F.rand(seed=0) < 1 / _rows_per_sampled_row(rows)
+
+
 def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts to divide the rows of each join key; None if no key needs dividing.
 
@@ -61,14 +66,22 @@ def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], ordinary: Route, oversized: Route, gather: bool = False, min_tasks: int = 0
+    rows: DataFrame,
+    keys: Sequence[str],
+    ordinary: Route,
+    oversized: Route,
+    gather: bool = False,
+    min_tasks: int = 0,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Send each group down one of two routes that give the same columns, and unite the results.
 
     With ``gather``, the ordinary route gets its rows already shuffled by ``keys``. The number of tasks then grows
     with the rows, from ``min_tasks`` on, which bounds the memory that one needs to sort and group its share.
+
+    Without ``gather``, a ``sample`` that was picked with ``in_group_sample`` saves the scan that would draw one.
     """
-    is_oversized, ordinary_rows, splits = _sampled_groups(rows, keys)
+    is_oversized, ordinary_rows, splits = _sampled_groups(rows, keys, None if gather else sample)
     small = rows if is_oversized is None else rows.where(~is_oversized)
     result = ordinary(_gathered(small, keys, ordinary_rows, splits, min_tasks) if gather else small)
     return result if is_oversized is None else result.unionByName(oversized(rows.where(is_oversized)))
@@ -99,12 +112,19 @@ def at_most_copies(rows: DataFrame, copies: int) -> DataFrame:
     return counted_copies(rows, copies).withColumn("_copies", each_copy).drop("_copies")
 
 
-def _sampled_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int, int]:
+def _rows_per_sampled_row(rows: DataFrame) -> int:
+    return max(1, MAX_GROUP_ROWS.of(rows.sparkSession) // _SAMPLED_ROWS)
+
+
+def _sampled_groups(
+    rows: DataFrame, keys: Sequence[str], sample: DataFrame | None = None
+) -> tuple[Column | None, int, int]:
     """From one sample: the test of ``in_oversized_group``, the rows of all other groups, and the input's splits."""
     most_rows = MAX_GROUP_ROWS.of(rows.sparkSession)
-    one_in = max(1, most_rows // _SAMPLED_ROWS)
+    one_in = _rows_per_sampled_row(rows)
     group, size = _hash_of(keys), F.col("count") * one_in
-    sample = _sample(rows, one_in).select(F.expr(group).alias("group"), F.spark_partition_id().alias("split"))
+    sample = _sample(rows, one_in) if sample is None else sample
+    sample = sample.select(F.expr(group).alias("group"), F.spark_partition_id().alias("split"))
     sizes = sample.groupBy("group").agg(F.count("*").alias("count"), F.max("split").alias("split"))
     slots, ordinary_rows, splits = sizes.agg(
         F.collect_set(F.when(size > most_rows, F.pmod("group", F.lit(_SLOTS)))),

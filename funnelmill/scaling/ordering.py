@@ -65,11 +65,13 @@ def in_order(
     )
 
 
-def sorted_pieces(events: DataFrame, keys: Sequence[str], item: Column, size: int) -> DataFrame:
+def sorted_pieces(
+    events: DataFrame, keys: Sequence[str], item: Column, size: int, sample: DataFrame | None = None
+) -> DataFrame:
     """Cut each group's events, by time and then token, into pieces of exactly ``size``, and one for the rest.
 
     A row has the ``keys``, its number ``piece`` from 1, its sorted ``items``, and the group's ``pieces``, ``first_s``
-    and ``last_s``. ``item`` must sort as the events do.
+    and ``last_s``. ``item`` must sort as the events do. ``sample`` is that of ``by_group_size``.
     """
     second, items = F.col("epoch_s"), F.sort_array(F.collect_list(item)).alias("items")
 
@@ -94,7 +96,7 @@ def sorted_pieces(events: DataFrame, keys: Sequence[str], item: Column, size: in
             .drop("_block")
         )
 
-    return by_group_size(events, keys, ordinary, oversized)
+    return by_group_size(events, keys, ordinary, oversized, sample=sample)
 
 
 def _numbered_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], minima: Minima) -> DataFrame:

@@ -37,9 +37,14 @@ class RollupRuns(Runs):
     form: Form
     sorted: bool = False
 
-    def write_events(self, run_id: int, events: DataFrame, dates: DateRange | None = None) -> None:
-        """Roll events up, and store all sessions, or the whole sessions that start within ``dates``, as a new run."""
-        pieces = self.form.in_pieces(events)
+    def write_events(
+        self, run_id: int, events: DataFrame, dates: DateRange | None = None, sample: DataFrame | None = None
+    ) -> None:
+        """Roll events up, and store all sessions, or the whole sessions that start within ``dates``, as a new run.
+
+        A ``sample`` of the events, picked with ``in_group_sample``, saves the scan that looks for oversized sessions.
+        """
+        pieces = self.form.in_pieces(events, sample)
         self.write(run_id, pieces.where(dates.covers(F.col("event_dt"))) if dates else pieces)
 
     def write(self, run_id: int, rollup: DataFrame, file_rows: int = 0) -> None:

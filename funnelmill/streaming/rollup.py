@@ -6,6 +6,7 @@ its earliest event. Whenever there are enough layers of one size, they are merge
 and a reader needs layers, only in proportion to the logarithm of the number of batches.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,7 +48,12 @@ class LiveRollup:
     def upsert(self, events: DataFrame, batch_id: int) -> None:
         """Add a batch of events to their sessions, unless that batch has been applied already."""
         if not self._since(batch_id).has(batch_id):
-            self._since(batch_id).write_events(batch_id, events)
+            # The rollup passes over its events several times, and each pass would read and parse the lines again.
+            events.persist(StorageLevel.DISK_ONLY)
+            try:
+                self._since(batch_id).write_events(batch_id, events)
+            finally:
+                events.unpersist()
         batches, per_merge = 1, max(MAX_LOOSE_BATCHES.of(self._table.spark), 2)
         while (batch_id + 1) % (batches * per_merge) == 0:
             batches *= per_merge
@@ -82,7 +88,7 @@ class LiveRollup:
         if len(layers) < 2:
             return read_run(layers[0], TYPED.schema, dates) if layers else no_rows(self._table.spark, TYPED.schema)
         oldest, *later = (read_run(layer, TYPED.schema) for layer in layers)
-        merged = extended(oldest, events_of(union_all(later)), TYPED).drop("status")
+        merged = extended(oldest, events_of(union_all(later)), TYPED, with_status=False)
         return merged.where(dates.covers(F.col("event_dt"))) if dates else merged
 
 
